@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.amounts import total_to_cents
 from ledgersift.operators.features import flagged_accounts, with_label
 from ledgersift.operators.network import Network, pair_amount
-from ledgersift.operators.skew import HOT_ROWS, HotKeys
+from ledgersift.operators.skew import HotKeys, can_be_skewed
 from ledgersift.sources.workspace import materialize, materialize_counted
 
 # How often an account moves on to its leader's leader within one contraction.
@@ -25,8 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, remaining = _simple_edges(links, "from_acct", "to_acct")
     merges: list[tuple[DataFrame, HotKeys]] = []
     while remaining:
-        leaders, hubs = _choose_leaders(edges, seed=len(merges), may_have_hubs=remaining >= HOT_ROWS)
-        merges.append((leaders, HotKeys.of(leaders, "leader") if remaining >= HOT_ROWS else HotKeys()))
+        leaders, hubs = _choose_leaders(edges, seed=len(merges), may_have_hubs=can_be_skewed(remaining))
+        merges.append((leaders, HotKeys.of(leaders, "leader") if can_be_skewed(remaining) else HotKeys()))
         half = hubs.join(edges, leaders.toDF("low", "low_leader"), "low", spread_by="high")
         whole = hubs.join(half, leaders.toDF("high", "high_leader"), "high", spread_by="low")
         edges, remaining = _simple_edges(whole, "low_leader", "high_leader")

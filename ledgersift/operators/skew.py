@@ -57,6 +57,11 @@ class HotKeys:
         return F.expr(f"if(xxhash64({', '.join(keys)}) IN ({listed}), {SALTS}, 1)")
 
 
+def can_be_skewed(rows: int) -> bool:
+    """Whether a table of this size can hold a hot key, so that looking for one is worth a job."""
+    return rows >= HOT_ROWS
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Emit each row as often as its column ``times`` says, sharing a large count among tasks."""
     chunks = rows.withColumn("_chunk", F.expr(f"explode(sequence(0L, ({times} - 1) DIV {HOT_ROWS}))"))

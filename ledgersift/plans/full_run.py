@@ -32,7 +32,7 @@ _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class RunResult:
+class TrainingRun:
     """Where a run wrote its files, the model that it released, and one prediction per request."""
 
     folder: str
@@ -48,7 +48,7 @@ def run_training(
     output_dir: str,
     settings: RunSettings = RunSettings(),
     search_dir: str | None = None,
-) -> RunResult:
+) -> TrainingRun:
     """Tune, fit, document and apply a classifier, in a new dated and numbered folder of ``output_dir``.
 
     Inputs are CSV files or folders with headers, or Parquet. To resume the search of a run that was
@@ -77,7 +77,7 @@ def run_training(
             lambda: _write_model_reports(spark, release, f"{folder}/model_reports"),
         ],
     )
-    return RunResult(folder, release, predictions)
+    return TrainingRun(folder, release, predictions)
 
 
 def train_and_score_accounts(

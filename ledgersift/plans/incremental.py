@@ -36,7 +36,7 @@ def refresh_predictions(spark: SparkSession, data_dir: str, output_dir: str | No
     requests, bundle = data.table("score_list"), data.current_model()
 
     newest = _merge_deliveries(features, data.table("transfers"))
-    if not predictions.table.batches():
+    if newest not in predictions.table.batches():
         predictions.refresh(requests, bundle, newest - 1)
     predictions.refresh(requests, bundle, newest)
     return predictions.movements(newest)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.model import ModelBundle
@@ -15,15 +17,23 @@ from ledgersift.sources.tables import table_path
 from ledgersift.sources.workspace import materialize
 
 
+@dataclass(frozen=True)
+class ScoringRun:
+    """Where a scoring run wrote its files, and one prediction per request."""
+
+    folder: str
+    predictions: DataFrame
+
+
 def run_scoring(
     spark: SparkSession, transfers_path: str, score_list_path: str, model_path: str, output_dir: str
-) -> DataFrame:
+) -> ScoringRun:
     """Classify a score list with a saved bundle, in a new run folder. Inputs are CSV or Parquet."""
     require_paths(spark, transfers_path, score_list_path, model_path)
     bundle, folder = load_bundle(spark, model_path), new_run_folder(spark, output_dir)
     requests = read_input(spark, score_list_path, "score_list", f"{folder}/quarantine")
     transfers = read_input(spark, transfers_path, "transfers", f"{folder}/quarantine")
-    return score_to_file(requests, materialize(account_features(transfers)), bundle, folder)
+    return ScoringRun(folder, score_to_file(requests, materialize(account_features(transfers)), bundle, folder))
 
 
 def score_to_file(requests: DataFrame, features: DataFrame, bundle: ModelBundle, folder: str) -> DataFrame:
@@ -39,7 +49,7 @@ def score_accounts(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``label`` uses the model's saved threshold; ``default_label`` is what a cut at 0.5 would give.
     """
     paths = [table_path(data_dir, name) for name in ("transfers", "score_list", "saved_models")]
-    predictions = run_scoring(spark, *paths, output_folder(spark, output_dir))
+    predictions = run_scoring(spark, *paths, output_folder(spark, output_dir)).predictions
     return scoring.with_default_prediction(predictions.select("acct", "score", "label"), "default_label")
 
 

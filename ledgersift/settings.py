@@ -50,6 +50,10 @@ class StoppingSettings:
     patience: int = 100
     max_rounds: int = 5_000
 
+    def __post_init__(self) -> None:
+        if min(self.patience, self.max_rounds) < 1:
+            raise ValueError("patience and max_rounds must be at least 1")
+
 
 @dataclass(frozen=True)
 class SearchSettings:
@@ -66,6 +70,13 @@ class SearchSettings:
     parallel_trials: int = 4
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if unknown := self.bounds.keys() - SEARCH_BOUNDS.keys():
+            raise ValueError(f"the search cannot vary {sorted(unknown)}")
+        if self.particles < 1 or self.iterations < 0:
+            raise ValueError("the search needs a particle, and iterations cannot be negative")
+        object.__setattr__(self, "bounds", {name: tuple(ends) for name, ends in self.bounds.items()})
+
 
 @dataclass(frozen=True)
 class RunSettings:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from ledgersift.schemas import TABLES
+from ledgersift.sources.filesystem import create_marker
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "BOOLEAN": "boolean"}
 
@@ -54,6 +57,19 @@ def auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return float((lead > 0).mean() + (lead == 0).mean() / 2)
 
 
+def interrupted(at: str, after_commit: bool = False) -> AbstractContextManager:
+    """While active, a write to a stored table whose path contains ``at`` dies just before or after its commit."""
+
+    def commit(spark, path: str) -> bool:
+        if at not in path:
+            return create_marker(spark, path)
+        if after_commit:
+            create_marker(spark, path)
+        raise OSError(f"interrupted at {path}")
+
+    return mock.patch("ledgersift.sources.filesystem.create_marker", commit)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
