@@ -28,14 +28,16 @@ _REGISTER_BITS = 13
 def approx_degrees(transfers: DataFrame) -> DataFrame:
     """HyperLogLog estimates of every account's numbers of distinct recipients and senders."""
     link = F.expr("if(from_acct IS NULL OR to_acct IS NULL, NULL, xxhash64(from_acct, to_acct))")
-    return (
+    sketches = (
         by_role(transfers.withColumn("link", link), keep=["link"])
         .groupBy("acct")
         .agg(
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg(if(sends, link, NULL), {_REGISTER_BITS})) AS out_degree"),
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg(if(sends, NULL, link), {_REGISTER_BITS})) AS in_degree"),
+            F.expr(f"hll_sketch_agg(if(sends, link, NULL), {_REGISTER_BITS}) AS out_degree"),
+            F.expr(f"hll_sketch_agg(if(sends, NULL, link), {_REGISTER_BITS}) AS in_degree"),
         )
     )
+    # A sketch that was never merged estimates from the order of its updates. Merged, it uses only its registers.
+    return sketches.withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in sketches.columns[1:]})
 
 
 def approx_quartiles(accounts: DataFrame, by: Sequence[str], features: Sequence[str] = FEATURES) -> DataFrame:

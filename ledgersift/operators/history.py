@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators import features
-from ledgersift.schemas import FEATURES
 
 
 def greatest_day(transfers: DataFrame, column: str) -> int:
@@ -21,8 +20,8 @@ def snapshot_days(transfers: DataFrame, every: int = 30) -> list[int]:
     return sorted(day for (day,) in transfers.select("load_day").distinct().collect() if day % every == 0)
 
 
-def feature_snapshots(transfers: DataFrame, alerts: DataFrame, days: Sequence[int]) -> DataFrame:
-    """For each of ``days``, the features from the rows delivered by then and the label from the alerts by then.
+def feature_snapshots(transfers: DataFrame, days: Sequence[int]) -> DataFrame:
+    """For each ``snapshot_day`` in ``days``, the features from the transfers delivered by then.
 
     A transfer is aggregated once, for the first snapshot that knows it. Only the per-account totals
     are repeated for later snapshots, so more snapshots cost no more passes over the ledger.
@@ -37,10 +36,19 @@ def feature_snapshots(transfers: DataFrame, alerts: DataFrame, days: Sequence[in
     )
     repeated = parts.withColumn("snapshot_day", F.explode(calendar)).where("snapshot_day >= since")
     snapshots = features.features_from_totals(features.merge_totals(repeated, ["snapshot_day"]), ["snapshot_day"])
+    return features.zero_fill(snapshots)
 
-    first_alerts = alerts.groupBy("acct").agg(F.min("alert_day").alias("alert_day"))
-    labelled = features.zero_fill(snapshots).join(first_alerts, "acct", "left")
-    return labelled.selectExpr("snapshot_day", "acct", *FEATURES, "if(alert_day <= snapshot_day, 1, 0) AS label")
+
+def first_alerts(alerts: DataFrame) -> DataFrame:
+    """``first_alert_day`` of every account that has a dated alert."""
+    dated = alerts.where("acct IS NOT NULL AND alert_day IS NOT NULL")
+    return dated.groupBy("acct").agg(F.min("alert_day").alias("first_alert_day"))
+
+
+def with_label_at_snapshot(snapshots: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Add ``label``: 1 if the account had an alert by the ``snapshot_day``."""
+    dated = snapshots.join(first_alerts(alerts), "acct", "left")
+    return dated.selectExpr(*snapshots.columns, "if(first_alert_day <= snapshot_day, 1, 0) AS label")
 
 
 def period_features(transfers: DataFrame, days: int = 30) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.amounts import LARGE_AMOUNT, finite, total
 from ledgersift.functions.clock import SECONDS_PER_DAY, moment
-from ledgersift.operators.features import sent_transfers
+from ledgersift.operators.features import by_role, sent_transfers
 from ledgersift.operators.skew import HotKeys
 from ledgersift.sources.workspace import materialize
 
@@ -130,3 +130,32 @@ def _run_measures(start: str, end: str, rows: Column | str) -> list[Column]:
         F.sum(rows).alias("row_count"),
         total("amount").alias("amount"),
     ]
+
+
+def pass_through(transfers: DataFrame) -> DataFrame:
+    """How much of the money that each account receives from others leaves it again by the next day.
+
+    A day's outflow is charged to the oldest money that is still young enough: what is left of
+    yesterday's inflow, then today's. An account's days are folded in order, one array entry each.
+    """
+    moves = transfers.where("NOT from_acct <=> to_acct AND txn_date IS NOT NULL").where(finite() > 0)
+    days = (
+        by_role(moves.withColumn("amount", finite()), ["txn_date", "amount"])
+        .groupBy("acct", F.expr("bigint(txn_date) AS day"))
+        .agg(F.expr("sum(if(sends, 0, amount)) AS inflow"), F.expr("sum(if(sends, amount, 0)) AS outflow"))
+    )
+    carried = "if(today.day = before.day + 1, before.unspent, 0)"
+    forwarded = f"""reduce(
+        array_sort(collect_list(struct(day, inflow, outflow))),
+        struct(bigint(NULL) AS day, 0D AS unspent, 0D AS forwarded),
+        (before, today) -> struct(
+            today.day,
+            greatest(least({carried} + today.inflow - today.outflow, today.inflow), 0) AS unspent,
+            before.forwarded + least({carried} + today.inflow, today.outflow) AS forwarded)
+    ).forwarded"""
+    return (
+        days.groupBy("acct")
+        .agg(F.sum("inflow").alias("received"), F.sum("outflow").alias("sent"), F.expr(forwarded).alias("forwarded"))
+        .where("received > 0")
+        .withColumn("forwarded_share", F.expr("forwarded / received"))
+    )

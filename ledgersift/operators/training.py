@@ -15,7 +15,7 @@ from ledgersift.functions.trees import scaled_input
 from ledgersift.model import DEFAULT_THRESHOLD, ModelBundle, Scaler, TreeNode
 from ledgersift.operators.metrics import early_stopping, learning_curve
 from ledgersift.settings import StoppingSettings, TreeSettings
-from ledgersift.sources.workspace import materialize, new_folder, shared_folder
+from ledgersift.sources.workspace import materialize, scratch_path, shared_folder
 
 # Every tree level is a job over all partitions, so these should be neither tiny nor too large to cache.
 _LEAST_ROWS_PER_TASK = 10_000
@@ -50,7 +50,7 @@ class FittedModel:
 
     def to_bundle(self, spark: SparkSession) -> ModelBundle:
         """The same model as plain nodes. Python sees MLlib's node statistics only in its saved tables."""
-        folder = new_folder(spark, "ensemble")
+        folder = scratch_path(spark)
         self.ensemble.write().save(folder)
         weights = self.ensemble.treeWeights
         saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()

@@ -32,6 +32,11 @@ def fan_out_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.fan_out_runs(read_table(spark, data_dir, "transfers"))
 
 
+def pass_through_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of the money that each account receives leaves it again by the next day."""
+    return timeline.pass_through(read_table(spark, data_dir, "transfers"))
+
+
 def peak_hour_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each account's sending falls in the bank's three busiest hours."""
     return habits.peak_hour_share(read_table(spark, data_dir, "transfers"))

@@ -91,3 +91,22 @@ FROM ({ACCOUNT_FEATURES}) base JOIN recency USING (acct) JOIN ({TRANSFER_GAPS})
 JOIN ({PEAK_HOUR_SHARE}) USING (acct) JOIN ({AMOUNT_PATTERNS}) USING (acct)
 JOIN ({FOREIGN_CURRENCY_SHARE}) USING (acct) JOIN ({RECIPROCAL_SHARE}) USING (acct)
 """
+
+PASS_THROUGH_SHARE = f"""
+WITH RECURSIVE moves AS (FROM ({LEDGER}) WHERE from_acct IS DISTINCT FROM to_acct AND amount > 0),
+days AS MATERIALIZED (
+    SELECT acct, txn_date::BIGINT AS day, sum(inflow) AS inflow, sum(outflow) AS outflow,
+           row_number() OVER (PARTITION BY acct ORDER BY txn_date) AS place
+    FROM (SELECT to_acct AS acct, txn_date, amount AS inflow, 0 AS outflow FROM moves
+          UNION ALL SELECT from_acct, txn_date, 0, amount FROM moves)
+    WHERE acct IS NOT NULL AND txn_date IS NOT NULL GROUP BY acct, txn_date),
+charged AS (
+    SELECT *, 0::DOUBLE AS of_yesterday, least(inflow, outflow) AS of_today FROM days WHERE place = 1
+    UNION ALL
+    SELECT days.*, least(if(days.day = charged.day + 1, charged.inflow - of_today, 0), days.outflow) AS older,
+           least(days.inflow, days.outflow - older)
+    FROM charged JOIN days ON days.acct = charged.acct AND days.place = charged.place + 1)
+SELECT acct, sum(inflow) AS received, sum(outflow) AS sent, sum(of_yesterday + of_today) AS forwarded,
+       forwarded / received AS forwarded_share
+FROM charged GROUP BY acct HAVING received > 0
+"""

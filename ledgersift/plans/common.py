@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.model import ModelBundle
 from ledgersift.operators.features import account_features, senders, with_label
 from ledgersift.operators.sampling import stratified_split
+from ledgersift.operators.scoring import with_scores_of_each
 from ledgersift.sources.bundles import load_bundle, load_bundles
 from ledgersift.sources.tables import read_table, table_path
-from ledgersift.sources.workspace import materialize, new_folder
+from ledgersift.sources.workspace import materialize, shared_folder
 
 
 class DataFolder:
@@ -46,7 +49,11 @@ class DataFolder:
         """All saved bundles, oldest first."""
         return load_bundles(self.spark, table_path(self.path, "saved_models"))
 
+    def labelled_scores(self) -> DataFrame:
+        """Every sender with its label, once per saved model with that model's score."""
+        return with_scores_of_each(with_label(self.features(), self.table("alerts")), self.models())
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The caller's output folder, or else a new one in the shared folder."""
-    return output_dir or new_folder(spark, "output")
+    return output_dir or f"{shared_folder(spark)}/ledgersift/output-{uuid.uuid4().hex}"

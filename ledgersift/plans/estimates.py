@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators import estimates
-from ledgersift.operators.features import with_label
 from ledgersift.operators.sampling import training_rows
-from ledgersift.operators.scoring import lookup_features, with_scores_of_each
+from ledgersift.operators.scoring import lookup_features
 from ledgersift.plans.common import DataFolder
 from ledgersift.sources.tables import read_table
 
@@ -24,9 +23,7 @@ def approx_class_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every saved model's AUC over all senders."""
-    data = DataFolder(spark, data_dir)
-    labelled = with_label(data.features(), data.table("alerts"))
-    return estimates.approx_auc(with_scores_of_each(labelled, data.models()), ["model_id"])
+    return estimates.approx_auc(DataFolder(spark, data_dir).labelled_scores(), ["model_id"])
 
 
 def approx_score_list_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,15 @@ def create_marker(spark: SparkSession, path: str) -> bool:
     return system.createNewFile(location)
 
 
+def create_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new, uniquely named folder that is removed again when the application ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob pattern."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)

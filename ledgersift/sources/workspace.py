@@ -9,6 +9,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift.sources.filesystem import create_scratch_folder
+
+_scratch_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which also becomes MLlib's checkpoint folder.
@@ -28,10 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/ledgersift-{application}/{purpose}-{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for data that is needed only until the application ends."""
+    parent = f"{shared_folder(spark)}/ledgersift"
+    if parent not in _scratch_folders:
+        _scratch_folders[parent] = create_scratch_folder(spark, parent)
+    return f"{_scratch_folders[parent]}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size, which is what Spark checks before it broadcasts a side of a join.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
