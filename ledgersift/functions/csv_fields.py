@@ -18,6 +18,11 @@ _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
+def without_line_end(line: Column | str) -> Column:
+    """A line that was cut at LF, without the CR that a CRLF file leaves on it."""
+    return F.rtrim(line, F.lit("\r"))
+
+
 def split_fields(line: Column) -> Column:
     """The line's fields, still quoted. A comma inside double quotes separates nothing."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

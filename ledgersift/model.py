@@ -5,7 +5,7 @@ These objects are plain data whose size follows from the training settings, neve
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 DEFAULT_THRESHOLD = 0.5
@@ -60,3 +60,7 @@ class ModelBundle:
     def trees(self) -> int:
         """The number of trees."""
         return max((node.tree for node in self.nodes), default=0)
+
+    def first_trees(self, count: int) -> ModelBundle:
+        """The model as it was after ``count`` boosting rounds."""
+        return replace(self, nodes=tuple(node for node in self.nodes if node.tree <= count))

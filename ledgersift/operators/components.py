@@ -11,15 +11,14 @@ from ledgersift.operators.network import Network, pair_amount
 from ledgersift.operators.skew import HotKeys, can_be_skewed
 from ledgersift.sources.workspace import materialize, materialize_counted
 
-# How often an account moves on to its leader's leader within one contraction.
-_JUMPS = 2
+_STEPS_TO_LEADER = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``acct`` and ``root``, an account that stands for its component, for all that link to another.
 
     The graph is contracted until no link is left (Lacki, Mirrokni and Wlodarczyk, 2018): every account
-    merges into the one with the least hash nearby. A fresh hash each time shrinks any shape, long
+    merges into a nearby one with a small hash. A fresh hash each time shrinks any shape, long
     chains included, by a constant factor, so the number of passes is logarithmic in the graph's size.
     """
     edges, remaining = _simple_edges(links, "from_acct", "to_acct")
@@ -85,19 +84,20 @@ def _simple_edges(links: DataFrame, one: str, other: str) -> tuple[DataFrame, in
 
 
 def _choose_leaders(edges: DataFrame, seed: int, may_have_hubs: bool) -> tuple[DataFrame, HotKeys]:
-    """Each account's ``leader`` in this contraction, and the hubs among the accounts."""
-    sides = edges.selectExpr(
-        "explode(array(low, high)) AS acct",
-        f"if(xxhash64({seed}, low) < xxhash64({seed}, high), low, high) AS candidate",
-    )
+    """Each account's ``leader`` in this contraction, and the hubs among the accounts.
+
+    Stepping always to the neighbour with the least hash soon ends between two accounts that choose each
+    other. The leader is the one of them with the lesser hash.
+    """
     choices = materialize(
-        sides.groupBy("acct").agg(
-            F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader"), F.expr("count(*) AS degree")
-        )
+        edges.selectExpr("stack(2, low, high, high, low) AS (acct, other)")
+        .groupBy("acct")
+        .agg(F.expr(f"min_by(other, xxhash64({seed}, other)) AS choice"), F.expr("count(*) AS degree"))
     )
+    # Only an account's neighbours can choose it, so the hubs are the only hot keys in these joins.
     hubs = HotKeys.from_sizes(choices, "degree", "acct") if may_have_hubs else HotKeys()
-    leaders = nearest = choices.drop("degree")
-    for _ in range(_JUMPS):
-        # Only an account's neighbours can choose it, so the hubs are the only hot keys here.
-        leaders = hubs.join(nearest, leaders.toDF("leader", "next"), "leader", spread_by="acct").select("acct", "next")
-    return materialize(leaders.toDF("acct", "leader")), hubs
+    leaders = choices.selectExpr("acct", f"if(xxhash64({seed}, acct) < xxhash64({seed}, choice), acct, choice)")
+    for _ in range(_STEPS_TO_LEADER):
+        followed = hubs.join(choices, leaders.toDF("choice", "leader"), "choice", spread_by="acct")
+        leaders = followed.select("acct", "leader")
+    return materialize(leaders), hubs

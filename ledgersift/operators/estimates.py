@@ -84,7 +84,8 @@ def _compared_points(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """The points of both labels by descending ``value``, with running counts; at most 4,000 rows a group."""
     shares = ", ".join(f"{(point + 0.5) / _POINTS}D" for point in range(_POINTS))
     sketches = values.groupBy(*by, "label").agg(
-        F.expr("count(value) AS size"), F.expr(f"percentile_approx(value, array({shares}), {SKETCH_ACCURACY}) AS points")
+        F.expr("count(value) AS size"),
+        F.expr(f"percentile_approx(value, array({shares}), {SKETCH_ACCURACY}) AS points"),
     )
     descending = Window.partitionBy(*by).orderBy(F.desc("value"))
     return (

@@ -64,9 +64,8 @@ def review_queue(accounts: DataFrame, alerts: DataFrame, bundle: ModelBundle, si
         riskiest.withColumn("risk_rank", F.row_number().over(Window.orderBy(*by_risk)))
         .withColumn("phi", shapley_values(bundle))
         .withColumn("top", F.expr(main_reason))
-        .selectExpr(
-            "acct", "risk_rank", "score", "top.feature AS top_feature", "top.phi AS top_phi", "top.raw_value AS top_value"
-        )
+        .select("acct", "risk_rank", "score", "top.feature", "top.phi", "top.raw_value")
+        .withColumnsRenamed({"feature": "top_feature", "phi": "top_phi", "raw_value": "top_value"})
     )
 
 

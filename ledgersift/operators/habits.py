@@ -11,6 +11,7 @@ from ledgersift.functions.amounts import LARGE_AMOUNT, finite
 from ledgersift.functions.clock import clock_hour
 from ledgersift.functions.statistics import ratio_or_zero
 from ledgersift.operators import features
+from ledgersift.operators.history import greatest_day
 from ledgersift.operators.preprocessing import feature_medians
 from ledgersift.operators.timeline import ACTIVITY_SPANS, transfer_gaps
 from ledgersift.schemas import FEATURES
@@ -118,7 +119,7 @@ def extended_features(transfers: DataFrame) -> DataFrame:
 
     All signals that are sums over a sender's rows ride on the base features' aggregation.
     """
-    last_day = transfers.agg(F.max("txn_date")).first()[0] or 0
+    last_day = greatest_day(transfers, "txn_date")
     recent = {f"recent_{span}d": F.count_if(F.col("txn_date") > last_day - span) for span in ACTIVITY_SPANS}
     shares = {
         "peak_share": _rows_in_hours(peak_hours(transfers)) / F.count("*"),

@@ -109,7 +109,11 @@ def densities(
         F.expr("stddev_samp(value) * pow(count(value), -0.2D) AS bandwidth"),
     )
     planned = spreads.where("low < high").selectExpr(
-        *keys, "size", "bandwidth", "low - 3 * bandwidth AS start", f"(high - low + 6 * bandwidth) / {points - 1} AS step"
+        *keys,
+        "size",
+        "bandwidth",
+        "low - 3 * bandwidth AS start",
+        f"(high - low + 6 * bandwidth) / {points - 1} AS step",
     )
     # One row per feature and group, fixed here so that both of its uses see the same rounding.
     grids = accounts.sparkSession.createDataFrame(planned.toArrow(), planned.schema)

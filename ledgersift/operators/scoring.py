@@ -125,5 +125,5 @@ def _join_features(accounts: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def _answers(requested: DataFrame, bundle: ModelBundle) -> DataFrame:
-    scored = with_scores(requested, bundle)
-    return repeat_rows(scored.selectExpr("acct", "known", "model_id", "score", "prediction AS label", "copies"), "copies")
+    scored = with_scores(requested, bundle).withColumnRenamed("prediction", "label")
+    return repeat_rows(scored.select("acct", "known", "model_id", "score", "label", "copies"), "copies")

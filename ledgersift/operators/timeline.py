@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.amounts import LARGE_AMOUNT, finite, total
@@ -76,7 +76,8 @@ def large_bursts(
     )
     window = Window.partitionBy("acct", "block").orderBy("end_moment").rangeBetween(-seconds, 0)
     return (
-        moments.withColumns({"burst_rows": F.sum("row_count").over(window), "burst_amount": F.sum("amount").over(window)})
+        moments.withColumn("burst_rows", F.sum("row_count").over(window))
+        .withColumn("burst_amount", F.sum("amount").over(window))
         .where(f"block = own_block AND burst_rows >= {least_rows}")
         .groupBy("acct")
         .agg(F.expr("max_by(struct(end_moment, burst_rows, burst_amount), struct(burst_rows, -end_moment)) AS top"))
@@ -95,19 +96,20 @@ def fan_out_runs(transfers: DataFrame, max_gap: int = 600, least_recipients: int
     )
     payments = materialize(
         timed.groupBy("acct", F.expr(f"floor(moment / {max_gap}) AS slot"), "recipient")
-        .agg(*_run_measures("moment", "moment", F.lit(1)))
-        .where("start_moment IS NOT NULL")
+        .agg(
+            F.min("moment").alias("first"),
+            F.max("moment").alias("last"),
+            F.count("*").alias("row_count"),
+            F.sum("amount").alias("amount"),
+        )
+        .where("first IS NOT NULL")
     )
 
     in_order = Window.partitionBy("acct").orderBy("slot")
-    starts_run = F.col("start_moment") - F.lag("end_moment").over(in_order) > max_gap
+    starts_run = F.col("first") - F.lag("last").over(in_order) > max_gap
     slots = materialize(
         payments.groupBy("acct", "slot")
-        .agg(
-            F.min("start_moment").alias("start_moment"),
-            F.max("end_moment").alias("end_moment"),
-            F.count("recipient").alias("paid"),
-        )
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("recipient").alias("paid"))
         .withColumn("run", F.count_if(starts_run).over(in_order))
         .withColumn("paid_in_run", F.sum("paid").over(Window.partitionBy("acct", "run")))
         .where(F.col("paid_in_run") >= least_recipients)
@@ -117,21 +119,17 @@ def fan_out_runs(transfers: DataFrame, max_gap: int = 600, least_recipients: int
         HotKeys.from_sizes(slots, "paid", "acct", "slot")
         .join(payments, slots, ["acct", "slot"], spread_by="recipient")
         .groupBy("acct", "run")
-        .agg(*_run_measures("start_moment", "end_moment", "row_count"), F.count_distinct("recipient").alias("recipients"))
+        .agg(
+            F.min("first").alias("start_moment"),
+            F.max("last").alias("end_moment"),
+            F.sum("row_count").alias("row_count"),
+            F.count_distinct("recipient").alias("recipients"),
+            total("amount").alias("amount"),
+        )
         .where(F.col("recipients") >= least_recipients)
-        .select("acct", "start_moment", "end_moment", "row_count", "recipients", "amount")
     )
 
 
-def _run_measures(start: str, end: str, rows: Column | str) -> list[Column]:
-    return [
-        F.min(start).alias("start_moment"),
-        F.max(end).alias("end_moment"),
-        F.sum(rows).alias("row_count"),
-        total("amount").alias("amount"),
-    ]
-
-
 def pass_through(transfers: DataFrame) -> DataFrame:
     """How much of the money that each account receives from others leaves it again by the next day.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgersift.errors import DataCheckError
 from ledgersift.functions.trees import scaled_input
 from ledgersift.model import DEFAULT_THRESHOLD, ModelBundle, Scaler, TreeNode
-from ledgersift.operators.metrics import early_stopping, learning_curve
+from ledgersift.operators.metrics import early_stopping, learning_curve, loss_curve
 from ledgersift.settings import StoppingSettings, TreeSettings
 from ledgersift.sources.workspace import materialize, scratch_path, shared_folder
 
@@ -65,7 +65,26 @@ class FittedModel:
         # MLlib also sends a value equal to its threshold to the left.
         cut = math.nextafter(saved.split.leftCategoriesOrThreshold[0], math.inf)
         feature = self.scaler[saved.split.featureIndex].feature
-        return TreeNode(tree, saved.id, feature, cut, saved.leftChild, saved.rightChild, saved.gain * cover, None, cover)
+        gain = saved.gain * cover
+        return TreeNode(tree, saved.id, feature, cut, saved.leftChild, saved.rightChild, gain, None, cover)
+
+
+@dataclass(frozen=True)
+class EarlyStoppedFit:
+    """The trees up to the stop, and how many of them gave the lowest loss on the validation accounts."""
+
+    grown: ModelBundle
+    best_round: int
+    validation: DataFrame
+
+    @property
+    def best(self) -> ModelBundle:
+        """The model to predict with."""
+        return self.grown.first_trees(self.best_round)
+
+    def curve(self) -> DataFrame:
+        """The validation ``auc`` and ``log_loss`` of every ``round_no`` up to the stop, with ``is_best``."""
+        return learning_curve(self.validation, self.grown).withColumn("is_best", F.col("round_no") == self.best_round)
 
 
 def class_weight(train: DataFrame) -> DataFrame:
@@ -112,8 +131,8 @@ def fit(training: TrainingSet, settings: TreeSettings) -> FittedModel:
 
 def fit_with_early_stopping(
     training: TrainingSet, validation: DataFrame, settings: TreeSettings, stopping: StoppingSettings
-) -> tuple[ModelBundle, DataFrame]:
-    """The trees up to the lowest validation log loss, and the curve up to the stop, with ``is_best``.
+) -> EarlyStoppedFit:
+    """Grow trees until the log loss of the labelled ``validation`` accounts stops improving.
 
     MLlib can neither wait out a plateau nor continue a fit. So trees are grown in batches that double
     until the patience runs out within one, which costs less than twice the last batch.
@@ -121,18 +140,13 @@ def fit_with_early_stopping(
     trees = min(4 * stopping.patience, stopping.max_rounds)
     while True:
         bundle = fit(training, replace(settings, trees=trees)).to_bundle(validation.sparkSession)
-        curve = materialize(learning_curve(validation, bundle))
-        outcome = early_stopping(curve.withColumn("model_id", F.lit(bundle.model_id)), stopping.patience).first()
+        outcome = early_stopping(loss_curve(validation, bundle), stopping.patience).first()
         if outcome is None:
             raise DataCheckError("early stopping needs validation accounts")
         if outcome.stopped or trees == stopping.max_rounds:
-            break
+            return EarlyStoppedFit(bundle.first_trees(outcome.stop_round), outcome.best_round, validation)
         trees = min(2 * trees, stopping.max_rounds)
 
-    kept = tuple(node for node in bundle.nodes if node.tree <= outcome.best_round)
-    watched = curve.where(F.col("round_no") <= outcome.stop_round)
-    return replace(bundle, nodes=kept), watched.withColumn("is_best", F.col("round_no") == outcome.best_round)
-
 
 def _input_vector(scaler: Scaler) -> Column:
     return array_to_vector(F.array(*map(scaled_input, scaler)))

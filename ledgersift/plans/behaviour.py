@@ -8,7 +8,6 @@ from ledgersift.operators import habits, timeline
 from ledgersift.operators.checks import require_unique_accounts
 from ledgersift.plans.common import output_folder
 from ledgersift.sources.tables import read_table
-from ledgersift.sources.workspace import materialize
 from ledgersift.stores.tables import publish
 
 
@@ -64,5 +63,5 @@ def reciprocal_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extended_account_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one wide table of the base features and the recency, gap, amount, currency and reciprocity signals."""
-    wide = materialize(habits.extended_features(read_table(spark, data_dir, "transfers")))
-    return publish(require_unique_accounts(wide), f"{output_folder(spark, output_dir)}/extended_features")
+    wide = habits.extended_features(read_table(spark, data_dir, "transfers"))
+    return publish(wide, f"{output_folder(spark, output_dir)}/extended_features", check=require_unique_accounts)

@@ -38,7 +38,8 @@ GROUP BY acct, run HAVING recipients >= 5
 
 PEAK_HOUR_SHARE = f"""
 WITH peaks AS (
-    SELECT txn_hour FROM ({LEDGER}) WHERE txn_hour IS NOT NULL GROUP BY txn_hour ORDER BY count(*) DESC, txn_hour LIMIT 3)
+    SELECT txn_hour FROM ({LEDGER}) WHERE txn_hour IS NOT NULL
+    GROUP BY txn_hour ORDER BY count(*) DESC, txn_hour LIMIT 3)
 SELECT acct, count(*) AS row_count, count(*) FILTER (txn_hour IN (FROM peaks)) AS peak_rows,
        peak_rows / row_count AS peak_share
 FROM {_SENT} GROUP BY acct

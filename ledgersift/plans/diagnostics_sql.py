@@ -8,7 +8,8 @@ from ledgersift.plans.preparation_sql import FEATURE_NAMES, SKEWNESS, SPLIT_VALU
 def _binned(values: str) -> str:
     return f"""
     SELECT *, min(value) OVER (PARTITION BY feature) AS lo, max(value) OVER (PARTITION BY feature) AS hi,
-           CASE WHEN lo = hi THEN 1 WHEN lo < hi THEN least(50, floor(50 * (value - lo) / (hi - lo)) + 1) END::INT AS bin
+           CASE WHEN lo = hi THEN 1
+                WHEN lo < hi THEN least(50, floor(50 * (value - lo) / (hi - lo)) + 1) END::INT AS bin
     FROM ({values})
     """
 
@@ -34,7 +35,8 @@ def _ks_test(values: str, side: str, first: str, second: str) -> str:
 
 
 def _period(name: str, newest: int, oldest: int) -> str:
-    rows = f"(FROM transfers WHERE (SELECT max(txn_date) FROM transfers)::BIGINT - txn_date BETWEEN {newest} AND {oldest})"
+    age = "(SELECT max(txn_date) FROM transfers)::BIGINT - txn_date"
+    rows = f"(FROM transfers WHERE {age} BETWEEN {newest} AND {oldest})"
     return f"SELECT '{name}' AS period, * FROM ({features_of(rows)})"
 
 

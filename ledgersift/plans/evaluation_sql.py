@@ -12,7 +12,8 @@ def _quality(scores: str, keys: str) -> str:
     """AUC by the Mann-Whitney rank sum, and log loss."""
     return f"""
     SELECT {keys}, count(*) AS accounts, count(*) FILTER (label = 1) AS positives,
-           (sum(place * label) - positives * (positives + 1) / 2) / nullif(positives * (accounts - positives), 0) AS auc,
+           (sum(place * label) - positives * (positives + 1) / 2)
+               / nullif(positives * (accounts - positives), 0) AS auc,
            avg(-ln(if(label = 1, clamped, 1 - clamped))) AS log_loss,
            avg(((score > 0.5)::INT = label)::INT) AS accuracy,
            coalesce(2 * sum((score > 0.5)::INT * label) / nullif(sum((score > 0.5)::INT + label), 0), 0) AS f1
@@ -38,8 +39,10 @@ THRESHOLD_SWEEP = f"""
 SELECT *, f1 > 0 AND row_number() OVER (PARTITION BY model_id ORDER BY f1 DESC, step) = 1 AS is_best
 FROM (
     SELECT model_id, step, threshold,
-           count(*) FILTER (score >= threshold AND label = 1) AS tp, count(*) FILTER (score >= threshold AND label = 0) AS fp,
-           count(*) FILTER (score < threshold AND label = 1) AS fn, count(*) FILTER (score < threshold AND label = 0) AS tn,
+           count(*) FILTER (score >= threshold AND label = 1) AS tp,
+           count(*) FILTER (score >= threshold AND label = 0) AS fp,
+           count(*) FILTER (score < threshold AND label = 1) AS fn,
+           count(*) FILTER (score < threshold AND label = 0) AS tn,
            coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1
     FROM (SELECT *, 1e-1 + 5e-2 * step AS threshold FROM (SELECT *, unnest(range(17))::INT AS step {_TEST_SCORES}))
     GROUP BY model_id, step, threshold)

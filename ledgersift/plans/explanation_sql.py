@@ -28,7 +28,8 @@ effects AS MATERIALIZED (
     SELECT tree, leaf, failed, feature,
            sum(worth * if(known & bit > 0, 1, -1) * factorial(bit_count(known & ~bit))
                * factorial(7 - bit_count(known & ~bit)) / factorial(8)) AS phi
-    FROM (SELECT DISTINCT tree, leaf, used, failed FROM failures) JOIN worth USING (tree, leaf) JOIN bits ON used & bit > 0
+    FROM (SELECT DISTINCT tree, leaf, used, failed FROM failures)
+    JOIN worth USING (tree, leaf) JOIN bits ON used & bit > 0
     WHERE known & failed = 0 GROUP BY ALL)
 SELECT acct, feature, value, coalesce(phi, 0) AS phi,
        (SELECT base_margin FROM {CURRENT_MODEL}) + (SELECT sum(worth) FROM worth WHERE known = 0) AS base_value
@@ -50,7 +51,8 @@ FROM ({_SHAPLEY_VALUES}) JOIN ({STRATIFIED_SPLIT}) USING (acct) WHERE split = 't
 """
 
 ATTRIBUTION_RANK = f"""
-SELECT feature, avg(abs(phi)) AS mean_abs_phi, (row_number() OVER (ORDER BY avg(abs(phi)) DESC, feature))::INT AS shap_rank
+SELECT feature, avg(abs(phi)) AS mean_abs_phi,
+       (row_number() OVER (ORDER BY avg(abs(phi)) DESC, feature))::INT AS shap_rank
 FROM {FEATURE_NAMES} LEFT JOIN ({FEATURE_ATTRIBUTIONS}) USING (feature) GROUP BY feature
 """
 

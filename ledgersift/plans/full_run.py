@@ -101,6 +101,6 @@ def _write_diagnosis(accounts: DataFrame, release: Release, folder: str) -> None
 
 def _write_model_reports(spark: SparkSession, release: Release, folder: str) -> None:
     nodes = tree_nodes(bundle_table(spark, release.bundle))
-    outputs.write_summary(release.curve, f"{folder}/learning_curve", "round_no")
+    outputs.write_summary(release.fit.curve(), f"{folder}/learning_curve", "round_no")
     outputs.write_summary(gain_importance(nodes).drop("model_id"), f"{folder}/gain_importance", "gain_rank")
     outputs.write_summary(nodes.where("tree = 1").drop("model_id"), f"{folder}/first_tree", "node")

@@ -53,7 +53,7 @@ def feature_snapshots(
     transfers = data.table("transfers")
     snapshots = history.feature_snapshots(transfers, days or history.snapshot_days(transfers))
     labelled = history.with_label_at_snapshot(snapshots, data.table("alerts"))
-    return publish(labelled, f"{output_folder(spark, output_dir)}/snapshots", partition_by=["snapshot_day"])
+    return publish(labelled, f"{output_folder(spark, output_dir)}/snapshots", partition_by="snapshot_day")
 
 
 def _merge_deliveries(store: FeatureStore, transfers: DataFrame) -> int:

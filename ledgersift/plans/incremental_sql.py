@@ -22,7 +22,8 @@ FROM ({ACCOUNT_FEATURES})
 REFRESH_PREDICTIONS = f"""
 SELECT acct, earlier.score AS old_score, later.score AS new_score,
        earlier.prediction AS old_label, later.prediction AS new_label,
-       CASE WHEN old_label < new_label THEN 'raised' WHEN old_label > new_label THEN 'cleared' ELSE 'same' END AS movement
+       CASE WHEN old_label < new_label THEN 'raised' WHEN old_label > new_label THEN 'cleared'
+            ELSE 'same' END AS movement
 FROM ({_listed_scores(_EARLIER)}) earlier JOIN ({_listed_scores("transfers")}) later USING (acct)
 """
 

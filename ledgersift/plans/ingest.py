@@ -1,8 +1,10 @@
-"""Jobs that read the delivered CSV files."""
+"""Jobs that read the delivered CSV files.
 
-from __future__ import annotations
+The files are the rows of the ``csv_files`` table. With ``inbox``, they are instead the files in its
+sub-folders ``transfers``, ``alerts`` and ``score_list``, and ``file_id`` is a file's URI.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,36 +20,48 @@ from ledgersift.sources.workspace import materialize
 from ledgersift.stores.tables import publish
 
 
-def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_input_files(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
     """Say for every delivered file whether it can be used, before a run depends on it."""
-    return CsvFiles.from_texts(read_table(spark, data_dir, "csv_files")).validate()
+    return _delivered(spark, data_dir, inbox, *FILE_COLUMNS).validate()
 
 
-def read_transfer_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The typed records of all ledger files. What cannot be read goes to quarantine, with the reason."""
-    files = read_table(spark, data_dir, "csv_files")
-    return _records(files, ["transfers"], output_folder(spark, output_dir)).drop("kind")
+def read_transfer_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Read the typed records of all ledger files. What cannot be read goes to quarantine, with the reason."""
+    files = _delivered(spark, data_dir, inbox, "transfers")
+    return _records(files, "transfers", f"{output_folder(spark, output_dir)}/quarantine/transfers").drop("kind")
 
 
-def read_account_list_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The accounts in all alert and score-list files. What cannot be read goes to quarantine."""
-    files = read_table(spark, data_dir, "csv_files")
-    return _records(files, ["alerts", "score_list"], output_folder(spark, output_dir))
+def read_account_list_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Read the accounts in all alert and score-list files. What cannot be read goes to quarantine."""
+    files = _delivered(spark, data_dir, inbox, "alerts", "score_list")
+    return _records(files, "alerts", f"{output_folder(spark, output_dir)}/quarantine/account_lists")
 
 
-def build_training_table_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_training_table_from_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Turn ledger and alert files into the stored table of features, label and split that training reads."""
-    files, folder = read_table(spark, data_dir, "csv_files"), output_folder(spark, output_dir)
-    delivered = files.selectExpr("count_if(kind = 'transfers') AS transfers", "count_if(kind = 'alerts') AS alerts")
-    if absent := [kind for kind, count in delivered.first().asDict().items() if not count]:
+    delivered = {kind: _delivered(spark, data_dir, inbox, kind) for kind in ("transfers", "alerts")}
+    if absent := [kind for kind, files in delivered.items() if files.headers.isEmpty()]:
         raise MissingInputError(f"no file of kind {' or '.join(absent)} was delivered")
 
-    features = account_features(_records(files, ["transfers"], folder))
-    labelled = materialize(with_label(features, _records(files, ["alerts"], folder)))
-    return publish(stratified_split(require_unique_accounts(labelled)), f"{folder}/training_table")
+    folder = output_folder(spark, output_dir)
+    transfers, alerts = (_records(files, kind, f"{folder}/quarantine/{kind}") for kind, files in delivered.items())
+    accounts = stratified_split(materialize(with_label(account_features(transfers), alerts)))
+    return publish(accounts, f"{folder}/training_table", check=require_unique_accounts)
+
+
+def _delivered(spark: SparkSession, data_dir: str, inbox: str | None, *kinds: str) -> CsvFiles:
+    if inbox:
+        return CsvFiles.from_inbox(spark, inbox, kinds)
+    return CsvFiles.from_texts(read_table(spark, data_dir, "csv_files"), kinds)
 
 
-def _records(files: DataFrame, kinds: Sequence[str], folder: str) -> DataFrame:
-    parsed = CsvFiles.from_texts(files, kinds).parse(FILE_COLUMNS[kinds[0]])
-    publish(parsed.quarantine, f"{folder}/quarantine/{'_and_'.join(kinds)}")
+def _records(files: CsvFiles, layout: str, quarantine_path: str) -> DataFrame:
+    parsed = files.parse(FILE_COLUMNS[layout])
+    publish(parsed.quarantine, quarantine_path)
     return parsed.records

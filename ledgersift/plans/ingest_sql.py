@@ -36,7 +36,8 @@ def _number(name: str) -> str:
 
 VALIDATE_INPUT_FILES = f"""
 WITH {_FILES}
-SELECT file_id, kind, CASE WHEN is_empty THEN 'empty' WHEN len(missing) > 0 THEN 'missing_columns' ELSE 'ok' END AS status,
+SELECT file_id, kind,
+       CASE WHEN is_empty THEN 'empty' WHEN len(missing) > 0 THEN 'missing_columns' ELSE 'ok' END AS status,
        coalesce(array_to_string(missing, ','), '') AS missing_columns, count(fields) AS data_lines,
        count(*) FILTER (len(fields) > len(names)) AS long_lines,
        count(*) FILTER (len(fields) < len(names)) AS short_lines

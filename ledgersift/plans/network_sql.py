@@ -62,7 +62,8 @@ WITH RECURSIVE suspects AS MATERIALIZED (
 inner_transfers AS MATERIALIZED (
     FROM transfers WHERE from_acct != to_acct AND from_acct IN (FROM suspects) AND to_acct IN (FROM suspects)),
 {_components(_contacts("inner_transfers"), "inner_transfers")}
-SELECT component AS first_acct, count(DISTINCT acct) AS members, count(DISTINCT acct) FILTER (flagged) AS flagged_members,
+SELECT component AS first_acct, count(DISTINCT acct) AS members,
+       count(DISTINCT acct) FILTER (flagged) AS flagged_members,
        count(from_acct) AS inner_rows, round(coalesce(sum(txn_amt) FILTER (isfinite(txn_amt)), 0), 2) AS inner_amount
 FROM (SELECT *, acct IN {FLAGGED} AS flagged FROM components) LEFT JOIN inner_transfers ON from_acct = acct
 GROUP BY component

@@ -11,7 +11,7 @@ from ledgersift.operators.metrics import best_threshold, classification_report,
 from ledgersift.operators.reshaping import small_table
 from ledgersift.operators.sampling import held_out_rows, stratified_folds, training_rows
 from ledgersift.operators.scoring import with_default_prediction, with_scores
-from ledgersift.operators.training import fit_with_early_stopping, training_set
+from ledgersift.operators.training import EarlyStoppedFit, fit_with_early_stopping, training_set
 from ledgersift.operators.tuning import swarm_search
 from ledgersift.settings import RunSettings
 from ledgersift.sources.bundles import load_bundle, save_bundle
@@ -26,13 +26,13 @@ class Release:
 
     Attributes:
         bundle: The model as read back from storage.
-        curve: The validation curve that chose its number of trees.
+        fit: The fit that it came from.
         test_scores: The test accounts with the ``score`` that they got before saving.
         metrics: The ``evaluation_summary`` of those scores.
     """
 
     bundle: ModelBundle
-    curve: DataFrame
+    fit: EarlyStoppedFit
     test_scores: DataFrame
     metrics: Row
 
@@ -56,14 +56,14 @@ def release_model(
     spark, test = accounts.sparkSession, held_out_rows(accounts)
     training = training_set(training_rows(accounts), scaler)
     watched = test if validation is None else validation
-    fitted, curve = fit_with_early_stopping(training, watched, settings.trees, settings.stopping)
+    fit = fit_with_early_stopping(training, watched, settings.trees, settings.stopping)
 
-    scores = materialize(with_default_prediction(with_scores(test, fitted)).drop("model_id", "margin"))
+    scores = materialize(with_default_prediction(with_scores(test, fit.best)).drop("model_id", "margin"))
     summary = evaluation_summary(scores)
     metrics = summary.first()
-    chosen = metrics if validation is None else best_threshold(with_scores(validation, fitted)).first()
+    chosen = metrics if validation is None else best_threshold(with_scores(validation, fit.best)).first()
     write_summary(small_table(spark, [metrics], summary.schema.toDDL()), f"{folder}/metrics/summary")
     write_summary(classification_report(scores), f"{folder}/metrics/classes", "entry")
 
-    save_bundle(spark, replace(fitted, threshold=chosen.best_threshold), f"{folder}/model")
-    return Release(load_bundle(spark, f"{folder}/model"), curve, scores, metrics)
+    save_bundle(spark, replace(fit.best, threshold=chosen.best_threshold), f"{folder}/model")
+    return Release(load_bundle(spark, f"{folder}/model"), fit, scores, metrics)

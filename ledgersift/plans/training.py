@@ -37,7 +37,7 @@ def early_stopping_fit(spark: SparkSession, data_dir: str, settings: RunSettings
     accounts = DataFolder(spark, data_dir).split_features()
     train, stopping = training_rows(accounts), settings.stopping
     training = training_set(train, fit_scaler(train))
-    _, curve = fit_with_early_stopping(training, held_out_rows(accounts), settings.trees, stopping)
+    curve = fit_with_early_stopping(training, held_out_rows(accounts), settings.trees, stopping).curve()
     return curve.withColumns({"patience": F.lit(stopping.patience), "max_rounds": F.lit(stopping.max_rounds)})
 
 

@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from ledgersift.functions.csv_fields import header_names, split_fields, typed_value, unquote
+from ledgersift.errors import MissingInputError
+from ledgersift.functions.csv_fields import header_names, split_fields, typed_value, unquote, without_line_end
 from ledgersift.operators.reshaping import small_table
 from ledgersift.operators.skew import HotKeys
 from ledgersift.schemas import FILE_COLUMNS
+from ledgersift.sources import filesystem
 from ledgersift.sources.workspace import materialize
 
 QUARANTINE_SCHEMA = "file_id string, kind string, reason string, missing_columns string, line string"
@@ -44,7 +47,7 @@ class CsvFiles:
     @classmethod
     def from_texts(cls, texts: DataFrame, kinds: Sequence[str] = tuple(FILE_COLUMNS)) -> CsvFiles:
         """The files of some kinds in a table of ``file_id``, ``kind`` and ``csv_text``."""
-        first_line = F.rtrim(F.substring_index("csv_text", "\n", 1), F.lit("\r"))
+        first_line = without_line_end(F.substring_index("csv_text", "\n", 1))
         chosen = texts.where(F.col("kind").isin(*kinds))
         files = _with_layout(chosen.withColumn("header", F.when(F.col("csv_text") != "", first_line)))
         lines = (
@@ -61,6 +64,15 @@ class CsvFiles:
         listed = small_table(spark, [(uri.replace(":///", ":/", 1),) for uri in lines.inputFiles()], "file_id string")
         return cls.from_lines(lines, kind, listed)
 
+    @classmethod
+    def from_inbox(cls, spark: SparkSession, inbox: str, kinds: Sequence[str] = tuple(FILE_COLUMNS)) -> CsvFiles:
+        """The files of some kinds in a folder that has a sub-folder named after each kind delivered."""
+        present = [kind for kind in kinds if filesystem.exists(spark, f"{inbox}/{kind}")]
+        if not present:
+            raise MissingInputError(f"{inbox} has no folder {' or '.join(kinds)}")
+        parts = [cls.from_folder(spark, f"{inbox}/{kind}", kind) for kind in present]
+        return reduce(lambda one, other: cls(one.headers.union(other.headers), one.lines.union(other.lines)), parts)
+
     @classmethod
     def from_lines(cls, lines: DataFrame, kind: str, listed: DataFrame | None = None) -> CsvFiles:
         """The files behind ``text_lines``. An empty file has no line, so it is known only if ``listed``."""
@@ -70,10 +82,11 @@ class CsvFiles:
             numbered.where("starts_file")
             .groupBy("file_id")
             .agg(F.min("position").alias("header_position"), F.min_by("line", "position").alias("header"))
+            .withColumn("header", without_line_end("header"))
         )
         if listed is not None:
             first = listed.join(first, "file_id", "full")
-        headers = materialize(_with_layout(first.withColumns({"kind": F.lit(kind), "header": F.rtrim("header", F.lit("\r"))})))
+        headers = materialize(_with_layout(first.withColumn("kind", F.lit(kind))))
         placed = HotKeys.of(numbered, "file_id").join(numbered, headers, "file_id", spread_by="position")
         return cls(headers, _data_lines(placed.where("position != header_position")))
 
@@ -97,13 +110,10 @@ class CsvFiles:
         A short line gets nulls. A long one is set aside, since it is unknown which fields were shifted.
         """
         split = self.lines.where("status = 'ok'").withColumn("fields", split_fields(F.col("line")))
-        texts = split.select(
-            "file_id",
-            "kind",
-            F.expr("if(size(fields) > width, line, NULL) AS line"),
-            *[unquote(F.expr(f"get(fields, positions[{place}] - 1)")).alias(name) for place, name in enumerate(columns)],
-        )
-        parsed = materialize(texts.withColumns({name: typed_value(F.col(name), kind) for name, kind in columns.items()}))
+        texts = {name: unquote(F.expr(f"get(fields, positions[{place}] - 1)")) for place, name in enumerate(columns)}
+        values = [typed_value(F.col(name), data_type).alias(name) for name, data_type in columns.items()]
+        long_line = F.expr("if(size(fields) > width, line, NULL) AS line")
+        parsed = materialize(split.withColumns(texts).select("file_id", "kind", *values, long_line))
 
         long_lines = parsed.where("line IS NOT NULL").selectExpr(
             "string(file_id)", "kind", "'too_many_fields' AS reason", "'' AS missing_columns", "line"
@@ -138,4 +148,4 @@ def _with_layout(files: DataFrame) -> DataFrame:
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
-    return lines.select(*_LAYOUT, F.rtrim("line", F.lit("\r")).alias("line")).where("line != ''")
+    return lines.select(*_LAYOUT, without_line_end("line").alias("line")).where("line != ''")

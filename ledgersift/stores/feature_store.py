@@ -35,11 +35,11 @@ class FeatureStore:
         self.links.append(links.join(known, links.columns, "left_anti"), batch)
 
         named = features.by_role(transfers).select("acct").distinct()
+        sent = features.sender_totals(transfers).withColumn("inserted_in", F.lit(batch))
         parts = (
             self.totals.current(matching=named)
-            .unionByName(features.sender_totals(transfers).withColumn("inserted_in", F.lit(batch)), allowMissingColumns=True)
+            .unionByName(sent, allowMissingColumns=True)
             .unionByName(features.link_degrees(self.links.read(only=[batch])), allowMissingColumns=True)
-            .unionByName(named, allowMissingColumns=True)
         )
         self.totals.upsert(features.merge_totals(parts, extra=[F.min("inserted_in").alias("inserted_in")]), batch)
 

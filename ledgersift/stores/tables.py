@@ -2,7 +2,7 @@
 
 Every write goes to a folder of its own, ``batch=<number>/attempt=<id>``, and counts only once a marker
 file is in it. A write that dies is never read, a batch that is repeated is written once, and readers
-never see a table half replaced. Nothing is renamed or deleted, so object stores work too, and retiring
+never see a table half replaced. No folder is replaced or deleted, so object stores work too; retiring
 superseded folders is left to the owner's retention rules. A table has one writer at a time.
 """
 
@@ -10,51 +10,48 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgersift.errors import DataCheckError
+from ledgersift.errors import DataCheckError, MissingInputError
 from ledgersift.sources import filesystem
 
 _MARKER = "_COMMITTED"
 _COMMITTED_FOLDER = re.compile(rf"batch=(-?\d+)/attempt=[^/]+(?=/{_MARKER}$)")
-_WHOLE_TABLE = "whole"
+_COMPACTED = "compacted-"
 
 
 class BatchTable:
-    """An append-only table of numbered batches."""
+    """An append-only table of numbered batches. ``write_options`` go to Spark's Parquet writer."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
-        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, list(partition_by)
+    def __init__(self, spark: SparkSession, path: str, schema: str, **write_options: str | int):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.write_options = write_options
 
     def batches(self) -> dict[int, str]:
         """The folder of each stored batch, in ascending order of batch."""
-        markers = filesystem.find(self.spark, self.path, f"batch=*/attempt=*/{_MARKER}")
-        folders = map(_COMMITTED_FOLDER.search, markers)
-        return dict(sorted((int(folder[1]), f"{self.path}/{folder[0]}") for folder in folders))
+        return _committed_folders(self.spark, self.path)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store a batch, unless it is stored already."""
         if batch not in self.batches():
-            self._commit(rows, batch)
+            self._write(rows, batch)
 
     def read(self, only: Collection[int] | None = None) -> DataFrame:
         """The rows of all stored batches, or of those named."""
         return self._read(folder for batch, folder in self.batches().items() if only is None or batch in only)
 
-    def _commit(self, rows: DataFrame, batch: int, kind: str = "part") -> None:
-        folder = f"{self.path}/batch={batch}/attempt={kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder, partitionBy=self.partition_by)
-        filesystem.create_marker(self.spark, f"{folder}/{_MARKER}")
+    def _write(self, rows: DataFrame, batch: int, prefix: str = "") -> None:
+        folder = _attempt_folder(self.path, batch, prefix)
+        rows.write.save(folder, format="parquet", **self.write_options)
+        _commit(self.spark, folder)
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = list(folders)
-        reader = self.spark.read.schema(self.schema)
-        if not paths:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*paths).drop("batch", "attempt")
+        return _read_folders(self.spark.read.schema(self.schema), self.path, folders)
 
 
 class KeyedTable(BatchTable):
@@ -64,9 +61,10 @@ class KeyedTable(BatchTable):
     instead, which bounds the number of versions that a reader has to choose between.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 16):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str], compact_every: int = 16):
         super().__init__(spark, path, f"{schema}, updated_in bigint")
-        self.key, self.compact_every = list(key), compact_every
+        self.key = key
+        self.compact_every = compact_every
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace rows, one per key, unless the batch is stored already."""
@@ -77,21 +75,21 @@ class KeyedTable(BatchTable):
             raise DataCheckError(f"batch {batch} is older than batch {max(stored)} of {self.path}")
         changed = rows.withColumn("updated_in", F.lit(batch).cast("long"))
         if len(self._live_folders(batch)) < self.compact_every:
-            self._commit(changed, batch)
+            self._write(changed, batch)
         else:
-            self._commit(self._newest(self.current().unionByName(changed)), batch, _WHOLE_TABLE)
+            self._write(self._newest(self.current().unionByName(changed)), batch, _COMPACTED)
 
     def current(self, through: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as of batch ``through``, or only its rows whose key columns occur in ``matching``."""
+        """The table as of batch ``through``, or only its rows whose key occurs in ``matching``."""
         folders = self._live_folders(through)
         versions = self._read(folders)
         if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
+            versions = versions.join(matching, self.key, "left_semi")
         return self._newest(versions) if len(folders) > 1 else versions
 
     def _live_folders(self, through: int | None) -> list[str]:
         folders = [folder for batch, folder in self.batches().items() if through is None or batch <= through]
-        compacted = [place for place, folder in enumerate(folders) if f"/attempt={_WHOLE_TABLE}-" in folder]
+        compacted = [place for place, folder in enumerate(folders) if f"/attempt={_COMPACTED}" in folder]
         return folders[max(compacted, default=0) :]
 
     def _newest(self, versions: DataFrame) -> DataFrame:
@@ -99,29 +97,54 @@ class KeyedTable(BatchTable):
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
-class ReplacedTable(BatchTable):
-    """A table that each run replaces: as a whole, or, if it is partitioned, in the partitions written."""
-
-    def replace(self, rows: DataFrame) -> None:
-        """Store a new version."""
-        self._commit(rows, max(self.batches(), default=0) + 1)
-
-    def current(self) -> DataFrame:
-        """The newest version of the table or of each partition."""
-        versions = list(self.batches().values())
-        if not self.partition_by:
-            return self._read(versions[-1:])
-        pattern = "/".join(f"{name}=*" for name in self.partition_by)
-        newest = {
-            tuple(folder.split("/")[-len(self.partition_by) :]): folder
-            for version in versions
-            for folder in filesystem.find(self.spark, version, pattern)
-        }
-        return self._read(newest.values())
-
-
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the ``ReplacedTable`` at ``path`` with the rows, and return the table as stored."""
-    table = ReplacedTable(rows.sparkSession, path, rows.schema.toDDL(), partition_by)
-    table.replace(rows)
-    return table.current().select(*rows.columns)
+def publish(
+    rows: DataFrame, path: str, partition_by: str | None = None, check: Callable[[DataFrame], object] | None = None
+) -> DataFrame:
+    """Replace the table at ``path``, or the partitions of it that have new rows, and return it as stored.
+
+    ``check`` sees the written rows before any reader does. If it raises, the table stays as it was.
+    """
+    spark = rows.sparkSession
+    folder = _attempt_folder(path, max(_committed_folders(spark, path), default=0) + 1)
+    rows.write.parquet(folder, partitionBy=partition_by)
+    if check:
+        check(spark.read.schema(rows.schema).parquet(folder))
+    _commit(spark, folder)
+    current = _published_folders(spark, path, partition_by)
+    return _read_folders(spark.read.schema(rows.schema), path, current).select(*rows.columns)
+
+
+def read_published(spark: SparkSession, path: str, partition_by: str | None = None) -> DataFrame:
+    """The current state of a table that ``publish`` wrote."""
+    folders = _published_folders(spark, path, partition_by)
+    if not folders:
+        raise MissingInputError(f"nothing has been published at {path}")
+    return _read_folders(spark.read, path, folders)
+
+
+def _published_folders(spark: SparkSession, path: str, partition_by: str | None) -> list[str]:
+    versions = list(_committed_folders(spark, path).values())
+    if partition_by is None:
+        return versions[-1:]
+    partitions = [folder for version in versions for folder in filesystem.find(spark, version, f"{partition_by}=*")]
+    newest_by_name = {folder.rpartition("/")[-1]: folder for folder in partitions}
+    return list(newest_by_name.values())
+
+
+def _attempt_folder(path: str, batch: int, prefix: str = "") -> str:
+    return f"{path}/batch={batch}/attempt={prefix}{uuid.uuid4().hex}"
+
+
+def _commit(spark: SparkSession, folder: str) -> None:
+    filesystem.create_marker(spark, f"{folder}/{_MARKER}")
+
+
+def _committed_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    matches = map(_COMMITTED_FOLDER.search, filesystem.find(spark, path, f"batch=*/attempt=*/{_MARKER}"))
+    return dict(sorted((int(match[1]), f"{path}/{match[0]}") for match in matches))
+
+
+def _read_folders(reader: DataFrameReader, path: str, folders: Iterable[str]) -> DataFrame:
+    if paths := list(folders):
+        return reader.option("basePath", path).parquet(*paths).drop("batch", "attempt")
+    return reader.parquet().limit(0)

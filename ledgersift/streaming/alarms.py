@@ -1,93 +1,94 @@
 """Alarms that follow streams of transfers and alerts.
 
-Rows count however late they come, so these aggregations have no watermark. Their state is one small row
-per account and active day; on a large ledger, use Spark's RocksDB state store for it. Rows are combined
-before they are shuffled to the state, so a busy account costs no more than any other.
+Rows count however late they come, so nothing here has a watermark. Rows are combined per account and day
+before they are shuffled, so a busy account costs no more than any other.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgersift.operators.features import by_role
 from ledgersift.operators.rules import RuleLimits, daily_volumes
-from ledgersift.stores.tables import KeyedTable
-from ledgersift.streaming.sinks import batch_writer, upsert_state_changes
+from ledgersift.stores.tables import BatchTable, KeyedTable
+from ledgersift.streaming.sinks import batch_writer
+
+_BUSY_DAYS = "acct string, txn_date int, row_count bigint, amount double"
+_DAY_COUNTS = "acct string, day int, sent bigint, received bigint, alerts bigint"
+_ACTIVITY = "acct string, first_alert_day int, sent_rows bigint, received_rows bigint, last_day int"
 
 
 class VolumeAlarms:
-    """One alarm per account and day that is over both daily limits."""
+    """One alarm per account and day that is over both daily limits.
+
+    The streaming state is one small row per account and active day. On a large ledger, keep it in
+    Spark's RocksDB state store.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, limits: RuleLimits = RuleLimits()):
-        self.folder, self.limits = folder, limits
-        self.busy_days = KeyedTable(
-            spark, f"{folder}/alarms", "acct string, txn_date int, row_count bigint, amount double", ["acct", "txn_date"]
-        )
+        self.folder = folder
+        self.limits = limits
+        self.busy_days = KeyedTable(spark, f"{folder}/alarms", _BUSY_DAYS, key=["acct", "txn_date"])
 
     def writer(self, transfers: DataFrame) -> DataStreamWriter:
         """For a stream of transfers."""
         # A count only rises, but a refund can lower the amount. So every busy day is stored, and kept current.
         busy = daily_volumes(transfers.where("txn_date IS NOT NULL")).where(self.limits.many_rows())
-        return batch_writer(busy, self.folder, partial(upsert_state_changes, self.busy_days))
+        return batch_writer(busy, self.folder, self._store)
 
     def alarms(self) -> DataFrame:
         """The alarms that stand now."""
         return self.busy_days.current().where(self.limits.high_volume()).drop("updated_in")
 
+    def _store(self, changes: DataFrame, batch: int) -> None:
+        if batch in self.busy_days.batches():
+            # The rows were stored just before a stop. The batch must still run, to bring the state up to date.
+            changes.write.format("noop").mode("append").save()
+        else:
+            self.busy_days.upsert(changes, batch)
+
 
 class ActivityAfterAlert:
     """One row per flagged account that has sent or received since the day of its first alert.
 
-    An alert may come long after the transfers that it makes relevant. A stream-stream join would keep
-    every transfer for ever, so both streams are counted by account and day instead, and the accounts
-    that a batch touches are summed up again from those counts.
+    An alert may come long after the transfers that it makes relevant, so a stream-stream join would have
+    to keep every transfer for ever. Instead each batch of both streams is stored as counts by account and
+    day, and the flagged accounts that it touches are summed up again from those counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.days = KeyedTable(
-            spark, f"{folder}/days", "acct string, day int, sent bigint, received bigint, alerts bigint", ["acct", "day"]
-        )
-        self.accounts = KeyedTable(
-            spark,
-            f"{folder}/accounts",
-            "acct string, first_alert_day int, sent_rows bigint, received_rows bigint, last_day int",
-            ["acct"],
-        )
+        self.day_counts = BatchTable(spark, f"{folder}/day_counts", _DAY_COUNTS)
+        self.accounts = KeyedTable(spark, f"{folder}/accounts", _ACTIVITY, key=["acct"])
 
     def writer(self, transfers: DataFrame, alerts: DataFrame) -> DataStreamWriter:
         """For a stream of transfers and a stream of alerts."""
-        moves = by_role(transfers, ["txn_date"]).selectExpr("acct", "txn_date AS day", "sends")
-        counts = (
-            moves.union(alerts.selectExpr("acct", "alert_day", "boolean(NULL)"))
-            .where("acct IS NOT NULL AND day IS NOT NULL")
-            .groupBy("acct", "day")
-            .agg(
-                F.expr("count_if(sends) AS sent"),
-                F.expr("count_if(NOT sends) AS received"),
-                F.expr("count_if(sends IS NULL) AS alerts"),
-            )
-        )
-        return batch_writer(counts, self.folder, self._store)
+        moves = by_role(transfers, ["txn_date"]).selectExpr("acct", "txn_date", "if(sends, 'sent', 'received')")
+        events = moves.union(alerts.selectExpr("acct", "alert_day", "'alerts'")).toDF("acct", "day", "kind")
+        return batch_writer(events.where("acct IS NOT NULL AND day IS NOT NULL"), self.folder, self._store)
 
     def activity(self) -> DataFrame:
         """The flagged accounts that have moved money since."""
         return self.accounts.current().drop("updated_in")
 
-    def _store(self, counts: DataFrame, batch: int) -> None:
-        upsert_state_changes(self.days, counts, batch)
-        flagged = self.days.read().where("alerts > 0")
-        touched = self.days.read(only=[batch]).select("acct").distinct().join(flagged, "acct", "left_semi")
-        first_alert = F.min(F.expr("if(alerts > 0, day, NULL)")).over(Window.partitionBy("acct"))
+    def _store(self, events: DataFrame, batch: int) -> None:
+        by_kind = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("sent", "received", "alerts")]
+        self.day_counts.append(events.groupBy("acct", "day").agg(*by_kind), batch)
+
+        counts = self.day_counts.read()
+        touched = (
+            counts.where("alerts > 0")
+            .groupBy("acct")
+            .agg(F.min("day").alias("first_alert_day"))
+            .join(self.day_counts.read(only=[batch]), "acct", "left_semi")
+        )
         # The first alert can only move to an earlier day, so a row once written never has to be removed.
         summaries = (
-            self.days.current(matching=touched)
-            .withColumn("first_alert_day", first_alert)
-            .where("day > first_alert_day AND sent + received > 0")
+            counts.where("sent + received > 0")
+            .join(touched, "acct")
+            .where("day > first_alert_day")
             .groupBy("acct", "first_alert_day")
             .agg(
                 F.sum("sent").alias("sent_rows"),

@@ -19,9 +19,10 @@ class LedgerLoader:
     """Keeps ``ledger``, partitioned by ``txn_date``, and ``quarantine``. No record is ever too late."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        self.spark = spark
+        self.folder = folder
         schema = ", ".join(f"{name} {kind}" for name, kind in {"file_id": "string", **_COLUMNS}.items())
-        self.ledger = BatchTable(spark, f"{folder}/ledger", schema, partition_by=["txn_date"])
+        self.ledger = BatchTable(spark, f"{folder}/ledger", schema, partitionBy="txn_date")
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def writer(self, texts: DataFrame) -> DataStreamWriter:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgersift.schemas import TABLES
@@ -17,13 +16,13 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, work_dir: str, b
     """All rows of a table, unchanged, as a stream of about ``batches`` micro-batches.
 
     A file stream advances by whole files. A table with enough of them is read in place; a table with
-    fewer is first divided by day of arrival, once, under ``work_dir``.
+    fewer is first divided into more, once, under ``work_dir``.
     """
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     if len(table.inputFiles()) < batches:
-        divided = BatchTable(spark, f"{work_dir}/inbox/{name}", TABLES[name])
-        arrival = [column for column in ("load_day", "alert_day") if column in table.columns]
-        divided.append(table.repartitionByRange(batches, *arrival, F.hash(*table.columns)), 0)
+        rows_per_file = math.ceil(table.count() / batches)
+        divided = BatchTable(spark, f"{work_dir}/inbox/{name}", TABLES[name], maxRecordsPerFile=rows_per_file)
+        divided.append(table, 0)
         table, path = divided.read(), divided.batches()[0]
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
     return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)

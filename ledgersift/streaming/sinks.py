@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgersift.stores.tables import KeyedTable
-
 
 def batch_writer(stream: DataFrame, folder: str, store_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that lacks only its trigger, with its checkpoint under ``folder``.
@@ -18,11 +16,3 @@ def batch_writer(stream: DataFrame, folder: str, store_batch: Callable[[DataFram
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
     return writer.foreachBatch(store_batch)
-
-
-def upsert_state_changes(table: KeyedTable, changes: DataFrame, batch: int) -> None:
-    """Upsert a batch of a stateful query. One that is stored already must still run, to rebuild the state."""
-    if batch in table.batches():
-        changes.write.format("noop").mode("append").save()
-    else:
-        table.upsert(changes, batch)

@@ -21,13 +21,14 @@ LEDGER = "from_acct string, to_acct string, txn_amt double, txn_date int, txn_ti
 
 # The last two are in a different order by code point than by UTF-16 unit.
 ODD_KEYS = ["", " a1", "a1 ", "A1", "007", "7", "1e3", "it's", 'say "x", y', "null", "x" * 339, "ａ１", "\U0001f4b0"]
-BAD_TIMES = [None, "", "24:00:00", "23:60:00", "23:59:60", "02:30", " 03:15:00", "03:15:00\n", "3:15:00.5", "０３:15:00"]
+BAD_TIMES = [None, "", "24:00:00", "23:60:00", "23:59:60", "02:30", " 3:15:00", "3:15:00\n", "3:15:00.5", "０３:15:00"]
 ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -250.0, 500_000.0]
 
 ODD_TRANSFER_FILES = [
     "from_acct,to_acct,txn_amt,txn_date,txn_time\na1,a2,17.5,3,01:02:03\n\na1,a2,17.5,3,01:02:03\n \n,,,,\n",
     '\ufefftxn_date,memo,txn_time,to_acct,from_acct,txn_amt\r\n17.0,"x, ""y"" \\",9:5:3,"a,3",007,+1.5e3\r\n\r\n4,m',
-    '"from_acct","to_acct","txn_amt","txn_date","txn_time"\n"NA","","1,250.00"," 5 ","n/a"\n"""q"""," a2 ",".75","1.5",x\n',
+    '"from_acct","to_acct","txn_amt","txn_date","txn_time"\n'
+    '"NA","","1,250.00"," 5 ","n/a"\n"""q"""," a2 ",".75","1.5",x\n',
     "from_acct,to_acct,txn_amt,txn_date,txn_time\na3,a1,inf,2147483648,None\na3,a1,1e999,-2147483648,\na3,a1,1,2,3,4\n"
     "a4,a1,$300,1e2,nan\na4,a1,5d,0x10,N/A\nfrom_acct,to_acct,txn_amt,txn_date,txn_time\na5,a1,7.,５,NULL\n",
     "FROM_ACCT,to_acct,txn_amt,txn_time\na1,a2,1,01:00:00\n",
@@ -81,7 +82,8 @@ def odd_transfers(chance: random.Random) -> list[tuple]:
     def transfer(sender: str | None, recipient: str | None, days: Sequence[int | None]) -> tuple:
         day = chance.choice(days)
         usual = chance.choice([chance.randrange(4_000) / 4, 200_000.25, 600_000.0])
-        clock = f"{chance.choice([0, 0, 5, 6, 21, 22, 23, 23])}:{chance.choice([0, 10, 20, 50, 59])}:0{chance.randrange(2)}"
+        hour, minute = chance.choice([0, 0, 5, 6, 21, 22, 23, 23]), chance.choice([0, 10, 20, 50, 59])
+        clock = f"{hour}:{minute}:0{chance.randrange(2)}"
         return (
             sender,
             recipient,
@@ -97,7 +99,7 @@ def odd_transfers(chance: random.Random) -> list[tuple]:
     rows += [transfer("payout", chance.choice(recipients), [None, -1, 0, 0, 30]) for _ in range(320)]
     rows += [transfer("recruiter", f"fresh{number}", [40]) for number in range(22)]
     rows += [transfer(f"chain{number + 1}", f"chain{number}", days) for number in range(6)]
-    rows += [transfer("island1", "island2", days), transfer("island3", "island3", days), transfer(None, "island4", days)]
+    rows += [transfer(*ends, days) for ends in (("island1", "island2"), ("island3", "island3"), (None, "island4"))]
     rows += [("blank", None, None, None, None, None, 5), transfer("shop1", "a1", [61])]
     return rows + chance.choices(rows, k=40)
 

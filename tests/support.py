@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -50,6 +51,13 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected.fetchall())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The ROC AUC by comparing every flagged account with every other."""
     table = pd.DataFrame({"label": list(labels), "score": list(scores)})

@@ -14,6 +14,7 @@ from ledgersift.schemas import FILE_COLUMNS, TABLES
 from ledgersift.sources.csv_files import CsvFiles
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.outputs import new_run_folder, write_predictions
+from ledgersift.stores.tables import read_published
 from tests.made_up import ODD_KEYS, ODD_TRANSFER_FILES, write_tables
 from tests.support import assert_same_rows
 
@@ -88,15 +89,29 @@ def test_the_training_table_needs_an_alert_file(spark, tmp_path):
         ingest.build_training_table_from_files(spark, data_dir)
 
 
-def test_a_rerun_replaces_the_training_table(spark, odd_dir, tmp_path):
-    files = [(1, "transfers", 1, ODD_TRANSFER_FILES[1]), (2, "alerts", 1, "acct\n007")]
-    ingest.build_training_table_from_files(spark, odd_dir, str(tmp_path / "out"))
-    second = ingest.build_training_table_from_files(spark, write_tables(tmp_path, csv_files=files), str(tmp_path / "out"))
-    assert_same_rows(second.select("acct", "label", "split"), [("007", 1, "test")])
+def test_a_rerun_on_an_inbox_replaces_the_training_table(spark, odd_dir, tmp_path):
+    write_files(tmp_path / "inbox" / "transfers", [ODD_TRANSFER_FILES[1], ""])
+    write_files(tmp_path / "inbox" / "alerts", ["acct\n007"])
+    for inbox in (None, f"{tmp_path}/inbox"):
+        ingest.build_training_table_from_files(spark, odd_dir, f"{tmp_path}/out", inbox)
+    stored = read_published(spark, f"{tmp_path}/out/training_table")
+    assert_same_rows(stored.select("acct", "label", "split"), [("007", 1, "test")])
+    assert_same_rows(read_published(spark, f"{tmp_path}/out/quarantine/transfers").select("reason"), [("empty",)])
+
+
+def test_an_inbox_is_validated_like_a_table_of_the_same_files(spark, tmp_path):
+    texts = {"transfers": ODD_TRANSFER_FILES, "score_list": ["acct,label\na1\n"]}
+    rows = [(kind, 1, text) for kind in texts for text in texts[kind]]
+    data_dir = write_tables(tmp_path, csv_files=[(number, *row) for number, row in enumerate(rows)])
+    for kind in texts:
+        write_files(tmp_path / "inbox" / kind, texts[kind])
+    reports = [ingest.validate_input_files(spark, data_dir, inbox) for inbox in (f"{tmp_path}/inbox", None)]
+    assert_same_rows(*(report.drop("file_id") for report in reports))
 
 
 def test_predictions_keep_account_keys_exact(table, tmp_path):
-    write_predictions(table([(key, 0.5, 1) for key in ODD_KEYS], "acct string, score double, label int"), f"{tmp_path}/p")
+    predictions = table([(key, 0.5, 1) for key in ODD_KEYS], "acct string, score double, label int")
+    write_predictions(predictions, f"{tmp_path}/p")
     parts = [list(csv.reader(part.read_text(encoding="utf-8").splitlines())) for part in tmp_path.glob("p/*.csv")]
     assert all(part[0] == ["acct", "label"] for part in parts)
     assert_same_rows([row for part in parts for row in part[1:]], [(key, "1") for key in ODD_KEYS])

@@ -56,11 +56,11 @@ def test_quartiles(spark, data_dir):
 
 
 def test_auc_of_saved_models(spark, data_dir):
-    scores = sql_frame(data_dir, f"FROM ({SAVED_MODEL_SCORES}) JOIN ({LABEL_ACCOUNTS}) USING (acct)").groupby("model_id")
+    scores = sql_frame(data_dir, f"FROM ({SAVED_MODEL_SCORES}) JOIN ({LABEL_ACCOUNTS}) USING (acct)")
     estimated = estimates.approx_roc_auc(spark, data_dir).collect()
-    assert len(estimated) == scores.ngroups
+    assert len(estimated) == scores.model_id.nunique()
     for row in estimated:
-        exact = scores.get_group(row.model_id)
+        exact = scores[scores.model_id == row.model_id]
         assert (row.positives, row.negatives) == (exact.label.sum(), (1 - exact.label).sum())
         assert row.auc == pytest.approx(auc(exact.label, exact.score), abs=PAIR_ERROR)
 
@@ -77,7 +77,8 @@ def test_auc_of_crowded_and_tied_scores(table):
 
 
 def test_drift_of_the_score_list(spark, data_dir):
-    train, requested = sql_frame(data_dir, TRAINING_VALUES).groupby("feature").value, sql_frame(data_dir, LOOKUP_FEATURES)
+    train = sql_frame(data_dir, TRAINING_VALUES).groupby("feature").value
+    requested = sql_frame(data_dir, LOOKUP_FEATURES)
     estimated = estimates.approx_score_list_drift(spark, data_dir).collect()
     assert len(estimated) == 8
     for row in estimated:

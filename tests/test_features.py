@@ -55,7 +55,8 @@ def test_only_exact_clock_text_is_a_time(table):
     valid = {"0:0:0": (0, 0), "9:5:3": (9, 32_703), "23:59:59": (23, 86_399)}
     rows = table([(-2, text) for text in [*valid, *BAD_TIMES]], "txn_date int, txn_time string")
     expected = [(text, hour, seconds - 2 * 86_400) for text, (hour, seconds) in valid.items()]
-    assert_same_rows(rows.select("txn_time", clock_hour(), moment()), expected + [(bad, None, None) for bad in BAD_TIMES])
+    expected += [(text, None, None) for text in BAD_TIMES]
+    assert_same_rows(rows.select("txn_time", clock_hour(), moment()), expected)
 
 
 def test_equal_amounts_have_exactly_no_deviation(table):
@@ -68,7 +69,8 @@ def test_merged_totals_keep_the_deviation_of_huge_similar_amounts(table):
     rows = [("A", "B", amount, 1, None, math.isqrt(place)) for place, amount in enumerate([*amounts, None])]
     parts = features.sender_totals(table(rows, f"{LEDGER}, part int"), by=["part"])
     merged = features.merge_totals(parts.selectExpr("*", "0L AS out_degree", "0L AS in_degree"))
-    assert features.features_from_totals(merged).first().txn_amt_std == pytest.approx(statistics.stdev(amounts), rel=1e-5)
+    account = features.features_from_totals(merged).first()
+    assert account.txn_amt_std == pytest.approx(statistics.stdev(amounts), rel=1e-5)
 
 
 def test_extreme_days_and_decimal_amounts(table):

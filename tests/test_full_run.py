@@ -51,7 +51,8 @@ def test_the_whole_run_scores_every_request_and_documents_itself(spark, medium_d
     assert scored.score[~scored.acct.isin(senders.acct)].nunique() == 1
 
     (run,) = tmp_path.iterdir()
-    assert_same_rows(read_csv_folder(run / "predictions").values, scored[["acct", "label"]].fillna("").astype(str).values)
+    as_text = scored[["acct", "label"]].fillna("").astype(str)
+    assert_same_rows(read_csv_folder(run / "predictions").values, as_text.values)
     assert float(read_csv_folder(run / "metrics" / "summary").auc.item()) == scored.test_auc.unique().item()
     assert list(read_csv_folder(run / "diagnosis" / "summary").shap_rank) == list("12345678")
     assert len(list(run.glob("diagnosis/reports/feature=*/*.txt"))) == 8

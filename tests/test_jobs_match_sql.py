@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from ledgersift.plans.catalog import all_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 
 def _cases():
@@ -20,7 +21,9 @@ def _cases():
 
 @pytest.mark.parametrize(("job", "sql"), list(_cases()))
 def test_on_ordinary_tables(spark, small_dir, job, sql):
-    assert_matches_sql(job(spark, small_dir), sql, small_dir)
+    result = job(spark, small_dir)
+    assert_matches_sql(result, sql, small_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.usefixtures("as_if_large")

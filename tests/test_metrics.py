@@ -16,7 +16,8 @@ SCORES = [(1, 0.9), (1, 0.6), (0, 0.6), (1, 0.3), (0, 0.2), (0, 0.05)]
 
 def test_summary(table):
     loss = -math.log(0.9 * 0.6 * 0.4 * 0.3 * 0.8 * 0.95) / 6
-    assert_same_rows(metrics.evaluation_summary(table(SCORES, SCORED)), [(6, 3, 7.5 / 9, loss, 2 / 3, 2 / 3, 0.25, 6 / 7)])
+    summary = metrics.evaluation_summary(table(SCORES, SCORED))
+    assert_same_rows(summary, [(6, 3, 7.5 / 9, loss, 2 / 3, 2 / 3, 0.25, 6 / 7)])
 
 
 def test_one_label_has_no_auc_and_certain_scores_have_a_finite_loss(table):

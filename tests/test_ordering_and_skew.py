@@ -46,7 +46,8 @@ def test_quantiles_are_exact_however_coarse_the_sketch(table, accuracy):
         "four": np.array([1.0, 2.0, 4.0, 100.0]),
         "one": np.array([7.0]),
     }
-    rows = [(name, float(value)) for name, values in groups.items() for value in values] + [("four", None), ("none", None)]
+    rows = [(name, float(value)) for name, values in groups.items() for value in values]
+    rows += [("four", None), ("none", None)]
     shares = {"least": 0.0, "q1": 0.25, "median": 0.5, "p90": 0.9, "greatest": 1.0}
     assert_same_rows(
         exact_quantiles(table(rows, "g string, value double").repartition(7), ["g"], shares, accuracy),

@@ -43,7 +43,8 @@ def test_folds_are_balanced_and_ignore_row_order(table, size, flagged, folds):
     dealt = stratified_folds(table(accounts(size, flagged), LABELLED), folds).collect()
     sizes = Counter((row.label, row.fold) for row in dealt)
     for label, members in ((1, flagged), (0, size - flagged)):
-        assert sorted(sizes[label, fold] for fold in range(folds)) == [(members + fold) // folds for fold in range(folds)]
+        even_sizes = [(members + fold) // folds for fold in range(folds)]
+        assert sorted(sizes[label, fold] for fold in range(folds)) == even_sizes
     assert_same_rows(stratified_folds(table(accounts(size, flagged)[::-1], LABELLED).repartition(3), folds), dealt)
 
 
@@ -68,7 +69,7 @@ def test_preprocessor_imputes_and_then_scales(table):
 
 
 def test_skewness_is_bias_adjusted(table):
-    rows = table([(1.0, 3.0, 1.0), (2.0, 3.0, 2.0), (4.0, 3.0, None), (100.0, 3.0, None)], "a double, b double, c double")
+    rows = table(zip([1.0, 2.0, 4.0, 100.0], [3.0] * 4, [1.0, 2.0, None, None]), "a double, b double, c double")
     expected = [("a", 4, float(pd.Series([1, 2, 4, 100]).skew())), ("b", 4, 0.0), ("c", 2, None)]
     assert_same_rows(feature_skewness(rows, ["a", "b", "c"]), expected)
 

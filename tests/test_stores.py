@@ -7,13 +7,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgersift.errors import DataCheckError
+from ledgersift.errors import DataCheckError, MissingInputError
+from ledgersift.operators.checks import require_unique_accounts
 from ledgersift.operators.features import account_features
 from ledgersift.plans import incremental, incremental_sql
 from ledgersift.schemas import FEATURES
 from ledgersift.sources.tables import read_table
 from ledgersift.stores.feature_store import FeatureStore
-from ledgersift.stores.tables import BatchTable, KeyedTable
+from ledgersift.stores.tables import BatchTable, KeyedTable, publish, read_published
 from tests.made_up import odd_transfers, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, interrupted
 
@@ -40,6 +41,15 @@ def test_upserts_survive_compaction(spark, table, tmp_path):
         stored.upsert(table([], "k int, v int"), 3)
 
 
+def test_a_failed_check_leaves_the_published_table_as_it_was(spark, table, tmp_path):
+    with pytest.raises(MissingInputError):
+        read_published(spark, str(tmp_path))
+    publish(table([("A",)], "acct string"), str(tmp_path), check=require_unique_accounts)
+    with pytest.raises(DataCheckError):
+        publish(table([("B",), ("B",)], "acct string"), str(tmp_path), check=require_unique_accounts)
+    assert_same_rows(read_published(spark, str(tmp_path)), [("A",)])
+
+
 def test_a_delivery_interrupted_between_its_writes_counts_once(spark, odd_dir, tmp_path):
     transfers, store = read_table(spark, odd_dir, "transfers"), FeatureStore(spark, str(tmp_path))
     early, late = transfers.where("load_day < 31"), transfers.where("load_day >= 31")
@@ -57,7 +67,8 @@ def test_a_job_catches_up_on_missed_deliveries_and_a_rerun_changes_nothing(spark
     job, sql, output = getattr(incremental, name), getattr(incremental_sql, name.upper()), tmp_path / "out"
     transfers = odd_transfers(random.Random(2))
     requests = [row[:1] for row in transfers]
-    job(spark, write_tables(tmp_path / "then", transfers=[r for r in transfers if r[-1] < 9], score_list=requests), str(output))
+    first_days = [row for row in transfers if row[-1] < 9]
+    job(spark, write_tables(tmp_path / "then", transfers=first_days, score_list=requests), str(output))
 
     now = write_tables(tmp_path / "now", transfers=transfers, score_list=requests)
     assert_matches_sql(job(spark, now, str(output)), sql, now)

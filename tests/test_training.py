@@ -61,7 +61,8 @@ def test_an_exported_bundle_scores_like_the_fit_whatever_the_row_order(spark, ta
     scaler, settings = fit_scaler(accounts, ["noise", "signal"]), TreeSettings(trees=3, max_depth=3)
     model = fit(training_set(accounts, scaler), settings)
     bundle = fit(training_set(table(rows[::-1], TOY).repartition(3), scaler), settings).to_bundle(spark)
-    assert_same_rows(with_scores(accounts, bundle).select("acct", "score"), model.score(accounts).select("acct", "score"))
+    exported, fitted = with_scores(accounts, bundle), model.score(accounts)
+    assert_same_rows(exported.select("acct", "score"), fitted.select("acct", "score"))
     assert max((node for node in bundle.nodes if node.feature), key=lambda node: node.gain).feature == "signal"
 
 
@@ -69,9 +70,10 @@ def test_an_exported_bundle_scores_like_the_fit_whatever_the_row_order(spark, ta
 def test_early_stopping_ends_on_a_plateau_and_not_before(table, validation_errors, last_round, best_round):
     accounts, validation = table(toy_accounts(1, 0), TOY), table(toy_accounts(2, validation_errors), TOY)
     prepared = training_set(accounts, fit_scaler(accounts, ["signal"]))
-    bundle, curve = fit_with_early_stopping(prepared, validation, TreeSettings(), StoppingSettings(1, max_rounds=6))
-    assert_same_rows(curve.select("round_no", "is_best"), [(n, n == best_round) for n in range(1, last_round + 1)])
-    assert bundle.trees == best_round
+    stopped = fit_with_early_stopping(prepared, validation, TreeSettings(), StoppingSettings(1, max_rounds=6))
+    expected = [(number, number == best_round) for number in range(1, last_round + 1)]
+    assert_same_rows(stopped.curve().select("round_no", "is_best"), expected)
+    assert stopped.best.trees == best_round
 
 
 def test_the_swarm_climbs_and_resumes_without_repeating_trials(spark, tmp_path, monkeypatch):
@@ -104,7 +106,7 @@ def test_the_swarm_climbs_and_resumes_without_repeating_trials(spark, tmp_path,
 
 def test_train_classifier(spark, medium_dir, senders):
     scored = training.train_classifier(spark, medium_dir).toPandas()
-    assert_same_rows(scored[["acct", "label", "split"]].values, senders.reset_index()[["acct", "label", "split"]].values)
+    assert_same_rows(scored[["acct", "label", "split"]].values, senders[["label", "split"]].itertuples())
     assert (scored.prediction == (scored.score > 0.5)).all()
     assert_good_scores(senders.query("split == 'test'"), scored.query("split == 'test'"))
 

@@ -39,8 +39,9 @@ def shapley_by_definition(bundle: ModelBundle, inputs: dict[str, float]) -> list
     count = len(inputs)
     subsets = [frozenset(names) for size in range(count + 1) for names in itertools.combinations(inputs, size)]
     worth = {names: expected_value(bundle, {name: inputs[name] for name in names}, bundle.trees) for names in subsets}
+    weights = [1 / count / math.comb(count - 1, size) for size in range(count)]
     return [
-        sum((worth[names | {name}] - worth[names]) / count / math.comb(count - 1, len(names - {name})) for names in subsets)
+        sum(weights[len(names)] * (worth[names | {name}] - worth[names]) for names in subsets if name not in names)
         for name in inputs
     ]
 
