@@ -18,9 +18,9 @@ _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
-def without_line_end(line: Column | str) -> Column:
+def without_line_end(line: Column) -> Column:
     """A line that was cut at LF, without the CR that a CRLF file leaves on it."""
-    return F.rtrim(line, F.lit("\r"))
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:

@@ -19,10 +19,10 @@ def sigmoid(margin: Column | str) -> Column:
     return 1 / (1 + F.exp(F.negative(margin)))
 
 
-def log_loss(label: Column, score: Column | str) -> Column:
+def log_loss(is_positive: Column, score: Column | str = "score") -> Column:
     """Minus the log of the probability given to the true label, kept finite by clamping the score."""
     clamped = F.least(F.greatest(score, F.lit(_SCORE_CLAMP)), F.lit(1 - _SCORE_CLAMP))
-    return -F.log(F.when(label == 1, clamped).otherwise(1 - clamped))
+    return -F.log(F.when(is_positive, clamped).otherwise(1 - clamped))
 
 
 def signed_log1p(value: Column | str) -> Column:

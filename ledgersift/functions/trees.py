@@ -31,7 +31,8 @@ _Path = dict[int, tuple[float, float, float]]
 
 def scaled_input(entry: FeatureScale) -> Column:
     """A raw feature column, imputed and standardised."""
-    return (F.coalesce(F.col(entry.feature).cast("double"), F.lit(entry.median)) - entry.mean) / entry.scale
+    median, mean, scale = (f"try_cast('{value}' AS double)" for value in (entry.median, entry.mean, entry.scale))
+    return F.expr(f"(coalesce(double(`{entry.feature}`), {median}) - {mean}) / {scale}")
 
 
 def margin(bundle: ModelBundle) -> Column:

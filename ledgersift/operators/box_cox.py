@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgersift.functions.statistics import all_equal, sample_skewness
-from ledgersift.operators.reshaping import feature_values, small_table
+from ledgersift.operators.reshaping import feature_values
+from ledgersift.sources.tables import small_table
 
 _MAX_EXPONENT = 2.0
 # Each pass narrows the grid eightfold, so the last one has steps of 1/256.

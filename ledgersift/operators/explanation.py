@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgersift.functions.trees import expected_margin, margin, shapley_values
 from ledgersift.model import ModelBundle
 from ledgersift.operators.features import flagged_accounts
-from ledgersift.operators.reshaping import for_every_feature
 from ledgersift.operators.scoring import with_scores
 
 
@@ -46,9 +45,16 @@ def attributions(accounts: DataFrame, bundle: ModelBundle) -> DataFrame:
 
 def attribution_rank(accounts: DataFrame, bundle: ModelBundle) -> DataFrame:
     """Each feature's mean absolute Shapley value over the accounts, and its ``shap_rank`` from 1."""
-    means = attributions(accounts, bundle).groupBy("feature").agg(F.expr("avg(abs(phi)) AS mean_abs_phi"))
-    standing = Window.orderBy(F.desc("mean_abs_phi"), "feature")
-    return for_every_feature(means, bundle.features).withColumn("shap_rank", F.row_number().over(standing))
+    means = [
+        f"struct(-avg(abs(phi[{position}])) AS negated, '{name}' AS feature)"
+        for position, name in enumerate(bundle.features)
+    ]
+    return (
+        accounts.select(shapley_values(bundle).alias("phi"))
+        .selectExpr(f"sort_array(array({', '.join(means)})) AS ranking")
+        .selectExpr("posexplode(ranking) AS (place, mean)")
+        .selectExpr("mean.feature", "abs(mean.negated) AS mean_abs_phi", "place + 1 AS shap_rank")
+    )
 
 
 def review_queue(accounts: DataFrame, alerts: DataFrame, bundle: ModelBundle, size: int = 100) -> DataFrame:
@@ -59,9 +65,9 @@ def review_queue(accounts: DataFrame, alerts: DataFrame, bundle: ModelBundle, si
     by_risk = [F.desc("score"), F.asc("acct")]
     unflagged = accounts.join(flagged_accounts(alerts), "acct", "left_anti")
     riskiest = with_scores(unflagged, bundle).orderBy(*by_risk).limit(size)
-    main_reason = f"array_min(transform({_contributions(bundle)}, c -> struct(-c.phi AS order, c))).c"
+    main_reason = f"array_min(transform({_contributions(bundle)}, c -> struct(-c.phi AS negated, c))).c"
     return (
-        riskiest.withColumn("risk_rank", F.row_number().over(Window.orderBy(*by_risk)))
+        riskiest.withColumn("risk_rank", F.row_number().over(Window.partitionBy("model_id").orderBy(*by_risk)))
         .withColumn("phi", shapley_values(bundle))
         .withColumn("top", F.expr(main_reason))
         .select("acct", "risk_rank", "score", "top.feature", "top.phi", "top.raw_value")

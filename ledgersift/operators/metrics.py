@@ -29,7 +29,7 @@ def score_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     counts = scored.groupBy(*by, "score").agg(
         F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
     )
-    loss = F.col("positives") * log_loss(F.lit(1), "score") + F.col("negatives") * log_loss(F.lit(0), "score")
+    loss = F.col("positives") * log_loss(F.lit(True)) + F.col("negatives") * log_loss(F.lit(False))
     return counts.withColumn("loss", loss)
 
 
@@ -135,7 +135,7 @@ def learning_curve(accounts: DataFrame, bundle: ModelBundle, by: Sequence[str] =
 
 def loss_curve(accounts: DataFrame, bundle: ModelBundle) -> DataFrame:
     """``log_loss`` after each boosting round. Without the AUC, no scores need to be shuffled."""
-    loss = F.avg(log_loss(F.col("label"), "score")).alias("log_loss")
+    loss = F.avg(log_loss(F.col("label") == 1)).alias("log_loss")
     return staged_scores(accounts, bundle).groupBy("model_id", "round_no").agg(loss)
 
 

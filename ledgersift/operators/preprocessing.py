@@ -15,8 +15,9 @@ from ledgersift.functions.statistics import sample_skewness, signed_log1p
 from ledgersift.functions.trees import scaled_input
 from ledgersift.model import FeatureScale, Scaler
 from ledgersift.operators.ordering import exact_quantiles
-from ledgersift.operators.reshaping import feature_values, small_table
+from ledgersift.operators.reshaping import feature_values
 from ledgersift.schemas import FEATURES
+from ledgersift.sources.tables import small_table
 
 # A feature whose skewness is beyond this, in either direction, should be transformed.
 SKEW_LIMIT = 2.0

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.statistics import equal_width_bin
 from ledgersift.operators.ordering import exact_quantiles
-from ledgersift.operators.reshaping import feature_values, small_table
+from ledgersift.operators.reshaping import feature_values
 from ledgersift.schemas import FEATURES
+from ledgersift.sources.tables import small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few known rows. Going through Arrow keeps Python workers out of its plan."""
-    layout = StructType.fromDDL(schema)
-    records = [dict(zip(layout.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
+from ledgersift.sources.tables import small_table
 
 
 def feature_values(accounts: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -127,6 +127,7 @@ def fan_out_runs(transfers: DataFrame, max_gap: int = 600, least_recipients: int
             total("amount").alias("amount"),
         )
         .where(F.col("recipients") >= least_recipients)
+        .drop("run")
     )
 
 

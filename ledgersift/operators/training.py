@@ -15,7 +15,7 @@ from ledgersift.functions.trees import scaled_input
 from ledgersift.model import DEFAULT_THRESHOLD, ModelBundle, Scaler, TreeNode
 from ledgersift.operators.metrics import early_stopping, learning_curve, loss_curve
 from ledgersift.settings import StoppingSettings, TreeSettings
-from ledgersift.sources.workspace import materialize, scratch_path, shared_folder
+from ledgersift.sources.workspace import scratch_path, shared_folder
 
 # Every tree level is a job over all partitions, so these should be neither tiny nor too large to cache.
 _LEAST_ROWS_PER_TASK = 10_000

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from ledgersift.concurrency import run_concurrently
 from ledgersift.errors import DataCheckError
 from ledgersift.operators.metrics import auc_and_log_loss
-from ledgersift.operators.reshaping import small_table
 from ledgersift.operators.training import TrainingSet, fit
 from ledgersift.settings import SEARCH_BOUNDS, SearchSettings, TreeSettings
+from ledgersift.sources.tables import small_table
 from ledgersift.sources.workspace import materialize
 from ledgersift.stores.tables import BatchTable
 
@@ -89,7 +89,10 @@ def swarm_search(training: TrainingSet, base: TreeSettings, search: SearchSettin
 
 
 def rank_trials(trials: DataFrame) -> DataFrame:
-    """Add each particle's and the swarm's best AUC so far, and mark the earliest of the best trials."""
+    """Add each particle's and the swarm's best AUC so far, and mark the earliest of the best trials.
+
+    The windows span the whole table, which has one row per trial whatever the size of the ledger.
+    """
     standing = Window.orderBy(F.desc_nulls_last("auc"), "iteration", "particle")
     return trials.select(
         "iteration",

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Row
 
 from ledgersift.model import ModelBundle, Scaler
 from ledgersift.operators.metrics import best_threshold, classification_report, evaluation_summary
-from ledgersift.operators.reshaping import small_table
 from ledgersift.operators.sampling import held_out_rows, stratified_folds, training_rows
 from ledgersift.operators.scoring import with_default_prediction, with_scores
 from ledgersift.operators.training import EarlyStoppedFit, fit_with_early_stopping, training_set
@@ -16,6 +15,7 @@ from ledgersift.operators.tuning import swarm_search
 from ledgersift.settings import RunSettings
 from ledgersift.sources.bundles import load_bundle, save_bundle
 from ledgersift.sources.outputs import write_summary
+from ledgersift.sources.tables import small_table
 from ledgersift.sources.workspace import materialize
 from ledgersift.stores.tables import publish
 
@@ -58,12 +58,12 @@ def release_model(
     watched = test if validation is None else validation
     fit = fit_with_early_stopping(training, watched, settings.trees, settings.stopping)
 
-    scores = materialize(with_default_prediction(with_scores(test, fit.best)).drop("model_id", "margin"))
-    summary = evaluation_summary(scores)
+    scores = materialize(with_default_prediction(with_scores(test, fit.best)))
+    summary = evaluation_summary(scores, ["model_id"])
     metrics = summary.first()
     chosen = metrics if validation is None else best_threshold(with_scores(validation, fit.best)).first()
     write_summary(small_table(spark, [metrics], summary.schema.toDDL()), f"{folder}/metrics/summary")
     write_summary(classification_report(scores), f"{folder}/metrics/classes", "entry")
 
     save_bundle(spark, replace(fit.best, threshold=chosen.best_threshold), f"{folder}/model")
-    return Release(load_bundle(spark, f"{folder}/model"), fit, scores, metrics)
+    return Release(load_bundle(spark, f"{folder}/model"), fit, scores.select(*test.columns, "score"), metrics)

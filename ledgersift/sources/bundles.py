@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgersift.errors import MissingInputError
 from ledgersift.model import FeatureScale, ModelBundle, TreeNode
-from ledgersift.operators.reshaping import small_table
 from ledgersift.schemas import TABLES
+from ledgersift.sources.tables import small_table
 
 
 def bundle_table(spark: SparkSession, bundle: ModelBundle) -> DataFrame:

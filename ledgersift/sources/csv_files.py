@@ -17,10 +17,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ledgersift.errors import MissingInputError
 from ledgersift.functions.csv_fields import header_names, split_fields, typed_value, unquote, without_line_end
-from ledgersift.operators.reshaping import small_table
 from ledgersift.operators.skew import HotKeys
 from ledgersift.schemas import FILE_COLUMNS
 from ledgersift.sources import filesystem
+from ledgersift.sources.tables import small_table
 from ledgersift.sources.workspace import materialize
 
 QUARANTINE_SCHEMA = "file_id string, kind string, reason string, missing_columns string, line string"
@@ -82,7 +82,7 @@ class CsvFiles:
             numbered.where("starts_file")
             .groupBy("file_id")
             .agg(F.min("position").alias("header_position"), F.min_by("line", "position").alias("header"))
-            .withColumn("header", without_line_end("header"))
+            .withColumn("header", without_line_end(F.col("header")))
         )
         if listed is not None:
             first = listed.join(first, "file_id", "full")
@@ -148,4 +148,4 @@ def _with_layout(files: DataFrame) -> DataFrame:
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
-    return lines.select(*_LAYOUT, without_line_end("line").alias("line")).where("line != ''")
+    return lines.where(~F.col("line").isin("", "\r")).select(*_LAYOUT, without_line_end(F.col("line")).alias("line"))

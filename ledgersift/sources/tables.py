@@ -1,8 +1,13 @@
-"""The Parquet input tables of a data folder, read with their declared schemas."""
+"""Tables with declared schemas: the Parquet inputs of a data folder, and small ones made from known rows."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgersift.schemas import TABLES
 
@@ -15,3 +20,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``transfers``, ``alerts``, ``score_list``, ``csv_files`` and ``saved_models``."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few known rows. Going through Arrow keeps Python workers out of its plan."""
+    layout = StructType.fromDDL(schema)
+    records = [dict(zip(layout.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgersift.sources.filesystem import create_scratch_folder
 
+# Small row groups let several tasks share a file, and keep each writer's buffer small.
+SPLITTABLE = {"parquet.block.size": 16 * 1024 * 1024}
+
 _scratch_folders: dict[str, str] = {}
 
 
@@ -48,7 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**SPLITTABLE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -12,11 +12,12 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Iterable
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgersift.errors import DataCheckError, MissingInputError
 from ledgersift.sources import filesystem
+from ledgersift.sources.tables import small_table
 
 _MARKER = "_COMMITTED"
 _COMMITTED_FOLDER = re.compile(rf"batch=(-?\d+)/attempt=[^/]+(?=/{_MARKER}$)")
@@ -51,7 +52,7 @@ class BatchTable:
         _commit(self.spark, folder)
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
-        return _read_folders(self.spark.read.schema(self.schema), self.path, folders)
+        return _read_folders(self.spark, self.path, list(folders), self.schema)
 
 
 class KeyedTable(BatchTable):
@@ -111,7 +112,7 @@ def publish(
         check(spark.read.schema(rows.schema).parquet(folder))
     _commit(spark, folder)
     current = _published_folders(spark, path, partition_by)
-    return _read_folders(spark.read.schema(rows.schema), path, current).select(*rows.columns)
+    return _read_folders(spark, path, current, rows.schema.toDDL()).select(*rows.columns)
 
 
 def read_published(spark: SparkSession, path: str, partition_by: str | None = None) -> DataFrame:
@@ -119,7 +120,7 @@ def read_published(spark: SparkSession, path: str, partition_by: str | None = No
     folders = _published_folders(spark, path, partition_by)
     if not folders:
         raise MissingInputError(f"nothing has been published at {path}")
-    return _read_folders(spark.read, path, folders)
+    return _read_folders(spark, path, folders, schema=None)
 
 
 def _published_folders(spark: SparkSession, path: str, partition_by: str | None) -> list[str]:
@@ -144,7 +145,7 @@ def _committed_folders(spark: SparkSession, path: str) -> dict[int, str]:
     return dict(sorted((int(match[1]), f"{path}/{match[0]}") for match in matches))
 
 
-def _read_folders(reader: DataFrameReader, path: str, folders: Iterable[str]) -> DataFrame:
-    if paths := list(folders):
-        return reader.option("basePath", path).parquet(*paths).drop("batch", "attempt")
-    return reader.parquet().limit(0)
+def _read_folders(spark: SparkSession, path: str, folders: list[str], schema: str | None) -> DataFrame:
+    if not folders:
+        return small_table(spark, [], schema)
+    return spark.read.load(folders, format="parquet", schema=schema, basePath=path).drop("batch", "attempt")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgersift.schemas import TABLES
 from ledgersift.sources.tables import read_table, table_path
+from ledgersift.sources.workspace import SPLITTABLE
 from ledgersift.stores.tables import BatchTable
 
 
@@ -20,8 +21,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, work_dir: str, b
     """
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     if len(table.inputFiles()) < batches:
-        rows_per_file = math.ceil(table.count() / batches)
-        divided = BatchTable(spark, f"{work_dir}/inbox/{name}", TABLES[name], maxRecordsPerFile=rows_per_file)
+        layout = {**SPLITTABLE, "maxRecordsPerFile": math.ceil(table.count() / batches)}
+        divided = BatchTable(spark, f"{work_dir}/inbox/{name}", TABLES[name], **layout)
         divided.append(table, 0)
         table, path = divided.read(), divided.batches()[0]
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)

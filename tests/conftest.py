@@ -8,8 +8,8 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.operators.reshaping import small_table
 from ledgersift.session import build_session
+from ledgersift.sources.tables import small_table
 from tests.made_up import LEDGER, write_odd_tables
 
 
