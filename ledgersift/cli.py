@@ -16,7 +16,10 @@ from ledgersift.plans.full_run import run_training
 from ledgersift.plans.scoring import run_scoring
 from ledgersift.session import build_session
 from ledgersift.settings import QUICK, RunSettings
+from ledgersift.sources.bundles import load_bundle, promote_bundle
+from ledgersift.sources.inputs import require_paths
 from ledgersift.sources.outputs import new_run_folder
+from ledgersift.sources.tables import table_path
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -45,6 +48,12 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> str:
     return run_scoring(spark, options.transfers, options.score_list, options.model, options.output).folder
 
 
+def _promote(spark: SparkSession, options: argparse.Namespace) -> str:
+    require_paths(spark, options.model)
+    model_id = promote_bundle(spark, load_bundle(spark, options.model), table_path(options.data, "saved_models"))
+    return f"model {model_id} is now the current model"
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> str:
     job = all_jobs()[options.job]
     offered = {"output_dir": options.output, "settings": options.settings}
@@ -67,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     train = commands.add_parser("train", help="tune, fit, save and apply a classifier")
     score = commands.add_parser("score", help="classify a score list with a saved model")
+    promote = commands.add_parser("promote", help="make a trained model the current one of a data folder")
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables and store its result")
     commands.add_parser("list", help="list the jobs")
 
@@ -75,12 +85,15 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--score-list", required=True, help="the accounts to classify")
     train.add_argument("--alerts", required=True, help="the accounts known to be suspicious")
     train.add_argument("--resume-search", metavar="FOLDER", help="the search folder of a run that was stopped")
-    score.add_argument("--model", required=True, help="the model folder of a run, or a table of saved models")
+    for command in (score, promote):
+        command.add_argument("--model", required=True, help="the model folder of a run, or a table of saved models")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name that the list command prints")
-    run.add_argument("--data", required=True, help="the folder of the input tables")
+    for command in (promote, run):
+        command.add_argument("--data", required=True, help="the folder of the input tables")
     for command in (train, run):
         command.add_argument("--settings", type=_settings, help="a TOML file, or 'quick' for small budgets")
-    for command, action in ((train, _train), (score, _score), (run, _run)):
+    for command in (train, score, run):
         command.add_argument("--output", required=True, help="the folder to write to")
+    for command, action in ((train, _train), (score, _score), (promote, _promote), (run, _run)):
         command.set_defaults(action=action)
     return parser

@@ -61,6 +61,11 @@ def scaler_table(spark: SparkSession, scaler: Scaler) -> DataFrame:
     return small_table(spark, scaler, "feature string, median double, mean double, scale double")
 
 
+def scaler_from_table(statistics: DataFrame) -> Scaler:
+    """The scaler in a stored ``scaler_table``."""
+    return tuple(map(FeatureScale._make, statistics.select(*FeatureScale._fields).collect()))
+
+
 def skewed_features(train: DataFrame, features: Sequence[str] = FEATURES, limit: float = SKEW_LIMIT) -> list[str]:
     """The features whose skewness is beyond ``limit``."""
     skews = train.agg(*[sample_skewness(name) for name in features]).first()

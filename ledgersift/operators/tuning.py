@@ -16,7 +16,7 @@ from ledgersift.operators.metrics import auc_and_log_loss
 from ledgersift.operators.training import TrainingSet, fit
 from ledgersift.settings import SEARCH_BOUNDS, SearchSettings, TreeSettings
 from ledgersift.sources.tables import small_table
-from ledgersift.sources.workspace import materialize
+from ledgersift.sources.workspace import materialize, short_lived_tables
 from ledgersift.stores.tables import BatchTable
 
 _log = logging.getLogger(__name__)
@@ -61,7 +61,8 @@ def swarm_search(training: TrainingSet, base: TreeSettings, search: SearchSettin
                 raise DataCheckError(f"{trials_dir} holds the trials of a search with other settings")
             auc = earlier.auc
         else:
-            _, auc = cross_validate(training, settings, search.folds)
+            with short_lived_tables(spark):
+                _, auc = cross_validate(training, settings, search.folds)
             record = small_table(spark, [(iteration, particle, *asdict(settings).values(), auc)], _TRIALS)
             table.append(record, iteration * search.particles + particle)
         _log.info("iteration %d, particle %d: AUC %s with %s", iteration, particle, auc, settings)

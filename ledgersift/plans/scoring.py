@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.model import ModelBundle
 from ledgersift.operators import scoring
+from ledgersift.operators.checks import require_rows
 from ledgersift.operators.features import account_features
 from ledgersift.plans.common import DataFolder, output_folder
 from ledgersift.sources.bundles import load_bundle
@@ -31,9 +33,10 @@ def run_scoring(
     """Classify a score list with a saved bundle, in a new run folder. Inputs are CSV or Parquet."""
     require_paths(spark, transfers_path, score_list_path, model_path)
     bundle, folder = load_bundle(spark, model_path), new_run_folder(spark, output_dir)
-    requests = read_input(spark, score_list_path, "score_list", f"{folder}/quarantine")
-    transfers = read_input(spark, transfers_path, "transfers", f"{folder}/quarantine")
-    return ScoringRun(folder, score_to_file(requests, materialize(account_features(transfers)), bundle, folder))
+    read = partial(read_input, spark, quarantine_dir=f"{folder}/quarantine")
+    requests = require_rows(read(score_list_path, "score_list"), "the score list")
+    features = materialize(account_features(read(transfers_path, "transfers")))
+    return ScoringRun(folder, score_to_file(requests, features, bundle, folder))
 
 
 def score_to_file(requests: DataFrame, features: DataFrame, bundle: ModelBundle, folder: str) -> DataFrame:

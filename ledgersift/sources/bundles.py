@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgersift.errors import MissingInputError
 from ledgersift.model import FeatureScale, ModelBundle, TreeNode
 from ledgersift.schemas import TABLES
+from ledgersift.sources import filesystem
 from ledgersift.sources.tables import small_table
 
 
@@ -25,6 +27,16 @@ def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str) -> None:
     bundle_table(spark, bundle).write.parquet(path)
 
 
+def promote_bundle(spark: SparkSession, bundle: ModelBundle, models_path: str) -> int:
+    """Add the bundle to a folder of saved models as its current model, and return its new ``model_id``."""
+    newest = None
+    if filesystem.exists(spark, models_path):
+        newest = _read(spark, models_path).agg(F.max("model_id")).first()[0]
+    promoted = replace(bundle, model_id=(newest or 0) + 1)
+    bundle_table(spark, promoted).write.parquet(models_path, mode="append")
+    return promoted.model_id
+
+
 def load_bundle(spark: SparkSession, path: str) -> ModelBundle:
     """The current bundle under ``path``: the one with the greatest ``model_id``."""
     return _collect(_read(spark, path).orderBy(F.desc("model_id")).limit(1), path)[0]

@@ -47,7 +47,7 @@ class CsvFiles:
     @classmethod
     def from_texts(cls, texts: DataFrame, kinds: Sequence[str] = tuple(FILE_COLUMNS)) -> CsvFiles:
         """The files of some kinds in a table of ``file_id``, ``kind`` and ``csv_text``."""
-        first_line = without_line_end(F.substring_index("csv_text", "\n", 1))
+        first_line = F.regexp_replace(F.substring_index("csv_text", "\n", 1), r"\r\z", "")
         chosen = texts.where(F.col("kind").isin(*kinds))
         files = _with_layout(chosen.withColumn("header", F.when(F.col("csv_text") != "", first_line)))
         lines = (

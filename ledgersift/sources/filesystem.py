@@ -25,17 +25,23 @@ def create_marker(spark: SparkSession, path: str) -> bool:
     return system.createNewFile(location)
 
 
-def create_scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new, uniquely named folder that is removed again when the application ends."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
-    system, location = _resolve(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
-
-
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob pattern."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     system, location = _resolve(spark, f"{literal_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+class ScratchFolder:
+    """A new, uniquely named folder below ``parent``. It is the only kind of path that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def close(self) -> None:
+        """Remove it now rather than when the application ends."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.sources.filesystem import create_scratch_folder
+from ledgersift.sources.filesystem import ScratchFolder
 
 # Small row groups let several tasks share a file, and keep each writer's buffer small.
 SPLITTABLE = {"parquet.block.size": 16 * 1024 * 1024}
 
-_scratch_folders: dict[str, str] = {}
+_application_folders: dict[str, ScratchFolder] = {}
+_block_folder: ContextVar[ScratchFolder | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,9 +42,22 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, for data that is needed only until the application ends."""
     parent = f"{shared_folder(spark)}/ledgersift"
-    if parent not in _scratch_folders:
-        _scratch_folders[parent] = create_scratch_folder(spark, parent)
-    return f"{_scratch_folders[parent]}/{uuid.uuid4().hex}"
+    if parent not in _application_folders:
+        _application_folders[parent] = ScratchFolder(spark, parent)
+    folder = _block_folder.get() or _application_folders[parent]
+    return f"{folder.path}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes in the block when it ends. For steps that repeat many times."""
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/ledgersift")
+    outer = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        folder.close()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

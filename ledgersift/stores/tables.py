@@ -21,7 +21,7 @@ from ledgersift.sources.tables import small_table
 
 _MARKER = "_COMMITTED"
 _COMMITTED_FOLDER = re.compile(rf"batch=(-?\d+)/attempt=[^/]+(?=/{_MARKER}$)")
-_COMPACTED = "compacted-"
+_PLAIN, _COMPACTED = "plain", "compacted"
 
 
 class BatchTable:
@@ -46,8 +46,8 @@ class BatchTable:
         """The rows of all stored batches, or of those named."""
         return self._read(folder for batch, folder in self.batches().items() if only is None or batch in only)
 
-    def _write(self, rows: DataFrame, batch: int, prefix: str = "") -> None:
-        folder = _attempt_folder(self.path, batch, prefix)
+    def _write(self, rows: DataFrame, batch: int, kind: str = _PLAIN) -> None:
+        folder = _attempt_folder(self.path, batch, kind)
         rows.write.save(folder, format="parquet", **self.write_options)
         _commit(self.spark, folder)
 
@@ -132,8 +132,8 @@ def _published_folders(spark: SparkSession, path: str, partition_by: str | None)
     return list(newest_by_name.values())
 
 
-def _attempt_folder(path: str, batch: int, prefix: str = "") -> str:
-    return f"{path}/batch={batch}/attempt={prefix}{uuid.uuid4().hex}"
+def _attempt_folder(path: str, batch: int, kind: str = _PLAIN) -> str:
+    return f"{path}/batch={batch}/attempt={kind}-{uuid.uuid4().hex}"
 
 
 def _commit(spark: SparkSession, folder: str) -> None:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgersift.functions.amounts import total_to_cents
 from ledgersift.schemas import FILE_COLUMNS
 from ledgersift.sources.csv_files import QUARANTINE_SCHEMA, CsvFiles, text_lines
+from ledgersift.sources.workspace import short_lived_tables
 from ledgersift.stores.tables import BatchTable
 from ledgersift.streaming.sinks import batch_writer
 
@@ -27,16 +31,12 @@ class LedgerLoader:
 
     def writer(self, texts: DataFrame) -> DataStreamWriter:
         """For a stream with one whole file per row, as in the ``csv_files`` table."""
-        return batch_writer(
-            texts, self.folder, lambda rows, batch: self._load(CsvFiles.from_texts(rows, ["transfers"]), batch)
-        )
+        return self._writer(texts, partial(CsvFiles.from_texts, kinds=["transfers"]))
 
     def folder_writer(self, inbox: str, files_per_batch: int = 1_000) -> DataStreamWriter:
         """For CSV files that are moved into the folder ``inbox``."""
         lines = text_lines(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), inbox)
-        return batch_writer(
-            lines, self.folder, lambda rows, batch: self._load(CsvFiles.from_lines(rows, "transfers"), batch)
-        )
+        return self._writer(lines, partial(CsvFiles.from_lines, kind="transfers"))
 
     def daily_summary(self) -> DataFrame:
         """Per ``txn_date`` in the ledger: its records, the files that they came from, and their total."""
@@ -50,8 +50,13 @@ class LedgerLoader:
             )
         )
 
-    def _load(self, files: CsvFiles, batch: int) -> None:
-        parsed = files.parse(_COLUMNS)
-        self.quarantine.append(parsed.quarantine, batch)
-        # Rebalancing gives each day few files, and still splits a day that is too large for one task.
-        self.ledger.append(parsed.records.selectExpr("string(file_id)", *_COLUMNS).hint("rebalance", "txn_date"), batch)
+    def _writer(self, stream: DataFrame, as_files: Callable[[DataFrame], CsvFiles]) -> DataStreamWriter:
+        def load(rows: DataFrame, batch: int) -> None:
+            with short_lived_tables(self.spark):
+                parsed = as_files(rows).parse(_COLUMNS)
+                self.quarantine.append(parsed.quarantine, batch)
+                # Rebalancing gives each day few files, and still splits a day that is too large for one task.
+                records = parsed.records.selectExpr("string(file_id)", *_COLUMNS).hint("rebalance", "txn_date")
+                self.ledger.append(records, batch)
+
+        return batch_writer(stream, self.folder, load)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.session import build_session
 from ledgersift.sources.tables import small_table
-from tests.made_up import LEDGER, write_odd_tables
+from tests.made_up import LEDGER, write_learnable_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.memory": "3g",
             "spark.log.level": "ERROR",
         },
     )
@@ -44,6 +43,11 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory, spark: SparkSession) -> st
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory: pytest.TempPathFactory, spark: SparkSession) -> str:
+    return write_learnable_tables(tmp_path_factory.mktemp("learnable"))
+
+
 @pytest.fixture
 def table(spark: SparkSession) -> Callable[..., DataFrame]:
     """Make a DataFrame of a few rows; transfers unless another schema is given."""

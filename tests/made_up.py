@@ -74,6 +74,23 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
     )
 
 
+def write_learnable_tables(folder: Path, seed: int = 1) -> str:
+    """The awkward transfers, and senders among whom two kinds are flagged that no single feature finds both of."""
+    chance = random.Random(seed)
+    transfers, alerts = odd_transfers(chance), [("a1", None), ("a1", 3), (None, 3), ("shop2", 40), (" a1", 50)]
+    for number in range(1_200):
+        name, kind = f"customer{number}", chance.choices(["usual", "tiny sums", "huge sums"], [88, 6, 6])[0]
+        size = {"usual": 5_000, "tiny sums": 50, "huge sums": 50_000}[kind] * chance.uniform(0.5, 2)
+        for _ in range(chance.randint(2, 6)):
+            day, clock = chance.randint(1, 31), f"{chance.randrange(24)}:30:00"
+            amount = round(size * chance.uniform(1, 2), 2)
+            transfers.append((name, f"shop{chance.randrange(15)}", amount, day, clock, "LCY", day))
+        if kind != "usual" and chance.random() < 0.9:
+            alerts.append((name, chance.randint(10, 50)))
+    models = [model_row(random_model(8, seed=seed))]
+    return write_tables(folder, transfers=transfers, alerts=alerts, saved_models=models)
+
+
 def odd_transfers(chance: random.Random) -> list[tuple]:
     """Rows of the ``transfers`` table, crowded into few days and minutes so that windows and runs fill up."""
     senders = [f"a{number}" for number in range(60)] + ODD_KEYS + [None]

@@ -10,11 +10,13 @@ import pytest
 from ledgersift.cli import main
 from ledgersift.errors import DataCheckError
 from ledgersift.operators.metrics import THRESHOLDS
+from ledgersift.plans.common import DataFolder
 from ledgersift.plans.features_sql import ACCOUNT_DEGREES, LABEL_ACCOUNTS
 from ledgersift.plans.full_run import train_and_score_accounts
 from ledgersift.schemas import FEATURES
 from ledgersift.settings import RunSettings
-from tests.made_up import write_tables
+from ledgersift.sources.bundles import save_bundle
+from tests.made_up import random_model, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, auc, duck, sql_frame
 
 TINY_BUDGET = """
@@ -88,6 +90,13 @@ def test_train_from_csv_and_score_again_with_the_saved_model(spark, small_dir, t
     assert_same_rows(read_csv_folder(rescored / "predictions").values, read_csv_folder(trained / "predictions").values)
 
 
+def test_a_promoted_model_becomes_the_current_one(spark, tmp_path):
+    for seed in (1, 2):
+        save_bundle(spark, random_model(3, seed=seed), f"{tmp_path}/model{seed}")
+        main(["promote", f"--model={tmp_path}/model{seed}", f"--data={tmp_path}"])
+    assert DataFolder(spark, str(tmp_path)).models() == [random_model(3, model_id=seed, seed=seed) for seed in (1, 2)]
+
+
 def test_run_stores_the_result_of_a_listed_job(spark, small_dir, tmp_path, capsys):
     main(["list"])
     assert "account_degrees" in capsys.readouterr().out.split()

@@ -8,7 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from ledgersift.plans import behaviour, diagnostics, estimates, features, scoring
-from ledgersift.sources.workspace import materialize, shared_folder
+from ledgersift.sources import filesystem
+from ledgersift.sources.workspace import materialize, shared_folder, short_lived_tables
 from tests.support import plan_of
 
 ENDS = {"from_acct", "to_acct"}
@@ -48,6 +49,15 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_short_lived_tables_go_with_their_block_and_others_stay(spark):
+    kept = materialize(spark.range(3))
+    with short_lived_tables(spark):
+        paths = materialize(kept).inputFiles()
+        assert all(filesystem.exists(spark, path) for path in paths)
+    assert not any(filesystem.exists(spark, path) for path in paths)
+    assert materialize(kept).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

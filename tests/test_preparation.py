@@ -17,6 +17,7 @@ from ledgersift.operators.sampling import stratified_folds, stratified_split
 from ledgersift.operators.training import class_weight
 from ledgersift.plans import preparation
 from ledgersift.plans.preparation_sql import TRAINING_VALUES
+from ledgersift.stores.tables import read_published
 from tests.support import assert_same_rows, sql_frame
 
 LABELLED = "acct string, label int"
@@ -68,6 +69,11 @@ def test_preprocessor_imputes_and_then_scales(table):
     assert_same_rows(preprocessing.preprocess(unseen, scaler), [(-19 / deviation, 2.0)])
 
 
+def test_saved_statistics_can_be_loaded_for_scoring(spark, odd_dir, tmp_path):
+    fitted = preparation.fit_preprocessor(spark, odd_dir, str(tmp_path))
+    assert_same_rows(preprocessing.scaler_from_table(read_published(spark, f"{tmp_path}/preprocessor")), fitted)
+
+
 def test_skewness_is_bias_adjusted(table):
     rows = table(zip([1.0, 2.0, 4.0, 100.0], [3.0] * 4, [1.0, 2.0, None, None]), "a double, b double, c double")
     expected = [("a", 4, float(pd.Series([1, 2, 4, 100]).skew())), ("b", 4, 0.0), ("c", 2, None)]

@@ -26,9 +26,14 @@ from tests.support import assert_same_rows, auc, duck, sql_frame
 TOY = "acct string, signal double, noise double, label int"
 
 
+@pytest.fixture(scope="module", params=["learnable_dir", "medium_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def senders(medium_dir) -> pd.DataFrame:
-    return sql_frame(medium_dir, PREPROCESS_FEATURES).set_index("acct")
+def senders(data_dir) -> pd.DataFrame:
+    return sql_frame(data_dir, PREPROCESS_FEATURES).set_index("acct")
 
 
 def toy_accounts(seed: int, error_rate: float) -> list[tuple]:
@@ -104,31 +109,31 @@ def test_the_swarm_climbs_and_resumes_without_repeating_trials(spark, tmp_path,
         tuning.swarm_search(unused, TreeSettings(), replace(search, seed=1), str(tmp_path))
 
 
-def test_train_classifier(spark, medium_dir, senders):
-    scored = training.train_classifier(spark, medium_dir).toPandas()
+def test_train_classifier(spark, data_dir, senders):
+    scored = training.train_classifier(spark, data_dir).toPandas()
     assert_same_rows(scored[["acct", "label", "split"]].values, senders[["label", "split"]].itertuples())
     assert (scored.prediction == (scored.score > 0.5)).all()
     assert_good_scores(senders.query("split == 'test'"), scored.query("split == 'test'"))
 
 
-def test_early_stopping_fit(spark, medium_dir, senders):
-    curve = training.early_stopping_fit(spark, medium_dir).toPandas().set_index("round_no").sort_index()
+def test_early_stopping_fit(spark, data_dir, senders):
+    curve = training.early_stopping_fit(spark, data_dir).toPandas().set_index("round_no").sort_index()
     best = curve.log_loss.idxmin()
     assert list(curve.index) == list(range(1, min(best + QUICK.stopping.patience, QUICK.stopping.max_rounds) + 1))
     assert list(curve.index[curve.is_best]) == [best]
     assert_beats_single_features(senders.query("split == 'test'"), curve.auc[best])
 
 
-def test_cross_validated_auc(spark, medium_dir, senders):
-    scored = training.cross_validated_auc(spark, medium_dir).toPandas()
+def test_cross_validated_auc(spark, data_dir, senders):
+    scored = training.cross_validated_auc(spark, data_dir).toPandas()
     exact = pd.Series({fold: auc(rows.label, rows.score) for fold, rows in scored.groupby("fold")})
     assert list(exact.index) == [0, 1, 2]
     assert np.allclose(scored.fold_auc, exact[scored.fold]) and np.allclose(scored.mean_auc, exact.mean())
     assert_good_scores(senders.query("split == 'train'"), scored)
 
 
-def test_tune_classifier(spark, medium_dir, senders, tmp_path):
-    trials = training.tune_classifier(spark, medium_dir, str(tmp_path)).toPandas()
+def test_tune_classifier(spark, data_dir, senders, tmp_path):
+    trials = training.tune_classifier(spark, data_dir, str(tmp_path)).toPandas()
     assert sorted(zip(trials.iteration, trials.particle)) == [(0, 1), (0, 2), (1, 1), (1, 2)]
     assert all(trials[name].between(*bounds).all() for name, bounds in SEARCH_BOUNDS.items())
     assert_beats_single_features(senders.query("split == 'train'"), trials.auc[trials.is_best].item())
@@ -136,8 +141,8 @@ def test_tune_classifier(spark, medium_dir, senders, tmp_path):
     assert_same_rows(saved[[*SEARCH_BOUNDS]].values, trials[trials.is_best][[*SEARCH_BOUNDS]].values)
 
 
-def test_train_model_bundle(spark, medium_dir, senders):
-    scored = training.train_model_bundle(spark, medium_dir).toPandas()
+def test_train_model_bundle(spark, data_dir, senders):
+    scored = training.train_model_bundle(spark, data_dir).toPandas()
 
     def f1(threshold: float) -> float:
         predicted = scored.score >= threshold
@@ -149,8 +154,8 @@ def test_train_model_bundle(spark, medium_dir, senders):
     assert_good_scores(senders.query("split == 'test'"), scored)
 
 
-def test_trained_tree_nodes(spark, medium_dir, senders):
-    nodes = training.trained_tree_nodes(spark, medium_dir).collect()
+def test_trained_tree_nodes(spark, data_dir, senders):
+    nodes = training.trained_tree_nodes(spark, data_dir).collect()
     by_place, splits = {(node.tree, node.node): node for node in nodes}, [node for node in nodes if node.feature]
     assert len(by_place) == len(nodes) == 2 * len(splits) + QUICK.trees.trees
     for split in splits:
@@ -168,41 +173,41 @@ def test_trained_tree_nodes(spark, medium_dir, senders):
     assert_beats_single_features(test, auc(test.label, margins))
 
 
-def test_explain_trained_model(spark, medium_dir, senders):
-    explained = training.explain_trained_model(spark, medium_dir).toPandas()
+def test_explain_trained_model(spark, data_dir, senders):
+    explained = training.explain_trained_model(spark, data_dir).toPandas()
     train = senders.query("split == 'train'")
     raw = explained.pivot(index="acct", columns="feature", values="raw_value")
     assert sorted(raw.index) == sorted(train.index)
-    assert np.allclose(raw, sql_frame(medium_dir, ACCOUNT_FEATURES).set_index("acct").loc[raw.index, raw.columns])
+    assert np.allclose(raw, sql_frame(data_dir, ACCOUNT_FEATURES).set_index("acct").loc[raw.index, raw.columns])
     totals = explained.groupby("acct").agg({"phi": "sum", "base_value": "first", "margin": "first"})
     assert np.allclose(totals.base_value + totals.phi, totals.margin, rtol=0, atol=1e-9)
     assert_beats_single_features(train, auc(train.label[totals.index], totals.margin))
 
 
-def test_retrain_on_top_features(spark, medium_dir, senders):
-    scored = training.retrain_on_top_features(spark, medium_dir).toPandas()
-    ranking = sql_frame(medium_dir, ATTRIBUTION_RANK).sort_values("shap_rank").feature
+def test_retrain_on_top_features(spark, data_dir, senders):
+    scored = training.retrain_on_top_features(spark, data_dir).toPandas()
+    ranking = sql_frame(data_dir, ATTRIBUTION_RANK).sort_values("shap_rank").feature
     assert set(scored.kept_features) == {",".join(ranking[:5])}
     assert_good_scores(senders.query("split == 'test'"), scored)
 
 
-def test_hybrid_rule_model_sees_no_alert_on_a_test_sender(spark, medium_dir, senders):
-    scored = training.hybrid_rule_model(spark, medium_dir).toPandas()
-    tables = duck(medium_dir)
+def test_hybrid_rule_model_sees_no_alert_on_a_test_sender(spark, data_dir, senders):
+    scored = training.hybrid_rule_model(spark, data_dir).toPandas()
+    tables = duck(data_dir)
     tables.execute(f"DELETE FROM alerts WHERE acct IN (SELECT acct FROM ({STRATIFIED_SPLIT}) WHERE split = 'test')")
     flags = tables.execute(RULE_FLAGS).df().drop(columns="rules_hit")
     assert_same_rows(scored[flags.columns].values, flags.values)
     assert_good_scores(senders.query("split == 'test'"), scored.query("split == 'test'"))
 
 
-def test_future_alert_backtest(spark, medium_dir):
+def test_future_alert_backtest(spark, data_dir):
     cut = "(SELECT max(load_day) - 30 FROM transfers)"
     unknown = sql_frame(
-        medium_dir,
+        data_dir,
         f"""SELECT *, EXISTS (FROM alerts WHERE alerts.acct = known.acct AND alert_day > {cut})::INT AS label
             FROM ({features_of(f"(FROM transfers WHERE load_day <= {cut})")}) known
             WHERE NOT EXISTS (FROM alerts WHERE alerts.acct = known.acct AND alert_day <= {cut})""",
     ).set_index("acct")
-    scored = training.future_alert_backtest(spark, medium_dir).toPandas()
+    scored = training.future_alert_backtest(spark, data_dir).toPandas()
     assert list(scored.later_flagged) == list(unknown.label[scored.acct])
     assert_good_scores(unknown, scored)
