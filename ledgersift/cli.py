@@ -45,7 +45,8 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> str:
-    return run_scoring(spark, options.transfers, options.score_list, options.model, options.output).folder
+    inputs = (options.transfers, options.score_list, options.model)
+    return run_scoring(spark, *inputs, options.output, options.threshold).folder
 
 
 def _promote(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -87,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--resume-search", metavar="FOLDER", help="the search folder of a run that was stopped")
     for command in (score, promote):
         command.add_argument("--model", required=True, help="the model folder of a run, or a table of saved models")
+    score.add_argument("--threshold", type=float, help="the least suspicious score, instead of the saved one")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name that the list command prints")
     for command in (promote, run):
         command.add_argument("--data", required=True, help="the folder of the input tables")

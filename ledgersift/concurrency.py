@@ -15,7 +15,10 @@ Result = TypeVar("Result")
 def run_concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], limit: int | None = None
 ) -> list[Result]:
-    """The actions' results, in order. They keep the caller's job group, and the first failure is raised."""
-    with ThreadPoolExecutor(limit) as pool:
+    """The actions' results, in order. They keep the caller's job group, and a failure cancels those waiting."""
+    pool = ThreadPoolExecutor(limit)
+    try:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+    finally:
+        pool.shutdown(cancel_futures=True)

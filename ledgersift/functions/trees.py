@@ -64,16 +64,14 @@ def staged_margins(bundle: ModelBundle) -> Column:
 def shapley_values(bundle: ModelBundle) -> Column:
     """An array of exact path-dependent Shapley values in log-odds, in the order of ``bundle.features``."""
     leaves = [(value, path) for tree in _trees(bundle) for value, path in _leaf_paths(tree) if path]
+    quadrature = np.polynomial.legendre.leggauss((len(bundle.features) + 1) // 2)
 
     def attributions(inputs: np.ndarray) -> pa.Array:
         phi = np.zeros_like(inputs)
         for value, path in leaves:
-            conditions_met = np.zeros(inputs.shape[1], dtype=np.intp)
-            for bit, (position, (low, high, _)) in enumerate(path.items()):
-                conditions_met += ((inputs[position] >= low) & (inputs[position] < high)) * (1 << bit)
-            weights = value * _shapley_weights(np.array([share for _, _, share in path.values()]))
-            for position, by_pattern in zip(path, weights):
-                phi[position] += by_pattern.take(conditions_met)
+            patterns = _conditions_met(path, inputs)
+            for position, by_pattern in zip(path, value * _shapley_weights(path, *quadrature)):
+                phi[position] += by_pattern.take(patterns)
         return _one_array_per_row(phi)
 
     return _over_scaled_inputs(bundle, attributions, "array<double>")
@@ -130,17 +128,25 @@ def _leaf_paths(tree: _Tree) -> Iterator[tuple[float, _Path]]:
         pending.append((right, {**path, position: (max(low, cut), high, unit * right_cover)}))
 
 
-def _shapley_weights(shares: np.ndarray) -> np.ndarray:
+def _conditions_met(path: _Path, inputs: np.ndarray) -> np.ndarray:
+    """Per row, a pattern with one bit for each feature of the path: whether the value leads to the leaf."""
+    patterns = np.zeros(inputs.shape[1], dtype=np.min_scalar_type((1 << len(path)) - 1))
+    for position, (low, high, _) in reversed(path.items()):
+        patterns += patterns + ((inputs[position] >= low) & (inputs[position] < high))
+    return patterns.astype(np.intp)
+
+
+def _shapley_weights(path: _Path, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Each path feature's Shapley value in a leaf of value 1, for every bit pattern of conditions met.
 
     A leaf's weight is a product with one factor per feature: 1 or 0 if the feature is known, its share
     of the cover if not. The Shapley value of such a game is the integral of its partial derivative
     along the diagonal (Owen, 1972), a polynomial that Gauss-Legendre quadrature integrates exactly.
     """
-    count = len(shares)
-    lift = (np.arange(1 << count) >> np.arange(count)[:, None] & 1) - shares[:, None]
-    points, weights = np.polynomial.legendre.leggauss((count + 1) // 2)
-    factors = shares[:, None] + lift * ((points[:, None, None] + 1) / 2)
+    shares = np.array([[share] for _, _, share in path.values()])
+    met = (np.arange(1 << len(path)) >> np.arange(len(path))[:, None]) & 1
+    lift = met - shares
+    factors = shares + lift * ((points[:, None, None] + 1) / 2)
     other_factors = factors.prod(axis=1, keepdims=True) / factors
     return lift * (other_factors * weights[:, None, None]).sum(axis=0) / 2
 

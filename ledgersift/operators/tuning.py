@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, replace
 from functools import partial, reduce
 
@@ -44,11 +45,23 @@ def cross_validate(training: TrainingSet, settings: TreeSettings, folds: int) ->
     return scored.withColumn("fold_auc", F.lit(aucs).cast("array<double>")[fold]), mean_auc
 
 
-def swarm_search(training: TrainingSet, base: TreeSettings, search: SearchSettings, trials_dir: str) -> DataFrame:
+def cross_validated_auc(training: TrainingSet, settings: TreeSettings, folds: int) -> float | None:
+    """The mean AUC of ``cross_validate``, without keeping the scores."""
+    with short_lived_tables(training.rows.sparkSession):
+        return cross_validate(training, settings, folds)[1]
+
+
+def swarm_search(
+    training: TrainingSet,
+    base: TreeSettings,
+    search: SearchSettings,
+    trials_dir: str,
+    objective: Callable[[TrainingSet, TreeSettings, int], float | None] = cross_validated_auc,
+) -> DataFrame:
     """Maximise the cross-validated AUC by particle swarm (Kennedy and Eberhart, 1995); return the trials.
 
     Each trial is stored in ``trials_dir`` as soon as it ends. The swarm's path follows from its seed
-    and the trials' results, so a search started again on that folder retraces it without refitting.
+    and the trials' results, so a search of the same accounts on that folder retraces it without refitting.
     The swarm's best is updated between iterations, which lets the trials of one run concurrently.
     """
     spark = training.rows.sparkSession
@@ -61,8 +74,7 @@ def swarm_search(training: TrainingSet, base: TreeSettings, search: SearchSettin
                 raise DataCheckError(f"{trials_dir} holds the trials of a search with other settings")
             auc = earlier.auc
         else:
-            with short_lived_tables(spark):
-                _, auc = cross_validate(training, settings, search.folds)
+            auc = objective(training, settings, search.folds)
             record = small_table(spark, [(iteration, particle, *asdict(settings).values(), auc)], _TRIALS)
             table.append(record, iteration * search.particles + particle)
         _log.info("iteration %d, particle %d: AUC %s with %s", iteration, particle, auc, settings)

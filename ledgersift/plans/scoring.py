@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +28,21 @@ class ScoringRun:
 
 
 def run_scoring(
-    spark: SparkSession, transfers_path: str, score_list_path: str, model_path: str, output_dir: str
+    spark: SparkSession,
+    transfers_path: str,
+    score_list_path: str,
+    model_path: str,
+    output_dir: str,
+    threshold: float | None = None,
 ) -> ScoringRun:
-    """Classify a score list with a saved bundle, in a new run folder. Inputs are CSV or Parquet."""
+    """Classify a score list with a saved bundle, in a new run folder.
+
+    Inputs are CSV or Parquet. ``threshold`` replaces the one that was saved with the model.
+    """
     require_paths(spark, transfers_path, score_list_path, model_path)
     bundle, folder = load_bundle(spark, model_path), new_run_folder(spark, output_dir)
+    if threshold is not None:
+        bundle = replace(bundle, threshold=threshold)
     read = partial(read_input, spark, quarantine_dir=f"{folder}/quarantine")
     requests = require_rows(read(score_list_path, "score_list"), "the score list")
     features = materialize(account_features(read(transfers_path, "transfers")))

@@ -13,6 +13,7 @@ from ledgersift.operators.metrics import THRESHOLDS
 from ledgersift.plans.common import DataFolder
 from ledgersift.plans.features_sql import ACCOUNT_DEGREES, LABEL_ACCOUNTS
 from ledgersift.plans.full_run import train_and_score_accounts
+from ledgersift.plans.scoring import run_scoring
 from ledgersift.schemas import FEATURES
 from ledgersift.settings import RunSettings
 from ledgersift.sources.bundles import save_bundle
@@ -90,6 +91,13 @@ def test_train_from_csv_and_score_again_with_the_saved_model(spark, small_dir, t
     assert_same_rows(read_csv_folder(rescored / "predictions").values, read_csv_folder(trained / "predictions").values)
 
 
+def test_an_explicit_threshold_replaces_the_saved_one(spark, odd_dir, tmp_path):
+    paths = [f"{odd_dir}/{name}.parquet" for name in ("transfers", "score_list", "saved_models")]
+    scored = run_scoring(spark, *paths, str(tmp_path), threshold=0.4).predictions.toPandas()
+    assert scored.score.between(0.4, 0.5).any()
+    assert (scored.label == (scored.score >= 0.4)).all()
+
+
 def test_a_promoted_model_becomes_the_current_one(spark, tmp_path):
     for seed in (1, 2):
         save_bundle(spark, random_model(3, seed=seed), f"{tmp_path}/model{seed}")

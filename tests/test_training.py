@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersift.errors import DataCheckError
 from ledgersift.operators import tuning
@@ -19,8 +18,9 @@ from ledgersift.plans.explanation_sql import ATTRIBUTION_RANK
 from ledgersift.plans.features_sql import ACCOUNT_FEATURES, features_of
 from ledgersift.plans.network_sql import RULE_FLAGS
 from ledgersift.plans.preparation_sql import PREPROCESS_FEATURES, STRATIFIED_SPLIT
+from ledgersift.plans.release import release_model
 from ledgersift.schemas import FEATURES
-from ledgersift.settings import QUICK, SEARCH_BOUNDS, SearchSettings, StoppingSettings, TreeSettings
+from ledgersift.settings import QUICK, SEARCH_BOUNDS, RunSettings, SearchSettings, StoppingSettings, TreeSettings
 from tests.support import assert_same_rows, auc, duck, sql_frame
 
 TOY = "acct string, signal double, noise double, label int"
@@ -81,7 +81,20 @@ def test_early_stopping_ends_on_a_plateau_and_not_before(table, validation_error
     assert stopped.best.trees == best_round
 
 
-def test_the_swarm_climbs_and_resumes_without_repeating_trials(spark, tmp_path, monkeypatch):
+def test_separate_validation_accounts_keep_test_labels_out_of_the_model(table, tmp_path):
+    accounts = table(toy_accounts(1, 0.1), TOY).selectExpr("*", "if(length(acct) < 3, 'test', 'train') AS split")
+    relabelled = accounts.withColumn("label", F.expr("if(split = 'test', 1 - label, label)"))
+    scaler, validation = fit_scaler(accounts, ["signal", "noise"]), table(toy_accounts(2, 0.1), TOY)
+    settings = RunSettings(stopping=StoppingSettings(patience=2, max_rounds=3))
+    first, second = (
+        release_model(rows, scaler, settings, f"{tmp_path}/{name}", validation)
+        for name, rows in (("first", accounts), ("second", relabelled))
+    )
+    assert first.bundle == second.bundle
+    assert first.metrics.auc == pytest.approx(1 - second.metrics.auc)
+
+
+def test_the_swarm_climbs_and_resumes_without_repeating_trials(spark, tmp_path):
     tried, budget = [], 7
 
     def peak_at_middle_shares(_training, settings, _folds):
@@ -90,13 +103,15 @@ def test_the_swarm_climbs_and_resumes_without_repeating_trials(spark, tmp_path,
         tried.append(settings)
         return None, 1 - abs(settings.row_share - 0.8) - abs(settings.feature_share - 0.7)
 
-    monkeypatch.setattr(tuning, "cross_validate", peak_at_middle_shares)
-    search = SearchSettings(particles=4, iterations=5, parallel_trials=1)
-    unused = TrainingSet(spark.range(0), ())
+    def run_search(seed: int = 42):
+        search = SearchSettings(particles=4, iterations=5, parallel_trials=1, seed=seed)
+        unused = TrainingSet(spark.range(0), ())
+        return tuning.swarm_search(unused, TreeSettings(), search, str(tmp_path), peak_at_middle_shares)
+
     with pytest.raises(OSError):
-        tuning.swarm_search(unused, TreeSettings(), search, str(tmp_path))
+        run_search()
     budget = 24
-    trials = tuning.swarm_search(unused, TreeSettings(), search, str(tmp_path))
+    trials = run_search()
 
     history = trials.toPandas().sort_values(["iteration", "particle"])
     assert len(tried) == len(history) == 24
@@ -106,7 +121,7 @@ def test_the_swarm_climbs_and_resumes_without_repeating_trials(spark, tmp_path,
     assert history.swarm_best.iloc[-1] > history.swarm_best.iloc[0]
     assert tuning.best_settings(trials, TreeSettings()) in tried
     with pytest.raises(DataCheckError, match="other settings"):
-        tuning.swarm_search(unused, TreeSettings(), replace(search, seed=1), str(tmp_path))
+        run_search(seed=1)
 
 
 def test_train_classifier(spark, data_dir, senders):
