@@ -3,7 +3,8 @@
 These are the only expressions in the library that leave the JVM. As nested ``CASE`` expressions, an
 ensemble of a few thousand nodes outgrows the 64 KB that generated code may have, so each Arrow batch
 is evaluated with NumPy instead. All arithmetic is elementwise and in tree order, which gives equal
-inputs bit-identical results wherever they are in the table.
+inputs bit-identical results wherever they are in the table. The trees travel with the task; their size is
+fixed by the training settings and does not grow with the ledger.
 """
 
 from __future__ import annotations
@@ -49,7 +50,10 @@ def margin(bundle: ModelBundle) -> Column:
 
 
 def staged_margins(bundle: ModelBundle) -> Column:
-    """An array of the log-odds after the first tree, the first two, and so on."""
+    """An array of the log-odds after the first tree, the first two, and so on.
+
+    A batch needs 16 bytes per row and tree; for thousands of trees, lower Spark's Arrow batch size.
+    """
     trees, base = _trees(bundle), bundle.base_margin
 
     def stages(inputs: np.ndarray) -> pa.Array:

@@ -124,6 +124,7 @@ def fit(training: TrainingSet, settings: TreeSettings) -> FittedModel:
         featureSubsetStrategy=str(float(settings.feature_share)),
         minWeightFractionPerNode=settings.penalty_a / 100,
         minInfoGain=settings.penalty_b / 100,
+        minInstancesPerNode=settings.leaf_accounts,
         seed=settings.seed,
     )
     return FittedModel(estimator.fit(training.rows), training.scaler)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import asdict, replace
+from dataclasses import asdict, fields, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -22,10 +22,8 @@ from ledgersift.stores.tables import BatchTable
 
 _log = logging.getLogger(__name__)
 
-_TRIALS = (
-    "iteration int, particle int, max_depth int, learning_rate double, row_share double, feature_share double, "
-    "penalty_a double, penalty_b double, trees int, bins int, seed bigint, auc double"
-)
+_SETTINGS = [f"{entry.name} {'int' if isinstance(entry.default, int) else 'double'}" for entry in fields(TreeSettings)]
+_TRIALS = f"iteration int, particle int, {', '.join(_SETTINGS)}, auc double"
 
 
 def cross_validate(training: TrainingSet, settings: TreeSettings, folds: int) -> tuple[DataFrame, float | None]:

@@ -28,6 +28,7 @@ class TreeSettings:
         feature_share: Share of the features that each split may choose from.
         penalty_a: Least share of the training weight in a node, in percent.
         penalty_b: Least gain per unit of weight that justifies a split, in hundredths.
+        leaf_accounts: Least number of accounts in a leaf. Class weights alone would let one account fill it.
         trees: Number of trees of a fit without early stopping.
         bins: Number of candidate cuts per feature.
     """
@@ -38,6 +39,7 @@ class TreeSettings:
     feature_share: float = 0.8
     penalty_a: float = 1.0
     penalty_b: float = 0.0
+    leaf_accounts: int = 20
     trees: int = 2_000
     bins: int = 64
     seed: int = 42

@@ -24,7 +24,7 @@ class VolumeAlarms:
     """One alarm per account and day that is over both daily limits.
 
     The streaming state is one small row per account and active day. On a large ledger, keep it in
-    Spark's RocksDB state store.
+    Spark's RocksDB state store, as ``build_session`` does.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limits: RuleLimits = RuleLimits()):

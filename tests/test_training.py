@@ -101,7 +101,7 @@ def test_the_swarm_climbs_and_resumes_without_repeating_trials(spark, tmp_path):
         if len(tried) >= budget:
             raise OSError("stopped")
         tried.append(settings)
-        return None, 1 - abs(settings.row_share - 0.8) - abs(settings.feature_share - 0.7)
+        return 1 - abs(settings.row_share - 0.8) - abs(settings.feature_share - 0.7)
 
     def run_search(seed: int = 42):
         search = SearchSettings(particles=4, iterations=5, parallel_trials=1, seed=seed)
