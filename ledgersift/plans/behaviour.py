@@ -8,6 +8,7 @@ from ledgersift.operators import habits, timeline
 from ledgersift.operators.checks import require_unique_accounts
 from ledgersift.plans.common import output_folder
 from ledgersift.sources.tables import read_table
+from ledgersift.sources.workspace import keeps_only_result
 from ledgersift.stores.tables import publish
 
 
@@ -26,6 +27,7 @@ def large_transfer_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.large_bursts(read_table(spark, data_dir, "transfers"))
 
 
+@keeps_only_result
 def fan_out_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find runs in which an account pays five or more others, never pausing for over ten minutes."""
     return timeline.fan_out_runs(read_table(spark, data_dir, "transfers"))

@@ -9,8 +9,10 @@ from ledgersift.operators.features import with_label
 from ledgersift.operators.rules import rule_flags
 from ledgersift.operators.scoring import with_scores
 from ledgersift.plans.common import DataFolder
+from ledgersift.sources.workspace import keeps_only_result
 
 
+@keeps_only_result
 def rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each screening rule against the alerts, to see which rules earn their false alarms."""
     data = DataFolder(spark, data_dir)

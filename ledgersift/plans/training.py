@@ -22,7 +22,7 @@ from ledgersift.schemas import FEATURES
 from ledgersift.settings import QUICK, RunSettings
 from ledgersift.sources.bundles import bundle_table
 from ledgersift.sources.outputs import new_run_folder
-from ledgersift.sources.workspace import materialize
+from ledgersift.sources.workspace import keeps_only_result, materialize
 
 
 def train_classifier(spark: SparkSession, data_dir: str, settings: RunSettings = QUICK) -> DataFrame:
@@ -105,6 +105,7 @@ def retrain_on_top_features(
     return scored.select("acct", "label", F.lit(",".join(kept)).alias("kept_features"), "score")
 
 
+@keeps_only_result
 def hybrid_rule_model(spark: SparkSession, data_dir: str, settings: RunSettings = QUICK) -> DataFrame:
     """Train on the screening rules beside the features, so that each score comes with the rules that fired."""
     data = DataFolder(spark, data_dir)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -66,10 +67,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet, unlike a cache or an RDD checkpoint, gives later plans column pruning and the table's
     true size, which is what Spark checks before it broadcasts a side of a join.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.options(**SPLITTABLE).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession))
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -82,3 +80,20 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, and the number of rows."""
     return materialize_measured(rows, F.count("*"))
+
+
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job whose intermediate tables rival the ledger in size: they go once its result is stored."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        path = scratch_path(spark)
+        with short_lived_tables(spark):
+            return _store(job(spark, *arguments, **options), path)
+
+    return run
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**SPLITTABLE).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

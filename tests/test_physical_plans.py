@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from ledgersift.plans import behaviour, diagnostics, estimates, features, scoring
+from ledgersift.plans import behaviour, diagnostics, estimates, features, network, scoring
 from ledgersift.sources import filesystem
 from ledgersift.sources.workspace import materialize, shared_folder, short_lived_tables
 from tests.support import plan_of
@@ -58,6 +59,13 @@ def test_short_lived_tables_go_with_their_block_and_others_stay(spark):
     assert materialize(kept).count() == 3
 
 
+def test_a_graph_job_leaves_only_its_result_behind(spark, small_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    result = network.flagged_neighbours(spark, small_dir)
+    assert {path.as_uri() for path in set(shared.rglob("*.parquet")) - before} == set(result.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
