@@ -47,6 +47,8 @@ class HotKeys:
         keys = [on] if isinstance(on, str) else list(on)
         if not self.hashes:
             return rows.join(lookup, keys, how)
+        if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+            raise TypeError(f"{keys} must have the same types on both sides, or their hashes would differ")
         salts = self._salts(keys)
         salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -60,7 +60,7 @@ def swarm_search(
 
     Each trial is stored in ``trials_dir`` as soon as it ends. The swarm's path follows from its seed
     and the trials' results, so a search of the same accounts on that folder retraces it without refitting.
-    The swarm's best is updated between iterations, which lets the trials of one run concurrently.
+    The swarm's best is updated between iterations, so the trials of an iteration can run concurrently.
     """
     spark = training.rows.sparkSession
     table = BatchTable(spark, trials_dir, _TRIALS)

@@ -13,28 +13,43 @@ from ledgersift.stores.tables import publish
 
 
 def rolling_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each account's transfers over the last 1, 7 and 30 days, on every day that it sends."""
+    """Count each account's transfers over the last 1, 7 and 30 days, on every day that it sends.
+
+    One row per sender and ``txn_date``. The spans are calendar days and include that day.
+    """
     return timeline.rolling_activity(read_table(spark, data_dir, "transfers"))
 
 
 def transfer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long each account waits between transfers."""
+    """Measure how long each account waits between transfers.
+
+    One row per sender, with gaps in seconds. ``timed_rows`` counts its transfers with a day and a valid time.
+    """
     return timeline.transfer_gaps(read_table(spark, data_dir, "transfers"))
 
 
 def large_transfer_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accounts that send three or more amounts above 500,000 within an hour."""
+    """Find accounts that send three or more amounts above 500,000 within an hour.
+
+    One row per such account, for its fullest hour. ``end_moment`` is in seconds since the start of day 0.
+    """
     return timeline.large_bursts(read_table(spark, data_dir, "transfers"))
 
 
 @keeps_only_result
 def fan_out_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs in which an account pays five or more others, never pausing for over ten minutes."""
+    """Find runs in which an account pays five or more others, never pausing for over ten minutes.
+
+    One row per run, with its first and last moment in seconds since the start of day 0.
+    """
     return timeline.fan_out_runs(read_table(spark, data_dir, "transfers"))
 
 
 def pass_through_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of the money that each account receives leaves it again by the next day."""
+    """Measure how much of the money that each account receives leaves it again by the next day.
+
+    One row per account that receives. A ``forwarded_share`` near 1 is typical of a mule, which keeps nothing.
+    """
     return timeline.pass_through(read_table(spark, data_dir, "transfers"))
 
 
@@ -44,17 +59,26 @@ def peak_hour_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell senders of small and frequent amounts from senders of large and rare ones."""
+    """Tell senders of small and frequent amounts from senders of large and rare ones.
+
+    One row per sender: its least amount, its share of amounts above 500,000, and its ``pattern``.
+    """
     return habits.amount_patterns(read_table(spark, data_dir, "transfers"))
 
 
 def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sums above 500,000 that reach one recipient in three or more smaller pieces on one day."""
+    """Find sums above 500,000 that reach one recipient in three or more smaller pieces on one day.
+
+    One row per sender, recipient and day. Splitting a payment is a way to stay under a reporting limit.
+    """
     return habits.split_payments(read_table(spark, data_dir, "transfers"))
 
 
 def foreign_currency_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often each account sends in a currency other than the home one."""
+    """Measure how often each account sends in a currency other than the home one.
+
+    One row per sender. Case and padding of a code do not matter, and a row without one is not foreign.
+    """
     return habits.foreign_currency_share(read_table(spark, data_dir, "transfers"))
 
 

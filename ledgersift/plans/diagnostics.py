@@ -14,7 +14,11 @@ from ledgersift.sources.workspace import materialize
 
 
 def diagnose_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge each feature by skew, class separation, attribution rank and drift; write summary and reports."""
+    """Judge each feature by skew, class separation, attribution rank and drift; write summary and reports.
+
+    One row per feature. ``suggestion`` is 'transform', 'remove', 'keep', 'overfit_risk' or 'neutral', by the
+    cut-offs in ``VerdictRules``.
+    """
     data = DataFolder(spark, data_dir)
     diagnosis = materialize(diagnostics.diagnose_features(data.split_features(), data.current_model()))
     write_diagnosis(diagnosis, f"{new_run_folder(spark, output_folder(spark, output_dir))}/diagnosis")
@@ -22,7 +26,10 @@ def diagnose_features(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def monitor_account_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the binned joint and single distributions of the amount, time and network features."""
+    """Write the binned joint and single distributions of the amount, time and network features.
+
+    One row per monitored pair of features and occupied cell of a 50 by 50 grid, with its ``accounts``.
+    """
     cells = materialize(profiles.pair_profiles(materialize(DataFolder(spark, data_dir).features())))
     write_profiles(cells, f"{new_run_folder(spark, output_folder(spark, output_dir))}/monitoring")
     return cells.drop("profile")
@@ -34,17 +41,26 @@ def feature_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each feature's median between the flagged and the other training senders."""
+    """Compare each feature's median between the flagged and the other training senders.
+
+    A ``median_diff_ratio`` near 0 means that the typical flagged sender looks like any other in that feature.
+    """
     return diagnostics.class_medians(_training_features(spark, data_dir))
 
 
 def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether each feature has the same distribution in both splits."""
+    """Test whether each feature has the same distribution in both splits.
+
+    ``ks_stat`` is the exact Kolmogorov-Smirnov distance. A small ``ks_pvalue`` warns of an unrepresentative split.
+    """
     return diagnostics.ks_drift(DataFolder(spark, data_dir).split_features(), "split", ("train", "test"))
 
 
 def period_drift(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Test whether the last ``days`` days look like those before; if not, it is time to retrain."""
+    """Test whether the last ``days`` days look like those before; if not, it is time to retrain.
+
+    Features are built from each period's transfers alone and compared as in ``ks_drift``.
+    """
     periods = period_features(read_table(spark, data_dir, "transfers"), days)
     return diagnostics.ks_drift(periods, "period", ("earlier", "recent"))
 
@@ -55,7 +71,10 @@ def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a smooth density curve of each feature in each split, to lay one over the other."""
+    """Give a smooth density curve of each feature in each split, to lay one over the other.
+
+    Each curve has 200 points of ``x`` and ``density``.
+    """
     return profiles.densities(DataFolder(spark, data_dir).split_features(), ["split"])
 
 

@@ -14,7 +14,10 @@ from ledgersift.sources.workspace import keeps_only_result
 
 @keeps_only_result
 def rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each screening rule against the alerts, to see which rules earn their false alarms."""
+    """Measure each screening rule against the alerts, to see which rules earn their false alarms.
+
+    ``lift`` is precision over the flagged share of all senders; ``caught_alone`` is what only this rule finds.
+    """
     data = DataFolder(spark, data_dir)
     alerts = data.table("alerts")
     return effectiveness.rule_effectiveness(with_label(rule_flags(data.table("transfers"), alerts), alerts))
@@ -31,7 +34,10 @@ def review_capacity_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_lead_time(spark: SparkSession, data_dir: str, every: int = 30) -> DataFrame:
-    """Find how long before each account's first alert a monthly run of the current model would have warned."""
+    """Find how long before each account's first alert a monthly run of the current model would have warned.
+
+    ``lead_days`` is negative if the model warned only afterwards, and null if it never did.
+    """
     data = DataFolder(spark, data_dir)
     transfers = data.table("transfers")
     snapshots = history.feature_snapshots(transfers, history.snapshot_days(transfers, every))

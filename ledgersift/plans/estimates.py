@@ -12,22 +12,34 @@ from ledgersift.sources.tables import read_table
 
 
 def approx_account_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every account's numbers of distinct recipients and senders."""
+    """Estimate every account's numbers of distinct recipients and senders.
+
+    Small degrees are nearly always exact; those of hubs have a standard error of 1.2%.
+    """
     return estimates.approx_degrees(read_table(spark, data_dir, "transfers"))
 
 
 def approx_class_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each feature's quartiles among the flagged and the other training senders."""
+    """Estimate each feature's quartiles among the flagged and the other training senders.
+
+    An estimate's rank is off by at most a ten-thousandth of its group.
+    """
     return estimates.approx_quartiles(training_rows(DataFolder(spark, data_dir).split_features()), ["label"])
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every saved model's AUC over all senders."""
+    """Estimate every saved model's AUC over all senders.
+
+    The error is below 0.001, and the class sizes are exact.
+    """
     return estimates.approx_auc(DataFolder(spark, data_dir).labelled_scores(), ["model_id"])
 
 
 def approx_score_list_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, before scoring, how far the requested accounts are from those that training saw."""
+    """Estimate, before scoring, how far the requested accounts are from those that training saw.
+
+    ``ks_stat`` is within 0.001 of the Kolmogorov-Smirnov distance. Every request counts, unknown ones as zeros.
+    """
     data = DataFolder(spark, data_dir)
     accounts = data.split_features()
     return estimates.approx_drift(training_rows(accounts), lookup_features(data.table("score_list"), accounts))

@@ -14,22 +14,34 @@ from ledgersift.settings import StoppingSettings
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each saved model on the test senders, and find the threshold that gives it the best F1."""
+    """Measure each saved model on the test senders, and find the threshold that gives it the best F1.
+
+    One row per model. ``auc`` and ``log_loss`` are exact; ``accuracy`` and ``f1`` are those of a cut at 0.5.
+    """
     return metrics.evaluation_summary(_test_scores_of_all(DataFolder(spark, data_dir)), ["model_id"])
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each saved model's confusion counts and F1 on the test senders at every candidate threshold."""
+    """Show each saved model's confusion counts and F1 on the test senders at every candidate threshold.
+
+    Seventeen rows per model, for 0.10 to 0.90. ``is_best`` marks the lowest threshold with the highest F1.
+    """
     return metrics.threshold_sweep(_test_scores_of_all(DataFolder(spark, data_dir)), ["model_id"])
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the current model's precision, recall and F1 on the test senders, cutting at 0.5."""
+    """Report the current model's precision, recall and F1 on the test senders, cutting at 0.5.
+
+    Five rows: the classes '0' and '1', 'accuracy', 'macro avg' and 'weighted avg'.
+    """
     return metrics.classification_report(with_default_prediction(_test_scores(DataFolder(spark, data_dir))))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set caught accounts against false alarms at every score that the current model gives a test sender."""
+    """Set caught accounts against false alarms at every score that the current model gives a test sender.
+
+    One ``point`` per distinct score, from the highest, with the counts and rates at or above it.
+    """
     return metrics.roc_curve(_test_scores(DataFolder(spark, data_dir)), ["model_id"]).drop("model_id")
 
 
@@ -40,7 +52,10 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_stopping_round(spark: SparkSession, data_dir: str, patience: int = StoppingSettings.patience) -> DataFrame:
-    """Find how many trees of each saved model early stopping on the test senders would keep."""
+    """Find how many trees of each saved model early stopping on the test senders would keep.
+
+    One row per model. ``stopped`` is false if the model ran out of trees before the patience ran out.
+    """
     data = DataFolder(spark, data_dir)
     test = held_out_rows(data.split_features())
     curves = reduce(DataFrame.union, [metrics.loss_curve(test, bundle) for bundle in data.models()])

@@ -11,12 +11,19 @@ from ledgersift.sources.tables import read_table
 
 
 def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each saved model's features by the loss that a split on them saves on average."""
+    """Rank each saved model's features by the loss that a split on them saves on average.
+
+    One row per model and feature that it splits on.
+    """
     return explanation.gain_importance(explanation.tree_nodes(read_table(spark, data_dir, "saved_models")))
 
 
 def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the current model's log-odds for every training sender among its features."""
+    """Divide the current model's log-odds for every training sender among its features.
+
+    One row per sender and feature. ``phi`` is the exact Shapley value; with ``base_value`` they add up to the
+    margin.
+    """
     data = DataFolder(spark, data_dir)
     explained = explanation.attributions(training_rows(data.split_features()), data.current_model())
     return explained.select("acct", "feature", "phi", "base_value")
@@ -29,6 +36,9 @@ def attribution_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_queue(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
-    """List the riskiest senders that have no alert yet, each with the main reason for its score."""
+    """List the riskiest senders that have no alert yet, each with the main reason for its score.
+
+    ``risk_rank`` counts from 1. ``top_feature`` has the greatest Shapley value, ``top_phi``, at raw ``top_value``.
+    """
     data = DataFolder(spark, data_dir)
     return explanation.review_queue(data.features(), data.table("alerts"), data.current_model(), size)

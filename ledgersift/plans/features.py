@@ -12,28 +12,43 @@ from ledgersift.sources.workspace import materialize
 
 
 def transfer_night_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each transfer its hour, and mark those made between 22:00 and 06:00."""
+    """Give each transfer its hour, and mark those made between 22:00 and 06:00.
+
+    An invalid or missing time has a null ``txn_hour`` and does not count as night.
+    """
     transfers = read_table(spark, data_dir, "transfers")
     return features.with_night_flags(transfers.select("from_acct", "to_acct", "txn_date", "txn_time"))
 
 
 def amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the amounts that each account sends."""
+    """Summarise the amounts that each account sends.
+
+    Missing amounts are skipped. Mean and maximum are null without any amount, the deviation without two.
+    """
     return features.amount_stats(read_table(spark, data_dir, "transfers"))
 
 
 def time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each sender's pace and its share of night transfers."""
+    """Measure each sender's pace and its share of night transfers.
+
+    ``day_span`` runs from the first to the last day on which it sends, idle days included.
+    """
     return features.time_stats(read_table(spark, data_dir, "transfers"))
 
 
 def account_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each account's distinct recipients and senders."""
+    """Count each account's distinct recipients and senders.
+
+    Every account in the ledger gets a row, also one that only receives. A self-transfer counts both ways.
+    """
     return features.account_degrees(read_table(spark, data_dir, "transfers"))
 
 
 def account_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every sender by the eight features that the classifier uses."""
+    """Describe every sender by the eight features that the classifier uses.
+
+    One row per sender. An undefined value, such as the deviation of a single amount, is 0.
+    """
     return DataFolder(spark, data_dir).features()
 
 
@@ -44,6 +59,9 @@ def label_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach raw features to every request on the score list; zeros if the account never sends."""
+    """Attach raw features to every request on the score list; zeros if the account never sends.
+
+    One row per request, repeats and nulls included. ``known`` tells senders from the rest.
+    """
     data = DataFolder(spark, data_dir)
     return scoring.lookup_features(data.table("score_list"), data.features())

@@ -83,7 +83,10 @@ def run_training(
 def train_and_score_accounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = QUICK
 ) -> DataFrame:
-    """Do the whole run on a data folder, and return the predictions with the model's threshold and test AUC."""
+    """Do the whole run on a data folder, and return the predictions with the model's threshold and test AUC.
+
+    One row per request, repeats and nulls included: ``acct``, ``score``, ``label``, ``threshold`` and ``test_auc``.
+    """
     paths = [table_path(data_dir, name) for name in ("transfers", "alerts", "score_list")]
     run = run_training(spark, *paths, output_folder(spark, output_dir), settings)
     return run.predictions.select(

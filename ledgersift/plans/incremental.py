@@ -17,7 +17,11 @@ from ledgersift.stores.tables import publish
 
 
 def upsert_account_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the newest delivery into the stored feature table, and say what that did to each row."""
+    """Merge the newest delivery into the stored feature table, and say what that did to each row.
+
+    ``merge_action`` is 'inserted' for a new sender, 'updated' if the delivery names the account, else 'kept'. An
+    empty store is first filled with all earlier deliveries.
+    """
     store = FeatureStore(spark, f"{output_folder(spark, output_dir)}/features")
     newest = _merge_deliveries(store, read_table(spark, data_dir, "transfers"))
     action = (
@@ -29,7 +33,10 @@ def upsert_account_features(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def refresh_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rescore the listed accounts that the newest delivery touched, and show which ones changed class."""
+    """Rescore the listed accounts that the newest delivery touched, and show which ones changed class.
+
+    One row per listed account, with its score and label before and after, and the ``movement`` between them.
+    """
     data, folder = DataFolder(spark, data_dir), output_folder(spark, output_dir)
     features = FeatureStore(spark, f"{folder}/features")
     predictions = PredictionStore(spark, f"{folder}/predictions", features)

@@ -21,14 +21,21 @@ from ledgersift.stores.tables import publish
 
 
 def validate_input_files(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
-    """Say for every delivered file whether it can be used, before a run depends on it."""
+    """Say for every delivered file whether it can be used, before a run depends on it.
+
+    ``status`` is 'ok', 'empty' or 'missing_columns'. The line counts show how many lines would be set aside for
+    having too many fields, or padded with nulls for having too few.
+    """
     return _delivered(spark, data_dir, inbox, *FILE_COLUMNS).validate()
 
 
 def read_transfer_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Read the typed records of all ledger files. What cannot be read goes to quarantine, with the reason."""
+    """Read the typed records of all ledger files. What cannot be read goes to quarantine, with the reason.
+
+    One row per record with its ``file_id``. An amount or day that is not a plain number becomes null.
+    """
     files = _delivered(spark, data_dir, inbox, "transfers")
     return _records(files, "transfers", f"{output_folder(spark, output_dir)}/quarantine/transfers").drop("kind")
 
@@ -36,7 +43,10 @@ def read_transfer_files(
 def read_account_list_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Read the accounts in all alert and score-list files. What cannot be read goes to quarantine."""
+    """Read the accounts in all alert and score-list files. What cannot be read goes to quarantine.
+
+    One row per record: ``file_id``, ``kind`` and ``acct``. No other column is read, so a label cannot leak.
+    """
     files = _delivered(spark, data_dir, inbox, "alerts", "score_list")
     return _records(files, "alerts", f"{output_folder(spark, output_dir)}/quarantine/account_lists")
 
@@ -44,7 +54,10 @@ def read_account_list_files(
 def build_training_table_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Turn ledger and alert files into the stored table of features, label and split that training reads."""
+    """Turn ledger and alert files into the stored table of features, label and split that training reads.
+
+    One row per sender. The job fails without a file of either kind, and a rerun replaces the table.
+    """
     delivered = {kind: _delivered(spark, data_dir, inbox, kind) for kind in ("transfers", "alerts")}
     if absent := [kind for kind, files in delivered.items() if files.headers.isEmpty()]:
         raise MissingInputError(f"no file of kind {' or '.join(absent)} was delivered")

@@ -14,7 +14,10 @@ from ledgersift.stores.tables import publish
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out a fifth of the senders for testing, repeatably and with the same share of flagged ones."""
+    """Hold out a fifth of the senders for testing, repeatably and with the same share of flagged ones.
+
+    One row per sender: ``acct``, ``label`` and ``split``, which is 'train' or 'test'.
+    """
     return DataFolder(spark, data_dir).split_senders()
 
 
@@ -24,12 +27,18 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the weight that makes the few flagged training senders count as much as all others."""
+    """Find the weight that makes the few flagged training senders count as much as all others.
+
+    One row: ``negatives``, ``positives`` and their ratio, ``positive_weight``.
+    """
     return training.class_weight(training_rows(DataFolder(spark, data_dir).split_senders()))
 
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill undefined feature values with the training medians rather than with zeros."""
+    """Fill undefined feature values with the training medians rather than with zeros.
+
+    One row per sender of either split; ``imputed`` is the number of its values that were filled.
+    """
     data = DataFolder(spark, data_dir)
     accounts = data.split(unfilled_features(data.table("transfers")))
     medians = preprocessing.feature_medians(training_rows(accounts))
@@ -57,6 +66,9 @@ def log_transform_skewed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_cox_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the Box-Cox exponent of each heavily skewed feature, and the skewness that it leaves."""
+    """Find the Box-Cox exponent of each heavily skewed feature, and the skewness that it leaves.
+
+    One row per feature whose training skewness is beyond 2. Negative values count as 0.
+    """
     train = training_rows(DataFolder(spark, data_dir).split_features())
     return box_cox.box_cox_fit(train, preprocessing.skewed_features(train))

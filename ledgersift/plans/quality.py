@@ -12,24 +12,38 @@ from ledgersift.sources.tables import read_table
 
 
 def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each delivery's incomplete, malformed, late and repeated rows."""
+    """Count each delivery's incomplete, malformed, late and repeated rows.
+
+    One row per ``load_day``. A row is late if it arrives two or more days after its ``txn_date``, and repeated if
+    it is not the first delivered with its five ledger values. A row can have several flaws.
+    """
     return quality.ledger_quality(read_table(spark, data_dir, "transfers"))
 
 
 def repeated_account_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accounts that the alerts or the score list hold twice, which would multiply rows in a join."""
+    """Find accounts that the alerts or the score list hold twice, which would multiply rows in a join.
+
+    One row per ``source`` list and account, with its ``copies`` and whether it ``is_sender``.
+    """
     data = DataFolder(spark, data_dir)
     return quality.repeated_accounts(_account_lists(data), data.table("transfers"))
 
 
 def account_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many alerts and requests name an account that never sends, and so has no features."""
+    """Show how many alerts and requests name an account that never sends, and so has no features.
+
+    One row per ``source`` list and ``status``. Such alerts are lost to training; such requests score as zeros.
+    """
     data = DataFolder(spark, data_dir)
     return quality.list_coverage(_account_lists(data), data.table("transfers"))
 
 
 def scoring_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the checks that guard scoring without failing, and count the model inputs that were filled in."""
+    """Run the checks that guard scoring without failing, and count the model inputs that were filled in.
+
+    One row per feature, counting requests. ``passed`` means that the list is not empty and that all of the
+    feature's scaled inputs are finite.
+    """
     data = DataFolder(spark, data_dir)
     unfilled = unfilled_features(data.table("transfers"))
     return input_report(data.table("score_list"), unfilled, data.current_model().scaler)

@@ -67,14 +67,20 @@ def score_accounts(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def saved_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every sender with every saved model."""
+    """Score every sender with every saved model.
+
+    ``margin`` is in log-odds, ``score`` is its probability, and ``prediction`` uses the model's own threshold.
+    """
     data = DataFolder(spark, data_dir)
     scored = scoring.with_scores_of_each(data.features(), data.models())
     return scored.select("model_id", "acct", "margin", "score", "prediction")
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show on how many listed accounts each older model agrees and disagrees with the current one."""
+    """Show on how many listed accounts each older model agrees and disagrees with the current one.
+
+    One row per older model and pair of ``old_label`` and ``new_label``. A repeated request counts once.
+    """
     data = DataFolder(spark, data_dir)
     listed = scoring.attach_features(scoring.listed_accounts(data.table("score_list")), data.features())
     return scoring.compare_versions(listed, data.models())

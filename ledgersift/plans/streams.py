@@ -17,7 +17,10 @@ from ledgersift.streaming.scoring import RequestScorer
 
 
 def stream_files_to_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load each arriving ledger file once into a table kept by day, and summarise that table."""
+    """Load each arriving ledger file once into a table kept by day, and summarise that table.
+
+    One row per ``txn_date``: its records, the number of files that they came in, and their total.
+    """
     loader = LedgerLoader(spark, f"{output_folder(spark, output_dir)}/ledger_stream")
     catch_up(loader.writer(table_stream(spark, data_dir, "csv_files", loader.folder)))
     return loader.daily_summary()
@@ -31,7 +34,10 @@ def stream_account_features(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def stream_daily_volume_rule(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep one alarm for each day on which an account sends over 50 transfers and over 1,000,000."""
+    """Keep one alarm for each day on which an account sends over 50 transfers and over 1,000,000.
+
+    Late rows update their own day, and a refund that takes a day under the limit withdraws its alarm.
+    """
     monitor = VolumeAlarms(spark, f"{output_folder(spark, output_dir)}/volume_stream")
     catch_up(monitor.writer(table_stream(spark, data_dir, "transfers", monitor.folder)))
     return monitor.alarms()
@@ -46,7 +52,10 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_activity_after_alert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Follow alerts and transfers together, to show flagged accounts that keep moving money."""
+    """Follow alerts and transfers together, to show flagged accounts that keep moving money.
+
+    One row per such account, counting its transfers after ``first_alert_day``, whichever arrived first.
+    """
     monitor = ActivityAfterAlert(spark, f"{output_folder(spark, output_dir)}/activity_stream")
     transfers, alerts = (table_stream(spark, data_dir, name, monitor.folder) for name in ("transfers", "alerts"))
     catch_up(monitor.writer(transfers, alerts))

@@ -26,14 +26,20 @@ from ledgersift.sources.workspace import keeps_only_result, materialize
 
 
 def train_classifier(spark: SparkSession, data_dir: str, settings: RunSettings = QUICK) -> DataFrame:
-    """Fit class-weighted boosted trees on the training senders, and score every sender."""
+    """Fit class-weighted boosted trees on the training senders, and score every sender.
+
+    ``score`` is the probability of label 1 under balanced classes, and ``prediction`` is 1 above 0.5.
+    """
     accounts = DataFolder(spark, data_dir).split_features()
     model = _fit_on(training_rows(accounts), settings)
     return model.score(accounts).select("acct", "label", "split", "score", "prediction")
 
 
 def early_stopping_fit(spark: SparkSession, data_dir: str, settings: RunSettings = QUICK) -> DataFrame:
-    """Train until the test loss stops improving, and return the curve that chose the number of trees."""
+    """Train until the test loss stops improving, and return the curve that chose the number of trees.
+
+    One row per boosting round up to the stop. ``is_best`` marks the last tree that the model keeps.
+    """
     accounts = DataFolder(spark, data_dir).split_features()
     train, stopping = training_rows(accounts), settings.stopping
     training = training_set(train, fit_scaler(train))
@@ -42,7 +48,10 @@ def early_stopping_fit(spark: SparkSession, data_dir: str, settings: RunSettings
 
 
 def cross_validated_auc(spark: SparkSession, data_dir: str, settings: RunSettings = QUICK) -> DataFrame:
-    """Judge one choice of settings by scoring every training sender with a model that has not seen it."""
+    """Judge one choice of settings by scoring every training sender with a model that has not seen it.
+
+    One row per training sender with its ``fold``, ``score``, that fold's ``fold_auc`` and the ``mean_auc``.
+    """
     train, folds = training_rows(DataFolder(spark, data_dir).split_features()), settings.search.folds
     training = training_set(stratified_folds(train, folds), fit_scaler(train))
     scored, mean_auc = cross_validate(training, settings.trees, folds)
@@ -52,7 +61,10 @@ def cross_validated_auc(spark: SparkSession, data_dir: str, settings: RunSetting
 def tune_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = QUICK
 ) -> DataFrame:
-    """Search for the settings with the best cross-validated AUC. The same ``output_dir`` resumes a search."""
+    """Search for the settings with the best cross-validated AUC. The same ``output_dir`` resumes a search.
+
+    One row per trial of the particle swarm, with its settings and ``auc``; ``is_best`` marks the winner.
+    """
     accounts = DataFolder(spark, data_dir).split_features()
     folder = f"{output_folder(spark, output_dir)}/search"
     return search_settings(accounts, fit_scaler(training_rows(accounts)), settings, folder)
@@ -61,7 +73,11 @@ def tune_classifier(
 def train_model_bundle(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = QUICK
 ) -> DataFrame:
-    """Fit and save the final model, and score the test senders both before saving and after reloading."""
+    """Fit and save the final model, and score the test senders both before saving and after reloading.
+
+    ``reloaded_score`` equals ``score`` if the bundle is whole. ``prediction`` uses the saved ``threshold``, and
+    ``trees`` is the number that early stopping kept.
+    """
     accounts = DataFolder(spark, data_dir).split_features()
     folder = new_run_folder(spark, output_folder(spark, output_dir))
     release = release_model(accounts, fit_preprocessor(training_rows(accounts)), settings, folder)
@@ -87,7 +103,10 @@ def trained_tree_nodes(spark: SparkSession, data_dir: str, settings: RunSettings
 
 
 def explain_trained_model(spark: SparkSession, data_dir: str, settings: RunSettings = QUICK) -> DataFrame:
-    """Train a classifier and divide each training sender's log-odds among its features."""
+    """Train a classifier and divide each training sender's log-odds among its features.
+
+    One row per sender and feature; ``base_value`` plus a sender's Shapley values ``phi`` is its ``margin``.
+    """
     train = training_rows(DataFolder(spark, data_dir).split_features())
     return explanation.attributions(train, _fit_on(train, settings).to_bundle(spark))
 
@@ -120,7 +139,11 @@ def hybrid_rule_model(spark: SparkSession, data_dir: str, settings: RunSettings
 def future_alert_backtest(
     spark: SparkSession, data_dir: str, settings: RunSettings = QUICK, days: int = 30
 ) -> DataFrame:
-    """Train on what was known ``days`` ago, and set the unflagged senders' scores against later alerts."""
+    """Train on what was known ``days`` ago, and set the unflagged senders' scores against later alerts.
+
+    One row per sender that had no alert then; ``later_flagged`` is 1 if it has had one since. Alerts without a day
+    cannot be placed in time and are left out.
+    """
     data = DataFolder(spark, data_dir)
     transfers, alerts = data.table("transfers"), data.table("alerts")
     cut = greatest_day(transfers, "load_day") - days
