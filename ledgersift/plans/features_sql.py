@@ -25,13 +25,13 @@ def ledger_of(source: str) -> str:
 def unfilled_features_of(source: str) -> str:
     """The eight features of the senders in ``source``, null where undefined."""
     return f"""
-    WITH ledger AS ({ledger_of(source)})
+    WITH ledger AS ({ledger_of(source)}),
+    paid AS (SELECT to_acct AS payee, count(DISTINCT from_acct) AS payers FROM ledger GROUP BY to_acct)
     SELECT from_acct AS acct, avg(amount) AS txn_amt_mean, max(amount) AS txn_amt_max,
            stddev_samp(amount) * (min(amount) != max(amount))::INT AS txn_amt_std, count(amount) AS txn_count,
            avg(is_night) AS night_ratio, count(*) / (max(txn_date)::BIGINT - min(txn_date) + 1) AS txn_per_day,
-           count(DISTINCT to_acct) AS out_degree,
-           (SELECT count(DISTINCT paid.from_acct) FROM ledger paid WHERE paid.to_acct = sent.from_acct) AS in_degree
-    FROM ledger sent WHERE from_acct IS NOT NULL GROUP BY from_acct
+           count(DISTINCT to_acct) AS out_degree, coalesce(max(payers), 0) AS in_degree
+    FROM ledger LEFT JOIN paid ON payee = from_acct WHERE from_acct IS NOT NULL GROUP BY from_acct
     """
 
 
