@@ -61,6 +61,18 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
         folder.close()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block when it ends, not at some later collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a stored table with no lineage.
 
