@@ -12,6 +12,7 @@ from ledgersift.llm.cap_filters import near_duplicate_vectors
 from ledgersift.llm.language import identify_language, train_language_model
 from ledgersift.llm.mixing import mix_sources
 from ledgersift.llm.packing import pack_documents
+from ledgersift.llm.personal_data import KINDS, find_personal_data
 from ledgersift.llm.quality import clean_lines
 from ledgersift.llm.repeated_passages import remove_repeated_passages
 from ledgersift.llm.secret_scan import scan_secrets
@@ -68,6 +69,11 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The e-mail addresses, IP addresses, card numbers and phone numbers in each document."""
+    return _span_report(find_personal_data(read_documents(spark, data_dir)), KINDS)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document."""
     return _span_report(scan_secrets(read_documents(spark, data_dir)), ["assign", "access", "hex"])
