@@ -48,6 +48,9 @@ class ContextTree:
         suffixes, _ = _find(self._nodes, shorter | self._nodes & shorter - 1)
         self._excluded = np.add.reduceat(self._counts[suffixes], starts)
 
+    def __len__(self) -> int:
+        return len(self._nodes)
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits for the last byte of each gram: an escape from every context that lacks it, then its own share.
 

@@ -1,0 +1,93 @@
+"""Spherical-cap filters against trying every code word and comparing every pair."""
+
+from __future__ import annotations
+
+import math
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from ledgersift.llm import jobs
+from ledgersift.llm.cap_filters import CapFilters, ProductCode, near_duplicate_vectors
+from tests.llm.made_up import least_reachable
+from tests.support import assert_same_rows
+
+VECTORS = "vec_id long, embedding array<double>"
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
+def turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
+    noise = random.standard_normal(vectors.shape)
+    across = unit(noise - (noise * vectors).sum(axis=-1, keepdims=True) * vectors)
+    return cosine * vectors + math.sqrt(1 - cosine**2) * across
+
+
+def by_brute_force(vectors: np.ndarray) -> list[tuple]:
+    linked, ids = unit(vectors) @ unit(vectors).T >= 0.9, list(range(len(vectors)))
+    return [(i, int(linked[i].sum()) - 1, first, i == first) for i, first in zip(ids, least_reachable(ids, linked))]
+
+
+def test_list_decoding_finds_exactly_the_exceeding_code_words():
+    random = np.random.default_rng(1)
+    code, vectors = ProductCode.random(3, 8, 6, random), unit(random.standard_normal((200, 24)))
+    directions = np.zeros((6**3, 24))
+    for number, choice in enumerate(product(range(6), repeat=3)):
+        directions[number, code.coordinates] = [words[:, word] for words, word in zip(code.words, choice)]
+    assert np.allclose(np.linalg.norm(directions, axis=1), 1)
+    assert sorted(zip(*code.decode(vectors, 0.4))) == list(zip(*np.nonzero(vectors @ directions.T >= 0.4)))
+
+
+@pytest.mark.parametrize("count", [1_000, 1_000_000, 100_000_000])
+def test_recall_holds_and_filters_narrow_as_the_table_grows(count):
+    random, caps = np.random.default_rng(2), CapFilters(64, count, 0.9, 0.995, seed=42)
+    vectors = unit(random.standard_normal((500, 64)))
+    own, near = (caps.passed_by(pa.array(side.tolist())).to_pylist() for side in (vectors, turned(vectors, 0.9, random)))
+    assert np.mean([bool({*one} & {*other}) for one, other in zip(own, near)]) > 0.98
+    assert np.mean([len({*one} & {*other}) for one, other in zip(own, near[1:])]) < 50_000 / count
+
+
+def test_pairs_just_above_the_threshold_link_and_none_below_it(table):
+    random = np.random.default_rng(3)
+    vectors = unit(random.standard_normal((600, 64)))
+    vectors = np.vstack([vectors, turned(vectors[:300], 0.9 + 1e-9, random), turned(vectors[300:], 0.9 - 1e-9, random)])
+    found = near_duplicate_vectors(table(enumerate(vectors.tolist()), VECTORS)).orderBy("vec_id").toPandas()
+    assert found.n_links[:300].mean() > 0.97 and found.n_links.max() == 1
+    assert found.n_links[300:600].sum() == 0
+
+
+@pytest.mark.usefixtures("as_if_large", "tiny_batches")
+def test_every_link_of_a_crowd_its_copies_and_a_chain_counts_once(table, monkeypatch):
+    monkeypatch.setattr("ledgersift.llm.cap_filters.BLOCK_ROWS", 70)
+    random = np.random.default_rng(4)
+    chain = [unit(random.standard_normal(48))]
+    for _ in range(30):
+        chain.append(turned(chain[-1], 0.94, random))
+    crowd = turned(np.tile(chain[0], (150, 1)), 0.99, random)
+    vectors = random.permutation(np.vstack([crowd, *[crowd[:2]] * 30, 7 * crowd[:5], chain[5:], random.normal(size=(99, 48))]))
+    found = near_duplicate_vectors(table(enumerate(vectors.tolist()), VECTORS), recall=0.9999)
+    assert_same_rows(found, by_brute_force(vectors))
+
+
+def test_odd_vectors(table):
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
+    rows = [*enumerate(unusable * 2), (20, [1e300, 0.0]), (21, [1e-300, -0.0]), (22, [1.0, 0.0, 0.0]), (23, [-1.0, 0.0])]
+    rows += [(30, [0.0, 1.0]), (30, [0.0, 1.0]), (None, [0.0, 2.0]), (None, None)]
+    vectors = table(rows, VECTORS).withColumns({name: F.lit("clash") for name in ("node", "copies", "kept", "bucket")})
+    expected = [(number, 0, number, True) for number in (*range(12), 22, 23)] + [(20, 1, 20, True), (21, 1, 20, False)]
+    expected += [(30, 2, 30, True), (30, 2, 30, True), (None, 2, 30, False), (None, 0, None, False)]
+    assert_same_rows(near_duplicate_vectors(vectors), expected)
+
+
+def test_an_empty_table_stays_empty(table):
+    assert near_duplicate_vectors(table([], VECTORS)).count() == 0
+
+
+def test_the_job_matches_brute_force(spark, small_dir):
+    vectors = spark.read.parquet(f"{small_dir}/embeddings.parquet").orderBy("vec_id").toPandas().embedding
+    assert_same_rows(jobs.embedding_components(spark, small_dir), by_brute_force(np.stack(vectors).astype(float)))
