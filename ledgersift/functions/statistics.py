@@ -61,3 +61,8 @@ def kolmogorov_pvalue(distance: Column, first_size: Column, second_size: Column)
     )
     # The series converges too slowly to be used below 0.2, where the p-value is 1 to twelve places.
     return F.when(scaled < 0.2, 1.0).when(series > 1, 1.0).when(series < 1e-300, 0.0).otherwise(series)
+
+
+def checksum(*columns: str) -> Column:
+    """Aggregate: a sum of row hashes, which ignores the order of the rows but not their repeats or nulls."""
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20)"))

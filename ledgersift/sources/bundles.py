@@ -39,7 +39,12 @@ def promote_bundle(spark: SparkSession, bundle: ModelBundle, models_path: str) -
 
 def load_bundle(spark: SparkSession, path: str) -> ModelBundle:
     """The current bundle under ``path``: the one with the greatest ``model_id``."""
-    return _collect(_read(spark, path).orderBy(F.desc("model_id")).limit(1), path)[0]
+    return current_bundle(_read(spark, path), path)
+
+
+def current_bundle(models: DataFrame, origin: str) -> ModelBundle:
+    """The bundle with the greatest ``model_id`` in a table of saved models. ``origin`` names it in an error."""
+    return _collect(models.drop("saved_at").orderBy(F.desc("model_id")).limit(1), origin)[0]
 
 
 def load_bundles(spark: SparkSession, path: str) -> list[ModelBundle]:

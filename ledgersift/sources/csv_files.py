@@ -61,8 +61,7 @@ class CsvFiles:
     def from_folder(cls, spark: SparkSession, path: str, kind: str) -> CsvFiles:
         """One file, or all files below a folder, of one kind. ``file_id`` is the file's URI."""
         lines = text_lines(spark.read, path)
-        listed = small_table(spark, [(uri.replace(":///", ":/", 1),) for uri in lines.inputFiles()], "file_id string")
-        return cls.from_lines(lines, kind, listed)
+        return cls.from_lines(lines, kind, small_table(spark, zip(lines.inputFiles()), "uri string"))
 
     @classmethod
     def from_inbox(cls, spark: SparkSession, inbox: str, kinds: Sequence[str] = tuple(FILE_COLUMNS)) -> CsvFiles:
@@ -74,8 +73,8 @@ class CsvFiles:
         return reduce(lambda one, other: cls(one.headers.union(other.headers), one.lines.union(other.lines)), parts)
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, kind: str, listed: DataFrame | None = None) -> CsvFiles:
-        """The files behind ``text_lines``. An empty file has no line, so it is known only if ``listed``."""
+    def from_lines(cls, lines: DataFrame, kind: str, listed: DataFrame) -> CsvFiles:
+        """The files behind ``text_lines``. An empty file has no line, so each file's ``uri`` is ``listed`` too."""
         # A line's number depends on how the scan was divided, so it is fixed before it is used twice.
         numbered = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
         first = (
@@ -84,9 +83,8 @@ class CsvFiles:
             .agg(F.min("position").alias("header_position"), F.min_by("line", "position").alias("header"))
             .withColumn("header", without_line_end(F.col("header")))
         )
-        if listed is not None:
-            first = listed.join(first, "file_id", "full")
-        headers = materialize(_with_layout(first.withColumn("kind", F.lit(kind))))
+        files = listed.selectExpr("replace(uri, ':///', ':/') AS file_id").join(first, "file_id", "full")
+        headers = materialize(_with_layout(files.withColumn("kind", F.lit(kind))))
         placed = HotKeys.of(numbered, "file_id").join(numbered, headers, "file_id", spread_by="position")
         return cls(headers, _data_lines(placed.where("position != header_position")))
 

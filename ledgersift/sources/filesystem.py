@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a plain file rather than a folder."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> set[str]:
+    """The names of the columns in one Parquet file's footer."""
+    hadoop = spark._jvm.org.apache.parquet.hadoop
+    file = hadoop.util.HadoopInputFile.fromPath(_resolve(spark, unquote(uri))[1], spark._jsc.hadoopConfiguration())
+    with closing(hadoop.ParquetFileReader.open(file)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+        return {schema.getFieldName(place) for place in range(schema.getFieldCount())}
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a whole URI, which means the same place to programs other than Spark."""
     system, location = _resolve(spark, path)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.errors import MissingInputError
-from ledgersift.schemas import FILE_COLUMNS, TABLES
+from ledgersift.schemas import FILE_COLUMNS
 from ledgersift.sources import filesystem
 from ledgersift.sources.csv_files import CsvFiles
+from ledgersift.sources.tables import read_parquet
 
 
 def require_paths(spark: SparkSession, *paths: str) -> None:
@@ -16,17 +17,29 @@ def require_paths(spark: SparkSession, *paths: str) -> None:
         raise MissingInputError(f"missing input: {', '.join(missing)}")
 
 
+def require_inputs(spark: SparkSession, **paths: str) -> None:
+    """Fail before a run writes anything if an input, named by its kind, is absent or is Parquet that lacks a column."""
+    require_paths(spark, *paths.values())
+    for kind, path in paths.items():
+        if _is_parquet(path):
+            read_parquet(spark, path, kind)
+
+
 def read_input(spark: SparkSession, path: str, kind: str, quarantine_dir: str) -> DataFrame:
     """The columns of ``kind`` from a path that ends in ``.parquet``, or else from a CSV file or folder.
 
     What cannot be read from CSV goes to ``<quarantine_dir>/<kind>``. No usable file at all is an error.
     """
     columns = FILE_COLUMNS[kind]
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(TABLES[kind]).parquet(path).select(*columns)
+    if _is_parquet(path):
+        return read_parquet(spark, path, kind).select(*columns)
     files = CsvFiles.from_folder(spark, path, kind)
     parsed = files.parse(columns)
     parsed.quarantine.write.parquet(f"{quarantine_dir}/{kind}")
     if files.headers.where("status = 'ok'").isEmpty():
         raise MissingInputError(f"no CSV file in {path} has the columns {', '.join(columns)}")
     return parsed.records.select(*columns)
+
+
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,3 +41,10 @@ def write_diagnosis(diagnosis: DataFrame, folder: str) -> None:
     """Write the ``summary`` by attribution rank, and under ``reports`` a text file per feature."""
     write_summary(diagnosis.drop("report"), f"{folder}/summary", "shap_rank")
     diagnosis.select("feature", "report").write.partitionBy("feature").text(f"{folder}/reports")
+
+
+def write_evidence(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each of a few small tables to a Parquet folder of its name, and return them as stored."""
+    for name, rows in tables.items():
+        rows.repartition(1).write.parquet(f"{folder}/{name}")
+    return {name: rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in tables.items()}

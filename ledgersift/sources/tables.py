@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgersift.schemas import TABLES
+from ledgersift.errors import MissingInputError
+from ledgersift.schemas import FILE_COLUMNS, TABLES
+from ledgersift.sources import filesystem
+
+_FOOTERS_AT_ONCE = 32
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,7 +25,23 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``transfers``, ``alerts``, ``score_list``, ``csv_files`` and ``saved_models``."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), name)
+
+
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The declared columns of a table that each of its files has, by exact name, in its footer or its path.
+
+    Spark would read an absent column as nulls. Here it is an error if the features need the column; any other is
+    left out, so that only a job that uses it fails.
+    """
+    table = spark.read.schema(TABLES[name]).parquet(path)
+    files, absent = table.inputFiles(), set()
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        for file, stored in zip(files, pool.map(partial(filesystem.parquet_columns, spark), files)):
+            absent |= {column for column in table.columns if column not in stored and f"/{column}=" not in file}
+            if needed := [column for column in FILE_COLUMNS.get(name, ()) if column in absent]:
+                raise MissingInputError(f"{name} lacks the column {' and '.join(needed)} in {file}")
+    return table.drop(*absent) if absent else table
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -94,6 +94,25 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(rows, F.count("*"))
 
 
+@contextmanager
+def rolling_table(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for the state of a loop: each call frees the table of the call before, and the end the last."""
+    folders: list[ScratchFolder] = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        folders.append(ScratchFolder(spark, f"{shared_folder(spark)}/ledgersift"))
+        stored = _store(rows, f"{folders[-1].path}/table")
+        while len(folders) > 1:
+            folders.pop(0).close()
+        return stored
+
+    try:
+        yield store
+    finally:
+        for folder in folders:
+            folder.close()
+
+
 def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a job whose intermediate tables rival the ledger in size: they go once its result is stored."""
 
