@@ -20,10 +20,10 @@ def upsert_account_features(spark: SparkSession, data_dir: str, output_dir: str
     """Merge the newest delivery into the stored feature table, and say what that did to each row.
 
     ``merge_action`` is 'inserted' for a new sender, 'updated' if the delivery names the account, else 'kept'. An
-    empty store is first filled with all earlier deliveries.
+    empty store is first filled with all earlier deliveries, and a delivery that has changed is merged again.
     """
     store = FeatureStore(spark, f"{output_folder(spark, output_dir)}/features")
-    newest = _merge_deliveries(store, read_table(spark, data_dir, "transfers"))
+    newest = store.merge_deliveries(read_table(spark, data_dir, "transfers"))
     action = (
         F.when(F.col("inserted_in") == newest, "inserted")
         .when(F.col("updated_in") == newest, "updated")
@@ -36,17 +36,13 @@ def refresh_predictions(spark: SparkSession, data_dir: str, output_dir: str | No
     """Rescore the listed accounts that the newest delivery touched, and show which ones changed class.
 
     One row per listed account, with its score and label before and after, and the ``movement`` between them.
+    Both sides use today's list and today's model.
     """
     data, folder = DataFolder(spark, data_dir), output_folder(spark, output_dir)
     features = FeatureStore(spark, f"{folder}/features")
     predictions = PredictionStore(spark, f"{folder}/predictions", features)
-    requests, bundle = data.table("score_list"), data.current_model()
-
-    newest = _merge_deliveries(features, data.table("transfers"))
-    if newest not in predictions.table.batches():
-        predictions.refresh(requests, bundle, newest - 1)
-    predictions.refresh(requests, bundle, newest)
-    return predictions.movements(newest)
+    newest = features.merge_deliveries(data.table("transfers"))
+    return predictions.refresh(data.table("score_list"), data.current_model(), newest)
 
 
 def feature_snapshots(
@@ -61,15 +57,3 @@ def feature_snapshots(
     snapshots = history.feature_snapshots(transfers, days or history.snapshot_days(transfers))
     labelled = history.with_label_at_snapshot(snapshots, data.table("alerts"))
     return publish(labelled, f"{output_folder(spark, output_dir)}/snapshots", partition_by="snapshot_day")
-
-
-def _merge_deliveries(store: FeatureStore, transfers: DataFrame) -> int:
-    """Merge the deliveries that the store lacks, the newest one as a batch of its own; return its day."""
-    newest, day = history.greatest_day(transfers, "load_day"), F.col("load_day")
-    merged = max(store.totals.batches(), default=None)
-    if merged is None:
-        store.merge(transfers.where(day < newest), newest - 1)
-    elif merged < newest - 1:
-        store.merge(transfers.where((day > merged) & (day < newest)), newest - 1)
-    store.merge(transfers.where(day == newest), newest)
-    return newest

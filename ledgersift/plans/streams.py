@@ -1,6 +1,7 @@
 """Jobs that feed the stored tables through the streaming jobs, and return the tables that those keep.
 
-Run one again with the same ``output_dir`` and it carries on from its checkpoint.
+Run one again with the same ``output_dir`` and it carries on from its checkpoint with the files that were added to
+its input folders. A table that is a single file is divided into batches once, and must not change afterwards.
 """
 
 from __future__ import annotations
@@ -22,14 +23,14 @@ def stream_files_to_ledger(spark: SparkSession, data_dir: str, output_dir: str |
     One row per ``txn_date``: its records, the number of files that they came in, and their total.
     """
     loader = LedgerLoader(spark, f"{output_folder(spark, output_dir)}/ledger_stream")
-    catch_up(loader.writer(table_stream(spark, data_dir, "csv_files", loader.folder)))
+    catch_up(loader.writer(_stream(spark, data_dir, "csv_files", loader.folder)))
     return loader.daily_summary()
 
 
 def stream_account_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the eight features of every sender current while transfers arrive."""
     updater = FeatureUpdater(spark, f"{output_folder(spark, output_dir)}/feature_stream")
-    catch_up(updater.writer(table_stream(spark, data_dir, "transfers", updater.folder)))
+    catch_up(updater.writer(_stream(spark, data_dir, "transfers", updater.folder)))
     return updater.features()
 
 
@@ -39,14 +40,14 @@ def stream_daily_volume_rule(spark: SparkSession, data_dir: str, output_dir: str
     Late rows update their own day, and a refund that takes a day under the limit withdraws its alarm.
     """
     monitor = VolumeAlarms(spark, f"{output_folder(spark, output_dir)}/volume_stream")
-    catch_up(monitor.writer(table_stream(spark, data_dir, "transfers", monitor.folder)))
+    catch_up(monitor.writer(_stream(spark, data_dir, "transfers", monitor.folder)))
     return monitor.alarms()
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer each arriving request once with the current model."""
     data, scorer = DataFolder(spark, data_dir), RequestScorer(spark, f"{output_folder(spark, output_dir)}/score_stream")
-    requests = table_stream(spark, data_dir, "score_list", scorer.folder)
+    requests = _stream(spark, data_dir, "score_list", scorer.folder)
     catch_up(scorer.writer(requests, materialize(data.features()), data.current_model()))
     return scorer.predictions.read()
 
@@ -57,6 +58,10 @@ def stream_activity_after_alert(spark: SparkSession, data_dir: str, output_dir:
     One row per such account, counting its transfers after ``first_alert_day``, whichever arrived first.
     """
     monitor = ActivityAfterAlert(spark, f"{output_folder(spark, output_dir)}/activity_stream")
-    transfers, alerts = (table_stream(spark, data_dir, name, monitor.folder) for name in ("transfers", "alerts"))
+    transfers, alerts = (_stream(spark, data_dir, name, monitor.folder) for name in ("transfers", "alerts"))
     catch_up(monitor.writer(transfers, alerts))
     return monitor.activity()
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str, work_dir: str) -> DataFrame:
+    return table_stream(spark, data_dir, name, work_dir, divide_file=True)

@@ -1,13 +1,16 @@
-"""The account feature table, kept current without reading earlier deliveries again."""
+"""The account feature table, kept current without aggregating or shuffling earlier deliveries again."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift.functions.statistics import checksum
 from ledgersift.operators import features
-from ledgersift.schemas import FEATURES
-from ledgersift.stores.tables import BatchTable, KeyedTable
+from ledgersift.schemas import FEATURES, FILE_COLUMNS
+from ledgersift.stores.tables import BucketedTable, KeyedTable, Version, stamp_of
 
 
 class FeatureStore:
@@ -18,32 +21,57 @@ class FeatureStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.links = BatchTable(spark, f"{path}/links", "from_acct string, to_acct string")
+        self.links = BucketedTable(spark, f"{path}/links", "from_acct string, to_acct string", ["from_acct", "to_acct"])
         self.totals = KeyedTable(spark, f"{path}/totals", f"{features.TOTALS_SCHEMA}, inserted_in bigint", ["acct"])
 
-    def merge(self, transfers: DataFrame, batch: int) -> None:
+    def merge(self, transfers: DataFrame, batch: int, stamp: str = "") -> None:
         """Upsert the accounts that a batch of transfers names. Batch numbers must rise.
 
         A batch takes effect with its last write, so one that is interrupted or repeated counts once.
         """
-        merged = self.totals.batches()
-        if batch in merged:
+        if self.totals.version(batch):
             return
+        merged = next(self.totals.versions(), None)
+        self.links.retract(since=merged.batch + 1 if merged else -math.inf)
         links = features.distinct_links(transfers)
-        # Narrowing the history to this batch's links first lets Spark leave it unshuffled for a small batch.
-        known = self.links.read(only=merged).join(links, links.columns, "left_semi")
-        self.links.append(links.join(known, links.columns, "left_anti"), batch)
+        self.links.append(links.join(self.links.read(matching=links), links.columns, "left_anti"), batch)
 
-        named = features.by_role(transfers).select("acct").distinct()
         sent = features.sender_totals(transfers).withColumn("inserted_in", F.lit(batch))
         parts = (
-            self.totals.current(matching=named)
+            self.totals.read(matching=features.by_role(transfers))
             .unionByName(sent, allowMissingColumns=True)
-            .unionByName(features.link_degrees(self.links.read(only=[batch])), allowMissingColumns=True)
+            .unionByName(features.link_degrees(self.links.written_in(batch)), allowMissingColumns=True)
         )
-        self.totals.upsert(features.merge_totals(parts, extra=[F.min("inserted_in").alias("inserted_in")]), batch)
+        self.totals.append(features.merge_totals(parts, extra=[F.min("inserted_in").alias("inserted_in")]), batch, stamp)
+
+    def merge_deliveries(self, transfers: DataFrame) -> int:
+        """Catch up with a whole ledger, merging its newest ``load_day`` as a batch of its own. Returns that day.
+
+        Each batch is stamped with the row counts and checksums of the deliveries up to its number. If a delivery has
+        changed since, for instance because it had only half landed, the batches from there on are made again.
+        """
+        day = F.col("load_day")
+        deliveries = sorted(transfers.groupBy(day).agg(F.count("*"), checksum(*FILE_COLUMNS["transfers"])).collect())
+        newest = deliveries[-1].load_day if deliveries else 0
+
+        def stamp(batch: int) -> str:
+            return stamp_of(*[tuple(delivery) for delivery in deliveries if delivery.load_day <= batch])
+
+        def is_sound(version: Version) -> bool:
+            is_usable = version.batch < newest or (version.batch == newest and self.totals.version(newest - 1))
+            return bool(is_usable) and version.stamp == stamp(version.batch)
+
+        merged = next((version.batch for version in self.totals.versions() if is_sound(version)), -math.inf)
+        self.totals.retract(since=merged + 1)
+        for batch in (newest - 1, newest):
+            if merged < batch:
+                days = [delivery.load_day for delivery in deliveries if merged < delivery.load_day <= batch]
+                self.merge(transfers.where(day.between(min(days, default=batch), batch)), batch, stamp(batch))
+                merged = batch
+        return newest
 
-    def features(self, through: int | None = None) -> DataFrame:
+    def features(self, through: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """Each sender's features, with the batches that first wrote them and that last named the account."""
-        unfilled = features.features_from_totals(self.totals.current(through), keep=["inserted_in", "updated_in"])
+        totals = self.totals.read(through, matching)
+        unfilled = features.features_from_totals(totals, keep=["inserted_in", "updated_in"])
         return features.zero_fill(unfilled).select("acct", *FEATURES, "inserted_in", "updated_in")

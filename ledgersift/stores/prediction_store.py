@@ -5,45 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift.functions.statistics import checksum
 from ledgersift.model import ModelBundle
 from ledgersift.operators.features import zero_fill
 from ledgersift.operators.scoring import listed_accounts, with_scores
+from ledgersift.schemas import FEATURES
 from ledgersift.stores.feature_store import FeatureStore
-from ledgersift.stores.tables import KeyedTable
+from ledgersift.stores.tables import KeyedTable, stamp_of
+
+_PREDICTIONS = "acct string, model_id bigint, score double, label int, inputs_hash bigint"
 
 
 class PredictionStore:
-    """Predictions by ``acct`` that follow a feature store, using the same batch numbers."""
+    """Predictions by ``acct`` that follow a feature store."""
 
     def __init__(self, spark: SparkSession, path: str, features: FeatureStore):
-        self.table = KeyedTable(spark, path, "acct string, model_id bigint, score double, label int", ["acct"])
+        self.table = KeyedTable(spark, path, _PREDICTIONS, ["acct"])
         self.features = features
 
-    def refresh(self, requests: DataFrame, bundle: ModelBundle, batch: int) -> None:
-        """Score the listed accounts that are new, have newer features, or were scored by another model."""
-        scored = self.table.current(batch).selectExpr("acct", "model_id AS scored_by", "updated_in AS scored_in")
-        stale = (
-            listed_accounts(requests)
-            .join(scored, "acct", "left")
-            .join(self.features.features(batch), "acct", "left")
-            .where(~F.col("scored_by").eqNullSafe(bundle.model_id) | F.expr("updated_in > scored_in"))
-        )
-        rescored = with_scores(zero_fill(stale), bundle)
-        self.table.upsert(rescored.selectExpr("acct", "model_id", "score", "prediction AS label"), batch)
-
-    def movements(self, batch: int) -> DataFrame:
-        """Each account's prediction before and after a batch, and whether it was 'raised' or 'cleared'."""
-        before = self.table.current(batch - 1).selectExpr("acct", "score AS old_score", "label AS old_label")
-        return (
-            self.table.current(batch)
-            .join(before, "acct", "left")
-            .selectExpr(
-                "acct",
-                "old_score",
-                "score AS new_score",
-                "old_label",
-                "label AS new_label",
-                "CASE label - zeroifnull(old_label) WHEN 1 THEN 'raised' WHEN -1 THEN 'cleared' ELSE 'same' END"
-                " AS movement",
-            )
+    def refresh(self, requests: DataFrame, bundle: ModelBundle, batch: int) -> DataFrame:
+        """Give each listed account's prediction before and after a batch of the features, and its ``movement``.
+
+        Both sides are for this list and this model, and are stored as two versions. Nothing is written if the last
+        refresh had the same list, model and features.
+        """
+        listed, model = listed_accounts(requests), stamp_of(bundle)
+        stamp = stamp_of(model, *listed.agg(F.count("*"), checksum("acct")).first(), self.features.totals.version(batch))
+        latest = next(self.table.versions(), None)
+        number = latest.batch if latest else 0
+        if not latest or latest.stamp != stamp:
+            self.table.append(self._rescored(listed, bundle, model, batch - 1), number + 1)
+            self.table.append(self._rescored(listed, bundle, model, batch), number + 2, stamp)
+            number += 2
+
+        before = self.table.read(number - 1, listed).selectExpr("acct", "score AS old_score", "label AS old_label")
+        return before.join(self.table.read(number, listed), "acct").selectExpr(
+            "acct",
+            "old_score",
+            "score AS new_score",
+            "old_label",
+            "label AS new_label",
+            "CASE label - old_label WHEN 1 THEN 'raised' WHEN -1 THEN 'cleared' ELSE 'same' END AS movement",
         )
+
+    def _rescored(self, listed: DataFrame, bundle: ModelBundle, model: str, batch: int) -> DataFrame:
+        """Predictions for the listed accounts that have none for this model and the features as of a batch."""
+        inputs = zero_fill(listed.join(self.features.features(batch, listed), "acct", "left"))
+        hashed = inputs.withColumn("inputs_hash", F.xxhash64(F.lit(model), *FEATURES))
+        stale = hashed.join(self.table.read(matching=listed), ["acct", "inputs_hash"], "left_anti")
+        return with_scores(stale, bundle).selectExpr("acct", "model_id", "score", "prediction AS label", "inputs_hash")

@@ -8,58 +8,82 @@ superseded folders is left to the owner's retention rules. A table has one write
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgersift.errors import DataCheckError, MissingInputError
 from ledgersift.sources import filesystem
+from ledgersift.sources.bucketed import read_bucketed, write_bucketed
 from ledgersift.sources.tables import small_table
 
-_MARKER = "_COMMITTED"
-_COMMITTED_FOLDER = re.compile(rf"batch=(-?\d+)/attempt=[^/]+(?=/{_MARKER}$)")
-_PLAIN, _COMPACTED = "plain", "compacted"
+_COMMITTED, _RETRACTED = "_COMMITTED", "_RETRACTED"
+_ATTEMPT = re.compile(r"batch=(-?\d+)/attempt=(plain|compacted)(\d*)-(?:(\w*)-)?\w+$")
+
+
+class Version(NamedTuple):
+    """A stored batch. ``stamp`` is what its writer noted about its inputs."""
+
+    batch: int
+    folder: str
+    compacted: bool
+    buckets: int
+    stamp: str
 
 
 class BatchTable:
     """An append-only table of numbered batches. ``write_options`` go to Spark's Parquet writer."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, **write_options: str | int):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None, **write_options: str | int):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.write_options = write_options
 
-    def batches(self) -> dict[int, str]:
-        """The folder of each stored batch, in ascending order of batch."""
-        return _committed_folders(self.spark, self.path)
+    def version(self, batch: int) -> Version | None:
+        """The batch, if it is stored."""
+        markers = filesystem.find(self.spark, self.path, f"batch={batch}/attempt=*/{{{_COMMITTED},{_RETRACTED}}}")
+        for folder, _, marker in (path.rpartition("/") for path in markers):
+            if marker == _COMMITTED and f"{folder}/{_RETRACTED}" not in markers:
+                name = _ATTEMPT.search(folder)
+                return Version(batch, f"{self.path}/{name[0]}", name[2] == "compacted", int(name[3] or 0), name[4] or "")
+        return None
+
+    def versions(self) -> Iterator[Version]:
+        """The stored batches, newest first. Each is looked into only when it is asked for."""
+        numbers = [int(folder.rpartition("=")[2]) for folder in filesystem.find(self.spark, self.path, "batch=*")]
+        return filter(None, map(self.version, sorted(numbers, reverse=True)))
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store a batch, unless it is stored already."""
-        if batch not in self.batches():
-            self._write(rows, batch)
-
-    def read(self, only: Collection[int] | None = None) -> DataFrame:
-        """The rows of all stored batches, or of those named."""
-        return self._read(folder for batch, folder in self.batches().items() if only is None or batch in only)
+        if not self.version(batch):
+            folder = _attempt_folder(self.path, batch)
+            rows.write.save(folder, format="parquet", **self.write_options)
+            _commit(self.spark, folder)
 
-    def _write(self, rows: DataFrame, batch: int, kind: str = _PLAIN) -> None:
-        folder = _attempt_folder(self.path, batch, kind)
-        rows.write.save(folder, format="parquet", **self.write_options)
-        _commit(self.spark, folder)
+    def retract(self, since: float) -> None:
+        """Withdraw the batches from a number on, newest first, so that they can be written anew."""
+        for version in self.versions():
+            if version.batch < since:
+                return
+            filesystem.create_marker(self.spark, f"{version.folder}/{_RETRACTED}")
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        return _read_folders(self.spark, self.path, list(folders), self.schema)
+    def read(self) -> DataFrame:
+        """The rows of all stored batches."""
+        return _read_folders(self.spark, self.path, [version.folder for version in self.versions()], self.schema)
 
 
-class KeyedTable(BatchTable):
-    """A table with one current row per key. ``updated_in`` is the batch that last wrote the row.
+class BucketedTable(BatchTable):
+    """An append-only table that is looked up by ``key``. ``updated_in`` is the batch that wrote a row.
 
-    An upsert writes only the changed rows. Every ``compact_every`` batches it writes the whole table
-    instead, which bounds the number of versions that a reader has to choose between.
+    It is bucketed by the key, so a lookup shuffles only the keys that are asked for. Every ``compact_every`` batches
+    it is written whole, which bounds the folders to read, and then takes its number of buckets anew from
+    ``spark.sql.shuffle.partitions``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str], compact_every: int = 16):
@@ -67,50 +91,90 @@ class KeyedTable(BatchTable):
         self.key = key
         self.compact_every = compact_every
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert or replace rows, one per key, unless the batch is stored already."""
-        stored = self.batches()
-        if batch in stored:
+    def append(self, rows: DataFrame, batch: int, stamp: str = "") -> None:
+        """Store a batch, unless it is stored already. Batch numbers must rise."""
+        if self.version(batch):
             return
-        if batch < max(stored, default=batch):
-            raise DataCheckError(f"batch {batch} is older than batch {max(stored)} of {self.path}")
-        changed = rows.withColumn("updated_in", F.lit(batch).cast("long"))
-        if len(self._live_folders(batch)) < self.compact_every:
-            self._write(changed, batch)
-        else:
-            self._write(self._newest(self.current().unionByName(changed)), batch, _COMPACTED)
-
-    def current(self, through: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        live = self._live_versions(None)
+        if live and batch < live[0].batch:
+            raise DataCheckError(f"batch {batch} is older than batch {live[0].batch} of {self.path}")
+        rows = rows.withColumn("updated_in", F.lit(batch).cast("long"))
+        buckets, kind = int(self.spark.conf.get("spark.sql.shuffle.partitions")), "plain"
+        if len(live) >= self.compact_every:
+            rows, kind = self._resolved(self._union(live).unionByName(rows)), "compacted"
+        elif live:
+            buckets = live[0].buckets
+        folder = _attempt_folder(self.path, batch, f"{kind}{buckets}", stamp)
+        write_bucketed(rows, folder, self.key, buckets)
+        _commit(self.spark, folder)
+
+    def read(self, through: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as of batch ``through``, or only its rows whose key occurs in ``matching``."""
-        folders = self._live_folders(through)
-        versions = self._read(folders)
-        if matching is not None:
-            versions = versions.join(matching, self.key, "left_semi")
-        return self._newest(versions) if len(folders) > 1 else versions
-
-    def _live_folders(self, through: int | None) -> list[str]:
-        folders = [folder for batch, folder in self.batches().items() if through is None or batch <= through]
-        compacted = [place for place, folder in enumerate(folders) if f"/attempt={_COMPACTED}" in folder]
-        return folders[max(compacted, default=0) :]
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
+        live = self._live_versions(through)
+        rows = self._union(live)
+        if live and matching is not None:
+            wanted = matching.select(*self.key).distinct().repartition(live[0].buckets, *self.key)
+            rows = rows.join(wanted, self.key, "left_semi")
+        return self._resolved(rows) if len(live) > 1 else rows
+
+    def written_in(self, batch: int) -> DataFrame:
+        """The rows that a stored batch brought."""
+        return self._union([self.version(batch)]).where(F.col("updated_in") == batch)
+
+    def _live_versions(self, through: int | None) -> list[Version]:
+        live = []
+        for version in self.versions():
+            if through is None or version.batch <= through:
+                live.append(version)
+                if version.compacted:
+                    break
+        return live
+
+    def _union(self, versions: list[Version]) -> DataFrame:
+        if not all(version.buckets for version in versions):
+            raise DataCheckError(f"{self.path} was written without buckets; build it again in a new folder")
+        if not versions:
+            return small_table(self.spark, [], self.schema)
+        folders = [version.folder for version in versions]
+        return read_bucketed(self.spark, self.path, folders, self.schema, self.key, versions[0].buckets)
+
+    def _resolved(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+class KeyedTable(BucketedTable):
+    """A bucketed table with one current row per key: appending a row replaces any earlier one with its key."""
+
+    def _resolved(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("updated_in")))
-        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def stamp_of(*inputs: object) -> str:
+    """A short digest of plain values, to recognise later that a version was made from them."""
+    return hashlib.sha256(repr(inputs).encode()).hexdigest()[:24]
 
 
 def publish(
-    rows: DataFrame, path: str, partition_by: str | None = None, check: Callable[[DataFrame], object] | None = None
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    check: Callable[[DataFrame], object] | None = None,
+    stamp: str = "",
 ) -> DataFrame:
     """Replace the table at ``path``, or the partitions of it that have new rows, and return it as stored.
 
-    ``check`` sees the written rows before any reader does. If it raises, the table stays as it was.
+    ``check`` sees the written rows before any reader does. If it raises, the table stays as it was. Nothing is
+    written if a ``stamp`` is given and the current version has it.
     """
     spark = rows.sparkSession
-    folder = _attempt_folder(path, max(_committed_folders(spark, path), default=0) + 1)
-    rows.write.parquet(folder, partitionBy=partition_by)
-    if check:
-        check(spark.read.schema(rows.schema).parquet(folder))
-    _commit(spark, folder)
+    latest = next(BatchTable(spark, path, None).versions(), None)
+    if not (stamp and latest and latest.stamp == stamp):
+        folder = _attempt_folder(path, latest.batch + 1 if latest else 1, stamp=stamp)
+        rows.write.parquet(folder, partitionBy=partition_by)
+        if check:
+            check(spark.read.schema(rows.schema).parquet(folder))
+        _commit(spark, folder)
     current = _published_folders(spark, path, partition_by)
     return _read_folders(spark, path, current, rows.schema.toDDL()).select(*rows.columns)
 
@@ -124,7 +188,7 @@ def read_published(spark: SparkSession, path: str, partition_by: str | None = No
 
 
 def _published_folders(spark: SparkSession, path: str, partition_by: str | None) -> list[str]:
-    versions = list(_committed_folders(spark, path).values())
+    versions = [version.folder for version in BatchTable(spark, path, None).versions()][::-1]
     if partition_by is None:
         return versions[-1:]
     partitions = [folder for version in versions for folder in filesystem.find(spark, version, f"{partition_by}=*")]
@@ -132,17 +196,12 @@ def _published_folders(spark: SparkSession, path: str, partition_by: str | None)
     return list(newest_by_name.values())
 
 
-def _attempt_folder(path: str, batch: int, kind: str = _PLAIN) -> str:
-    return f"{path}/batch={batch}/attempt={kind}-{uuid.uuid4().hex}"
+def _attempt_folder(path: str, batch: int, kind: str = "plain", stamp: str = "") -> str:
+    return f"{path}/batch={batch}/attempt={kind}-{stamp}-{uuid.uuid4().hex}"
 
 
 def _commit(spark: SparkSession, folder: str) -> None:
-    filesystem.create_marker(spark, f"{folder}/{_MARKER}")
-
-
-def _committed_folders(spark: SparkSession, path: str) -> dict[int, str]:
-    matches = map(_COMMITTED_FOLDER.search, filesystem.find(spark, path, f"batch=*/attempt=*/{_MARKER}"))
-    return dict(sorted((int(match[1]), f"{path}/{match[0]}") for match in matches))
+    filesystem.create_marker(spark, f"{folder}/{_COMMITTED}")
 
 
 def _read_folders(spark: SparkSession, path: str, folders: list[str], schema: str | None) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgersift.operators.features import by_role
 from ledgersift.operators.rules import RuleLimits, daily_volumes
-from ledgersift.stores.tables import BatchTable, KeyedTable
+from ledgersift.sources.workspace import materialize_measured, short_lived_tables
+from ledgersift.stores.tables import BucketedTable, KeyedTable
 from ledgersift.streaming.sinks import batch_writer
 
 _BUSY_DAYS = "acct string, txn_date int, row_count bigint, amount double"
@@ -40,14 +41,14 @@ class VolumeAlarms:
 
     def alarms(self) -> DataFrame:
         """The alarms that stand now."""
-        return self.busy_days.current().where(self.limits.high_volume()).drop("updated_in")
+        return self.busy_days.read().where(self.limits.high_volume()).drop("updated_in")
 
     def _store(self, changes: DataFrame, batch: int) -> None:
-        if batch in self.busy_days.batches():
+        if self.busy_days.version(batch):
             # The rows were stored just before a stop. The batch must still run, to bring the state up to date.
             changes.write.format("noop").mode("append").save()
         else:
-            self.busy_days.upsert(changes, batch)
+            self.busy_days.append(changes, batch)
 
 
 class ActivityAfterAlert:
@@ -55,12 +56,13 @@ class ActivityAfterAlert:
 
     An alert may come long after the transfers that it makes relevant, so a stream-stream join would have
     to keep every transfer for ever. Instead each batch of both streams is stored as counts by account and
-    day, and the flagged accounts that it touches are summed up again from those counts.
+    day. A flagged account adds the batch's counts to its row, and the stored counts are read only for accounts
+    whose first alert is new or has moved.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.day_counts = BatchTable(spark, f"{folder}/day_counts", _DAY_COUNTS)
+        self.day_counts = BucketedTable(spark, f"{folder}/day_counts", _DAY_COUNTS, key=["acct"])
         self.accounts = KeyedTable(spark, f"{folder}/accounts", _ACTIVITY, key=["acct"])
 
     def writer(self, transfers: DataFrame, alerts: DataFrame) -> DataStreamWriter:
@@ -71,29 +73,38 @@ class ActivityAfterAlert:
 
     def activity(self) -> DataFrame:
         """The flagged accounts that have moved money since."""
-        return self.accounts.current().drop("updated_in")
+        return self.accounts.read().where("last_day IS NOT NULL").drop("updated_in")
 
     def _store(self, events: DataFrame, batch: int) -> None:
         by_kind = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("sent", "received", "alerts")]
         self.day_counts.append(events.groupBy("acct", "day").agg(*by_kind), batch)
 
-        counts = self.day_counts.read()
-        touched = (
-            counts.where("alerts > 0")
-            .groupBy("acct")
-            .agg(F.min("day").alias("first_alert_day"))
-            .join(self.day_counts.read(only=[batch]), "acct", "left_semi")
+        counts = self.day_counts.written_in(batch)
+        before = self.accounts.read(matching=counts).drop("updated_in")
+        alerted = counts.where("alerts > 0").groupBy("acct").agg(F.min("day").alias("alert_day"))
+        flagged = before.join(alerted, "acct", "full").withColumns(
+            {
+                "has_moved": F.expr("NOT first_alert_day <=> least(first_alert_day, alert_day)"),
+                "first_alert_day": F.least("first_alert_day", "alert_day"),
+            }
         )
-        # The first alert can only move to an earlier day, so a row once written never has to be removed.
-        summaries = (
-            counts.where("sent + received > 0")
-            .join(touched, "acct")
-            .where("day > first_alert_day")
-            .groupBy("acct", "first_alert_day")
-            .agg(
-                F.sum("sent").alias("sent_rows"),
-                F.sum("received").alias("received_rows"),
-                F.max("day").alias("last_day"),
-            )
-        )
-        self.accounts.upsert(summaries, batch)
+        with short_lived_tables(self.accounts.spark):
+            flagged, moved = materialize_measured(flagged, F.count_if("has_moved"))
+            steady = flagged.where("NOT has_moved")
+            parts = steady.select(before.columns).union(_activity_by_day(counts, steady))
+            if moved:
+                afresh = flagged.where("has_moved")
+                parts = parts.union(_activity_by_day(self.day_counts.read(batch, matching=afresh), afresh))
+            sums = [F.sum("sent_rows"), F.sum("received_rows"), F.max("last_day")]
+            self.accounts.append(parts.groupBy("acct", "first_alert_day").agg(*sums).toDF(*before.columns), batch)
+
+
+def _activity_by_day(counts: DataFrame, flagged: DataFrame) -> DataFrame:
+    """What each day's counts add to the rows of flagged accounts: nothing until after the first alert."""
+    return counts.join(flagged.select("acct", "first_alert_day"), "acct").selectExpr(
+        "acct",
+        "first_alert_day",
+        "if(day > first_alert_day, sent, 0)",
+        "if(day > first_alert_day, received, 0)",
+        "if(day > first_alert_day AND sent + received > 0, day, NULL)",
+    )

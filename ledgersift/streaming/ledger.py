@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from ledgersift.schemas import FILE_COLUMNS
 from ledgersift.sources.csv_files import QUARANTINE_SCHEMA, CsvFiles, text_lines
 from ledgersift.sources.workspace import short_lived_tables
 from ledgersift.stores.tables import BatchTable
-from ledgersift.streaming.sinks import batch_writer
+from ledgersift.streaming.sinks import batch_files, batch_writer
 
 _COLUMNS = FILE_COLUMNS["transfers"]
 
@@ -31,12 +30,14 @@ class LedgerLoader:
 
     def writer(self, texts: DataFrame) -> DataStreamWriter:
         """For a stream with one whole file per row, as in the ``csv_files`` table."""
-        return self._writer(texts, partial(CsvFiles.from_texts, kinds=["transfers"]))
+        return self._writer(texts, lambda rows, _: CsvFiles.from_texts(rows, ["transfers"]))
 
     def folder_writer(self, inbox: str, files_per_batch: int = 1_000) -> DataStreamWriter:
         """For CSV files that are moved into the folder ``inbox``."""
         lines = text_lines(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), inbox)
-        return self._writer(lines, partial(CsvFiles.from_lines, kind="transfers"))
+        return self._writer(
+            lines, lambda rows, batch: CsvFiles.from_lines(rows, "transfers", batch_files(self.spark, self.folder, batch))
+        )
 
     def daily_summary(self) -> DataFrame:
         """Per ``txn_date`` in the ledger: its records, the files that they came from, and their total."""
@@ -50,10 +51,10 @@ class LedgerLoader:
             )
         )
 
-    def _writer(self, stream: DataFrame, as_files: Callable[[DataFrame], CsvFiles]) -> DataStreamWriter:
+    def _writer(self, stream: DataFrame, as_files: Callable[[DataFrame, int], CsvFiles]) -> DataStreamWriter:
         def load(rows: DataFrame, batch: int) -> None:
             with short_lived_tables(self.spark):
-                parsed = as_files(rows).parse(_COLUMNS)
+                parsed = as_files(rows, batch).parse(_COLUMNS)
                 self.quarantine.append(parsed.quarantine, batch)
                 # Rebalancing gives each day few files, and still splits a day that is too large for one task.
                 records = parsed.records.selectExpr("string(file_id)", *_COLUMNS).hint("rebalance", "txn_date")

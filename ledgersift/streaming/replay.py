@@ -1,4 +1,4 @@
-"""Backfill a streaming job from tables that are stored already."""
+"""Feed a streaming job from tables that are stored already."""
 
 from __future__ import annotations
 
@@ -7,28 +7,47 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgersift.schemas import TABLES
+from ledgersift.errors import DataCheckError
+from ledgersift.sources import filesystem
 from ledgersift.sources.tables import read_table, table_path
 from ledgersift.sources.workspace import SPLITTABLE
 from ledgersift.stores.tables import BatchTable
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = 3) -> DataFrame:
-    """All rows of a table, unchanged, as a stream of about ``batches`` micro-batches.
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = 3, divide_file: bool = False
+) -> DataFrame:
+    """All rows of a table, unchanged, as a stream of up to ``batches`` micro-batches.
 
-    A file stream advances by whole files. A table with enough of them is read in place; a table with
-    fewer is first divided into more, once, under ``work_dir``.
+    A folder is read in place, however many files it has, and files that are added later follow in the next run. A
+    table that is one plain file cannot grow; with ``divide_file`` it is copied into parts under ``work_dir``, once.
+    A stream cannot take rows back, so it is an error if a file has changed or gone since an earlier run.
     """
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) < batches:
+    if filesystem.is_file(spark, path) and not divide_file:
+        raise DataCheckError(f"{path} is a single file; put it into a folder, or ask for it to be divided")
+    _require_only_new_files(spark, path, f"{work_dir}/files_seen/{name}")
+    if filesystem.is_file(spark, path):
         layout = {**SPLITTABLE, "maxRecordsPerFile": math.ceil(table.count() / batches)}
-        divided = BatchTable(spark, f"{work_dir}/inbox/{name}", TABLES[name], **layout)
+        divided = BatchTable(spark, f"{work_dir}/inbox/{name}", table.schema.toDDL(), **layout)
         divided.append(table, 0)
-        table, path = divided.read(), divided.batches()[0]
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
-    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        table, path = divided.read(), divided.version(0).folder
+    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the writer's checkpoint, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _require_only_new_files(spark: SparkSession, path: str, record_dir: str) -> None:
+    files = spark.read.load(path, "binaryFile").selectExpr("path", "length", "unix_millis(modificationTime) AS changed")
+    seen = BatchTable(spark, record_dir, "path string, length bigint, changed bigint")
+    latest = next(seen.versions(), None)
+    if latest:
+        if lost := seen.read().exceptAll(files).first():
+            raise DataCheckError(f"{lost.path} has changed or gone since it was streamed; use a new output folder")
+        files = files.exceptAll(seen.read())
+    if not (latest and files.isEmpty()):
+        seen.append(files, latest.batch + 1 if latest else 0)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgersift.sources import filesystem
+
 
 def batch_writer(stream: DataFrame, folder: str, store_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that lacks only its trigger, with its checkpoint under ``folder``.
@@ -16,3 +18,9 @@ def batch_writer(stream: DataFrame, folder: str, store_batch: Callable[[DataFram
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
     return writer.foreachBatch(store_batch)
+
+
+def batch_files(spark: SparkSession, folder: str, batch: int) -> DataFrame:
+    """The ``uri`` of each file in a batch of a stream with one file source, as its checkpoint records them."""
+    logs = filesystem.find(spark, f"{folder}/checkpoint/sources/0", f"{batch}{{,.compact}}")
+    return spark.read.json(logs, "path string, batchId bigint").where(f"batchId = {batch}").selectExpr("path AS uri")

@@ -23,7 +23,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that holds the input tables of a folder."""
     connection = duckdb.connect()
     for name in TABLES:
-        connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [str(Path(data_dir, f"{name}.parquet"))])
+        path = Path(data_dir, f"{name}.parquet")
+        connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [f"{path}/*.parquet" if path.is_dir() else str(path)])
     return connection
 
 

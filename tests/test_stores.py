@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from ledgersift.plans import incremental, incremental_sql
 from ledgersift.schemas import FEATURES
 from ledgersift.sources.tables import read_table
 from ledgersift.stores.feature_store import FeatureStore
-from ledgersift.stores.tables import BatchTable, KeyedTable, publish, read_published
-from tests.made_up import odd_transfers, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, interrupted
+from ledgersift.stores.tables import BatchTable, BucketedTable, KeyedTable, publish, read_published
+from tests.made_up import model_row, odd_transfers, random_model, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, interrupted, plan_of
 
 
 def test_a_write_counts_only_when_complete_and_only_once(spark, table, tmp_path):
@@ -33,12 +34,37 @@ def test_a_write_counts_only_when_complete_and_only_once(spark, table, tmp_path)
 def test_upserts_survive_compaction(spark, table, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], compact_every=2)
     for batch in range(8, 13):
-        stored.upsert(table([(0, batch), (batch, 0)], "k int, v int"), batch)
-    assert_same_rows(stored.current(), [(0, 12, 12)] + [(batch, 0, batch) for batch in range(8, 13)])
-    assert_same_rows(stored.current(through=9), [(0, 9, 9), (8, 0, 8), (9, 0, 9)])
-    assert all("batch=12" in path for path in stored.current().inputFiles())
+        stored.append(table([(0, batch), (batch, 0)], "k int, v int"), batch)
+    assert_same_rows(stored.read(), [(0, 12, 12)] + [(batch, 0, batch) for batch in range(8, 13)])
+    assert_same_rows(stored.read(through=9), [(0, 9, 9), (8, 0, 8), (9, 0, 9)])
+    assert all("batch=12" in path for path in stored.read().inputFiles())
     with pytest.raises(DataCheckError, match="older"):
-        stored.upsert(table([], "k int, v int"), 3)
+        stored.append(table([], "k int, v int"), 3)
+
+
+def test_an_append_only_table_is_compacted_and_can_go_back(spark, table, tmp_path, configure):
+    stored = BucketedTable(spark, f"{tmp_path}/with space", "k int", ["k"], compact_every=2)
+    for batch in range(4):
+        configure({"spark.sql.shuffle.partitions": str(2 + batch)})
+        stored.append(table([(0,)], "k int"), batch)
+    assert_same_rows(stored.read(matching=table([(0,), (1,)], "k int")), [(0, batch) for batch in range(4)])
+    assert not any("batch=1" in path for path in stored.read().inputFiles())
+    assert_same_rows(stored.written_in(2), [(0, 2)])
+    stored.retract(since=2)
+    assert_same_rows(stored.read(), [(0, 0), (0, 1)])
+    assert not spark.catalog.listTables()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_lookup_shuffles_the_delivery_and_not_the_history(spark, table, tmp_path):
+    store, delivery = FeatureStore(spark, str(tmp_path)), table([("A", "B", 1.0, 1, None)])
+    for batch in (1, 2):
+        store.merge(delivery, batch)
+    for lookup in (store.links.read(matching=delivery), store.totals.read(matching=table([("A",)], "acct string"))):
+        plan = plan_of(lookup)
+        shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+        assert plan.count("Bucketed: true") == 1 and not any("updated_in" in columns for columns in shuffled)
+        assert lookup.count() == 1
 
 
 def test_a_failed_check_leaves_the_published_table_as_it_was(spark, table, tmp_path):
@@ -77,6 +103,21 @@ def test_a_job_catches_up_on_missed_deliveries_and_a_rerun_changes_nothing(spark
     assert sorted(output.rglob("*")) == files
 
 
+@pytest.mark.parametrize("name", ["upsert_account_features", "refresh_predictions"])
+def test_a_reused_folder_follows_late_landings_corrections_lists_and_models(spark, tmp_path, name):
+    job, sql = getattr(incremental, name), getattr(incremental_sql, name.upper())
+    transfers = odd_transfers(random.Random(3))
+    requests = sorted({row[:1] for row in transfers if row[0]})
+    models = [model_row(random_model(4, model_id=number, seed=number)) for number in (1, 2)]
+    half_landed = [row for place, row in enumerate(transfers) if row[-1] < 61 or place % 2]
+    corrected = [(*row[:2], 77.0, *row[3:]) if row[-1] == 2 else row for row in transfers]
+    for step, (ledger, listed, saved) in enumerate(
+        [(half_landed, requests[:50], models[:1]), (transfers, requests[30:], models), (corrected, requests[30:], models)]
+    ):
+        data_dir = write_tables(tmp_path / str(step), transfers=ledger, score_list=listed, saved_models=saved)
+        assert_matches_sql(job(spark, data_dir, f"{tmp_path}/out"), sql, data_dir)
+
+
 def test_rerunning_one_snapshot_replaces_only_that_one(spark, odd_dir, tmp_path):
     before = incremental.feature_snapshots(spark, odd_dir, str(tmp_path / "out"))
     corrected = write_tables(tmp_path, transfers=[("only", "one", 1.0, 3, None, None, 3)])

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+from unittest import mock
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgersift.errors import DataCheckError
 from ledgersift.operators.features import account_features
 from ledgersift.operators.rules import RuleLimits
 from ledgersift.plans import streams, streams_sql
@@ -13,9 +18,17 @@ from ledgersift.streaming.alarms import ActivityAfterAlert, VolumeAlarms
 from ledgersift.streaming.ledger import LedgerLoader
 from ledgersift.streaming.replay import catch_up
 from ledgersift.streaming.scoring import RequestScorer
-from tests.made_up import ODD_TRANSFER_FILES, random_model, write_table
+from tests.made_up import ODD_TRANSFER_FILES, random_model, write_table, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, interrupted
 
+STREAMED_TABLES = {
+    "stream_files_to_ledger": ["csv_files"],
+    "stream_account_features": ["transfers"],
+    "stream_daily_volume_rule": ["transfers"],
+    "stream_score_requests": ["score_list"],
+    "stream_activity_after_alert": ["transfers", "alerts"],
+}
+
 
 class Inbox:
     """A folder that rows of one input table are delivered to, and the stream that reads it."""
@@ -29,16 +42,7 @@ class Inbox:
         write_table(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", self.name, rows)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "stream_files_to_ledger",
-        "stream_account_features",
-        "stream_daily_volume_rule",
-        "stream_score_requests",
-        "stream_activity_after_alert",
-    ],
-)
+@pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, odd_dir, tmp_path, name):
     job = getattr(streams, name)
     for stop in (interrupted(at="batch=1/"), interrupted(at="batch=1/", after_commit=True)):
@@ -47,6 +51,24 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, odd_dir,
     assert_matches_sql(job(spark, odd_dir, str(tmp_path)), getattr(streams_sql, name.upper()), odd_dir)
 
 
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_an_input_that_grows_from_one_file_to_four_gives_the_batch_result_each_time(spark, odd_dir, tmp_path, name):
+    growing = [f"{table}.parquet" for table in STREAMED_TABLES[name]]
+    data_dir = shutil.copytree(odd_dir, tmp_path / "data", ignore=shutil.ignore_patterns(*growing))
+    for part in range(4):
+        for table in growing:
+            (data_dir / table).mkdir(exist_ok=True)
+            pq.write_table(pq.read_table(f"{odd_dir}/{table}")[part::4], data_dir / table / f"{part}.parquet")
+        result = getattr(streams, name)(spark, str(data_dir), f"{tmp_path}/out")
+        assert_matches_sql(result, getattr(streams_sql, name.upper()), str(data_dir))
+
+
+def test_a_file_that_changed_after_it_was_streamed_is_an_error(spark, tmp_path):
+    streams.stream_score_requests(spark, write_tables(tmp_path, score_list=[("A",)]), f"{tmp_path}/out")
+    with pytest.raises(DataCheckError, match="score_list.parquet has changed"):
+        streams.stream_score_requests(spark, write_tables(tmp_path, score_list=[("A",), ("B",)]), f"{tmp_path}/out")
+
+
 def test_a_refund_withdraws_an_alarm_and_a_late_row_restores_it(spark, tmp_path):
     transfers = Inbox(spark, tmp_path, "transfers")
     monitor = VolumeAlarms(spark, str(tmp_path / "out"), RuleLimits(daily_rows=1, daily_amount=100))
@@ -65,6 +87,12 @@ def test_an_earlier_alert_that_arrives_last_counts_older_transfers(spark, tmp_pa
         catch_up(monitor.writer(transfers.stream, alerts.stream))
         assert_same_rows(monitor.activity(), activity)
 
+    transfers.deliver(("A", "B", 1.0, 12), ("A", "B", 1.0, 1))
+    alerts.deliver(("A", 4))
+    with mock.patch.object(monitor.day_counts, "read", side_effect=AssertionError("no first alert has moved")):
+        catch_up(monitor.writer(transfers.stream, alerts.stream))
+    assert_same_rows(monitor.activity(), [("A", 2, 3, 2, 12)])
+
 
 def test_an_empty_batch_of_requests_is_no_error(spark, table, tmp_path):
     requests, scorer = Inbox(spark, tmp_path, "score_list"), RequestScorer(spark, str(tmp_path / "out"))
@@ -83,4 +111,5 @@ def test_csv_files_dropped_into_a_folder_are_loaded_once(spark, odd_dir, tmp_pat
             (inbox / f"{number}.csv").write_bytes(ODD_TRANSFER_FILES[number].encode())
         catch_up(loader.folder_writer(str(inbox)))
     assert_matches_sql(loader.daily_summary(), streams_sql.STREAM_FILES_TO_LEDGER, odd_dir)
-    assert {row.reason for row in loader.quarantine.read().collect()} >= {"missing_columns", "too_many_fields"}
+    assert {row.reason for row in loader.quarantine.read().collect()} == {"empty", "missing_columns", "too_many_fields"}
+    assert loader.quarantine.read().where("reason = 'empty'").count() == ODD_TRANSFER_FILES.count("")
