@@ -36,33 +36,33 @@ def scaled_input(entry: FeatureScale) -> Column:
     return F.expr(f"(coalesce(double(`{entry.feature}`), {median}) - {mean}) / {scale}")
 
 
-def margin(bundle: ModelBundle) -> Column:
-    """The model's log-odds of label 1, from the raw feature columns."""
-    trees, base = _trees(bundle), bundle.base_margin
+def margin(bundle: ModelBundle, start: Column | None = None) -> Column:
+    """The model's log-odds of label 1, from the raw feature columns. ``start`` replaces the base margin."""
+    trees = _trees(bundle)
 
     def total(inputs: np.ndarray) -> pa.Array:
-        margins = np.full(inputs.shape[1], base)
+        margins = inputs[-1]
         for tree in trees:
             margins += _leaf_values(tree, inputs)
         return pa.array(margins)
 
-    return _over_scaled_inputs(bundle, total, "double")
+    return _over_scaled_inputs(bundle, total, "double", F.lit(bundle.base_margin) if start is None else start)
 
 
-def staged_margins(bundle: ModelBundle) -> Column:
+def staged_margins(bundle: ModelBundle, start: Column | None = None) -> Column:
     """An array of the log-odds after the first tree, the first two, and so on.
 
-    A batch needs 16 bytes per row and tree; for thousands of trees, lower Spark's Arrow batch size.
+    A batch needs 16 bytes per row and tree, so take a long model in ``blocks``, each from the ``start`` of the last.
     """
-    trees, base = _trees(bundle), bundle.base_margin
+    trees = _trees(bundle)
 
     def stages(inputs: np.ndarray) -> pa.Array:
-        margins = np.full((len(trees) + 1, inputs.shape[1]), base)
+        margins = np.tile(inputs[-1], (len(trees) + 1, 1))
         for done, tree in enumerate(trees):
             margins[done + 1] = margins[done] + _leaf_values(tree, inputs)
         return _one_array_per_row(margins[1:])
 
-    return _over_scaled_inputs(bundle, stages, "array<double>")
+    return _over_scaled_inputs(bundle, stages, "array<double>", F.lit(bundle.base_margin) if start is None else start)
 
 
 def shapley_values(bundle: ModelBundle) -> Column:
@@ -90,13 +90,15 @@ def expected_margin(bundle: ModelBundle) -> float:
     )
 
 
-def _over_scaled_inputs(bundle: ModelBundle, compute: Callable[[np.ndarray], pa.Array], result: str) -> Column:
+def _over_scaled_inputs(
+    bundle: ModelBundle, compute: Callable[[np.ndarray], pa.Array], result: str, *further: Column
+) -> Column:
     def evaluate_trees(*columns):
         inputs = np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
         # NaN and infinity are below no cut. As the largest double they also fall in a leaf's interval.
         return compute(np.nan_to_num(inputs, copy=False, nan=sys.float_info.max))
 
-    return F.arrow_udf(evaluate_trees, result)(*map(scaled_input, bundle.scaler))
+    return F.arrow_udf(evaluate_trees, result)(*map(scaled_input, bundle.scaler), *further)
 
 
 def _trees(bundle: ModelBundle) -> list[_Tree]:

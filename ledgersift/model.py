@@ -5,6 +5,7 @@ These objects are plain data whose size follows from the training settings, neve
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -64,3 +65,9 @@ class ModelBundle:
     def first_trees(self, count: int) -> ModelBundle:
         """The model as it was after ``count`` boosting rounds."""
         return replace(self, nodes=tuple(node for node in self.nodes if node.tree <= count))
+
+    def blocks(self, size: int) -> Iterator[tuple[int, ModelBundle]]:
+        """The trees in runs of ``size``: the number of trees before each run, and the run as a model of its own."""
+        for earlier in range(0, self.trees, size):
+            own = (node._replace(tree=node.tree - earlier) for node in self.nodes if 0 < node.tree - earlier <= size)
+            yield earlier, replace(self, nodes=tuple(own))

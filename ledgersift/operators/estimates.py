@@ -90,11 +90,11 @@ def _compared_points(values: DataFrame, by: Sequence[str]) -> DataFrame:
     descending = Window.partitionBy(*by).orderBy(F.desc("value"))
     return (
         sketches.repartition(*by)
-        .withColumn("value", F.explode("points"))
+        .withColumn("value", F.explode_outer("points"))
         .groupBy(*by, "value")
         .agg(
-            F.expr("count_if(label = 1) AS positives"),
-            F.expr("count_if(label = 0) AS negatives"),
+            F.expr("count_if(label = 1 AND value IS NOT NULL) AS positives"),
+            F.expr("count_if(label = 0 AND value IS NOT NULL) AS negatives"),
             F.expr("max(if(label = 1, size, 0)) AS positive_rows"),
             F.expr("max(if(label = 0, size, 0)) AS negative_rows"),
         )

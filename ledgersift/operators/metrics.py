@@ -5,15 +5,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.statistics import log_loss, ratio_or_zero, sigmoid
-from ledgersift.functions.trees import staged_margins
+from ledgersift.functions.trees import margin, staged_margins
 from ledgersift.model import DEFAULT_THRESHOLD, ModelBundle
 from ledgersift.operators.ordering import running_totals
+from ledgersift.sources.tables import small_table
+from ledgersift.sources.workspace import rolling_table, short_lived_tables
+
+ROUNDS_PER_BLOCK = 200
 
 # The candidate decision thresholds: 0.10, 0.15 and so on up to 0.90.
 THRESHOLDS = tuple(0.1 + 0.05 * step for step in range(17))
@@ -21,7 +25,7 @@ THRESHOLDS = tuple(0.1 + 0.05 * step for step in range(17))
 # Over scores in descending order: a negative loses to each positive before it, and half to each tied one.
 AUC = """try_divide(sum(negatives * (positives_so_far - positives / 2)),
                     double(sum(positives)) * sum(negatives)) AS auc"""
-_MEAN_LOSS = "sum(loss) / sum(positives + negatives) AS log_loss"
+_MEAN_LOSS = "try_divide(sum(loss), sum(positives + negatives)) AS log_loss"
 
 
 def score_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -116,27 +120,25 @@ def classification_report(predicted: DataFrame) -> DataFrame:
     )
 
 
-def staged_scores(accounts: DataFrame, bundle: ModelBundle, keep: Sequence[str] = ()) -> DataFrame:
-    """Each labelled account's ``score`` from the first ``round_no`` trees, for every number of trees."""
-    staged = accounts.select(*keep, "label", F.posexplode(staged_margins(bundle)).alias("earlier", "margin"))
-    return staged.select(
-        F.lit(bundle.model_id).cast("long").alias("model_id"),
-        *keep,
-        F.expr("earlier + 1 AS round_no"),
-        "label",
-        sigmoid("margin").alias("score"),
-    )
-
-
 def learning_curve(accounts: DataFrame, bundle: ModelBundle, by: Sequence[str] = ()) -> DataFrame:
     """``auc`` and ``log_loss`` after each boosting round."""
-    return auc_and_log_loss(staged_scores(accounts, bundle, by), [*by, "round_no"])
+    return _by_round(accounts, bundle, by, lambda staged: auc_and_log_loss(staged, [*by, "round_no"]))
 
 
 def loss_curve(accounts: DataFrame, bundle: ModelBundle) -> DataFrame:
-    """``log_loss`` after each boosting round. Without the AUC, no scores need to be shuffled."""
+    """``log_loss`` after each boosting round, null without accounts. Unlike the AUC, it shuffles no scores."""
     loss = F.avg(log_loss(F.col("label") == 1)).alias("log_loss")
-    return staged_scores(accounts, bundle).groupBy("model_id", "round_no").agg(loss)
+    losses = dict(_by_round(accounts, bundle, (), lambda staged: staged.groupBy("round_no").agg(loss)).collect())
+    curve = [(bundle.model_id, number, losses.get(number)) for number in range(1, bundle.trees + 1)]
+    return small_table(accounts.sparkSession, curve, "model_id bigint, round_no int, log_loss double")
+
+
+def with_every_model(scored: DataFrame, bundles: Sequence[ModelBundle]) -> DataFrame:
+    """The scores and a blank row per model, which counts for nothing but gives a model without scores its result."""
+    blanks = [(bundle.model_id, None, None) for bundle in bundles]
+    return scored.select("model_id", "label", "score").union(
+        small_table(scored.sparkSession, blanks, "model_id bigint, label int, score double")
+    )
 
 
 def early_stopping(curves: DataFrame, patience: int) -> DataFrame:
@@ -148,7 +150,7 @@ def early_stopping(curves: DataFrame, patience: int) -> DataFrame:
     model = Window.partitionBy("model_id")
     in_order = model.orderBy("round_no")
     earlier_best = F.min("log_loss").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    improved = F.coalesce(F.col("log_loss") < earlier_best, F.lit(True))
+    improved = F.coalesce(F.col("log_loss") < earlier_best, F.isnotnull("log_loss"))
     out_of_patience = F.col("round_no") - F.col("best_round") >= patience
     return (
         curves.withColumn("improved_at", F.when(improved, F.col("round_no")))
@@ -166,6 +168,30 @@ def early_stopping(curves: DataFrame, patience: int) -> DataFrame:
     )
 
 
+def _by_round(
+    accounts: DataFrame, bundle: ModelBundle, keep: Sequence[str], measure: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The few rows that ``measure`` makes of every labelled account's ``score`` after each ``round_no``.
+
+    The rounds are taken in blocks, each going on from the margins that the last one left. So neither a worker's
+    memory nor the intermediate tables grow with the number of trees.
+    """
+    spark, measured = accounts.sparkSession, []
+    carried = accounts.select(*keep, "label", *bundle.features, F.lit(bundle.base_margin).alias("margin"))
+    with rolling_table(spark) as store:
+        for earlier, block in bundle.blocks(ROUNDS_PER_BLOCK):
+            margins = F.posexplode(staged_margins(block, F.col("margin"))).alias("done", "margin")
+            staged = carried.select(*keep, "label", margins).withColumns(
+                {"round_no": F.col("done") + earlier + 1, "score": sigmoid("margin")}
+            )
+            with short_lived_tables(spark):
+                rows = measure(staged)
+                measured += rows.collect()
+            if earlier + block.trees < bundle.trees:
+                carried = store(carried.withColumn("margin", margin(block, F.col("margin"))))
+    return small_table(spark, measured, rows.schema.toDDL())
+
+
 def _confusion(predicts_one: str) -> str:
     """The aggregates tp, fp, fn, tn and f1 over rows with ``positives`` and ``negatives``."""
     tp, fp = (f"zeroifnull(sum(if({predicts_one}, {count}, 0)))" for count in ("positives", "negatives"))

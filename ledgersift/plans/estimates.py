@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.operators import estimates
+from ledgersift.operators.metrics import with_every_model
 from ledgersift.operators.sampling import training_rows
 from ledgersift.operators.scoring import lookup_features
 from ledgersift.plans.common import DataFolder
@@ -32,7 +33,8 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The error is below 0.001, and the class sizes are exact.
     """
-    return estimates.approx_auc(DataFolder(spark, data_dir).labelled_scores(), ["model_id"])
+    data = DataFolder(spark, data_dir)
+    return estimates.approx_auc(with_every_model(data.labelled_scores(), data.models()), ["model_id"])
 
 
 def approx_score_list_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,4 +67,5 @@ def _test_scores(data: DataFolder) -> DataFrame:
 
 
 def _test_scores_of_all(data: DataFolder) -> DataFrame:
-    return with_scores_of_each(held_out_rows(data.split_features()), data.models())
+    models = data.models()
+    return metrics.with_every_model(with_scores_of_each(held_out_rows(data.split_features()), models), models)

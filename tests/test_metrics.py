@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import math
+from unittest import mock
 
 import pytest
 
 from ledgersift.operators import metrics
 from ledgersift.operators.diagnostics import ks_drift, with_verdicts
+from ledgersift.operators.scoring import with_scores
+from ledgersift.plans import estimates, evaluation
+from ledgersift.plans.common import DataFolder
+from tests.made_up import random_model, write_tables
 from tests.support import assert_same_rows
 
 SCORED = "label int, score double"
@@ -83,3 +88,23 @@ def test_the_first_matching_rule_gives_the_verdict(table):
     assert [row.suggestion for row in verdicts] == [case[0] for case in cases]
     assert "12.35%" in verdicts[4].report
     assert verdicts[5].report.count("undefined") == 3
+
+
+def test_every_model_gets_its_rows_from_an_empty_ledger(spark, tmp_path):
+    empty = write_tables(tmp_path)
+    assert_same_rows(evaluation.evaluate_saved_models(spark, empty), [(1, 0, 0, None, None, None, 0.0, 0.5, 0.0)])
+    assert_same_rows(evaluation.early_stopping_round(spark, empty), [(1, 4, None, None, 4, False)])
+    assert_same_rows(estimates.approx_roc_auc(spark, empty), [(1, 0, 0, None)])
+    steps = [(1, step, threshold, 0, 0, 0, 0, 0.0, False) for step, threshold in enumerate(metrics.THRESHOLDS)]
+    assert_same_rows(evaluation.threshold_sweep(spark, empty), steps)
+
+
+def test_the_curve_of_two_thousand_trees_is_exact_and_made_in_bounded_blocks(spark, odd_dir):
+    accounts, bundle = DataFolder(spark, odd_dir).split_features(), random_model(2_000, depth=1)
+    with mock.patch.object(metrics, "staged_margins", wraps=metrics.staged_margins) as staged:
+        curve = metrics.learning_curve(accounts, bundle).orderBy("round_no").collect()
+    assert max(call.args[0].trees for call in staged.call_args_list) == metrics.ROUNDS_PER_BLOCK
+    assert [row.round_no for row in curve] == list(range(1, 2_001))
+    for trees in (200, 201, 2_000):
+        direct = metrics.auc_and_log_loss(with_scores(accounts, bundle.first_trees(trees)))
+        assert_same_rows(direct, [curve[trees - 1][1:]])
