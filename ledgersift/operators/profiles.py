@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.statistics import equal_width_bin
 from ledgersift.operators.ordering import exact_quantiles
 from ledgersift.operators.reshaping import feature_values
+from ledgersift.operators.sampling import training_rows
 from ledgersift.schemas import FEATURES
 from ledgersift.sources.tables import small_table
 
@@ -141,6 +142,12 @@ def densities(
     )
 
 
+def feature_evidence(accounts: DataFrame) -> dict[str, DataFrame]:
+    """What a diagnosis of split accounts rests on: the tables ``histogram``, ``box`` and ``density``."""
+    train = training_rows(accounts)
+    return {"histogram": histograms(train), "box": box_stats(train, ["label"]), "density": densities(accounts, ["split"])}
+
+
 def box_stats(accounts: DataFrame, by: Sequence[str], features: Sequence[str] = FEATURES) -> DataFrame:
     """Exact quartiles, whiskers at the last values within 1.5 interquartile ranges, and outlier counts."""
     keys = ["feature", *by]

@@ -15,6 +15,19 @@ from ledgersift.operators.features import by_role, senders
 from ledgersift.schemas import FILE_COLUMNS
 
 
+def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per input table and column that a run needs of it: its rows, and how many of them lack a value."""
+
+    def counted(source: str, rows: DataFrame) -> DataFrame:
+        present = [F.count(finite(name) if kind == "double" else name).alias(name) for name, kind in FILE_COLUMNS[source].items()]
+        counts = rows.agg(F.lit(source).alias("source"), F.count("*").alias("row_count"), *present)
+        return counts.unpivot(["source", "row_count"], None, "column_name", "present")
+
+    return reduce(DataFrame.union, map(counted, tables, tables.values())).selectExpr(
+        "source", "column_name", "row_count", "row_count - present AS missing_values", "present > 0 AS has_values"
+    )
+
+
 def ledger_quality(transfers: DataFrame, late_days: int = 2) -> DataFrame:
     """Per ``load_day``, the numbers of incomplete, malformed, late and repeated rows.
 

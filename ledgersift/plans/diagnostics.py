@@ -8,7 +8,7 @@ from ledgersift.operators import diagnostics, profiles
 from ledgersift.operators.history import period_features
 from ledgersift.operators.sampling import training_rows
 from ledgersift.plans.common import DataFolder, output_folder
-from ledgersift.sources.outputs import new_run_folder, write_diagnosis, write_profiles
+from ledgersift.sources.outputs import new_run_folder, write_diagnosis, write_evidence, write_profiles
 from ledgersift.sources.tables import read_table
 from ledgersift.sources.workspace import materialize
 
@@ -25,6 +25,23 @@ def diagnose_features(spark: SparkSession, data_dir: str, output_dir: str | None
     return diagnosis
 
 
+def write_feature_evidence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each feature's histogram, class box plots and train/test densities in a run folder.
+
+    Returns the stored values as the points of charts. A histogram has its bins' lower edges and counts. A box has
+    whiskers and quartiles as ``x``, with the numbers of outliers as ``y`` at both ends.
+    """
+    folder = f"{new_run_folder(spark, output_folder(spark, output_dir))}/evidence"
+    stored = write_evidence(profiles.feature_evidence(DataFolder(spark, data_dir).split_features()), folder)
+    box = "stack(5, 1, whisker_low, outliers_low, 2, q1, NULL, 3, median, NULL, 4, q3, NULL, 5, whisker_high, outliers_high)"
+    return (
+        stored["density"]
+        .selectExpr("feature", "'density' AS chart", "split AS series", "point", "x", "density AS y")
+        .union(stored["histogram"].selectExpr("feature", "'histogram'", "'train'", "bin", "bin_low", "accounts"))
+        .union(stored["box"].selectExpr("feature", "'box'", "string(label)", box))
+    )
+
+
 def monitor_account_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the binned joint and single distributions of the amount, time and network features.
 

@@ -118,6 +118,15 @@ FROM (
 GROUP BY feature, label, q
 """
 
+WRITE_FEATURE_EVIDENCE = f"""
+SELECT feature, 'density' AS chart, split AS series, point, x, density AS y FROM ({FEATURE_DENSITY})
+UNION ALL SELECT feature, 'histogram', 'train', bin, bin_low, accounts FROM ({FEATURE_HISTOGRAM})
+UNION ALL
+SELECT feature, 'box', label::VARCHAR, unnest([1, 2, 3, 4, 5]), unnest([whisker_low, q1, median, q3, whisker_high]),
+       unnest([outliers_low, NULL, NULL, NULL, outliers_high])
+FROM ({CLASS_BOX_STATS})
+"""
+
 DEGREE_PROFILE = f"""
 SELECT DISTINCT out_degree, in_degree, count(*) OVER (PARTITION BY out_degree, in_degree) AS accounts,
        count(*) OVER (PARTITION BY out_degree) AS out_accounts, count(*) OVER (PARTITION BY in_degree) AS in_accounts

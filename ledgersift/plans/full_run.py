@@ -13,18 +13,18 @@ from ledgersift.concurrency import run_concurrently
 from ledgersift.operators.checks import require_rows, require_unique_accounts
 from ledgersift.operators.diagnostics import diagnose_features
 from ledgersift.operators.explanation import gain_importance, tree_nodes
-from ledgersift.operators.features import account_features, with_label
+from ledgersift.operators.features import with_label
 from ledgersift.operators.preprocessing import fit_preprocessor
-from ledgersift.operators.profiles import pair_profiles
+from ledgersift.operators.profiles import feature_evidence, pair_profiles
 from ledgersift.operators.sampling import stratified_split, training_rows
 from ledgersift.operators.tuning import best_settings
 from ledgersift.plans.common import output_folder
 from ledgersift.plans.release import Release, release_model, search_settings
-from ledgersift.plans.scoring import score_to_file
-from ledgersift.settings import QUICK, RunSettings
+from ledgersift.plans.scoring import score_to_file, stored_features
+from ledgersift.settings import RunSettings
 from ledgersift.sources import outputs
 from ledgersift.sources.bundles import bundle_table
-from ledgersift.sources.inputs import read_input, require_paths
+from ledgersift.sources.inputs import read_input, require_inputs
 from ledgersift.sources.tables import table_path
 from ledgersift.sources.workspace import materialize
 
@@ -54,12 +54,12 @@ def run_training(
     Inputs are CSV files or folders with headers, or Parquet. To resume the search of a run that was
     stopped, pass that run's ``search`` folder as ``search_dir``.
     """
-    require_paths(spark, transfers_path, alerts_path, score_list_path)
+    require_inputs(spark, transfers=transfers_path, alerts=alerts_path, score_list=score_list_path)
     folder = outputs.new_run_folder(spark, output_dir)
     _log.info("writing to %s", folder)
     read = partial(read_input, spark, quarantine_dir=f"{folder}/quarantine")
     requests = require_rows(read(score_list_path, "score_list"), "the score list")
-    labelled = with_label(account_features(read(transfers_path, "transfers")), read(alerts_path, "alerts"))
+    labelled = with_label(stored_features(spark, transfers_path, folder), read(alerts_path, "alerts"))
     accounts = stratified_split(require_unique_accounts(materialize(labelled)))
     outputs.write_profiles(pair_profiles(accounts), f"{folder}/monitoring")
 
@@ -74,6 +74,7 @@ def run_training(
         [
             lambda: score_to_file(requests, accounts, release.bundle, folder),
             lambda: _write_diagnosis(accounts, release, f"{folder}/diagnosis"),
+            lambda: outputs.write_evidence(feature_evidence(accounts), f"{folder}/evidence"),
             lambda: _write_model_reports(spark, release, f"{folder}/model_reports"),
         ],
     )
@@ -81,7 +82,7 @@ def run_training(
 
 
 def train_and_score_accounts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = RunSettings()
 ) -> DataFrame:
     """Do the whole run on a data folder, and return the predictions with the model's threshold and test AUC.
 

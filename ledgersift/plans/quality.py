@@ -8,7 +8,18 @@ from ledgersift.operators import quality
 from ledgersift.operators.features import unfilled_features
 from ledgersift.operators.scoring import input_report
 from ledgersift.plans.common import DataFolder
-from ledgersift.sources.tables import read_table
+from ledgersift.schemas import FILE_COLUMNS
+from ledgersift.sources.inputs import require_paths
+from ledgersift.sources.tables import read_table, table_path
+
+
+def validate_input_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fail if a file of the ledger, alerts or score list lacks a needed column, and else say how full each is.
+
+    One row per table and needed column. A value is missing if it is null, or an amount that is not finite.
+    """
+    require_paths(spark, *[table_path(data_dir, name) for name in FILE_COLUMNS])
+    return quality.column_fill({name: read_table(spark, data_dir, name) for name in FILE_COLUMNS})
 
 
 def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,17 @@ from ledgersift.plans.scoring_sql import CURRENT_MODEL
 
 _LISTS = "(SELECT 'alerts' AS source, acct FROM alerts UNION ALL SELECT 'score_list', acct FROM score_list)"
 
+VALIDATE_INPUT_TABLES = f"""
+SELECT source, column_name, row_count, row_count - present AS missing_values, present > 0 AS has_values
+FROM (
+    SELECT 'transfers' AS source, unnest(['from_acct', 'to_acct', 'txn_amt', 'txn_date', 'txn_time']) AS column_name,
+           count(*) AS row_count,
+           unnest([count(from_acct), count(to_acct), count(amount), count(txn_date), count(txn_time)]) AS present
+    FROM ({LEDGER})
+    UNION ALL SELECT 'alerts', 'acct', count(*), count(acct) FROM alerts
+    UNION ALL SELECT 'score_list', 'acct', count(*), count(acct) FROM score_list)
+"""
+
 LEDGER_QUALITY_REPORT = f"""
 SELECT load_day, count(*) AS row_count,
        count(*) - count(from_acct) AS null_senders, count(*) - count(to_acct) AS null_recipients,

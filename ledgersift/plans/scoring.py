@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +12,10 @@ from ledgersift.operators.checks import require_rows
 from ledgersift.operators.features import account_features
 from ledgersift.plans.common import DataFolder, output_folder
 from ledgersift.sources.bundles import load_bundle
-from ledgersift.sources.inputs import read_input, require_paths
+from ledgersift.sources.inputs import read_input, require_inputs
 from ledgersift.sources.outputs import new_run_folder, write_predictions
 from ledgersift.sources.tables import table_path
-from ledgersift.sources.workspace import materialize
+from ledgersift.sources.workspace import keeps_only_result, materialize
 
 
 @dataclass(frozen=True)
@@ -39,14 +38,18 @@ def run_scoring(
 
     Inputs are CSV or Parquet. ``threshold`` replaces the one that was saved with the model.
     """
-    require_paths(spark, transfers_path, score_list_path, model_path)
+    require_inputs(spark, transfers=transfers_path, score_list=score_list_path, saved_models=model_path)
     bundle, folder = load_bundle(spark, model_path), new_run_folder(spark, output_dir)
     if threshold is not None:
         bundle = replace(bundle, threshold=threshold)
-    read = partial(read_input, spark, quarantine_dir=f"{folder}/quarantine")
-    requests = require_rows(read(score_list_path, "score_list"), "the score list")
-    features = materialize(account_features(read(transfers_path, "transfers")))
-    return ScoringRun(folder, score_to_file(requests, features, bundle, folder))
+    requests = require_rows(read_input(spark, score_list_path, "score_list", f"{folder}/quarantine"), "the score list")
+    return ScoringRun(folder, score_to_file(requests, stored_features(spark, transfers_path, folder), bundle, folder))
+
+
+@keeps_only_result
+def stored_features(spark: SparkSession, transfers_path: str, run_folder: str) -> DataFrame:
+    """The features of a run's ledger. The ledger-sized tables that reading CSV takes go once they are stored."""
+    return account_features(read_input(spark, transfers_path, "transfers", f"{run_folder}/quarantine"))
 
 
 def score_to_file(requests: DataFrame, features: DataFrame, bundle: ModelBundle, folder: str) -> DataFrame:

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from ledgersift.cli import main
-from ledgersift.errors import DataCheckError
+from ledgersift.errors import DataCheckError, MissingInputError
 from ledgersift.operators.metrics import THRESHOLDS
 from ledgersift.plans.common import DataFolder
 from ledgersift.plans.features_sql import ACCOUNT_DEGREES, LABEL_ACCOUNTS
 from ledgersift.plans.full_run import train_and_score_accounts
-from ledgersift.plans.scoring import run_scoring
+from ledgersift.plans.quality import validate_input_tables
+from ledgersift.plans.scoring import run_scoring, score_accounts
 from ledgersift.schemas import FEATURES
-from ledgersift.settings import RunSettings
+from ledgersift.settings import QUICK, RunSettings
 from ledgersift.sources.bundles import save_bundle
 from tests.made_up import random_model, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, auc, duck, sql_frame
@@ -43,7 +46,7 @@ def run_command(capsys, *arguments) -> Path:
 
 
 def test_the_whole_run_scores_every_request_and_documents_itself(spark, medium_dir, tmp_path):
-    scored = train_and_score_accounts(spark, medium_dir, str(tmp_path)).toPandas()
+    scored = train_and_score_accounts(spark, medium_dir, str(tmp_path), QUICK).toPandas()
     assert_same_rows(scored[["acct"]].values, sql_frame(medium_dir, "SELECT acct FROM score_list").values)
     assert scored.threshold.unique().item() in THRESHOLDS
     assert (scored.label == (scored.score >= scored.threshold)).all()
@@ -58,6 +61,8 @@ def test_the_whole_run_scores_every_request_and_documents_itself(spark, medium_d
     assert_same_rows(read_csv_folder(run / "predictions").values, as_text.values)
     assert float(read_csv_folder(run / "metrics" / "summary").auc.item()) == scored.test_auc.unique().item()
     assert list(read_csv_folder(run / "diagnosis" / "summary").shap_rank) == list("12345678")
+    assert read_csv_folder(run / "metrics" / "summary").ended_by.item() == "max_rounds"
+    assert [len(pd.read_parquet(run / "evidence" / name)) for name in ("histogram", "box", "density")] == [400, 16, 3_200]
     assert len(list(run.glob("diagnosis/reports/feature=*/*.txt"))) == 8
     assert pd.read_parquet(run / "monitoring").accounts.sum() == 10 * len(senders)
     for report in ("learning_curve", "gain_importance", "first_tree"):
@@ -120,6 +125,24 @@ def test_missing_inputs_stop_the_run_before_it_writes(spark, small_dir, tmp_path
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("job", [train_and_score_accounts, score_accounts, validate_input_tables])
+@pytest.mark.parametrize(("name", "column"), [("transfers", "txn_amt"), ("score_list", "acct")])
+def test_one_parquet_file_without_a_needed_column_stops_the_run_by_name(spark, odd_dir, tmp_path, job, name, column):
+    data_dir = shutil.copytree(odd_dir, tmp_path / "da ta", ignore=shutil.ignore_patterns(f"{name}*"))
+    (folder := data_dir / f"{name}.parquet").mkdir()
+    whole = pq.read_table(f"{odd_dir}/{name}.parquet")
+    pq.write_table(whole, folder / "0.parquet")
+    pq.write_table(whole.rename_columns({column: column.upper()}), folder / "1.parquet")
+    with pytest.raises(MissingInputError, match=f"{name} lacks the column {column} in .*1.parquet"):
+        job(spark, str(data_dir))
+
+
+def test_a_ledger_may_keep_a_column_in_its_paths_and_lack_those_that_a_job_does_not_use(spark, table, tmp_path):
+    table([("A", "B", 1.0, 7, None)]).write.parquet(f"{tmp_path}/transfers.parquet", partitionBy="txn_date")
+    transfers = DataFolder(spark, str(tmp_path)).table("transfers")
+    assert transfers.first().txn_date == 7 and "currency" not in transfers.columns
+
+
 def test_an_empty_score_list_stops_the_run(spark, tmp_path):
     with pytest.raises(DataCheckError, match="score list is empty"):
         train_and_score_accounts(spark, write_tables(tmp_path))
