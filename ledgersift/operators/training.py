@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -17,8 +20,11 @@ from ledgersift.operators.metrics import early_stopping, learning_curve, loss_cu
 from ledgersift.settings import StoppingSettings, TreeSettings
 from ledgersift.sources.workspace import scratch_path, shared_folder
 
-# Every tree level is a job over all partitions, so these should be neither tiny nor too large to cache.
-_LEAST_ROWS_PER_TASK = 10_000
+_log = logging.getLogger(__name__)
+
+# Every tree level is a job over all partitions, so these should be neither many nor too large to cache. Their number
+# grows as the root of the accounts, from one for this many, until they are full.
+_ROWS_OF_ONE_TASK = 2_500
 _MOST_ROWS_PER_TASK = 1_000_000
 
 
@@ -33,6 +39,18 @@ class TrainingSet:
         """A part of the accounts, with the weights and scaling of the whole."""
         return replace(self, rows=self.rows.where(condition))
 
+    @contextmanager
+    def kept(self) -> Iterator[TrainingSet]:
+        """Lay the rows out once for all fits in the block. A partition that is lost is recomputed as it was."""
+        if self.rows.is_cached:
+            yield self
+            return
+        try:
+            self.rows.persist().count()
+            yield self
+        finally:
+            self.rows.unpersist()
+
 
 @dataclass(frozen=True)
 class FittedModel:
@@ -71,10 +89,14 @@ class FittedModel:
 
 @dataclass(frozen=True)
 class EarlyStoppedFit:
-    """The trees up to the stop, and how many of them gave the lowest loss on the validation accounts."""
+    """The trees up to the stop, and how many of them gave the lowest loss on the validation accounts.
+
+    ``ended_by`` is 'patience', or 'max_rounds' if the fit was cut off and more trees might have done better.
+    """
 
     grown: ModelBundle
     best_round: int
+    ended_by: str
     validation: DataFrame
 
     @property
@@ -94,15 +116,18 @@ def class_weight(train: DataFrame) -> DataFrame:
 
 
 def training_set(train: DataFrame, scaler: Scaler) -> TrainingSet:
-    """Weigh and scale labelled accounts. They are laid out by key, so a seed always draws the same rows."""
+    """Weigh and scale labelled accounts.
+
+    MLlib samples rows partition by partition. The layout follows from the accounts alone, never from the cluster, so
+    that a seed draws the same rows everywhere.
+    """
     balance = class_weight(train).first()
     if not (balance.positives and balance.negatives):
         raise DataCheckError(
             f"training needs both labels, but has {balance.positives} flagged and {balance.negatives} other accounts"
         )
     size = balance.positives + balance.negatives
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(size / _MOST_ROWS_PER_TASK), min(cores, math.ceil(size / _LEAST_ROWS_PER_TASK)))
+    tasks = max(math.ceil(size / _MOST_ROWS_PER_TASK), math.ceil(math.sqrt(size / _ROWS_OF_ONE_TASK)))
     weight = F.when(F.col("label") == 1, balance.positive_weight).otherwise(1.0)
     laid_out = train.repartition(tasks, "acct").sortWithinPartitions("acct")
     return TrainingSet(laid_out.withColumns({"weight": weight, "inputs": _input_vector(scaler)}), scaler)
@@ -135,18 +160,38 @@ def fit_with_early_stopping(
 ) -> EarlyStoppedFit:
     """Grow trees until the log loss of the labelled ``validation`` accounts stops improving.
 
-    MLlib can neither wait out a plateau nor continue a fit. So trees are grown in batches that double
-    until the patience runs out within one, which costs less than twice the last batch.
+    MLlib can neither wait out a plateau nor continue a fit. So ever longer fits are made until the patience runs out
+    within one. All of them together grow fewer than twice the trees of the last.
     """
-    trees = min(4 * stopping.patience, stopping.max_rounds)
-    while True:
-        bundle = fit(training, replace(settings, trees=trees)).to_bundle(validation.sparkSession)
-        outcome = early_stopping(loss_curve(validation, bundle), stopping.patience).first()
-        if outcome is None:
-            raise DataCheckError("early stopping needs validation accounts")
-        if outcome.stopped or trees == stopping.max_rounds:
-            return EarlyStoppedFit(bundle.first_trees(outcome.stop_round), outcome.best_round, validation)
-        trees = min(2 * trees, stopping.max_rounds)
+    trees = _attempt_size(4 * stopping.patience, stopping)
+    with training.kept():
+        while True:
+            bundle = fit(training, replace(settings, trees=trees)).to_bundle(validation.sparkSession)
+            curve = loss_curve(validation, bundle)
+            outcome = early_stopping(curve, stopping.patience).first()
+            if outcome.best_round is None:
+                raise DataCheckError("early stopping needs validation accounts")
+            if outcome.stopped or trees == stopping.max_rounds:
+                break
+            trees = next_attempt([row.log_loss for row in curve.collect()], stopping)
+    if not outcome.stopped:
+        _log.warning("the fit reached max_rounds = %d before its patience ran out", trees)
+    ended_by = "patience" if outcome.stopped else "max_rounds"
+    return EarlyStoppedFit(bundle.first_trees(outcome.stop_round), outcome.best_round, ended_by, validation)
+
+
+def next_attempt(losses: Sequence[float], stopping: StoppingSettings) -> int:
+    """How many trees to try after a fit with these losses: at least twice as many, or until its slope would vanish."""
+    quarter = max(len(losses) // 4, 1)
+    earlier_gain, last_gain = losses[-1 - 2 * quarter] - losses[-1 - quarter], losses[-1 - quarter] - losses[-1]
+    if last_gain <= 0:
+        return _attempt_size(2 * len(losses), stopping)
+    to_go = quarter * last_gain / (earlier_gain - last_gain) if earlier_gain > last_gain else math.inf
+    return _attempt_size(max(2 * len(losses), len(losses) + to_go + stopping.patience), stopping)
+
+
+def _attempt_size(wanted: float, stopping: StoppingSettings) -> int:
+    return stopping.max_rounds if wanted > stopping.max_rounds // 2 else math.ceil(wanted)
 
 
 def _input_vector(scaler: Scaler) -> Column:

@@ -6,24 +6,46 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict, fields, replace
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgersift.concurrency import run_concurrently
 from ledgersift.errors import DataCheckError
+from ledgersift.functions.statistics import checksum
 from ledgersift.operators.metrics import auc_and_log_loss
 from ledgersift.operators.training import TrainingSet, fit
 from ledgersift.settings import SEARCH_BOUNDS, SearchSettings, TreeSettings
 from ledgersift.sources.tables import small_table
 from ledgersift.sources.workspace import materialize, short_lived_tables
-from ledgersift.stores.tables import BatchTable
+from ledgersift.stores.tables import BatchTable, stamp_of
 
 _log = logging.getLogger(__name__)
 
 _SETTINGS = [f"{entry.name} {'int' if isinstance(entry.default, int) else 'double'}" for entry in fields(TreeSettings)]
-_TRIALS = f"iteration int, particle int, {', '.join(_SETTINGS)}, auc double"
+_TRIALS = f"iteration int, particle int, {', '.join(_SETTINGS)}, auc double, accounts string, sketch array<double>"
+
+
+class _Fingerprint(NamedTuple):
+    """Tells training sets apart: a digest of accounts, labels and folds, and a randomly weighted sum per feature.
+
+    Features are sums whose last bits depend on the order of the ledger, so they cannot be hashed.
+    """
+
+    accounts: str
+    sketch: list[float]
+
+    @classmethod
+    def of(cls, training: TrainingSet) -> _Fingerprint:
+        names = [entry.feature for entry in training.scaler]
+        sums = [F.sum(F.xxhash64("acct") / 2.0**63 * F.asinh(name)) for name in names]
+        size, total, *sketch = training.rows.agg(F.count("*"), checksum("acct", "label", "fold"), *sums).first()
+        return cls(stamp_of(size, total, names), [value or 0.0 for value in sketch])
+
+    def matches(self, trial: Row) -> bool:
+        return trial.accounts == self.accounts and np.allclose(trial.sketch, self.sketch, rtol=1e-10, atol=1e-9)
 
 
 def cross_validate(training: TrainingSet, settings: TreeSettings, folds: int) -> tuple[DataFrame, float | None]:
@@ -33,9 +55,10 @@ def cross_validate(training: TrainingSet, settings: TreeSettings, folds: int) ->
     None if a fold lacks a label.
     """
     spark, fold = training.rows.sparkSession, F.col("fold")
-    models = run_concurrently(spark, [partial(fit, training.where(fold != k), settings) for k in range(folds)])
-    parts = [model.score(training.rows.where(fold == k)) for k, model in enumerate(models)]
-    scored = materialize(reduce(DataFrame.unionByName, parts).select("acct", "label", "fold", "score"))
+    with training.kept():
+        models = run_concurrently(spark, [partial(fit, training.where(fold != k), settings) for k in range(folds)])
+        parts = [model.score(training.rows.where(fold == k)) for k, model in enumerate(models)]
+        scored = materialize(reduce(DataFrame.unionByName, parts).select("acct", "label", "fold", "score"))
 
     measured = {row.fold: row.auc for row in auc_and_log_loss(scored, ["fold"]).collect()}
     aucs = [measured.get(k) for k in range(folds)]
@@ -60,11 +83,11 @@ def swarm_search(
 
     Each trial is stored in ``trials_dir`` as soon as it ends. The swarm's path follows from its seed
     and the trials' results, so a search of the same accounts on that folder retraces it without refitting.
+    If the accounts, their labels, folds or features differ, the stored trials are withdrawn and it starts afresh.
     The swarm's best is updated between iterations, so the trials of an iteration can run concurrently.
     """
     spark = training.rows.sparkSession
     table = BatchTable(spark, trials_dir, _TRIALS)
-    finished = {(row.iteration, row.particle): row for row in table.read().collect()}
 
     def trial(iteration: int, particle: int, settings: TreeSettings) -> float:
         if earlier := finished.get((iteration, particle)):
@@ -73,29 +96,19 @@ def swarm_search(
             auc = earlier.auc
         else:
             auc = objective(training, settings, search.folds)
-            record = small_table(spark, [(iteration, particle, *asdict(settings).values(), auc)], _TRIALS)
+            record = small_table(spark, [(iteration, particle, *asdict(settings).values(), auc, *fingerprint)], _TRIALS)
             table.append(record, iteration * search.particles + particle)
         _log.info("iteration %d, particle %d: AUC %s with %s", iteration, particle, auc, settings)
         return -np.inf if auc is None else auc
 
-    # The swarm flies in the unit cube, so that settings of very different sizes move alike.
-    random = np.random.default_rng(search.seed)
-    shape = (search.particles, len(search.bounds))
-    positions, velocities = random.random(shape), random.uniform(-0.5, 0.5, shape)
-    visited, results = [], []
-    for iteration in range(search.iterations + 1):
-        candidates = [_settings_at(position, base, search) for position in positions]
-        trials = [partial(trial, iteration, particle, settings) for particle, settings in enumerate(candidates, 1)]
-        visited.append(positions)
-        results.append(run_concurrently(spark, trials, search.parallel_trials))
-
-        own_best, swarm_best = _best_positions(np.array(visited), np.array(results))
-        velocities = (
-            search.inertia * velocities
-            + search.own_pull * random.random(shape) * (own_best - positions)
-            + search.swarm_pull * random.random(shape) * (swarm_best - positions)
-        )
-        positions = np.clip(positions + velocities, 0, 1)
+    with training.kept():
+        fingerprint = _Fingerprint.of(training)
+        finished = {(row.iteration, row.particle): row for row in table.read().collect()}
+        if not all(map(fingerprint.matches, finished.values())):
+            _log.warning("the trials in %s are of other data, so the search starts afresh", trials_dir)
+            table.retract(since=0)
+            finished.clear()
+        _fly(spark, trial, base, search)
     return rank_trials(table.read().where(F.col("iteration") <= search.iterations))
 
 
@@ -121,6 +134,29 @@ def best_settings(ranked_trials: DataFrame, base: TreeSettings) -> TreeSettings:
     return replace(base, **ranked_trials.where("is_best").select(*SEARCH_BOUNDS).first().asDict())
 
 
+def _fly(
+    spark: SparkSession, trial: Callable[[int, int, TreeSettings], float], base: TreeSettings, search: SearchSettings
+) -> None:
+    """Move the swarm through the unit cube, where settings of very different sizes move alike."""
+    random = np.random.default_rng(search.seed)
+    shape = (search.particles, len(search.bounds))
+    positions, velocities = random.random(shape), random.uniform(-0.5, 0.5, shape)
+    visited, results = [], []
+    for iteration in range(search.iterations + 1):
+        candidates = [_settings_at(position, base, search) for position in positions]
+        trials = [partial(trial, iteration, particle, settings) for particle, settings in enumerate(candidates, 1)]
+        visited.append(positions)
+        results.append(run_concurrently(spark, trials, search.parallel_trials))
+
+        own_best, swarm_best = _best_positions(np.array(visited), np.array(results))
+        velocities = (
+            search.inertia * velocities
+            + search.own_pull * random.random(shape) * (own_best - positions)
+            + search.swarm_pull * random.random(shape) * (swarm_best - positions)
+        )
+        positions = np.clip(positions + velocities, 0, 1)
+
+
 def _settings_at(position: np.ndarray, base: TreeSettings, search: SearchSettings) -> TreeSettings:
     values = {name: float(np.interp(x, (0, 1), bounds)) for (name, bounds), x in zip(search.bounds.items(), position)}
     settings = replace(base, trees=search.trees, **values)

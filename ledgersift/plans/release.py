@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from ledgersift.model import ModelBundle, Scaler
 from ledgersift.operators.metrics import best_threshold, classification_report, evaluation_summary
@@ -28,7 +29,7 @@ class Release:
         bundle: The model as read back from storage.
         fit: The fit that it came from.
         test_scores: The test accounts with the ``score`` that they got before saving.
-        metrics: The ``evaluation_summary`` of those scores.
+        metrics: The ``evaluation_summary`` of those scores, the number of ``trees``, and what the fit was ``ended_by``.
     """
 
     bundle: ModelBundle
@@ -59,7 +60,8 @@ def release_model(
     fit = fit_with_early_stopping(training, watched, settings.trees, settings.stopping)
 
     scores = materialize(with_default_prediction(with_scores(test, fit.best)))
-    summary = evaluation_summary(scores, ["model_id"])
+    ending = {"trees": F.lit(fit.best_round), "ended_by": F.lit(fit.ended_by)}
+    summary = evaluation_summary(scores, ["model_id"]).withColumns(ending)
     metrics = summary.first()
     chosen = metrics if validation is None else best_threshold(with_scores(validation, fit.best)).first()
     write_summary(small_table(spark, [metrics], summary.schema.toDDL()), f"{folder}/metrics/summary")

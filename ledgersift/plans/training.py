@@ -1,15 +1,19 @@
-"""Jobs that train a classifier. They default to small budgets; pass ``RunSettings()`` for the full ones."""
+"""Jobs that train a classifier. They default to the full budgets, which take hours; see ``ledgersift.quick``."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift.functions.statistics import sigmoid
+from ledgersift.functions.trees import margin
 from ledgersift.operators import explanation
 from ledgersift.operators.features import account_features, with_label
 from ledgersift.operators.history import greatest_day
+from ledgersift.operators.metrics import auc_and_log_loss
 from ledgersift.operators.preprocessing import fit_preprocessor, fit_scaler
 from ledgersift.operators.rules import RULES, rule_flags
 from ledgersift.operators.sampling import held_out_rows, stratified_folds, training_rows
@@ -19,13 +23,14 @@ from ledgersift.operators.tuning import cross_validate
 from ledgersift.plans.common import DataFolder, output_folder
 from ledgersift.plans.release import release_model, search_settings
 from ledgersift.schemas import FEATURES
-from ledgersift.settings import QUICK, RunSettings
-from ledgersift.sources.bundles import bundle_table
+from ledgersift.settings import RunSettings
+from ledgersift.sources.bundles import bundle_table, current_bundle
 from ledgersift.sources.outputs import new_run_folder
 from ledgersift.sources.workspace import keeps_only_result, materialize
+from ledgersift.stores.tables import publish, stamp_of
 
 
-def train_classifier(spark: SparkSession, data_dir: str, settings: RunSettings = QUICK) -> DataFrame:
+def train_classifier(spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings()) -> DataFrame:
     """Fit class-weighted boosted trees on the training senders, and score every sender.
 
     ``score`` is the probability of label 1 under balanced classes, and ``prediction`` is 1 above 0.5.
@@ -35,7 +40,7 @@ def train_classifier(spark: SparkSession, data_dir: str, settings: RunSettings =
     return model.score(accounts).select("acct", "label", "split", "score", "prediction")
 
 
-def early_stopping_fit(spark: SparkSession, data_dir: str, settings: RunSettings = QUICK) -> DataFrame:
+def early_stopping_fit(spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings()) -> DataFrame:
     """Train until the test loss stops improving, and return the curve that chose the number of trees.
 
     One row per boosting round up to the stop. ``is_best`` marks the last tree that the model keeps.
@@ -47,7 +52,7 @@ def early_stopping_fit(spark: SparkSession, data_dir: str, settings: RunSettings
     return curve.withColumns({"patience": F.lit(stopping.patience), "max_rounds": F.lit(stopping.max_rounds)})
 
 
-def cross_validated_auc(spark: SparkSession, data_dir: str, settings: RunSettings = QUICK) -> DataFrame:
+def cross_validated_auc(spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings()) -> DataFrame:
     """Judge one choice of settings by scoring every training sender with a model that has not seen it.
 
     One row per training sender with its ``fold``, ``score``, that fold's ``fold_auc`` and the ``mean_auc``.
@@ -59,7 +64,7 @@ def cross_validated_auc(spark: SparkSession, data_dir: str, settings: RunSetting
 
 
 def tune_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = RunSettings()
 ) -> DataFrame:
     """Search for the settings with the best cross-validated AUC. The same ``output_dir`` resumes a search.
 
@@ -71,7 +76,7 @@ def tune_classifier(
 
 
 def train_model_bundle(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = RunSettings()
 ) -> DataFrame:
     """Fit and save the final model, and score the test senders both before saving and after reloading.
 
@@ -93,7 +98,42 @@ def train_model_bundle(
     )
 
 
-def trained_tree_nodes(spark: SparkSession, data_dir: str, settings: RunSettings = QUICK) -> DataFrame:
+def retrain_and_promote_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """Train a candidate, and make it the serving model only if it beats the current one on the test senders.
+
+    ``<output_dir>/models`` becomes a copy of the saved models, with the candidate as the next version if it has the
+    strictly higher AUC, and ``promotion`` records the decision. Both are published whole or not at all, and a rerun
+    with the same outcome writes neither again. One row per test sender, scored by the current model, the candidate,
+    and the serving model as it reloads from that copy.
+    """
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, output_dir)
+    accounts, saved = data.split_features(), data.models()
+    release = release_model(accounts, fit_preprocessor(training_rows(accounts)), settings, new_run_folder(spark, folder))
+    current, candidate = saved[-1], replace(release.bundle, model_id=saved[-1].model_id + 1)
+    scored = materialize(release.test_scores.withColumn("current_score", sigmoid(margin(current))))
+    current_auc = auc_and_log_loss(scored.selectExpr("label", "current_score AS score")).first().auc
+    promoted = current_auc is not None and release.metrics.auc > current_auc
+
+    models = data.table("saved_models")
+    if promoted:
+        models = models.unionByName(bundle_table(spark, candidate))
+    stamp = stamp_of(saved, promoted and candidate)
+    serving = current_bundle(publish(models, f"{folder}/models", stamp=stamp), f"{folder}/models")
+    decision = {
+        "current_auc": F.lit(current_auc).cast("double"),
+        "candidate_auc": F.lit(release.metrics.auc).cast("double"),
+        "promoted": F.lit(promoted),
+        "serving_model_id": F.lit(serving.model_id).cast("long"),
+    }
+    record = spark.range(1).withColumns(decision).drop("id")
+    publish(record, f"{folder}/promotion", stamp=stamp_of(stamp, current_auc, release.metrics.auc))
+    compared = scored.withColumns({**decision, "serving_score": sigmoid(margin(serving))})
+    return compared.selectExpr("acct", "label", "current_score", "score AS candidate_score", *decision, "serving_score")
+
+
+def trained_tree_nodes(spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings()) -> DataFrame:
     """Train a classifier and list all its splits and leaves, with each feature's mean gain, for audit."""
     bundle = _fit_on(training_rows(DataFolder(spark, data_dir).split_features()), settings).to_bundle(spark)
     nodes = explanation.with_feature_gain(explanation.tree_nodes(bundle_table(spark, bundle)))
@@ -102,7 +142,7 @@ def trained_tree_nodes(spark: SparkSession, data_dir: str, settings: RunSettings
     )
 
 
-def explain_trained_model(spark: SparkSession, data_dir: str, settings: RunSettings = QUICK) -> DataFrame:
+def explain_trained_model(spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings()) -> DataFrame:
     """Train a classifier and divide each training sender's log-odds among its features.
 
     One row per sender and feature; ``base_value`` plus a sender's Shapley values ``phi`` is its ``margin``.
@@ -112,7 +152,7 @@ def explain_trained_model(spark: SparkSession, data_dir: str, settings: RunSetti
 
 
 def retrain_on_top_features(
-    spark: SparkSession, data_dir: str, settings: RunSettings = QUICK, count: int = 5
+    spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings(), count: int = 5
 ) -> DataFrame:
     """Train a slimmer classifier on the features that the current model relies on most; score the test senders."""
     data = DataFolder(spark, data_dir)
@@ -125,7 +165,7 @@ def retrain_on_top_features(
 
 
 @keeps_only_result
-def hybrid_rule_model(spark: SparkSession, data_dir: str, settings: RunSettings = QUICK) -> DataFrame:
+def hybrid_rule_model(spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings()) -> DataFrame:
     """Train on the screening rules beside the features, so that each score comes with the rules that fired."""
     data = DataFolder(spark, data_dir)
     accounts = data.split_features()
@@ -137,7 +177,7 @@ def hybrid_rule_model(spark: SparkSession, data_dir: str, settings: RunSettings
 
 
 def future_alert_backtest(
-    spark: SparkSession, data_dir: str, settings: RunSettings = QUICK, days: int = 30
+    spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings(), days: int = 30
 ) -> DataFrame:
     """Train on what was known ``days`` ago, and set the unflagged senders' scores against later alerts.
 

@@ -98,7 +98,7 @@ class RunSettings:
         return cls(**{name: sections[name](**values) for name, values in given.items()})
 
 
-# Small budgets that give a usable model in seconds. The ready-made jobs use them unless told otherwise.
+# Small budgets that give a first model in seconds. They apply only where they are asked for.
 QUICK = RunSettings(
     trees=TreeSettings(trees=12),
     stopping=StoppingSettings(patience=5, max_rounds=20),

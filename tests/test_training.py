@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import shutil
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from ledgersift import quick
 from ledgersift.errors import DataCheckError
 from ledgersift.operators import tuning
 from ledgersift.operators.metrics import THRESHOLDS
 from ledgersift.operators.preprocessing import fit_scaler
 from ledgersift.operators.scoring import with_scores
-from ledgersift.operators.training import TrainingSet, fit, fit_with_early_stopping, training_set
+from ledgersift.operators.training import TrainingSet, fit, fit_with_early_stopping, next_attempt, training_set
 from ledgersift.plans import training
 from ledgersift.plans.explanation_sql import ATTRIBUTION_RANK
 from ledgersift.plans.features_sql import ACCOUNT_FEATURES, features_of
@@ -21,7 +26,8 @@ from ledgersift.plans.preparation_sql import PREPROCESS_FEATURES, STRATIFIED_SPL
 from ledgersift.plans.release import release_model
 from ledgersift.schemas import FEATURES
 from ledgersift.settings import QUICK, SEARCH_BOUNDS, RunSettings, SearchSettings, StoppingSettings, TreeSettings
-from tests.support import assert_same_rows, auc, duck, sql_frame
+from ledgersift.stores.tables import read_published
+from tests.support import assert_same_rows, auc, duck, plan_of, sql_frame
 
 TOY = "acct string, signal double, noise double, label int"
 
@@ -79,6 +85,47 @@ def test_early_stopping_ends_on_a_plateau_and_not_before(table, validation_error
     expected = [(number, number == best_round) for number in range(1, last_round + 1)]
     assert_same_rows(stopped.curve().select("round_no", "is_best"), expected)
     assert stopped.best.trees == best_round
+    assert stopped.ended_by == ("max_rounds" if last_round == 6 else "patience")
+
+
+@pytest.mark.parametrize("loss", [lambda n: 1 / n, lambda n: 0.99**n, lambda n: 1 - n / 9_999, lambda n: n % 7])
+def test_reaching_the_cap_costs_less_than_twice_its_trees(loss):
+    attempts = [400]
+    while attempts[-1] < 5_000:
+        attempts.append(next_attempt([loss(n) for n in range(1, attempts[-1] + 1)], StoppingSettings()))
+    assert attempts[-1] == 5_000 and sum(attempts) < 10_000
+
+
+def test_a_seed_gives_the_same_model_on_two_cores_and_on_eight(spark):
+    def scores(cores: int):
+        accounts = spark.range(0, 25_000, numPartitions=cores).selectExpr(
+            "string(id) AS acct", "sin(id) AS signal", "cos(3 * id) AS noise", "int(sin(id) > pmod(hash(id), 9) / 4) AS label"
+        )
+        with mock.patch.object(SparkContext, "defaultParallelism", cores):
+            prepared = training_set(accounts, fit_scaler(accounts, ["signal", "noise"]))
+            return fit(prepared, TreeSettings(trees=3)).score(accounts).select("acct", "score")
+
+    assert_same_rows(scores(2), scores(8))
+
+
+def test_a_search_lays_out_its_accounts_once_and_reuses_trials_only_for_the_same_data(table, tmp_path):
+    accounts = table(toy_accounts(1, 0), TOY).withColumn("fold", F.expr("int(acct) % 3"))
+    scaler, results = fit_scaler(accounts, ["signal"]), iter(range(9))
+
+    def count_trials(prepared, _settings, _folds) -> float:
+        assert "InMemoryTableScan" in plan_of(prepared.where(F.col("fold") != 0).rows)
+        return float(next(results))
+
+    def searched(rows) -> float:
+        prepared, search = TrainingSet(rows, scaler), SearchSettings(particles=1, iterations=0)
+        result = tuning.swarm_search(prepared, TreeSettings(), search, str(tmp_path), count_trials).first().auc
+        assert not prepared.rows.is_cached
+        return result
+
+    assert [searched(accounts), searched(accounts.repartition(3))] == [0, 0]
+    for trial, name in enumerate(["signal", "label", "fold", "acct"], 1):
+        accounts = accounts.withColumn(name, F.expr(f"if(acct = '7', CAST(999 AS {dict(accounts.dtypes)[name]}), {name})"))
+        assert searched(accounts) == trial
 
 
 def test_separate_validation_accounts_keep_test_labels_out_of_the_model(table, tmp_path):
@@ -105,7 +152,7 @@ def test_the_swarm_climbs_and_resumes_without_repeating_trials(spark, tmp_path):
 
     def run_search(seed: int = 42):
         search = SearchSettings(particles=4, iterations=5, parallel_trials=1, seed=seed)
-        unused = TrainingSet(spark.range(0), ())
+        unused = TrainingSet(spark.range(1).selectExpr("id AS acct", "0 AS label", "0 AS fold"), ())
         return tuning.swarm_search(unused, TreeSettings(), search, str(tmp_path), peak_at_middle_shares)
 
     with pytest.raises(OSError):
@@ -125,14 +172,14 @@ def test_the_swarm_climbs_and_resumes_without_repeating_trials(spark, tmp_path):
 
 
 def test_train_classifier(spark, data_dir, senders):
-    scored = training.train_classifier(spark, data_dir).toPandas()
+    scored = quick.train_classifier(spark, data_dir).toPandas()
     assert_same_rows(scored[["acct", "label", "split"]].values, senders[["label", "split"]].itertuples())
     assert (scored.prediction == (scored.score > 0.5)).all()
     assert_good_scores(senders.query("split == 'test'"), scored.query("split == 'test'"))
 
 
 def test_early_stopping_fit(spark, data_dir, senders):
-    curve = training.early_stopping_fit(spark, data_dir).toPandas().set_index("round_no").sort_index()
+    curve = quick.early_stopping_fit(spark, data_dir).toPandas().set_index("round_no").sort_index()
     best = curve.log_loss.idxmin()
     assert list(curve.index) == list(range(1, min(best + QUICK.stopping.patience, QUICK.stopping.max_rounds) + 1))
     assert list(curve.index[curve.is_best]) == [best]
@@ -140,7 +187,7 @@ def test_early_stopping_fit(spark, data_dir, senders):
 
 
 def test_cross_validated_auc(spark, data_dir, senders):
-    scored = training.cross_validated_auc(spark, data_dir).toPandas()
+    scored = quick.cross_validated_auc(spark, data_dir).toPandas()
     exact = pd.Series({fold: auc(rows.label, rows.score) for fold, rows in scored.groupby("fold")})
     assert list(exact.index) == [0, 1, 2]
     assert np.allclose(scored.fold_auc, exact[scored.fold]) and np.allclose(scored.mean_auc, exact.mean())
@@ -148,7 +195,7 @@ def test_cross_validated_auc(spark, data_dir, senders):
 
 
 def test_tune_classifier(spark, data_dir, senders, tmp_path):
-    trials = training.tune_classifier(spark, data_dir, str(tmp_path)).toPandas()
+    trials = training.tune_classifier(spark, data_dir, str(tmp_path), QUICK).toPandas()
     assert sorted(zip(trials.iteration, trials.particle)) == [(0, 1), (0, 2), (1, 1), (1, 2)]
     assert all(trials[name].between(*bounds).all() for name, bounds in SEARCH_BOUNDS.items())
     assert_beats_single_features(senders.query("split == 'train'"), trials.auc[trials.is_best].item())
@@ -157,7 +204,7 @@ def test_tune_classifier(spark, data_dir, senders, tmp_path):
 
 
 def test_train_model_bundle(spark, data_dir, senders):
-    scored = training.train_model_bundle(spark, data_dir).toPandas()
+    scored = quick.train_model_bundle(spark, data_dir).toPandas()
 
     def f1(threshold: float) -> float:
         predicted = scored.score >= threshold
@@ -169,8 +216,26 @@ def test_train_model_bundle(spark, data_dir, senders):
     assert_good_scores(senders.query("split == 'test'"), scored)
 
 
+def test_a_candidate_is_promoted_once_and_only_if_it_is_better(spark, learnable_dir, tmp_path):
+    def retrain(data_dir: str) -> pd.DataFrame:
+        settings = RunSettings(stopping=StoppingSettings(patience=2, max_rounds=4))
+        return training.retrain_and_promote_model(spark, data_dir, f"{tmp_path}/out", settings).toPandas()
+
+    first, _ = retrain(learnable_dir), retrain(learnable_dir)
+    assert first.promoted.all() and set(first.serving_model_id) == {2} and first.serving_score.equals(first.candidate_score)
+    for side in ("current", "candidate"):
+        assert first[f"{side}_auc"].unique().item() == pytest.approx(auc(first.label, first[f"{side}_score"]))
+    assert len(list(tmp_path.glob("out/models/batch=*"))) == len(list(tmp_path.glob("out/promotion/batch=*"))) == 1
+
+    next_day = shutil.copytree(learnable_dir, tmp_path / "data", ignore=shutil.ignore_patterns("saved_models*"))
+    read_published(spark, f"{tmp_path}/out/models").write.parquet(f"{next_day}/saved_models.parquet")
+    tied = retrain(str(next_day))
+    assert not tied.promoted.any() and set(tied.serving_model_id) == {2} and tied.serving_score.equals(tied.current_score)
+    assert not read_published(spark, f"{tmp_path}/out/promotion").first().promoted
+
+
 def test_trained_tree_nodes(spark, data_dir, senders):
-    nodes = training.trained_tree_nodes(spark, data_dir).collect()
+    nodes = quick.trained_tree_nodes(spark, data_dir).collect()
     by_place, splits = {(node.tree, node.node): node for node in nodes}, [node for node in nodes if node.feature]
     assert len(by_place) == len(nodes) == 2 * len(splits) + QUICK.trees.trees
     for split in splits:
@@ -189,7 +254,7 @@ def test_trained_tree_nodes(spark, data_dir, senders):
 
 
 def test_explain_trained_model(spark, data_dir, senders):
-    explained = training.explain_trained_model(spark, data_dir).toPandas()
+    explained = quick.explain_trained_model(spark, data_dir).toPandas()
     train = senders.query("split == 'train'")
     raw = explained.pivot(index="acct", columns="feature", values="raw_value")
     assert sorted(raw.index) == sorted(train.index)
@@ -200,14 +265,14 @@ def test_explain_trained_model(spark, data_dir, senders):
 
 
 def test_retrain_on_top_features(spark, data_dir, senders):
-    scored = training.retrain_on_top_features(spark, data_dir).toPandas()
+    scored = quick.retrain_on_top_features(spark, data_dir).toPandas()
     ranking = sql_frame(data_dir, ATTRIBUTION_RANK).sort_values("shap_rank").feature
     assert set(scored.kept_features) == {",".join(ranking[:5])}
     assert_good_scores(senders.query("split == 'test'"), scored)
 
 
 def test_hybrid_rule_model_sees_no_alert_on_a_test_sender(spark, data_dir, senders):
-    scored = training.hybrid_rule_model(spark, data_dir).toPandas()
+    scored = quick.hybrid_rule_model(spark, data_dir).toPandas()
     tables = duck(data_dir)
     tables.execute(f"DELETE FROM alerts WHERE acct IN (SELECT acct FROM ({STRATIFIED_SPLIT}) WHERE split = 'test')")
     flags = tables.execute(RULE_FLAGS).df().drop(columns="rules_hit")
@@ -223,6 +288,6 @@ def test_future_alert_backtest(spark, data_dir):
             FROM ({features_of(f"(FROM transfers WHERE load_day <= {cut})")}) known
             WHERE NOT EXISTS (FROM alerts WHERE alerts.acct = known.acct AND alert_day <= {cut})""",
     ).set_index("acct")
-    scored = training.future_alert_backtest(spark, data_dir).toPandas()
+    scored = quick.future_alert_backtest(spark, data_dir).toPandas()
     assert list(scored.later_flagged) == list(unknown.label[scored.acct])
     assert_good_scores(unknown, scored)
