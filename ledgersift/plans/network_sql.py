@@ -84,3 +84,28 @@ FROM (
            (acct IN (SELECT acct FROM ({FLAGGED_NEIGHBOURS})))::INT AS flagged_contact
     FROM ({ACCOUNT_FEATURES}) LEFT JOIN newcomers USING (acct))
 """
+
+ROUND_TRIP_TRANSFERS = f"""
+WITH moves AS MATERIALIZED (
+    SELECT DISTINCT from_acct AS payer, to_acct AS payee, moment FROM ({LEDGER})
+    WHERE from_acct != to_acct AND amount > 0 AND moment IS NOT NULL),
+pairs AS MATERIALIZED (SELECT DISTINCT payer, payee FROM moves),
+paths AS MATERIALIZED (
+    SELECT p.payer AS a, p.payee AS b, q.payee AS c FROM pairs p JOIN pairs q ON q.payer = p.payee WHERE a != c),
+routes AS MATERIALIZED (
+    SELECT a, b, c, c AS d, a AS after_c FROM paths JOIN pairs ON payer = c AND payee = a
+    UNION ALL
+    SELECT p.a, p.b, p.c, q.b, q.b FROM paths p JOIN paths q ON q.a = p.c AND q.c = p.a WHERE p.b != q.b),
+trips AS (
+    SELECT a, b, c, d, one.moment AS began, coalesce(four.moment, if(c = d, three.moment, NULL)) AS ended
+    FROM routes JOIN moves one ON one.payer = a AND one.payee = b
+    ASOF JOIN moves two ON two.payer = b AND two.payee = c AND one.moment < two.moment
+    ASOF JOIN moves three ON three.payer = c AND three.payee = after_c AND two.moment < three.moment
+    ASOF LEFT JOIN moves four ON four.payer = after_c AND four.payee = a AND three.moment < four.moment)
+SELECT a AS first_acct, b AS second_acct, c AS third_acct, d AS last_acct, if(c = d, 3, 4) AS members,
+       (a IN {FLAGGED})::INT + (b IN {FLAGGED})::INT + (c IN {FLAGGED})::INT + (c != d AND d IN {FLAGGED})::INT
+           AS flagged_members,
+       trip[2] AS start_moment, trip[3] AS end_moment
+FROM (SELECT a, b, c, d, min([ended - began, began, ended]) AS trip FROM trips
+      WHERE ended - began <= 30 * 86400 GROUP BY a, b, c, d)
+"""

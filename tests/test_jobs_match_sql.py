@@ -23,7 +23,8 @@ def test_only_fitted_estimated_and_iterated_results_lack_sql():
     stated = {case.id for case in _cases()}
     tested_by_their_properties = ("training", "full_run", "estimates")
     others = {name for name, job in all_jobs().items() if not job.__module__.endswith(tested_by_their_properties)}
-    assert others - stated == {"stratified_folds", "box_cox_fit", "account_pagerank", "mule_ring_discovery"}
+    iterated = {"box_cox_fit", "account_pagerank", "mule_ring_discovery", "flagged_money_exposure"}
+    assert others - stated == {"stratified_folds", *iterated}
 
 
 @pytest.mark.parametrize(("job", "sql"), list(_cases()))
