@@ -7,6 +7,7 @@ are split where every such pre-tokenizer cuts, and only the words that a worker
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
 from collections.abc import Callable
@@ -24,8 +25,7 @@ from ledgersift.llm.batches import binary_column, byte_view, offsets_of, ranges,
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 3 << 20
-_WORDS_PER_CALL = 4_096
+_SLICE_BYTES = 5 << 20
 # A worker remembers this many words of at most this many bytes, which takes about 150 MB.
 _KNOWN_WORDS, _LONGEST_KNOWN = 1_000_000, 32
 
@@ -36,7 +36,9 @@ _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _VISIBLE = _ALPHANUMERIC + string.punctuation.encode()
 # Lead bytes C2 and E1 to E3 are left out, since they also begin Unicode white space.
 _WORD_START = _ALPHANUMERIC + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
-_PROBE = "It's 1,250.5 km.\nNext  line:\t(déjà vu)!\r\n\r\nÉnd   x; y?\n\n  z \n"
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+_PROBE = f"{_LETTERS} {_LETTERS[::-1]} It's 1,250.5 km.\nNext  line:\t(déjà vu)!\r\n\r\nÉnd   x; y?\n\n  z \n"
 
 
 @dataclass(frozen=True)
@@ -60,9 +62,14 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known = {_END: array("I", [end_id]).tobytes()}
+        self._model = self._tokenizer.model
+        self._spelling = {ord(" "): self._spelled(" a")[:-1], **{ord(letter): self._spelled(letter) for letter in _LETTERS}}
+
+        probe = _PROBE + " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         self._by_word = True
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._by_word = self.encode(pa.array([_PROBE])).ids.tolist() == [*whole, end_id]
+        self._by_word = self.encode(pa.array([probe])).ids.tolist() == [*whole, end_id]
+        self._known = {_END: self._known[_END]}
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode one or more texts, none of them null."""
@@ -81,7 +88,8 @@ class WordEncoder:
         cuts = np.flatnonzero(is_cut)
 
         coded = binary_column(data, cuts).dictionary_encode()
-        id_bytes, byte_offsets = byte_view(pa.array(self._ids_of(coded.dictionary.to_pylist()), pa.binary()))
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        id_bytes, byte_offsets = byte_view(pa.array(self._ids_of(words), pa.binary()))
         id_offsets, word = byte_offsets // ID_TYPE.itemsize, coded.indices.to_numpy()
         sizes = np.diff(id_offsets)[word]
         ends = sizes.cumsum()
@@ -95,16 +103,25 @@ class WordEncoder:
             # The words that were met first are mostly the frequent ones.
             self._known = dict(islice(self._known.items(), _KNOWN_WORDS * 3 // 4))
         found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            texts = [words[place].decode() for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[place] = array("I", encoding.ids).tobytes()
-                if len(words[place]) <= _LONGEST_KNOWN:
-                    self._known[words[place]] = found[place]
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = words[place]
+            found[place] = array("I", self._look_up(word.decode())).tobytes()
+            if len(word) <= _LONGEST_KNOWN:
+                self._known[word] = found[place]
         return found
 
+    def _look_up(self, word: str) -> list[int]:
+        """A run of letters is a single pre-token, so it can go straight to the model, which is four times as fast."""
+        if self._by_word and _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+        return self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+
+    def _spelled(self, text: str) -> str:
+        """The text as the tokenizer would hand it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
+
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[], WordEncoder]:
     """A function that gives a task its worker's encoder. The vocabulary file is read here and broadcast.

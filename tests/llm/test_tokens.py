@@ -16,7 +16,7 @@ from ledgersift.llm.jobs import PACKING_TOKENIZER, RECORD_TOKENIZER, tokenizer_p
 from ledgersift.llm.tokens import WordEncoder
 from tests.llm.made_up import prose
 
-FRAGMENTS = [*" \n\n\t\r.,!'sAé1< \u0085 　́Σİ日\x00\x1c", "  ", "'ll", "the", "<|endoftext|>", "😀"]
+FRAGMENTS = [*" \n\n\t\r.,!'sAéÉßµª×1< \u0085 　́Σİ日\x00\x1c", "  ", "'ll", "the", "<|endoftext|>", "😀"]
 
 
 @pytest.fixture(scope="module", params=[PACKING_TOKENIZER, RECORD_TOKENIZER])
