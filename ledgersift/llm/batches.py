@@ -61,6 +61,11 @@ def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     return slices(byte_sizes(texts) + 1, limit)
 
 
+def text_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into ``text_slices`` of their column ``text``."""
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """Batches that are sorted by numeric keys, cut anew so that no group of equal keys is split."""
     held: list[pa.RecordBatch] = []

@@ -102,7 +102,9 @@ class CapFilters:
         return pa.ListArray.from_arrays(offsets, filters[np.argsort(rows, kind="stable")])
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.995, seed: int = 42) -> DataFrame:
+def near_duplicate_vectors(
+    vectors: DataFrame, threshold: float = 0.9, recall: float = 0.995, seed: int = 42
+) -> DataFrame:
     """Per row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` (the least id reached) and ``kept``.
 
     Two rows link if they share a filter and their cosine in double precision is at least ``threshold``. No link is
@@ -147,7 +149,8 @@ def _links(distinct: DataFrame, threshold: float, recall: float, seed: int) -> D
     tiled = (
         assign_tiles(decoded.selectExpr("node", "explode(filters) AS bucket"), BLOCK_ROWS)
         .join(decoded.join(distinct, "node"), "node")
-        .selectExpr("bucket", "tile", "side", "node", "copies", "embedding", "filter(filters, f -> f < bucket) AS earlier")
+        .withColumn("earlier", F.expr("filter(filters, other -> other < bucket)"))
+        .drop("filters", "first_id")
     )
     return compare_tiles(tiled, partial(_verify, threshold), _LINKS)
 

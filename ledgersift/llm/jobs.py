@@ -44,7 +44,8 @@ def with_ids_digest(rows: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     pieces = pack_documents(read_documents(spark, data_dir), tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
-    return with_ids_digest(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return with_ids_digest(pieces).select(columns)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,8 +116,10 @@ def train_language_model(labelled: DataFrame, order: int = 4, max_nodes: int = 2
             raise DataCheckError(f"lang has more than {MAX_LANGUAGES} values")
         kept = _most_frequent(nodes, max_nodes // max(len(languages), 1)).toArrow()
 
-    tables = {lang: kept.filter(pc.field("lang") == lang) for lang in languages}
-    trees = {lang: ContextTree(own["node"].to_numpy(), own["n"].to_numpy(), order) for lang, own in tables.items() if own}
+    trees = {}
+    for lang in languages:
+        if own := kept.filter(pc.field("lang") == lang):
+            trees[lang] = ContextTree(own["node"].to_numpy(), own["n"].to_numpy(), order)
     return LanguageModel(trees, order)
 
 
@@ -139,7 +141,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for rows in (lettered[part] for part in slices(byte_sizes(texts)[lettered], _SLICE_BYTES)):
             bits = model.code_lengths(texts.take(rows))
             best[rows], score[rows] = bits.argmin(axis=0), 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
-        return pa.StructArray.from_arrays([pa.array([*languages, UNDETERMINED]).take(best), score], ["lang_pred", "score"])
+        names = pa.array([*languages, UNDETERMINED]).take(best)
+        return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])
 
     return with_fields(docs, predict(valid_text()))
 

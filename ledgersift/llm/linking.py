@@ -30,10 +30,10 @@ def assign_tiles(members: DataFrame, block_rows: int) -> DataFrame:
         HotKeys.from_sizes(sizes, "count", "bucket")
         .join(members, sizes, "bucket", spread_by="node")
         .withColumn("blocks", F.expr(f"(count - 1) DIV {block_rows} + 1"))
-        .withColumns({"own": F.expr("pmod(xxhash64(node), blocks)"), "other": F.expr("explode(sequence(0, blocks - 1))")})
-        .selectExpr(
-            *members.columns, "least(own, other) * blocks + greatest(own, other) AS tile", "int(sign(own - other)) AS side"
-        )
+        .withColumn("own", F.expr("pmod(xxhash64(node), blocks)"))
+        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        .withColumn("tile", F.expr("least(own, other) * blocks + greatest(own, other)"))
+        .selectExpr(*members.columns, "tile", "int(sign(own - other)) AS side")
     )
 
 
@@ -56,7 +56,9 @@ def compare_tiles(
     return tiled.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile").mapInArrow(run, schema)
 
 
-def tile_links(left: pa.RecordBatch, right: pa.RecordBatch, linked: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def tile_links(
+    left: pa.RecordBatch, right: pa.RecordBatch, linked: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The nodes of a tile, and the places among them of both ends of each link in a matrix of left by right."""
     if left is right:
         return left["node"], *np.nonzero(np.triu(linked, 1))
@@ -80,5 +82,8 @@ def with_component_id(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to distinct ``node`` rows their component's ``root`` node, and its least ``first_id`` as ``component_id``."""
     roots = connected_components(links.toDF("from_acct", "to_acct")).toDF("node", "root")
     rooted = materialize(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    components = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("nodes")))
-    return HotKeys.from_sizes(components, "nodes", "root").join(rooted, components, "root", spread_by="node").drop("nodes")
+    components = materialize(
+        rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("nodes"))
+    )
+    giants = HotKeys.from_sizes(components, "nodes", "root")
+    return giants.join(rooted, components.drop("nodes"), "root", spread_by="node")

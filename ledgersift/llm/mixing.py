@@ -19,7 +19,9 @@ from ledgersift.sources.workspace import materialize, short_lived_tables
 # The plan has a row for each source and power of two in document size. It is collected and broadcast.
 MAX_PLAN_ROWS = 200_000
 
-_PLAN = "source string, band int, source_no int, source_size long, target double, certain long, odds double, room double"
+_PLAN = (
+    "source string, band int, source_no int, source_size long, target double, certain long, odds double, room double"
+)
 
 Source = str | None
 

@@ -15,7 +15,9 @@ from ledgersift.llm.batches import binary_column, byte_sizes, groups, offsets_of
 from ledgersift.llm.shards import SHARD_BYTES, ordered_shards
 from ledgersift.llm.tokens import ID_TYPE, Encoded, shared_encoder
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, doc_no long, ids binary"
+_PIECES = (
+    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, doc_no long, ids binary"
+)
 _NUMBERS_PER_SHARD = 1 << 32
 
 
@@ -135,7 +137,9 @@ def _candidates(encoded: Encoded, penalties: CutPenalties, length: int) -> tuple
     return positions.tolist(), penalty[positions].tolist()
 
 
-def _pieces(doc_ids: pa.Array, encoded: Encoded, cuts: np.ndarray, first_sequence: int, first_doc: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, encoded: Encoded, cuts: np.ndarray, first_sequence: int, first_doc: int
+) -> pa.RecordBatch:
     doc_bounds = np.concatenate([[0], encoded.doc_ends])
     bounds = np.union1d(doc_bounds, cuts)
     starts = bounds[:-1]

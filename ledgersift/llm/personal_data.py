@@ -154,8 +154,11 @@ def _reconcile(text: str, tagged: list[_Scored], base: list[Span]) -> list[Span]
     for span in base:
         taken[span.start : span.end] = True
     whole = [(_whole_words(text, span), score) for span, score in joined]
-    free = [(span, score) for span, score in whole if not taken[span.start : span.end].any()]
-    return heaviest_disjoint((span, score) for span, score in free if _is_plausible(span.kind, text[span.start : span.end]))
+    return heaviest_disjoint(
+        (span, score)
+        for span, score in whole
+        if not taken[span.start : span.end].any() and _is_plausible(span.kind, text[span.start : span.end])
+    )
 
 
 def _whole_words(text: str, span: Span) -> Span:

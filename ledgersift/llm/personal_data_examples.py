@@ -35,11 +35,13 @@ NOTATIONS = {
 LOOKALIKES = (
     "#", "##", "###", "####", "#####", "######", "########", "####-##-##", "##/##/####", "##.##.####", "####-####",
     "##:##", "##:##:##", "####-##-## ##:##:##", "#.#", "#.#.#", "v#.##.#", "#.######", "$#,###.##", "#,###,###",
-    "###.##", "##%", "(####)", "[##]", "pp. ###-###", "#, #, #, #", "{word}##", "{word}.{tld}", "www.{word}.{tld}/{word}",
-    "at {word}.{tld}", "{word} at {word} {word}", "{word} at {word}. {word}", "dot {word}", "@{word}", "{word}::{word}",
-    "[{word}]", "({word})", "{hex}{hex}{hex}{hex}{hex}{hex}{hex}{hex}", "{word} = {word}",
+    "###.##", "##%", "(####)", "[##]", "pp. ###-###", "#, #, #, #", "{word}##", "{word}.{tld}", "at {word}.{tld}",
+    "www.{word}.{tld}/{word}", "{word} at {word} {word}", "{word} at {word}. {word}", "dot {word}", "@{word}",
+    "{word}::{word}", "[{word}]", "({word})", "{hex}{hex}{hex}{hex}{hex}{hex}{hex}{hex}", "{word} = {word}",
+)
+_COMMON_WORDS = (
+    "a and at by do for in is it my not of on or that the to call mail phone card from de la der und".split()
 )
-_COMMON_WORDS = "a and at by do for in is it my not of on or that the to call mail phone card from de la der und".split()
 _PARTS = {
     "word": lambda random: _word(random),
     "name": lambda random: _word(random) + random.choice(["", "", f".{_word(random)}", f"_{_word(random)}", "84"]),

@@ -80,7 +80,8 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     the added ones replace their namesakes.
     """
     text = F.coalesce("text", F.lit(""))
-    judged = F.transform(F.split(text, "\n"), lambda line: F.struct(line.alias("text"), rules.broken_by(line).alias("rule")))
+    lines = F.split(text, "\n")
+    judged = F.transform(lines, lambda line: F.struct(line.alias("text"), rules.broken_by(line).alias("rule")))
     measured = with_fields(with_fields(docs, let(words(text), _word_figures)), let(judged, _line_figures))
     repetitive = F.expr(f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
     base_failed = (F.col("n_words") < rules.min_words) | repetitive
@@ -151,8 +152,8 @@ def _words_in_repeats(hashes: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(added, F.lit(0), lambda total, count: total + count)
+        gaps = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(REPEAT_WINDOW)))
 
     windows = F.transform(hashes, lambda value, start: F.struct(value.alias("hash"), start.alias("start")))
     in_repeats = let(let(F.sort_array(windows), repeated_starts), covered)

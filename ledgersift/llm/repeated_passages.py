@@ -1,13 +1,9 @@
 """Remove passages that an earlier document already has, with suffix arrays over shards of the corpus.
 
-One suffix array of a corpus fits on no machine, so the windows (strings of the least length to remove) are sharded
-by content. A window's anchor is the least hash among its substrings of half its length; equal windows have equal
-anchors wherever they stand. Consecutive windows with one anchor form a segment.
-
-1. Only fingerprints of segments are shuffled. A segment that an earlier document has whole is a copy, and the earliest
-   stands for it. One that is then alone under its anchor matches nothing. The others are contested.
-2. The bytes of contested segments meet by anchor. The suffix array of each such shard puts equal windows side by side.
-3. An anchor with too many bytes for one shard, as at the edge of a very common line, is split by whole windows.
+One suffix array of a corpus fits on no machine, so its windows are sharded by anchor, as ``segments`` describes, with
+copies of a segment folded into the earliest. The bytes of each shard's contested segments then meet in a task, and
+their suffix array puts equal windows side by side. An anchor with too many bytes for one shard, as at the edge of a
+very common line, is split further until each part is one window and its copies.
 """
 
 from __future__ import annotations
@@ -18,43 +14,29 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.llm.batches import (
     binary_column,
     byte_view,
-    groups,
     offsets_of,
     ranges,
     runs,
     slices,
-    text_slices,
+    text_batches,
     whole_groups,
 )
+from ledgersift.llm.segments import ADDRESS, MARKS, screen_segments, window_anchors
 from ledgersift.llm.suffix_array import suffix_arrays
 from ledgersift.operators.skew import HotKeys
 from ledgersift.sources.workspace import keeps_only_result, materialize, short_lived_shuffles
 
 SHARD_BYTES = 4_096
 
-# The text whose fingerprints one task triages at a time, before and after the shuffle.
-_SLICE_BYTES, _BUCKET_BYTES = 8 << 20, 16 << 20
-# The bytes that are hashed, and that are suffix-sorted, at a time.
-_HASHED_BYTES, _SORTED_BYTES = 64 << 10, 512 << 10
-_MOST_WINDOWS = 64
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-
-_ALONE, _CONTESTED, _COPY = range(3)
-# A document is addressed by its id as ``rank`` and by a checksum of its text, in case ids repeat.
-_ADDRESS = ["rank", "variant"]
-_FIELDS = {"anchor": "u4", "digest": "u8", "rank": "i8", "variant": "i4", "start": "i4", "windows": "i1", "state": "i1"}
-_MARKS = "rank long, variant int, start int, windows byte"
+_BYTES_AT_ONCE = 512 << 10
 _RESULT = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
 
-_Segments = dict[str, np.ndarray]
-
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the maximal ``removed`` runs, and the ``kept`` bytes of ``text``.
@@ -75,23 +57,17 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     )
     with short_lived_shuffles(docs.sparkSession):
         repeats = _repeated_windows(docs.sparkSession, texts, min_bytes)
-    return texts.join(_by_document(repeats), _ADDRESS, "left").mapInArrow(partial(_cut_out, min_bytes), _RESULT)
+    return texts.join(_by_document(repeats), ADDRESS, "left").mapInArrow(partial(_cut_out, min_bytes), _RESULT)
 
 
 @keeps_only_result
 def _repeated_windows(spark: SparkSession, texts: DataFrame, width: int) -> DataFrame:
-    """Marks for all windows that an earlier document has: so many ``windows`` from ``start`` on."""
+    """Marks for all windows that an earlier document has."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions, texts.selectExpr("zeroifnull(sum(length(text)))").first()[0] // _BUCKET_BYTES)
-    marks = materialize(
-        texts.mapInArrow(partial(_deal_segments, width, buckets), f"bucket int, {' binary, '.join(_FIELDS)} binary")
-        .repartitionById(partitions, "bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_triage_buckets, f"{_MARKS}, is_copy boolean")
-    )
+    marks = materialize(screen_segments(texts, width, partitions))
     contested = materialize(
-        texts.join(_by_document(marks.where("NOT is_copy")), _ADDRESS).mapInArrow(
-            partial(_fetch_bytes, width), f"{_MARKS}, anchor long, bytes binary"
+        texts.join(_by_document(marks.where("NOT is_copy")), ADDRESS).mapInArrow(
+            partial(_fetch_bytes, width), f"{MARKS}, anchor long, bytes binary"
         )
     )
     shards = _with_group_figures(contested, ["anchor"], F.sum(F.length("bytes")).alias("shard_bytes"))
@@ -99,120 +75,31 @@ def _repeated_windows(spark: SparkSession, texts: DataFrame, width: int) -> Data
         shards.where(F.col("shard_bytes") <= SHARD_BYTES)
         .repartition(partitions, "anchor")
         .sortWithinPartitions("shard_bytes", "anchor")
-        .mapInArrow(partial(_sort_shards, width), _MARKS)
+        .mapInArrow(partial(_sort_shards, width), MARKS)
     )
     windows = (
         shards.where(F.col("shard_bytes") > SHARD_BYTES)
         .withColumn("skip", F.expr("explode(sequence(0, windows - 1))"))
-        .selectExpr(*_ADDRESS, "start + skip AS start", "anchor", f"xxhash64(substr(bytes, skip + 1, {width})) AS digest")
+        .withColumn("digest", F.expr(f"xxhash64(substr(bytes, skip + 1, {width}))"))
+        .selectExpr(*ADDRESS, "start + skip AS start", "anchor", "digest")
     )
     in_crowds = _with_group_figures(windows, ["anchor", "digest"]).where("rank > first_rank")
     copies = marks.where("is_copy").drop("is_copy")
-    return copies.union(in_shards).union(in_crowds.selectExpr(*_ADDRESS, "start", "1Y"))
+    return copies.union(in_shards).union(in_crowds.selectExpr(*ADDRESS, "start", "1Y"))
 
 
 def _with_group_figures(rows: DataFrame, keys: list[str], *figures: Column) -> DataFrame:
     """The stored rows of the groups that span several documents, with their group's ``first_rank`` and figures."""
-    shared = materialize(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("members"), F.min("rank").alias("first_rank"), F.max("rank").alias("last_rank"), *figures)
-        .where("first_rank < last_rank")
-    )
+    spread = map(F.expr, ["count(*) AS members", "min(rank) AS first_rank", "max(rank) AS last_rank"])
+    shared = materialize(rows.groupBy(*keys).agg(*spread, *figures).where("first_rank < last_rank"))
     joined = HotKeys.from_sizes(shared, "members", *keys).join(rows, shared, keys, spread_by="variant")
     return materialize(joined.drop("members", "last_rank"))
 
 
 def _by_document(marks: DataFrame) -> DataFrame:
-    """A document has no more marks than bytes, and few of them meet before the shuffle."""
+    """Each document's list of marks, no longer than its text. Few would meet in a partial aggregate."""
     listed = F.collect_list(F.struct("start", "windows")).alias("marks")
-    return marks.repartition(*_ADDRESS).groupBy(*_ADDRESS).agg(listed)
-
-
-def _anchors(data: np.ndarray, width: int) -> np.ndarray:
-    """The anchor of the window at every position. Those that would pass the end are filled up with zeros."""
-    length = width // 2 + 1
-    padded = np.concatenate([data, np.zeros(width, np.uint8)])
-    words = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,)).copy()
-    least = np.zeros(len(padded) - length, np.uint64)
-    for skip in [*range(0, length - 8, 8), length - 8]:
-        least += words[skip : skip + len(least)]
-        least *= _MIX
-        least ^= least >> 29
-    covered, wanted = 1, width - length + 1
-    while covered < wanted:
-        step = min(covered, wanted - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least
-
-
-def _segments(docs: pa.RecordBatch, width: int) -> _Segments:
-    data, offsets = byte_view(docs["text"])
-    windows = (np.diff(offsets) - width + 1).clip(0)
-    owner = np.full(len(data), -1, np.int32)
-    owner[ranges(offsets[:-1], windows)] = np.arange(len(docs)).repeat(windows)
-    anchors = _anchors(data, width)
-    starts, sizes = runs(anchors, owner)
-
-    # Periodic text keeps one anchor for any length, so long runs are cut.
-    parts = np.where(owner[starts] >= 0, -(-sizes // _MOST_WINDOWS), 0)
-    skips = ranges(np.zeros_like(parts), parts) * _MOST_WINDOWS
-    starts, sizes = starts.repeat(parts) + skips, (sizes.repeat(parts) - skips).clip(max=_MOST_WINDOWS)
-    raw, doc = data.tobytes(), owner[starts]
-    contents = map(raw.__getitem__, map(slice, starts.tolist(), (starts + sizes + width - 1).tolist()))
-    return {
-        "anchor": anchors[starts],
-        "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(starts)),
-        "rank": docs["rank"].to_numpy()[doc],
-        "variant": docs["variant"].to_numpy()[doc],
-        "start": (starts - offsets[doc]).astype(np.int32),
-        "windows": sizes.astype(np.int8),
-        "state": np.full(len(starts), _ALONE, np.int8),
-    }
-
-
-def _triage(segments: _Segments) -> tuple[np.ndarray, np.ndarray]:
-    """Raise the ``state`` of segments by what they show of each other. Also give a row per digest and per anchor."""
-    order = np.argsort(segments["anchor"].astype(np.uint64) << 32 | segments["digest"] >> 32)
-    anchor, rank, state = (segments[name][order] for name in ("anchor", "rank", "state"))
-    equal, copies = runs(anchor, segments["digest"][order])
-    is_copy = (state == _COPY) | (rank > np.minimum.reduceat(rank, equal).repeat(copies))
-    alike, members = runs(anchor)
-    has_rivals = np.logical_or.reduceat(state == _CONTESTED, alike) | (np.add.reduceat(~is_copy, alike) > 1)
-    segments["state"][order] = np.where(is_copy, _COPY, has_rivals.repeat(members) * _CONTESTED)
-
-    earliest = order[~is_copy]
-    anchor = anchor[~is_copy]
-    return earliest[runs(anchor, segments["digest"][earliest])[0]], earliest[runs(anchor)[0]]
-
-
-def _deal_segments(width: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Triage each slice of text on its own, and pack its segments into one row per bucket.
-
-    An anchor's bucket gets one segment per slice, whose state speaks for the rest, so no anchor can flood it. Other
-    distinct segments go by digest to meet their copies, and what remains is spread by document.
-    """
-    for docs in (batch[rows] for batch in batches for rows in text_slices(batch["text"], _SLICE_BYTES)):
-        parts = [_segments(docs[rows], width) for rows in text_slices(docs["text"], _HASHED_BYTES)]
-        segments = {name: np.concatenate([part.pop(name) for part in parts]) for name in _FIELDS}
-        per_digest, per_anchor = _triage(segments)
-        bucket = segments["variant"] % buckets
-        bucket[per_digest] = segments["digest"][per_digest] % buckets
-        bucket[per_anchor] = (segments["anchor"][per_anchor] * _MIX >> 32) % buckets
-
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        starts, sizes = runs(bucket[order])
-        packed = {name: binary_column(segments[name][order].astype(kind), offsets_of(sizes)) for name, kind in _FIELDS.items()}
-        yield pa.record_batch({"bucket": bucket[order[starts]], **packed})
-
-
-def _triage_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The copies and contested segments. Anchors arrive cut to 32 bits, which at worst contests one in vain."""
-    for bucket in groups(batches, "bucket"):
-        segments = {name: byte_view(bucket[name])[0].view(kind) for name, kind in _FIELDS.items()}
-        state = segments["state"] = segments["state"].copy()
-        _triage(segments)
-        marks = {name: segments[name] for name in (*_ADDRESS, "start", "windows")}
-        yield pa.record_batch({**marks, "is_copy": state == _COPY}).filter(state != _ALONE)
+    return marks.repartition(*ADDRESS).groupBy(*ADDRESS).agg(listed)
 
 
 def _marked_ranges(docs: pa.RecordBatch, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -224,20 +111,20 @@ def _marked_ranges(docs: pa.RecordBatch, offsets: np.ndarray, width: int) -> tup
 
 
 def _fetch_bytes(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[rows] for batch in batches for rows in text_slices(batch["text"], _SORTED_BYTES)):
+    for docs in text_batches(batches, _BYTES_AT_ONCE):
         data, offsets = byte_view(docs["text"])
         doc, starts, ends = _marked_ranges(docs, offsets, width)
         fetched, bounds = data[ranges(starts, ends - starts)], offsets_of(ends - starts)
-        columns = [*docs.select(_ADDRESS).take(doc).columns, *docs["marks"].flatten().flatten()]
-        anchors = _anchors(fetched, width)[bounds[:-1]].view(np.int64)
-        names = [*_ADDRESS, "start", "windows", "anchor", "bytes"]
+        columns = [*docs.select(ADDRESS).take(doc).columns, *docs["marks"].flatten().flatten()]
+        anchors = window_anchors(fetched, width)[bounds[:-1]].view(np.int64)
+        names = [*ADDRESS, "start", "windows", "anchor", "bytes"]
         yield pa.record_batch([*columns, anchors, binary_column(fetched, bounds)], names)
 
 
 def _sort_shards(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "anchor"):
         bounds = offsets_of(runs(batch["anchor"].to_numpy())[1])
-        for shards in slices(batch["shard_bytes"].to_numpy()[bounds[:-1]], _SORTED_BYTES):
+        for shards in slices(batch["shard_bytes"].to_numpy()[bounds[:-1]], _BYTES_AT_ONCE):
             yield _later_windows(batch[bounds[shards.start] : bounds[shards.stop]], width)
 
 
@@ -257,14 +144,14 @@ def _later_windows(segments: pa.RecordBatch, width: int) -> pa.RecordBatch:
     first, sizes = runs(later - np.arange(len(later)))
     row = owner[later[first]]
     starts = segments["start"].to_numpy()[row] + later[first] - offsets[row]
-    columns = [*segments.select(_ADDRESS).take(row).columns, starts.astype(np.int32), sizes.astype(np.int8)]
-    return pa.record_batch(columns, [*_ADDRESS, "start", "windows"])
+    columns = [*segments.select(ADDRESS).take(row).columns, starts.astype(np.int32), sizes.astype(np.int8)]
+    return pa.record_batch(columns, [*ADDRESS, "start", "windows"])
 
 
 def _cut_out(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[rows] for batch in batches for rows in text_slices(batch["text"], _SORTED_BYTES)):
+    for docs in text_batches(batches, _BYTES_AT_ONCE):
         data, offsets = byte_view(docs["text"])
-        doc, starts, ends = _marked_ranges(docs, offsets, width)
+        _, starts, ends = _marked_ranges(docs, offsets, width)
         depth = np.bincount(starts, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1)
         is_kept = depth[:-1].cumsum() == 0
         owner = np.arange(len(docs), dtype=np.int32).repeat(np.diff(offsets))

@@ -41,7 +41,9 @@ def fingerprint_of(text: bytes, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * votes > total), signed=True)
 
 
-def near_duplicate_texts(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, segments: int = 2) -> DataFrame:
+def near_duplicate_texts(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, segments: int = 2
+) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint``, and as ``component_id`` the least id that a chain of links reaches.
 
     Fingerprints link if they differ in at most ``max_distance`` bits. ``segments`` changes only the cost: more of
@@ -57,7 +59,9 @@ def near_duplicate_texts(docs: DataFrame, shingle_words: int = 3, max_distance:
     return labelled.selectExpr("identity.doc_id", "node AS fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, segments: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, segments: int = 2
+) -> DataFrame:
     """Exactly one whole row from each component of ``near_duplicate_texts``: one with its least id.
 
     Among rows with that id, a hash of the text decides; among those with the same text as well, any one stays.
@@ -83,13 +87,11 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _components(prints: DataFrame, max_distance: int, segments: int) -> tuple[DataFrame, DataFrame]:
     """The distinct fingerprints, without and with their components. Copies are one node, however many."""
-    nodes = materialize(
-        prints.groupBy("node").agg(
-            F.min("identity.doc_id").alias("first_id"), F.min("identity").alias("first_row"), F.count("*").alias("copies")
-        )
-    )
+    figures = ["min(identity.doc_id) AS first_id", "min(identity) AS first_row", "count(*) AS copies"]
+    nodes = materialize(prints.groupBy("node").agg(*map(F.expr, figures)))
     tiled = assign_tiles(materialize(_table_matches(nodes, max_distance, segments)), BLOCK_ROWS)
-    return nodes, with_component_id(nodes, compare_tiles(tiled, partial(_verify, max_distance), "node long, other long"))
+    links = compare_tiles(tiled, partial(_verify, max_distance), "node long, other long")
+    return nodes, with_component_id(nodes, links)
 
 
 def _table_matches(nodes: DataFrame, max_distance: int, segments: int) -> DataFrame:

@@ -155,7 +155,9 @@ def best_paths(scores: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray,
     return windows, paths
 
 
-def _window(text: str, spans: Sequence[Span], kinds: tuple[str, ...], size: int, random: np.random.Generator) -> np.ndarray:
+def _window(
+    text: str, spans: Sequence[Span], kinds: tuple[str, ...], size: int, random: np.random.Generator
+) -> np.ndarray:
     """Symbols and tags of a random window. In a long text it lies at a span half of the time."""
     both = np.zeros((2, max(len(text), size)), np.uint8)
     both[0] = symbols_of(text.ljust(size))
@@ -198,7 +200,9 @@ def _emissions(weights: Weights, inputs: np.ndarray) -> np.ndarray:
     return forward @ inputs[1:, 0, :hidden] + backward @ inputs[:0:-1, 1, :hidden]
 
 
-def _crf_gradients(scores: np.ndarray, transition: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _crf_gradients(
+    scores: np.ndarray, transition: np.ndarray, tags: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The loss, and its gradients for scores and transitions: expected counts by forward-backward, less true ones."""
     weight, moves = np.exp(scores, dtype=np.float64), np.exp(transition, dtype=np.float64)
     forward, backward, scale = weight.copy(), np.ones_like(weight), np.empty((len(tags), 1, tags.shape[1]))

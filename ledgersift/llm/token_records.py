@@ -24,7 +24,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgersift.llm.batches import offsets_of, slices, text_slices
+from ledgersift.llm.batches import offsets_of, slices, text_batches
 from ledgersift.llm.shards import SHARD_BYTES, ordered_shards
 from ledgersift.llm.tokens import ID_TYPE, WordEncoder, shared_encoder
 from ledgersift.sources import filesystem
@@ -94,7 +94,7 @@ class TokenRecords:
             placed.select(entries.columns).write.parquet(f"{self.folder}/index")
 
     def index(self) -> DataFrame:
-        """Per record: ``doc_id``, ``shard``, byte ``offset`` and ``size``, ``n_tokens``, and ``start`` among all ids."""
+        """Per record: ``doc_id``, ``shard``, byte ``offset`` and ``size``, ``start`` among all ids, ``n_tokens``."""
         return self.spark.read.parquet(f"{self.folder}/index")
 
     def read(self, shuffle_seed: int | None = None) -> DataFrame:
@@ -135,7 +135,7 @@ def _write_shard(
     system.create_dir(folder)
     attempt, tokens = f"{folder}/_attempt-{uuid.uuid4().hex}", 0
     with system.open_output_stream(attempt) as file:
-        for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], _SLICE_BYTES)):
+        for part in text_batches(batches, _SLICE_BYTES):
             encoded = encoder.encode(part["text"])
             records = list(map(frame, part["doc_id"].to_pylist(), np.split(encoded.ids, encoded.doc_ends[:-1])))
             offsets = file.tell() + offsets_of([len(record) for record in records])

@@ -63,7 +63,8 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self._known = {_END: array("I", [end_id]).tobytes()}
         self._model = self._tokenizer.model
-        self._spelling = {ord(" "): self._spelled(" a")[:-1], **{ord(letter): self._spelled(letter) for letter in _LETTERS}}
+        self._spelling = {ord(letter): self._spelled(letter) for letter in _LETTERS}
+        self._spelling[ord(" ")] = self._spelled(" a")[:-1]
 
         probe = _PROBE + " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids

@@ -60,7 +60,7 @@ def least_reachable(ids: list[int | None], linked: np.ndarray) -> list[int | Non
     reached = linked | np.eye(len(ids), dtype=bool)
     for _ in range(len(ids).bit_length()):
         reached = reached.astype(float) @ reached.astype(float) > 0
-    return [min((ids[place] for place in np.flatnonzero(row) if ids[place] is not None), default=None) for row in reached]
+    return [min({ids[place] for place in np.flatnonzero(row)} - {None}, default=None) for row in reached]
 
 
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:

@@ -47,7 +47,8 @@ def test_list_decoding_finds_exactly_the_exceeding_code_words():
 def test_recall_holds_and_filters_narrow_as_the_table_grows(count):
     random, caps = np.random.default_rng(2), CapFilters(64, count, 0.9, 0.995, seed=42)
     vectors = unit(random.standard_normal((500, 64)))
-    own, near = (caps.passed_by(pa.array(side.tolist())).to_pylist() for side in (vectors, turned(vectors, 0.9, random)))
+    partners = turned(vectors, 0.9, random)
+    own, near = (caps.passed_by(pa.array(side.tolist())).to_pylist() for side in (vectors, partners))
     assert np.mean([bool({*one} & {*other}) for one, other in zip(own, near)]) > 0.98
     assert np.mean([len({*one} & {*other}) for one, other in zip(own, near[1:])]) < 50_000 / count
 
@@ -69,15 +70,16 @@ def test_every_link_of_a_crowd_its_copies_and_a_chain_counts_once(table, monkeyp
     for _ in range(30):
         chain.append(turned(chain[-1], 0.94, random))
     crowd = turned(np.tile(chain[0], (150, 1)), 0.99, random)
-    vectors = random.permutation(np.vstack([crowd, *[crowd[:2]] * 30, 7 * crowd[:5], chain[5:], random.normal(size=(99, 48))]))
+    copies, unrelated = [*[crowd[:2]] * 30, 7 * crowd[:5]], random.normal(size=(99, 48))
+    vectors = random.permutation(np.vstack([crowd, *copies, chain[5:], unrelated]))
     found = near_duplicate_vectors(table(enumerate(vectors.tolist()), VECTORS), recall=0.9999)
     assert_same_rows(found, by_brute_force(vectors))
 
 
 def test_odd_vectors(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [*enumerate(unusable * 2), (20, [1e300, 0.0]), (21, [1e-300, -0.0]), (22, [1.0, 0.0, 0.0]), (23, [-1.0, 0.0])]
-    rows += [(30, [0.0, 1.0]), (30, [0.0, 1.0]), (None, [0.0, 2.0]), (None, None)]
+    rows = [*enumerate(unusable * 2), (20, [1e300, 0.0]), (21, [1e-300, -0.0]), (22, [1.0, 0.0, 0.0])]
+    rows += [(23, [-1.0, 0.0]), (30, [0.0, 1.0]), (30, [0.0, 1.0]), (None, [0.0, 2.0]), (None, None)]
     vectors = table(rows, VECTORS).withColumns({name: F.lit("clash") for name in ("node", "copies", "kept", "bucket")})
     expected = [(number, 0, number, True) for number in (*range(12), 22, 23)] + [(20, 1, 20, True), (21, 1, 20, False)]
     expected += [(30, 2, 30, True), (30, 2, 30, True), (None, 2, 30, False), (None, 0, None, False)]

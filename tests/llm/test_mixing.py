@@ -45,7 +45,9 @@ def test_every_source_meets_its_target_and_reruns_agree(documents):
     assert mix_sources(docs, (5, 2, 1), seed=1).exceptAll(mixed).count() > 0
 
 
-@pytest.mark.parametrize(("bias", "chances"), [(0.0, [0.7, 0.7, 0.7]), (0.5, [0.2014, 0.4027, 0.8055]), (3.0, [0, 0.014, 0.915])])
+@pytest.mark.parametrize(
+    ("bias", "chances"), [(0.0, [0.7, 0.7, 0.7]), (0.5, [0.2014, 0.4027, 0.8055]), (3.0, [0, 0.014, 0.915])]
+)
 def test_documents_are_taken_with_their_inclusion_chances(documents, bias, chances):
     docs = documents([(number, "w " * 4 ** (number % 3), None, "a") for number in range(6_000)])
     mixed = mix_sources(docs, {"a": 1}, budget_share=1.7, length_bias=bias).toPandas()

@@ -36,7 +36,12 @@ def by_plain_patterns(text: str) -> list[Span]:
         "card": (r"[0-9]([ -]?[0-9])+", lambda value: 14 <= len(digits(value)) <= 19 and luhn(value)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
     }
-    found = [Span(kind, *m.span(), True) for kind, (shape, ok) in kinds.items() for m in re.finditer(shape, text) if ok(m[0])]
+    found = [
+        Span(kind, *match.span(), True)
+        for kind, (pattern, is_valid) in kinds.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
     return sorted(found, key=lambda span: span.start)
 
 
@@ -80,7 +85,8 @@ def test_long_runs_take_no_quadratic_time():
 def test_held_out_examples_are_tagged_to_the_character():
     texts, labels = zip(*made_up_examples(2_000, length=120, seed=7))
     true = {(number, *span[:3]) for number, spans in enumerate(labels) for span in spans}
-    found = {(number, *span[:3]) for number, spans in enumerate(personal_spans(default_tagger(), texts)) for span in spans}
+    tagged = personal_spans(default_tagger(), texts)
+    found = {(number, *span[:3]) for number, spans in enumerate(tagged) for span in spans}
     assert len(true & found) > 0.9 * len(true) and len(true & found) > 0.95 * len(found)
     assert sum(map(len, map(pattern_spans, texts))) < 0.25 * len(true)
 

@@ -57,7 +57,7 @@ def test_a_document_goes_only_if_it_loses_too_much(documents):
 def test_figures_of_odd_and_repetitive_documents(documents):
     chance = Random(1)
     rows = [*odd_documents(), (200, "la " * 100_000), (201, "same line\n" * 50_000), (202, "x " * 8), (203, "x " * 9)]
-    rows += [(number, "".join(chance.choices(["a ", "b ", "<\n", "\n"], [9, 9, 1, 1], k=number))) for number in range(300, 330)]
+    rows += [(n, "".join(chance.choices(["a ", "b ", "<\n", "\n"], [9, 9, 1, 1], k=n))) for n in range(300, 330)]
     assert_same_rows(clean_lines(documents(rows)).select(FIGURES), [figures_of(*row) for row in rows])
 
 

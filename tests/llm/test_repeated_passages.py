@@ -34,7 +34,8 @@ def by_brute_force(rows: list[tuple], width: int = 50) -> list[tuple]:
         for start in range(len(text) - width + 1):
             if first[text[start : start + width]] < rank:
                 stays[start : start + width] = bytes(width)
-        results.append((doc_id, len(text), bytes(compress(text, stays)), [run.span() for run in re.finditer(b"\0+", stays)]))
+        removed = [run.span() for run in re.finditer(b"\0+", stays)]
+        results.append((doc_id, len(text), bytes(compress(text, stays)), removed))
     return results
 
 
@@ -53,7 +54,8 @@ def test_suffix_arrays_equal_sorted_suffixes(texts):
 
 def test_odd_documents_with_copies_and_passages_of_every_length(documents):
     source = prose(1, 400)
-    rows = [*odd_documents(), (50, source), (900, source), (None, source), (901, prose(100, 30_000)[5_000:]), (902, "z" * 51)]
+    rows = [*odd_documents(), (50, source), (900, source), (None, source)]
+    rows += [(901, prose(100, 30_000)[5_000:]), (902, "z" * 51)]
     rows += [(200 + size, f"<{source[10 * size : 11 * size]}>") for size in range(40, 60)]
     rows += [(20, source[700:730]), (21, source[730:760]), (30, source[900:1_000] + prose(2)), (903, prose(3) * 3)]
     assert_exact(documents, rows)
@@ -63,7 +65,8 @@ def test_odd_documents_with_copies_and_passages_of_every_length(documents):
 def test_a_line_in_a_third_of_the_documents_and_many_copies(documents):
     line = prose(1, 14)
     rows = [(number, f"{prose(number, 9)} {line} {prose(-number - 999, 9)}") for number in range(2, 200)]
-    rows += [(number, prose(0)) for number in range(200, 400)] + [(number, "ab " * number) for number in range(400, 410)]
+    rows += [(number, prose(0)) for number in range(200, 400)]
+    rows += [(number, "ab " * number) for number in range(400, 410)]
     assert_exact(documents, rows)
 
 
@@ -85,5 +88,5 @@ def test_tables_without_a_single_window(documents, rows):
 
 def test_the_job_reports_true_digests(spark, small_dir):
     exact = by_brute_force(jobs.read_documents(spark, small_dir).select("doc_id", "text").collect())
-    expected = [(i, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()) for i, size, kept, runs in exact]
+    expected = [(i, n, n - len(kept), len(runs), hashlib.sha256(kept).hexdigest()) for i, n, kept, runs in exact]
     assert_same_rows(jobs.repeated_passages(spark, small_dir), expected)

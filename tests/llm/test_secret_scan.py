@@ -42,7 +42,8 @@ def token_with_checksum(prefix: str) -> str:
 
 def wallet_key() -> str:
     data = bytes.fromhex("0488ade4") + bytes(74)
-    return written(int.from_bytes(data + hashlib.sha256(hashlib.sha256(data).digest()).digest()[:4]), checksums.BASE58, 111)
+    check = hashlib.sha256(hashlib.sha256(data).digest()).digest()[:4]
+    return written(int.from_bytes(data + check), checksums.BASE58, 111)
 
 
 @settings(max_examples=1_000, deadline=None, database=None)
@@ -52,7 +53,8 @@ def test_the_prefilter_loses_no_match(text):
 
 
 @pytest.mark.parametrize(
-    ("kind", "secret"), [("github", token_with_checksum("ghp_")), ("npm", token_with_checksum("npm_")), ("wallet", wallet_key())]
+    ("kind", "secret"),
+    [("github", token_with_checksum("ghp_")), ("npm", token_with_checksum("npm_")), ("wallet", wallet_key())],
 )
 def test_a_secret_counts_only_if_its_checksum_holds(kind, secret):
     assert SecretScanner().scan(f"é {secret}.") == [Span(kind, 2, 2 + len(secret))]

@@ -37,7 +37,9 @@ def edited_copies(count: int) -> list[tuple]:
     return [(1_000 + number, " ".join(words)) for number, words in enumerate(texts)]
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS[1:], "four words tie bits", prose(1), pytest.param("a b " * 70_000, id="long")])
+@pytest.mark.parametrize(
+    "text", [*ODD_TEXTS[1:], "four words tie bits", prose(1), pytest.param("a b " * 70_000, id="long")]
+)
 def test_fingerprints_follow_the_definition(text):
     assert fingerprint_of(text.encode()) % 2**64 == by_definition(text)
 
@@ -48,7 +50,7 @@ def test_no_link_is_missed_in_crowded_buckets(documents, monkeypatch, distance,
     monkeypatch.setattr("ledgersift.llm.simhash.BLOCK_ROWS", 4)
     rows = odd_documents(3_000) + edited_copies(200) + [(number, prose(9)) for number in range(300, 400)]
     found = near_duplicate_texts(documents(rows), max_distance=distance, segments=segments).collect()
-    assert_same_rows([(i, fingerprint % 2**64, first) for i, fingerprint, first in found], by_brute_force(rows, distance))
+    assert_same_rows([(i, bits % 2**64, first) for i, bits, first in found], by_brute_force(rows, distance))
 
 
 def test_exactly_one_whole_row_of_each_group_stays(documents):
@@ -63,4 +65,5 @@ def test_an_empty_table_stays_empty(documents):
 
 def test_the_job_matches_brute_force(spark, small_dir):
     exact = by_brute_force(jobs.read_documents(spark, small_dir).select("doc_id", "text").collect())
-    assert_same_rows(jobs.simhash_components(spark, small_dir), [(i, f"{bits:016x}", first) for i, bits, first in exact])
+    expected = [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in exact]
+    assert_same_rows(jobs.simhash_components(spark, small_dir), expected)
