@@ -15,7 +15,7 @@ from ledgersift.llm.packing import pack_documents
 from ledgersift.llm.personal_data import find_personal_data
 from ledgersift.llm.quality import clean_lines
 from ledgersift.llm.simhash import drop_near_duplicates
-from ledgersift.sources.workspace import keeps_only_result, materialize
+from ledgersift.sources.workspace import materialize, rolling_table, short_lived_tables
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -49,14 +49,15 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [("quality_rules", clean), ("near_dedup", deduplicate), ("pii", redact), ("mixing", mix), ("packing", pack)]
 
 
-@keeps_only_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet in the shared folder."""
+    """Apply the stages to the folder's ``documents``. Each result is stored as Parquet until the next one is."""
     docs = read_documents(spark, sf_dir)
     *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    with rolling_table(spark) as store:
+        for _, stage in earlier:
+            with short_lived_tables(spark):
+                docs = store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
 
 
 def _with_text(docs: DataFrame, column: str) -> DataFrame:
