@@ -145,7 +145,11 @@ def densities(
 def feature_evidence(accounts: DataFrame) -> dict[str, DataFrame]:
     """What a diagnosis of split accounts rests on: the tables ``histogram``, ``box`` and ``density``."""
     train = training_rows(accounts)
-    return {"histogram": histograms(train), "box": box_stats(train, ["label"]), "density": densities(accounts, ["split"])}
+    return {
+        "histogram": histograms(train),
+        "box": box_stats(train, ["label"]),
+        "density": densities(accounts, ["split"]),
+    }
 
 
 def box_stats(accounts: DataFrame, by: Sequence[str], features: Sequence[str] = FEATURES) -> DataFrame:

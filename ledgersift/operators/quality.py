@@ -19,7 +19,8 @@ def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per input table and column that a run needs of it: its rows, and how many of them lack a value."""
 
     def counted(source: str, rows: DataFrame) -> DataFrame:
-        present = [F.count(finite(name) if kind == "double" else name).alias(name) for name, kind in FILE_COLUMNS[source].items()]
+        needed = FILE_COLUMNS[source]
+        present = [F.count(finite(name) if kind == "double" else name).alias(name) for name, kind in needed.items()]
         counts = rows.agg(F.lit(source).alias("source"), F.count("*").alias("row_count"), *present)
         return counts.unpivot(["source", "row_count"], None, "column_name", "present")
 

@@ -7,7 +7,7 @@ joined to its payees, although circles through hubs are all found.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.amounts import finite
@@ -50,52 +50,62 @@ def _circles(network: Network, alerts: DataFrame) -> DataFrame:
     relays = with_label(network.accounts.where("out_degree > 0 AND in_degree > 0"), alerts)
     ranked = materialize(relays.selectExpr("acct", "struct(out_degree + in_degree AS degree, acct, label)"))
     payers = network.attach(network.links, ranked.toDF("acct", "payer"), "from_acct", "to_acct")
-    links = materialize(network.attach(payers, ranked.toDF("acct", "payee"), "to_acct", "from_acct").select("payer", "payee"))
+    payees = network.attach(payers, ranked.toDF("acct", "payee"), "to_acct", "from_acct")
+    links = materialize(payees.select("payer", "payee"))
 
     def two_steps(steps: DataFrame, middle: str) -> DataFrame:
-        first, second = steps.toDF("top", middle).where(f"{middle} < top"), steps.toDF(middle, "far")
-        return first.join(second, middle).where("far < top")
+        first = steps.toDF("top", middle).where(f"{middle} < top").selectExpr("*", f"{middle}.acct")
+        second = steps.toDF(middle, "far").selectExpr(f"{middle}.acct AS via", "far")
+        return network.attach(second, first, "via", "far").where("far < top").drop("via")
 
     direct = links.toDF("far", "top").where("far < top")
     back = two_steps(links.select("payee", "payer"), "fourth").unionByName(direct, allowMissingColumns=True)
-    members = "array_compact(array(top, second, far, fourth))"
     return (
         two_steps(links, "second")
         .join(back, ["top", "far"])
         .where("NOT second <=> fourth")
-        .selectExpr(f"{members}.acct AS circle", f"size(filter({members}, member -> member.label = 1)) AS flagged_members")
+        .selectExpr("array_compact(array(top, second, far, fourth)) AS members")
+        .selectExpr("members.acct AS circle", "size(filter(members, member -> member.label = 1)) AS flagged_members")
     )
 
 
-def _quickest_trips(routes: DataFrame, moves: DataFrame, limit: int) -> DataFrame:
-    """From every transfer on a route's first leg, take the next transfer on each further leg; none is quicker.
+def _timetables(routes: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each pair on a route: its ``moments`` by ``hour``, and as ``openings`` the first moment of each hour.
 
-    A pair's moments are kept by hour, with a calendar of each hour's first, so no list outgrows the ledger's hours.
+    However often a pair pays, no list is longer than an hour has seconds or the ledger has hours.
     """
-    legs = routes.selectExpr("inline(transform(route, (acct, leg) -> struct(acct, route[(leg + 1) % size(route)])))")
-    used = HotKeys.of(moves, *_PAIR).join(moves, legs.toDF(*_PAIR).distinct(), _PAIR, "moment", "left_semi")
-    hours = materialize(
-        used.groupBy(*_PAIR, F.expr(f"floor(moment / {_SECONDS_PER_HOUR}) AS hour")).agg(F.collect_set("moment").alias("moments"))
-    )
-    calendars = materialize(hours.groupBy(*_PAIR).agg(F.collect_list(F.array_min("moments")).alias("openings")))
+    legs = routes.selectExpr("route[0] AS from_acct", "route[1] AS to_acct").distinct()
+    used = HotKeys.of(moves, *_PAIR).join(moves, legs, _PAIR, spread_by="moment", how="left_semi")
+    hours = materialize(used.groupBy(*_PAIR, _hour("moment")).agg(F.collect_set("moment").alias("moments")))
+    return hours, materialize(hours.groupBy(*_PAIR).agg(F.collect_list(F.array_min("moments")).alias("openings")))
 
-    def on_leg(trips: DataFrame, leg: int) -> DataFrame:
-        return trips.selectExpr("*", f"route[{leg}] AS from_acct", f"route[{leg + 1} % size(route)] AS to_acct")
 
-    started = on_leg(routes, 0).join(hours, _PAIR).selectExpr(*routes.columns, "explode(moments) AS now")
-    trips, finished = started.withColumn("start", F.col("now")), []
+def _quickest_trips(routes: DataFrame, moves: DataFrame, limit: int) -> DataFrame:
+    """From every transfer on a route's first leg, take the next transfer on each further leg; none is quicker."""
+    hours, calendars = _timetables(routes, moves)
+    started = _on_leg(routes, 0).join(hours, _PAIR).selectExpr(*routes.columns, "explode(moments) AS now")
+    trips = started.withColumn("start", F.col("now"))
     following = "array_min(filter(concat(openings, coalesce(moments, array())), later -> later > now))"
     for leg in (1, 2, 3):
         trips, size = materialize_counted(trips)
-        finished.append(trips.where(F.size("route") == leg))
-        waiting = on_leg(trips.where(F.size("route") > leg), leg).withColumn("hour", F.floor(F.col("now") / _SECONDS_PER_HOUR))
+        waiting = _on_leg(trips.where(F.size("route") > leg), leg).select("*", _hour("now"))
         for lookup, keys in ((calendars, _PAIR), (hours, [*_PAIR, "hour"])):
             busy = HotKeys.of(waiting, *keys) if can_be_skewed(size) else HotKeys()
             waiting = busy.join(waiting, lookup, keys, spread_by="route", how="left")
-        trips = (
+        # Of the trips that catch the same transfer, only the one that started last can be the quickest.
+        moved_on = (
             waiting.selectExpr(*routes.columns, f"{following} AS now", "start")
             .where(F.col("now") - F.col("start") <= limit)
             .groupBy(*routes.columns, "now")
             .agg(F.max("start").alias("start"))
         )
-    return trips.union(finished[-1]).groupBy(*routes.columns).agg(F.expr("min(struct(now - start, start, now)) AS trip"))
+        trips = moved_on.union(trips.where(F.size("route") <= leg))
+    return trips.groupBy(*routes.columns).agg(F.expr("min(struct(now - start, start, now)) AS trip"))
+
+
+def _on_leg(routes: DataFrame, leg: int) -> DataFrame:
+    return routes.selectExpr("*", f"route[{leg}] AS from_acct", f"route[{leg + 1} % size(route)] AS to_acct")
+
+
+def _hour(seconds: str) -> Column:
+    return F.floor(F.col(seconds) / _SECONDS_PER_HOUR).alias("hour")

@@ -33,7 +33,8 @@ def write_feature_evidence(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = f"{new_run_folder(spark, output_folder(spark, output_dir))}/evidence"
     stored = write_evidence(profiles.feature_evidence(DataFolder(spark, data_dir).split_features()), folder)
-    box = "stack(5, 1, whisker_low, outliers_low, 2, q1, NULL, 3, median, NULL, 4, q3, NULL, 5, whisker_high, outliers_high)"
+    box = """stack(5, 1, whisker_low, outliers_low, 2, q1, NULL, 3, median, NULL, 4, q3, NULL,
+                      5, whisker_high, outliers_high)"""
     return (
         stored["density"]
         .selectExpr("feature", "'density' AS chart", "split AS series", "point", "x", "density AS y")

@@ -110,7 +110,8 @@ def retrain_and_promote_model(
     """
     data, folder = DataFolder(spark, data_dir), output_folder(spark, output_dir)
     accounts, saved = data.split_features(), data.models()
-    release = release_model(accounts, fit_preprocessor(training_rows(accounts)), settings, new_run_folder(spark, folder))
+    scaler = fit_preprocessor(training_rows(accounts))
+    release = release_model(accounts, scaler, settings, new_run_folder(spark, folder))
     current, candidate = saved[-1], replace(release.bundle, model_id=saved[-1].model_id + 1)
     scored = materialize(release.test_scores.withColumn("current_score", sigmoid(margin(current))))
     current_auc = auc_and_log_loss(scored.selectExpr("label", "current_score AS score")).first().auc

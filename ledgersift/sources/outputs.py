@@ -45,6 +45,8 @@ def write_diagnosis(diagnosis: DataFrame, folder: str) -> None:
 
 def write_evidence(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write each of a few small tables to a Parquet folder of its name, and return them as stored."""
+    stored = {}
     for name, rows in tables.items():
         rows.repartition(1).write.parquet(f"{folder}/{name}")
-    return {name: rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in tables.items()}
+        stored[name] = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    return stored

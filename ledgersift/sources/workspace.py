@@ -25,8 +25,8 @@ _block_folder: ContextVar[ScratchFolder | None] = ContextVar("block_folder", def
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which also becomes MLlib's checkpoint folder.
 
-    A local session without the setting gets a temporary folder. On a cluster that would be a
-    different folder on every machine, so there the setting is required.
+    A local session without the setting gets a temporary folder, which goes when it ends. On a cluster that would be
+    a different folder on every machine, so there the setting is required.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="ledgersift-")
+        folder = ScratchFolder(spark, f"file:{tempfile.gettempdir()}").path
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

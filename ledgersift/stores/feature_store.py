@@ -42,7 +42,8 @@ class FeatureStore:
             .unionByName(sent, allowMissingColumns=True)
             .unionByName(features.link_degrees(self.links.written_in(batch)), allowMissingColumns=True)
         )
-        self.totals.append(features.merge_totals(parts, extra=[F.min("inserted_in").alias("inserted_in")]), batch, stamp)
+        totals = features.merge_totals(parts, extra=[F.min("inserted_in").alias("inserted_in")])
+        self.totals.append(totals, batch, stamp)
 
     def merge_deliveries(self, transfers: DataFrame) -> int:
         """Catch up with a whole ledger, merging its newest ``load_day`` as a batch of its own. Returns that day.

@@ -30,7 +30,8 @@ class PredictionStore:
         refresh had the same list, model and features.
         """
         listed, model = listed_accounts(requests), stamp_of(bundle)
-        stamp = stamp_of(model, *listed.agg(F.count("*"), checksum("acct")).first(), self.features.totals.version(batch))
+        size, total = listed.agg(F.count("*"), checksum("acct")).first()
+        stamp = stamp_of(model, size, total, self.features.totals.version(batch))
         latest = next(self.table.versions(), None)
         number = latest.batch if latest else 0
         if not latest or latest.stamp != stamp:

@@ -23,7 +23,7 @@ from ledgersift.sources.bucketed import read_bucketed, write_bucketed
 from ledgersift.sources.tables import small_table
 
 _COMMITTED, _RETRACTED = "_COMMITTED", "_RETRACTED"
-_ATTEMPT = re.compile(r"batch=(-?\d+)/attempt=(plain|compacted)(\d*)-(?:(\w*)-)?\w+$")
+_ATTEMPT = re.compile(r"(batch=-?\d+/attempt=(plain|compacted)(\d*)-(?:(\w*)-)?\w+)$")
 
 
 class Version(NamedTuple):
@@ -50,8 +50,8 @@ class BatchTable:
         markers = filesystem.find(self.spark, self.path, f"batch={batch}/attempt=*/{{{_COMMITTED},{_RETRACTED}}}")
         for folder, _, marker in (path.rpartition("/") for path in markers):
             if marker == _COMMITTED and f"{folder}/{_RETRACTED}" not in markers:
-                name = _ATTEMPT.search(folder)
-                return Version(batch, f"{self.path}/{name[0]}", name[2] == "compacted", int(name[3] or 0), name[4] or "")
+                name, kind, buckets, stamp = _ATTEMPT.search(folder).groups(default="")
+                return Version(batch, f"{self.path}/{name}", kind == "compacted", int(buckets or 0), stamp)
         return None
 
     def versions(self) -> Iterator[Version]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,8 @@ class LedgerLoader:
     def folder_writer(self, inbox: str, files_per_batch: int = 1_000) -> DataStreamWriter:
         """For CSV files that are moved into the folder ``inbox``."""
         lines = text_lines(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), inbox)
-        return self._writer(
-            lines, lambda rows, batch: CsvFiles.from_lines(rows, "transfers", batch_files(self.spark, self.folder, batch))
-        )
+        arrived = partial(batch_files, self.spark, self.folder)
+        return self._writer(lines, lambda rows, batch: CsvFiles.from_lines(rows, "transfers", arrived(batch)))
 
     def daily_summary(self) -> DataFrame:
         """Per ``txn_date`` in the ledger: its records, the files that they came from, and their total."""

@@ -24,7 +24,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [f"{path}/*.parquet" if path.is_dir() else str(path)])
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [str(files)])
     return connection
 
 

@@ -62,7 +62,8 @@ def test_the_whole_run_scores_every_request_and_documents_itself(spark, medium_d
     assert float(read_csv_folder(run / "metrics" / "summary").auc.item()) == scored.test_auc.unique().item()
     assert list(read_csv_folder(run / "diagnosis" / "summary").shap_rank) == list("12345678")
     assert read_csv_folder(run / "metrics" / "summary").ended_by.item() == "max_rounds"
-    assert [len(pd.read_parquet(run / "evidence" / name)) for name in ("histogram", "box", "density")] == [400, 16, 3_200]
+    for name, rows in {"histogram": 400, "box": 16, "density": 3_200}.items():
+        assert len(pd.read_parquet(run / "evidence" / name)) == rows
     assert len(list(run.glob("diagnosis/reports/feature=*/*.txt"))) == 8
     assert pd.read_parquet(run / "monitoring").accounts.sum() == 10 * len(senders)
     for report in ("learning_curve", "gain_importance", "first_tree"):

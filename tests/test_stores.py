@@ -111,9 +111,12 @@ def test_a_reused_folder_follows_late_landings_corrections_lists_and_models(spar
     models = [model_row(random_model(4, model_id=number, seed=number)) for number in (1, 2)]
     half_landed = [row for place, row in enumerate(transfers) if row[-1] < 61 or place % 2]
     corrected = [(*row[:2], 77.0, *row[3:]) if row[-1] == 2 else row for row in transfers]
-    for step, (ledger, listed, saved) in enumerate(
-        [(half_landed, requests[:50], models[:1]), (transfers, requests[30:], models), (corrected, requests[30:], models)]
-    ):
+    runs = [
+        (half_landed, requests[:50], models[:1]),
+        (transfers, requests[30:], models),
+        (corrected, requests[30:], models),
+    ]
+    for step, (ledger, listed, saved) in enumerate(runs):
         data_dir = write_tables(tmp_path / str(step), transfers=ledger, score_list=listed, saved_models=saved)
         assert_matches_sql(job(spark, data_dir, f"{tmp_path}/out"), sql, data_dir)
 

@@ -99,7 +99,10 @@ def test_reaching_the_cap_costs_less_than_twice_its_trees(loss):
 def test_a_seed_gives_the_same_model_on_two_cores_and_on_eight(spark):
     def scores(cores: int):
         accounts = spark.range(0, 25_000, numPartitions=cores).selectExpr(
-            "string(id) AS acct", "sin(id) AS signal", "cos(3 * id) AS noise", "int(sin(id) > pmod(hash(id), 9) / 4) AS label"
+            "string(id) AS acct",
+            "sin(id) AS signal",
+            "cos(3 * id) AS noise",
+            "int(sin(id) > pmod(hash(id), 9) / 4) AS label",
         )
         with mock.patch.object(SparkContext, "defaultParallelism", cores):
             prepared = training_set(accounts, fit_scaler(accounts, ["signal", "noise"]))
@@ -124,7 +127,8 @@ def test_a_search_lays_out_its_accounts_once_and_reuses_trials_only_for_the_same
 
     assert [searched(accounts), searched(accounts.repartition(3))] == [0, 0]
     for trial, name in enumerate(["signal", "label", "fold", "acct"], 1):
-        accounts = accounts.withColumn(name, F.expr(f"if(acct = '7', CAST(999 AS {dict(accounts.dtypes)[name]}), {name})"))
+        changed = f"CAST(999 AS {dict(accounts.dtypes)[name]})"
+        accounts = accounts.withColumn(name, F.expr(f"if(acct = '7', {changed}, {name})"))
         assert searched(accounts) == trial
 
 
@@ -222,7 +226,8 @@ def test_a_candidate_is_promoted_once_and_only_if_it_is_better(spark, learnable_
         return training.retrain_and_promote_model(spark, data_dir, f"{tmp_path}/out", settings).toPandas()
 
     first, _ = retrain(learnable_dir), retrain(learnable_dir)
-    assert first.promoted.all() and set(first.serving_model_id) == {2} and first.serving_score.equals(first.candidate_score)
+    assert first.promoted.all() and set(first.serving_model_id) == {2}
+    assert first.serving_score.equals(first.candidate_score)
     for side in ("current", "candidate"):
         assert first[f"{side}_auc"].unique().item() == pytest.approx(auc(first.label, first[f"{side}_score"]))
     assert len(list(tmp_path.glob("out/models/batch=*"))) == len(list(tmp_path.glob("out/promotion/batch=*"))) == 1
@@ -230,7 +235,8 @@ def test_a_candidate_is_promoted_once_and_only_if_it_is_better(spark, learnable_
     next_day = shutil.copytree(learnable_dir, tmp_path / "data", ignore=shutil.ignore_patterns("saved_models*"))
     read_published(spark, f"{tmp_path}/out/models").write.parquet(f"{next_day}/saved_models.parquet")
     tied = retrain(str(next_day))
-    assert not tied.promoted.any() and set(tied.serving_model_id) == {2} and tied.serving_score.equals(tied.current_score)
+    assert not tied.promoted.any() and set(tied.serving_model_id) == {2}
+    assert tied.serving_score.equals(tied.current_score)
     assert not read_published(spark, f"{tmp_path}/out/promotion").first().promoted
 
 

@@ -20,7 +20,8 @@ SCORED = "label int, score double"
 def test_rule_effectiveness(table):
     flags = [(1, 1, 1, 0, 0, 0), (1, 2, 1, 1, 0, 0), (0, 1, 1, 0, 0, 0), (0, 1, 0, 0, 1, 0)]
     measured = effectiveness.rule_effectiveness(table(flags, f"label int, rules_hit int, {' int, '.join(RULES)} int"))
-    figures = [(3, 2, 1, 2 / 3, 1.0, 4 / 3), (1, 1, 0, 1.0, 0.5, 2.0), (1, 0, 0, 0.0, 0.0, 0.0), (0, 0, 0, None, 0.0, None)]
+    figures = [(3, 2, 1, 2 / 3, 1.0, 4 / 3), (1, 1, 0, 1.0, 0.5, 2.0)]
+    figures += [(1, 0, 0, 0.0, 0.0, 0.0), (0, 0, 0, None, 0.0, None)]
     assert_same_rows(measured, [(rule, *own) for rule, own in zip(RULES, figures)])
 
 
@@ -36,7 +37,8 @@ def test_review_yield_takes_all_accounts_tied_at_the_cut(table):
 
 
 def test_alert_lead_time(table):
-    snapshots = table([("A", 30, 0), ("A", 60, 1), ("A", 90, 1), ("B", 90, 1)], "acct string, snapshot_day int, prediction int")
+    predicted = [("A", 30, 0), ("A", 60, 1), ("A", 90, 1), ("B", 90, 1)]
+    snapshots = table(predicted, "acct string, snapshot_day int, prediction int")
     alerts = table([("A", 99), ("A", 70), ("B", 80), ("C", 5), ("D", None)], "acct string, alert_day int")
     expected = [("A", 70, 60, 10), ("B", 80, 90, -10), ("C", 5, None, None)]
     assert_same_rows(effectiveness.warning_lead(snapshots, alerts), expected)
@@ -51,7 +53,8 @@ def test_density_of_two_values(table):
     width = math.sqrt(2) * 2**-0.2
     peak = 1 / (width * math.sqrt(2 * math.pi))
     edge = peak * (math.exp(-4.5) + math.exp(-((3 + 2 / width) ** 2) / 2)) / 2
-    curve = profiles.densities(table([("a", -1.0), ("a", 1.0), ("b", 7.0)], "side string, v double"), ["side"], ["v"], 3)
+    values = table([("a", -1.0), ("a", 1.0), ("b", 7.0)], "side string, v double")
+    curve = profiles.densities(values, ["side"], ["v"], points=3)
     expected = [(-1 - 3 * width, edge), (0.0, peak * math.exp(-0.5 / width**2)), (1 + 3 * width, edge)]
     assert_same_rows(curve.select("point", "x", "density"), [(point, *own) for point, own in enumerate(expected)])
 
@@ -62,7 +65,7 @@ def test_box_whiskers_end_at_the_last_values_within_the_fences(table):
 
 
 def test_review_queue_skips_flagged_accounts_and_names_the_reason(spark, tmp_path):
-    leaves = [TreeNode(1, node, None, None, None, None, None, value, cover) for node, value, cover in ((1, -1, 3), (2, 3, 1))]
+    leaves = [TreeNode(1, node, *[None] * 5, value, cover) for node, value, cover in ((1, -1, 3), (2, 3, 1))]
     scaler = tuple(FeatureScale(name, 0.0, 0.0, 1.0) for name in FEATURES)
     model = ModelBundle(scaler, (TreeNode(1, 0, "txn_amt_max", 100.0, 1, 2, 1.0, None, 4.0), *leaves))
     transfers = [(name, "shop", amount) for name, amount in zip("ABCD", (900.0, 200.0, 100.0, 5.0))]
@@ -73,8 +76,10 @@ def test_review_queue_skips_flagged_accounts_and_names_the_reason(spark, tmp_pat
 
 
 def test_only_suspects_connect_a_suspicious_group(table):
-    transfers = [("B", "A", 1.25), ("B", "A", 1.25), ("C", "B", None), ("C", "x", 7.0), ("x", "D", 7.0), ("D", "D", 7.0)]
-    groups = components.suspicious_groups(table(transfers), table(zip("AAD"), "acct string"), table(zip("BC"), "acct string"))
+    transfers = [("B", "A", 1.25), ("B", "A", 1.25), ("C", "B", None)]
+    transfers += [("C", "x", 7.0), ("x", "D", 7.0), ("D", "D", 7.0)]
+    alerts, predicted = table(zip("AAD"), "acct string"), table(zip("BC"), "acct string")
+    groups = components.suspicious_groups(table(transfers), alerts, predicted)
     assert_same_rows(groups, [("A", 3, 1, 3, 2.5)])
 
 
@@ -83,7 +88,7 @@ def test_only_suspects_connect_a_suspicious_group(table):
     [
         (
             behaviour.amount_patterns,
-            [(name, "x", amount) for name, amount in zip("AAABBCD", (1.0, -2.0, 4.0, 500_000.0, 2.0, 500_001.0, math.nan))],
+            list(zip("AAABBCD", "xxxxxxx", (1.0, -2.0, 4.0, 500_000.0, 2.0, 500_001.0, math.nan))),
             [("A", -2.0, 0.0, "small_frequent"), ("B", 2.0, 0.0, "other"), ("C", 500_001.0, 1.0, "large_rare")]
             + [("D", None, None, "other")],
         ),
@@ -94,7 +99,8 @@ def test_only_suspects_connect_a_suspicious_group(table):
         ),
         (
             quality.ledger_quality_report,
-            [("A", "B", 1.0, 1, "9:5:3", None, day) for day in (2, 2, 3)] + [(None, None, math.inf, None, "24:0:0", None, 3)],
+            [("A", "B", 1.0, 1, "9:5:3", None, day) for day in (2, 2, 3)]
+            + [(None, None, math.inf, None, "24:0:0", None, 3)],
             [(2, 2, 0, 0, 0, 0, 0, 0, 1), (3, 2, 1, 1, 1, 1, 1, 1, 1)],
         ),
     ],
