@@ -26,7 +26,7 @@ LINES = {
     "[Sign in]": "navigation",
     "© 2020 Example. All rights reserved.": "boilerplate",
     "This site uses cookies.": "boilerplate",
-    f"{prose(1, 60).replace('\n', ' ')} Their privacy policy was the topic.": None,
+    prose(1, 60).replace("\n", " ") + " Their privacy policy was the topic.": None,
     "cheap shoes best shoes buy shoes": "punctuation",
     "BUY!! NOW!! TODAY!!": "punctuation",
     "Win### big$$$ money&&& now.": "punctuation",
