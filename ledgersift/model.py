@@ -68,6 +68,6 @@ class ModelBundle:
 
     def blocks(self, size: int) -> Iterator[tuple[int, ModelBundle]]:
         """The trees in runs of ``size``: the number of trees before each run, and the run as a model of its own."""
-        for earlier in range(0, self.trees, size):
+        for earlier in range(0, max(self.trees, 1), size):
             own = (node._replace(tree=node.tree - earlier) for node in self.nodes if 0 < node.tree - earlier <= size)
             yield earlier, replace(self, nodes=tuple(own))
