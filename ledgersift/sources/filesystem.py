@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_FOOTERS_AT_ONCE = 32
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,13 +31,27 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
-def parquet_columns(spark: SparkSession, uri: str) -> set[str]:
-    """The names of the columns in one Parquet file's footer."""
-    hadoop = spark._jvm.org.apache.parquet.hadoop
-    file = hadoop.util.HadoopInputFile.fromPath(_resolve(spark, unquote(uri))[1], spark._jsc.hadoopConfiguration())
-    with closing(hadoop.ParquetFileReader.open(file)) as reader:
-        schema = reader.getFileMetaData().getSchema()
-        return {schema.getFieldName(place) for place in range(schema.getFieldCount())}
+def parquet_columns(spark: SparkSession, uris: Sequence[str]) -> Iterator[set[str]]:
+    """The names of the columns in each Parquet file's footer."""
+    settings = spark._jsc.hadoopConfiguration()
+    path, file, options, reader = (
+        getattr(spark._jvm, f"org.apache.{name}")
+        for name in (
+            "hadoop.fs.Path",
+            "parquet.hadoop.util.HadoopInputFile",
+            "parquet.HadoopReadOptions",
+            "parquet.hadoop.ParquetFileReader",
+        )
+    )
+    read_options = options.builder(settings).build()
+
+    def columns(uri: str) -> set[str]:
+        with closing(reader(file.fromPath(path(unquote(uri)), settings), read_options)) as opened:
+            schema = opened.getFileMetaData().getSchema()
+            return {schema.getFieldName(place) for place in range(schema.getFieldCount())}
+
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        yield from pool.map(columns, uris)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +13,6 @@ from ledgersift.errors import MissingInputError
 from ledgersift.schemas import FILE_COLUMNS, TABLES
 from ledgersift.sources import filesystem
 
-_FOOTERS_AT_ONCE = 32
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -36,11 +32,10 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     table = spark.read.schema(TABLES[name]).parquet(path)
     files, absent = table.inputFiles(), set()
-    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
-        for file, stored in zip(files, pool.map(partial(filesystem.parquet_columns, spark), files)):
-            absent |= {column for column in table.columns if column not in stored and f"/{column}=" not in file}
-            if needed := [column for column in FILE_COLUMNS.get(name, ()) if column in absent]:
-                raise MissingInputError(f"{name} lacks the column {' and '.join(needed)} in {file}")
+    for stored, file in zip(filesystem.parquet_columns(spark, files), files):
+        absent |= {column for column in table.columns if column not in stored and f"/{column}=" not in file}
+        if needed := [column for column in FILE_COLUMNS.get(name, ()) if column in absent]:
+            raise MissingInputError(f"{name} lacks the column {' and '.join(needed)} in {file}")
     return table.drop(*absent) if absent else table
 
 
