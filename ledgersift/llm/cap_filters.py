@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings by spherical-cap filters (Becker, Ducas, Gama and Laarhoven, 2016).
+"""Spherical-cap filters (Becker, Ducas, Gama and Laarhoven, 2016).
 
 A filter is a direction, and passes the vectors whose cosine with it reaches a height. Close vectors are likely to
 pass a common filter, and only vectors that do are compared. The directions form random product codes: every
@@ -9,20 +9,12 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgersift.llm.batches import offsets_of, runs
-from ledgersift.llm.linking import assign_tiles, compare_tiles, smallest_linked, tile_links, with_component_id
-from ledgersift.operators.skew import HotKeys
-from ledgersift.sources.workspace import materialize
-
-BLOCK_ROWS = 1_024
+from ledgersift.llm.batches import offsets_of
 
 # Comparing a vector with this many others costs about as much as shuffling it to one more filter.
 _VECTORS_PER_FILTER = 256
@@ -30,8 +22,6 @@ _WIDEST_CAP = 0.01
 _FILTERS_PER_CODE = 2
 _MOST_WORDS, _LEAST_BLOCK_WIDTH = 256, 16
 _TRIAL_PAIRS = 4_000
-_VECTORS_AT_ONCE = 2_048
-_LINKS = "node struct<a: long, b: long>, other struct<a: long, b: long>, partners long"
 
 
 @dataclass(frozen=True)
@@ -94,7 +84,7 @@ class CapFilters:
 
     def passed_by(self, vectors: pa.Array) -> pa.Array:
         """The list of the filters that each vector passes."""
-        unit = _unit_rows(vectors, len(self._rotation)).astype(np.float32) @ self._rotation
+        unit = unit_rows(vectors, len(self._rotation)).astype(np.float32) @ self._rotation
         rows, numbers = zip(*[code.decode(unit, self._height) for code in self._codes])
         filters = np.concatenate([own + place * self._code_size for place, own in enumerate(numbers)])
         rows = np.concatenate(rows)
@@ -102,94 +92,7 @@ class CapFilters:
         return pa.ListArray.from_arrays(offsets, filters[np.argsort(rows, kind="stable")])
 
 
-def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.9, recall: float = 0.995, seed: int = 42
-) -> DataFrame:
-    """Per row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` (the least id reached) and ``kept``.
-
-    Two rows link if they share a filter and their cosine in double precision is at least ``threshold``. No link is
-    false, and one is found with a probability of about ``recall`` or more. Equal vectors are searched as one and
-    always link; a crowd of distinct close vectors is compared tile by tile, since each one's links are counted.
-
-    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
-    different lengths never link. Repeated rows and ids each get a row and count as other vectors. A null id is never
-    the least and is not kept. Other columns are ignored, and an empty table stays empty.
-    """
-    usable = "forall(embedding, x -> abs(double(x)) < double('inf')) AND exists(embedding, x -> x != 0)"
-    digest = "struct(xxhash64(1, embedding) AS a, xxhash64(2, embedding) AS b)"
-    rows = vectors.selectExpr("vec_id", f"if({usable}, {digest}, NULL) AS node", "embedding")
-    distinct = materialize(
-        rows.where("node IS NOT NULL")
-        .groupBy("node")
-        .agg(F.first("embedding").alias("embedding"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    )
-    links = materialize(_links(distinct, threshold, recall, seed))
-
-    partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
-    nodes = with_component_id(distinct.drop("embedding").join(partners, "node", "left"), links.select("node", "other"))
-    linked = HotKeys.from_sizes(distinct, "copies", "node").join(rows, nodes, "node", spread_by="vec_id")
-    return (
-        linked.selectExpr("vec_id", "copies - 1 + zeroifnull(partners) AS n_links", "component_id")
-        .union(rows.where("node IS NULL").selectExpr("vec_id", "0L", "vec_id"))
-        .withColumn("kept", F.expr("(vec_id = component_id) IS TRUE"))
-    )
-
-
-def _links(distinct: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
-    """Per tile and linked ``node``: an ``other`` node of its component, and how many rows it links with there."""
-    dimension, count = distinct.selectExpr("zeroifnull(max(size(embedding)))", "count(*)").first()
-    caps = CapFilters(dimension, count, threshold, recall, seed)
-
-    @F.arrow_udf("array<long>")
-    def filters_of(vectors: pa.Array) -> pa.Array:
-        starts = range(0, len(vectors), _VECTORS_AT_ONCE)
-        return pa.concat_arrays([caps.passed_by(vectors.slice(start, _VECTORS_AT_ONCE)) for start in starts])
-
-    decoded = materialize(distinct.select("node", filters_of("embedding").alias("filters")))
-    tiled = (
-        assign_tiles(decoded.selectExpr("node", "explode(filters) AS bucket"), BLOCK_ROWS)
-        .join(decoded.join(distinct, "node"), "node")
-        .withColumn("earlier", F.expr("filter(filters, other -> other < bucket)"))
-        .drop("filters", "first_id")
-    )
-    return compare_tiles(tiled, partial(_verify, threshold), _LINKS)
-
-
-def _verify(threshold: float, left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch | None:
-    """The links of one tile. A pair belongs to the first filter that it shares, so it is counted once."""
-    lengths = [pc.list_value_length(side["embedding"]).to_numpy() for side in (left, right)]
-    width = max(map(np.max, lengths))
-    unit = _unit_rows(left["embedding"], width)
-    close = unit @ (unit if left is right else _unit_rows(right["embedding"], width)).T >= threshold
-    if left is right:
-        np.fill_diagonal(close, False)
-    rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-    if not len(rows):
-        return None
-    met_before = _intersect(left["earlier"].take(rows), right["earlier"].take(columns))
-    close[np.ix_(rows, columns)] &= ~met_before & np.equal.outer(lengths[0][rows], lengths[1][columns])
-
-    nodes, one, other = tile_links(left, right, close)
-    copies = np.concatenate([left["copies"], right["copies"]])
-    partners = np.bincount(one, copies[other], len(nodes)) + np.bincount(other, copies[one], len(nodes))
-    root = smallest_linked(len(nodes), one, other)
-    found = pa.record_batch({"node": nodes, "other": nodes.take(root), "partners": partners.astype(np.int64)})
-    return found.filter(partners > 0)
-
-
-def _intersect(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Whether each list on the left has a value in common with each on the right."""
-    values, places = np.unique(np.concatenate([left.flatten(), right.flatten()]), return_inverse=True)
-    row, column = (pc.list_parent_indices(side).to_numpy() for side in (left, right))
-    holders = np.zeros((len(values), len(right) // 64 + 1), "<i8")
-    np.bitwise_or.at(holders, (places[len(row) :], column // 64), 1 << column % 64)
-    met = np.zeros((len(left), holders.shape[1]), "<i8")
-    starts, _ = runs(row)
-    met[row[starts]] = np.bitwise_or.reduceat(holders[places[: len(row)]], starts)
-    return np.unpackbits(met.view(np.uint8), axis=1, count=len(right), bitorder="little").view(bool)
-
-
-def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
+def unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
     """The vectors at length one in double precision, filled up with zeros."""
     matrix = np.zeros((len(vectors), width))
     matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = vectors.flatten()

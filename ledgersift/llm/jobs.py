@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.llm.cap_filters import near_duplicate_vectors
+from ledgersift.llm.embeddings import near_duplicate_vectors
 from ledgersift.llm.language import identify_language, train_language_model
 from ledgersift.llm.mixing import mix_sources
 from ledgersift.llm.packing import pack_documents

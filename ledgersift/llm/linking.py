@@ -19,19 +19,31 @@ from ledgersift.operators.skew import HotKeys
 from ledgersift.sources.workspace import materialize
 
 
-def assign_tiles(members: DataFrame, block_rows: int) -> DataFrame:
+def assign_tiles(members: DataFrame, block_rows: int, clique: str | None = None) -> DataFrame:
     """Add ``tile`` and ``side`` to a stored table of ``bucket`` and ``node``, leaving out buckets of one member.
 
     A bucket is dealt into blocks of about ``block_rows`` members, and has a tile for each block and each two blocks.
-    So any two members meet in exactly one tile, and a crowded bucket is shared among many tasks.
+    So any two members meet in exactly one tile, and a crowded bucket is shared among many tasks. Members with the same
+    value in the column ``clique`` need not meet: a bucket's largest clique gets blocks that meet only the others.
     """
-    sizes = materialize(members.groupBy("bucket").count().where("count > 1"))
+    labelled = members.withColumn("label", F.col(clique) if clique else F.lit(None).cast("long"))
+    parts = labelled.selectExpr("bucket", "label", "1 AS count", "0 AS inner")
+    if clique:
+        parts = labelled.groupBy("bucket", "label").agg(F.expr("count(*) AS count"), F.expr("count(label) AS inner"))
+    sizes = materialize(
+        parts.groupBy("bucket")
+        .agg(F.expr("sum(count) AS count"), F.expr("max(inner) AS inner"), F.expr("max_by(label, inner) AS largest"))
+        .where("count > greatest(inner, 1)")
+    )
+    own_block = """if(label = largest, plain_blocks + pmod(xxhash64(node), blocks - plain_blocks),
+                      pmod(xxhash64(node), plain_blocks))"""
     return (
         HotKeys.from_sizes(sizes, "count", "bucket")
-        .join(members, sizes, "bucket", spread_by="node")
-        .withColumn("blocks", F.expr(f"(count - 1) DIV {block_rows} + 1"))
-        .withColumn("own", F.expr("pmod(xxhash64(node), blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        .join(labelled, sizes, "bucket", spread_by="node")
+        .withColumn("plain_blocks", F.expr(f"ceil((count - inner) / {block_rows})"))
+        .withColumn("blocks", F.expr(f"plain_blocks + ceil(inner / {block_rows})"))
+        .withColumn("own", F.expr(own_block))
+        .withColumn("other", F.expr("explode(sequence(0, if(label = largest, plain_blocks, blocks) - 1))"))
         .withColumn("tile", F.expr("least(own, other) * blocks + greatest(own, other)"))
         .selectExpr(*members.columns, "tile", "int(sign(own - other)) AS side")
     )

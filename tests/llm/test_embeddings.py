@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.llm import jobs
-from ledgersift.llm.cap_filters import CapFilters, ProductCode, near_duplicate_vectors
+from ledgersift.llm.cap_filters import CapFilters, ProductCode
+from ledgersift.llm.embeddings import near_duplicate_vectors
+from ledgersift.llm.linking import assign_tiles
 from tests.llm.made_up import least_reachable
 from tests.support import assert_same_rows
 
@@ -64,18 +66,26 @@ def test_pairs_just_above_the_threshold_link_and_none_below_it(table):
 
 @pytest.mark.usefixtures("as_if_large", "tiny_batches")
 def test_every_link_of_a_crowd_its_copies_and_a_chain_counts_once(table, monkeypatch):
-    monkeypatch.setattr("ledgersift.llm.cap_filters.BLOCK_ROWS", 70)
+    monkeypatch.setattr("ledgersift.llm.embeddings.BLOCK_ROWS", 70)
     random = np.random.default_rng(4)
     chain = [unit(random.standard_normal(48))]
     for _ in range(30):
         chain.append(turned(chain[-1], 0.94, random))
-    crowd = turned(np.tile(chain[0], (150, 1)), 0.99, random)
+    crowd = np.vstack([turned(np.tile(chain[0], (150, 1)), cosine, random) for cosine in (0.998, 0.97)])
     copies, unrelated = [*[crowd[:2]] * 30, 7 * crowd[:5]], random.normal(size=(99, 48))
     vectors = random.permutation(np.vstack([crowd, *copies, chain[5:], unrelated]))
     found = near_duplicate_vectors(table(enumerate(vectors.tolist()), VECTORS), recall=0.9999)
     assert_same_rows(found, by_brute_force(vectors))
 
 
+def test_a_clique_meets_every_other_member_once_and_never_itself(table):
+    members = [(7, node, 1 if node < 200 else 2 if node < 204 else None) for node in range(215)]
+    members += [(8, 0, 1), (8, 1, 1)]
+    tiled = assign_tiles(table(members, "bucket long, node long, clique long"), 10, "clique").collect()
+    met = [sorted([a.node, b.node]) for a, b in combinations(tiled, 2) if a.tile == b.tile and a.side == -b.side]
+    assert sorted(met) == [[one, other] for one, other in combinations(range(215), 2) if other >= 200]
+
+
 def test_odd_vectors(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 0.0]), (21, [1e-300, -0.0]), (22, [1.0, 0.0, 0.0])]
