@@ -184,14 +184,11 @@ def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.R
 
 
 def _most_frequent(nodes: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` nodes per language, cut between two counts, so that no node outlives a part of itself."""
-    at_least_as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-    floors = (
-        nodes.groupBy("lang", "n")
-        .count()
-        .withColumn("nodes", at_least_as_frequent)
-        .where(F.col("nodes") <= limit)
-        .groupBy("lang")
-        .agg(F.min("n").alias("floor"))
-    )
-    return nodes.join(F.broadcast(floors), "lang").where("n >= floor").drop("floor")
+    """At most ``limit`` nodes per language, cut between two counts, so that no node outlives a part of itself.
+
+    Counts are taken in bands of a quarter octave, of which a language has at most 256.
+    """
+    banded = nodes.withColumn("band", F.expr("floor(4 * log2(n))"))
+    at_least_as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band")))
+    bands = banded.groupBy("lang", "band").count().withColumn("nodes", at_least_as_frequent)
+    return banded.join(F.broadcast(bands.where(F.col("nodes") <= limit)), ["lang", "band"], "left_semi").drop("band")
