@@ -97,28 +97,31 @@ def _with_group_figures(rows: DataFrame, keys: list[str], *figures: Column) -> D
 
 
 def _by_document(marks: DataFrame) -> DataFrame:
-    """Each document's list of marks, no longer than its text. Few would meet in a partial aggregate."""
-    listed = F.collect_list(F.struct("start", "windows")).alias("marks")
-    return marks.repartition(*ADDRESS).groupBy(*ADDRESS).agg(listed)
+    """Each document's distinct marks, each packed into a number. Too few would meet for a partial aggregate to pay."""
+    packed = F.expr("collect_set(shiftleft(bigint(start), 8) + windows) AS marks")
+    return marks.repartition(*ADDRESS).groupBy(*ADDRESS).agg(packed)
 
 
-def _marked_ranges(docs: pa.RecordBatch, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row of each mark, and where the bytes under it start and end among those of all rows."""
-    doc = pc.list_parent_indices(docs["marks"]).to_numpy()
-    start, windows = (field.to_numpy() for field in docs["marks"].flatten().flatten())
-    starts = offsets[doc] + start
-    return doc, starts, starts + windows + width - 1
+def _unpacked_marks(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, ``start`` and ``windows`` of each mark."""
+    return pc.list_parent_indices(docs["marks"]).to_numpy(), *np.divmod(docs["marks"].flatten().to_numpy(), 1 << 8)
+
+
+def _mark_columns(rows: pa.RecordBatch, row: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> dict:
+    address = {name: rows[name].take(row) for name in ADDRESS}
+    return {**address, "start": starts.astype(np.int32), "windows": windows.astype(np.int8)}
 
 
 def _fetch_bytes(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each mark of each document, with its anchor and the bytes under it."""
     for docs in text_batches(batches, _BYTES_AT_ONCE):
-        data, offsets = byte_view(docs["text"])
-        doc, starts, ends = _marked_ranges(docs, offsets, width)
-        fetched, bounds = data[ranges(starts, ends - starts)], offsets_of(ends - starts)
-        columns = [*docs.select(ADDRESS).take(doc).columns, *docs["marks"].flatten().flatten()]
-        anchors = window_anchors(fetched, width)[bounds[:-1]].view(np.int64)
-        names = [*ADDRESS, "start", "windows", "anchor", "bytes"]
-        yield pa.record_batch([*columns, anchors, binary_column(fetched, bounds)], names)
+        (data, offsets), marks = byte_view(docs["text"]), _unpacked_marks(docs)
+        for some in slices(marks[-1] + width, _BYTES_AT_ONCE):
+            row, starts, windows = (values[some] for values in marks)
+            fetched, bounds = data[ranges(offsets[row] + starts, windows + width - 1)], offsets_of(windows + width - 1)
+            anchors = window_anchors(fetched, width)[bounds[:-1]].view(np.int64)
+            content = {"anchor": anchors, "bytes": binary_column(fetched, bounds)}
+            yield pa.record_batch(_mark_columns(docs, row, starts, windows) | content)
 
 
 def _sort_shards(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,28 +147,32 @@ def _later_windows(segments: pa.RecordBatch, width: int) -> pa.RecordBatch:
     first, sizes = runs(later - np.arange(len(later)))
     row = owner[later[first]]
     starts = segments["start"].to_numpy()[row] + later[first] - offsets[row]
-    columns = [*segments.select(ADDRESS).take(row).columns, starts.astype(np.int32), sizes.astype(np.int8)]
-    return pa.record_batch(columns, [*ADDRESS, "start", "windows"])
+    return pa.record_batch(_mark_columns(segments, row, starts, sizes))
 
 
 def _cut_out(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in text_batches(batches, _BYTES_AT_ONCE):
         data, offsets = byte_view(docs["text"])
-        _, starts, ends = _marked_ranges(docs, offsets, width)
-        depth = np.bincount(starts, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1)
-        is_kept = depth[:-1].cumsum() == 0
-        owner = np.arange(len(docs), dtype=np.int32).repeat(np.diff(offsets))
-
-        starts, sizes = runs(is_kept, owner)
-        starts, sizes = starts[~is_kept[starts]], sizes[~is_kept[starts]]
-        doc = owner[starts]
-        spans = pa.StructArray.from_arrays([starts - offsets[doc], starts + sizes - offsets[doc]], ["start", "end"])
-        spans_before = offsets_of(np.bincount(doc, minlength=len(docs)))
+        row, starts, ends = _maximal_runs(*_unpacked_marks(docs), width)
+        edges = np.column_stack([offsets[row] + starts, offsets[row] + ends]).ravel()
+        is_kept = (np.arange(len(edges) + 1) % 2 == 0).repeat(np.diff(edges, prepend=0, append=len(data)))
+        runs_before = offsets_of(np.bincount(row, minlength=len(docs)))
+        removed = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"],
                 "n_bytes": np.diff(offsets),
-                "kept": binary_column(data[is_kept], offsets - offsets_of(sizes)[spans_before]),
-                "removed": pa.ListArray.from_arrays(spans_before.astype(np.int32), spans),
+                "kept": binary_column(data[is_kept], offsets - offsets_of(ends - starts)[runs_before]),
+                "removed": pa.ListArray.from_arrays(runs_before.astype(np.int32), removed),
             }
         )
+
+
+def _maximal_runs(row: np.ndarray, starts: np.ndarray, windows: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The row, start and end of each run of bytes under marks that overlap or touch."""
+    opening = np.sort((row << 32) + starts)
+    closing = np.sort((row << 32) + starts + windows + width - 1)
+    is_first = np.ones(len(row), bool)
+    is_first[1:] = opening[1:] > closing[:-1]
+    row, starts = np.divmod(opening[is_first], 1 << 32)
+    return row, starts, closing[np.roll(is_first, -1)] - (row << 32)

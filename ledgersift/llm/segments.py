@@ -39,8 +39,10 @@ def screen_segments(texts: DataFrame, width: int, partitions: int) -> DataFrame:
     """The marks of all segments of addressed binary texts that are contested or, with ``is_copy``, copies."""
     buckets = max(partitions, texts.selectExpr("zeroifnull(sum(length(text)))").first()[0] // _BUCKET_BYTES)
     packed = ", ".join(f"{name} binary" for name in _FIELDS)
+    # Where a segment goes depends on its neighbours in the task, so a repeated task must see them in the same order.
     return (
-        texts.mapInArrow(partial(_deal_segments, width, buckets), f"bucket int, {packed}")
+        texts.sortWithinPartitions(*ADDRESS)
+        .mapInArrow(partial(_deal_segments, width, buckets), f"bucket int, {packed}")
         .repartitionById(partitions, "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(_triage_buckets, f"{MARKS}, is_copy boolean")
@@ -64,23 +66,33 @@ def window_anchors(data: np.ndarray, width: int) -> np.ndarray:
     return least
 
 
+def _anchor_changes(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions between which the anchor stays the same, and the anchor from each on."""
+    positions, values = [], []
+    for first in range(0, len(data) + 1, _HASHED_BYTES):
+        anchors = window_anchors(data[first : first + _HASHED_BYTES + width], width)[:_HASHED_BYTES]
+        changes, _ = runs(anchors)
+        positions.append(first + changes)
+        values.append(anchors[changes])
+    return np.concatenate(positions), np.concatenate(values)
+
+
 def _segments(docs: pa.RecordBatch, width: int) -> _Segments:
     data, offsets = byte_view(docs["text"])
-    windows = (np.diff(offsets) - width + 1).clip(0)
-    owner = np.full(len(data), -1, np.int32)
-    owner[ranges(offsets[:-1], windows)] = np.arange(len(docs)).repeat(windows)
-    anchors = window_anchors(data, width)
-    starts, sizes = runs(anchors, owner)
+    changes, anchors = _anchor_changes(data, width)
+    after_last_window = np.maximum(offsets[1:] - width + 1, offsets[:-1])
+    bounds = np.sort(np.concatenate([changes, offsets, after_last_window]), kind="stable")
+    doc = np.searchsorted(offsets[:-1], bounds[:-1], "right") - 1
+    sizes = np.where(bounds[:-1] < after_last_window[doc], np.diff(bounds), 0)
 
     # Periodic text keeps one anchor for any length, so long runs are cut.
-    parts = np.where(owner[starts] >= 0, -(-sizes // _MOST_WINDOWS), 0)
+    parts = -(-sizes // _MOST_WINDOWS)
     skips = ranges(np.zeros_like(parts), parts) * _MOST_WINDOWS
-    starts, sizes = starts.repeat(parts) + skips, (sizes.repeat(parts) - skips).clip(max=_MOST_WINDOWS)
-    raw, doc = data.tobytes(), owner[starts]
-    contents = map(raw.__getitem__, map(slice, starts.tolist(), (starts + sizes + width - 1).tolist()))
+    starts, sizes = bounds[:-1].repeat(parts) + skips, (sizes.repeat(parts) - skips).clip(max=_MOST_WINDOWS)
+    doc, contents = doc.repeat(parts), map(slice, memoryview(starts), memoryview(starts + sizes + width - 1))
     return {
-        "anchor": anchors[starts],
-        "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(starts)),
+        "anchor": anchors[np.searchsorted(changes, starts, "right") - 1],
+        "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, map(data.tobytes().__getitem__, contents)), np.uint64),
         "rank": docs["rank"].to_numpy()[doc],
         "variant": docs["variant"].to_numpy()[doc],
         "start": (starts - offsets[doc]).astype(np.int32),
@@ -114,8 +126,7 @@ def _deal_segments(width: int, buckets: int, batches: Iterable[pa.RecordBatch])
     distinct segments go by digest to meet their copies, and what remains is spread by document.
     """
     for docs in text_batches(batches, _SLICE_BYTES):
-        parts = [_segments(few, width) for few in text_batches([docs], _HASHED_BYTES)]
-        segments = {name: np.concatenate([part.pop(name) for part in parts]) for name in _FIELDS}
+        segments = _segments(docs, width)
         per_digest, per_anchor = _triage(segments)
         bucket = segments["variant"] % buckets
         bucket[per_digest] = segments["digest"][per_digest] % buckets
