@@ -74,7 +74,9 @@ def drop_near_duplicates(
 
 def _identity() -> Column:
     """Tells rows apart even if ids repeat, and orders them by id with null last."""
-    return F.expr("struct(doc_id IS NULL AS nameless, doc_id, xxhash64(text) AS text_hash) AS identity")
+    parts = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    # With nullable fields it has the same type as its stored copy, so joining the two takes no further shuffle.
+    return parts.cast("struct<nameless: boolean, doc_id: long, text_hash: long>").alias("identity")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

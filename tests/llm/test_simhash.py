@@ -12,7 +12,7 @@ import xxhash
 from ledgersift.llm import jobs
 from ledgersift.llm.simhash import drop_near_duplicates, fingerprint_of, near_duplicate_texts
 from tests.llm.made_up import ODD_TEXTS, least_reachable, odd_documents, prose, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def by_definition(text: str | None) -> int:
@@ -59,6 +59,13 @@ def test_exactly_one_whole_row_of_each_group_stays(documents):
     assert_same_rows(drop_near_duplicates(documents(rows)), documents([rows[place] for place in (1, 3, 5, 7, 8)]))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_dropping_shuffles_the_texts_once(spark, small_dir):
+    kept = drop_near_duplicates(jobs.read_documents(spark, small_dir))
+    shuffles = re.findall(r"\) Exchange\nInput .*", plan_of(kept))
+    assert sum(bool(re.search(r"\b(text|row|first)#", columns)) for columns in shuffles) == 1
+
+
 def test_an_empty_table_stays_empty(documents):
     assert near_duplicate_texts(documents([])).count() == drop_near_duplicates(documents([])).count() == 0
 
