@@ -25,7 +25,7 @@ ADDRESS = ["rank", "variant"]
 MARKS = "rank long, variant int, start int, windows byte"
 
 # The text that is hashed at a time, and whose segments are triaged at a time before and after the shuffle.
-_HASHED_BYTES, _SLICE_BYTES, _BUCKET_BYTES = 64 << 10, 8 << 20, 16 << 20
+_HASHED_BYTES, _SLICE_BYTES, _BUCKET_BYTES = 64 << 10, 4 << 20, 8 << 20
 _MOST_WINDOWS = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
