@@ -82,9 +82,13 @@ class CapFilters:
             met = np.intersect1d(*[numbers * len(one) + rows for rows, numbers in decoded]) % len(one)
             one, other = np.delete(one, met, axis=0), np.delete(other, met, axis=0)
 
+    def rotated(self, vectors: pa.Array) -> np.ndarray:
+        """The vectors at length one and in a common width, turned so that no component stands out. Cosines stay."""
+        return unit_rows(vectors, len(self._rotation)).astype(np.float32) @ self._rotation
+
     def passed_by(self, vectors: pa.Array) -> pa.Array:
         """The list of the filters that each vector passes."""
-        unit = unit_rows(vectors, len(self._rotation)).astype(np.float32) @ self._rotation
+        unit = self.rotated(vectors)
         rows, numbers = zip(*[code.decode(unit, self._height) for code in self._codes])
         filters = np.concatenate([own + place * self._code_size for place, own in enumerate(numbers)])
         rows = np.concatenate(rows)

@@ -1,4 +1,8 @@
-"""Near-duplicate embeddings: join the vectors on the spherical-cap filters that they pass, and verify the cosines."""
+"""Near-duplicate embeddings: join the vectors on the spherical-cap filters that they pass, and verify the cosines.
+
+A vector passes some tens of filters, so only a coarse copy goes to them all. The full vector follows to those in
+which its copy has met a possible partner.
+"""
 
 from __future__ import annotations
 
@@ -13,14 +17,16 @@ from pyspark.sql import functions as F
 
 from ledgersift.llm.batches import runs
 from ledgersift.llm.cap_filters import CapFilters, unit_rows
+from ledgersift.llm.coarse_vectors import coarsen, may_reach
 from ledgersift.llm.linking import assign_tiles, compare_tiles, smallest_linked, tile_links, with_component_id
 from ledgersift.operators.skew import HotKeys
-from ledgersift.sources.workspace import materialize
+from ledgersift.sources.workspace import materialize, short_lived_shuffles
 
 BLOCK_ROWS = 1_024
 
 _VECTORS_AT_ONCE = 2_048
 _ROUNDING = 1e-9
+_SUSPECTS = "node struct<a: long, b: long>, bucket long, tile long, side int"
 _LINKS = "node struct<a: long, b: long>, other struct<a: long, b: long>, partners long"
 
 
@@ -45,7 +51,8 @@ def near_duplicate_vectors(
         .groupBy("node")
         .agg(F.first("embedding").alias("embedding"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     )
-    links = materialize(_links(distinct, threshold, recall, seed))
+    with short_lived_shuffles(vectors.sparkSession):
+        links = materialize(_links(distinct, threshold, recall, seed))
 
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
     nodes = with_component_id(distinct.drop("embedding").join(partners, "node", "left"), links.select("node", "other"))
@@ -62,20 +69,23 @@ def _links(distinct: DataFrame, threshold: float, recall: float, seed: int) -> D
     dimension, count = distinct.selectExpr("zeroifnull(max(size(embedding)))", "count(*)").first()
     caps = CapFilters(dimension, count, threshold, recall, seed)
 
-    @F.arrow_udf("array<long>")
-    def filters_of(vectors: pa.Array) -> pa.Array:
-        starts = range(0, len(vectors), _VECTORS_AT_ONCE)
-        return pa.concat_arrays([caps.passed_by(vectors.slice(start, _VECTORS_AT_ONCE)) for start in starts])
+    @F.arrow_udf("filters array<long>, coarse binary")
+    def decode(vectors: pa.Array) -> pa.Array:
+        parts = [vectors.slice(start, _VECTORS_AT_ONCE) for start in range(0, len(vectors), _VECTORS_AT_ONCE)]
+        filters = pa.concat_arrays([caps.passed_by(part) for part in parts])
+        coarse = pa.concat_arrays([coarsen(caps.rotated(part)) for part in parts])
+        return pa.StructArray.from_arrays([filters, coarse], ["filters", "coarse"])
 
-    decoded = materialize(distinct.select("node", filters_of("embedding").alias("filters")))
+    decoded = materialize(distinct.select("node", decode("embedding").alias("found")).select("node", "found.*"))
     cliques = materialize(_cliques(decoded.selectExpr("node", "explode(filters) AS bucket"), distinct, threshold))
     labelled = materialize(decoded.join(cliques.select("node", "clique"), "node", "left"))
-    members = labelled.selectExpr("node", "clique", "explode(filters) AS bucket")
+    members = labelled.selectExpr("node", "clique", "coarse", "explode(filters) AS bucket")
+    coarse_tiles = assign_tiles(members, BLOCK_ROWS, "clique").drop("clique")
     tiled = (
-        assign_tiles(members, BLOCK_ROWS, "clique")
-        .join(decoded.join(distinct, "node"), "node")
+        materialize(compare_tiles(coarse_tiles, partial(_screen, threshold), _SUSPECTS))
+        .join(labelled.join(distinct, "node"), "node")
         .withColumn("counted_in", F.expr("filter(array_append(filters, -1 - clique), other -> other < bucket)"))
-        .drop("filters", "first_id", "clique")
+        .drop("filters", "coarse", "first_id", "clique")
     )
     verified = compare_tiles(tiled, partial(_verify, threshold), _LINKS)
 
@@ -108,6 +118,17 @@ def _cliques(members: DataFrame, distinct: DataFrame, threshold: float) -> DataF
     )
 
 
+def _screen(threshold: float, left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
+    """The members of one tile that may have a link in it, judged by their coarse vectors."""
+    near = may_reach(left["coarse"], right["coarse"], threshold)
+    if left is right:
+        np.fill_diagonal(near, False)
+        suspects = left.filter(near.any(axis=1))
+    else:
+        suspects = pa.concat_batches([left.filter(near.any(axis=1)), right.filter(near.any(axis=0))])
+    return suspects.select(["node", "bucket", "tile", "side"])
+
+
 def _verify(threshold: float, left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch | None:
     """The links of one tile. A pair belongs to its clique or else to its first common filter, so it counts once."""
     lengths = [pc.list_value_length(side["embedding"]).to_numpy() for side in (left, right)]
