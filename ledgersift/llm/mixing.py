@@ -2,33 +2,30 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from fractions import Fraction
-from itertools import cycle
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgersift.errors import DataCheckError
 from ledgersift.llm.columns import words
 from ledgersift.operators.ordering import running_totals
+from ledgersift.operators.skew import HotKeys
 from ledgersift.sources.tables import small_table
-from ledgersift.sources.workspace import materialize, short_lived_tables
+from ledgersift.sources.workspace import keeps_only_result, materialize, materialize_measured
 
-# The plan has a row for each source and power of two in document size. It is collected and broadcast.
-MAX_PLAN_ROWS = 200_000
+# The plan has a row for each source and power of two in document size. A longer one is joined by a salted shuffle.
+MAX_BROADCAST_ROWS = 200_000
 
-_PLAN = (
-    "source string, band int, source_no int, source_size long, target double, certain long, odds double, room double"
-)
+# A source as a join key that is never null, and sorts by code point with the null source last.
+_SOURCE_KEY = "coalesce(concat('0', string(source)), '1') AS source_key"
+_BAND = ["source_key", "band"]
 
-Source = str | None
+Weights = Mapping[str | None, float] | Sequence[float]
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[Source, float] | Sequence[float],
+    weights: Weights,
     budget_share: float = 1.0,
     max_copies: int = 3,
     length_bias: float = 0.5,
@@ -46,86 +43,102 @@ def mix_sources(
 
     Null is a source of its own, the last one. A null or empty text has size 0 and no copy. The random number is a
     hash of ``seed``, id and text, so reruns agree, and repeated rows are taken or left together. Other columns pass
-    through, except that the added ones replace their namesakes. An empty table stays empty. No text is shuffled.
+    through, except that the added ones replace their namesakes. An empty table stays empty. There may be any number
+    of sources, and no text is shuffled unless the plan exceeds ``MAX_BROADCAST_ROWS``.
     """
-    spark = docs.sparkSession
+    if any(weight < 0 for weight in (weights.values() if isinstance(weights, Mapping) else weights)):
+        raise ValueError("weights must not be negative")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
     size = F.size(words(F.coalesce("text", F.lit("")))).cast("long")
     drawn = docs.drop("size", "source_size", "target", "copies").select(
         F.struct("*").alias("row"),
-        F.col("source").cast("string").alias("source"),
+        F.expr(_SOURCE_KEY),
         F.explode(F.array(size)).alias("size"),
         (uniform / (1 - uniform)).alias("random_odds"),
     )
     drawn = drawn.withColumn("band", F.length(F.bin("size")))
 
-    with short_lived_tables(spark):
-        sizes = materialize(drawn.drop("row"))
-        plan = small_table(spark, _plan(_words_by_band(sizes), weights, budget_share, max_copies, length_bias), _PLAN)
-        last_ranks = small_table(spark, _last_ranks(sizes, plan).collect(), "source_no int, last_rank double")
-
+    plan = _plan(docs.sparkSession, drawn.drop("row"), weights, budget_share, max_copies, length_bias)
     copies = "if(size > 0, certain + if(rank <= last_rank, 1, 0), 0) AS copies"
-    decided = _ranked(drawn, plan).join(F.broadcast(last_ranks), "source_no", "left")
-    return decided.selectExpr("row.*", "size", "source_size", "target", copies)
-
-
-def capped_shares(total: Fraction, weights: Mapping, caps: Mapping) -> dict:
-    """Share ``total`` by weight. What exceeds a cap goes to the others, until no share is above its cap."""
-    shares = dict.fromkeys(weights, Fraction(0))
-    open_weight = sum(weights.values())
-    for key in sorted(filter(weights.get, weights), key=lambda key: caps[key] / weights[key]):
-        shares[key] = min(Fraction(caps[key]), total * weights[key] / open_weight)
-        total, open_weight = total - shares[key], open_weight - weights[key]
-    return shares
-
-
-def _words_by_band(sizes: DataFrame) -> dict[Source, dict[int, int]]:
-    rows = sizes.groupBy("source", "band").sum("size").limit(MAX_PLAN_ROWS + 1).collect()
-    if len(rows) > MAX_PLAN_ROWS:
-        raise DataCheckError("there are too many sources to weigh one by one; group them first")
-    found: dict[Source, dict[int, int]] = defaultdict(dict)
-    for source, band, total in rows:
-        found[source][band] = total
-    return found
+    return _ranked(drawn, plan).selectExpr("row.*", "size", "source_size", "target", copies)
 
 
+@keeps_only_result
 def _plan(
-    bands: Mapping[Source, Mapping[int, int]],
-    weights: Mapping[Source, float] | Sequence[float],
-    budget_share: float,
-    max_copies: int,
-    length_bias: float,
-) -> Iterator[tuple]:
-    """The rows of the plan. ``room`` is the words left for the draw, and ``odds`` is null outside it."""
-    sources = sorted(bands, key=lambda source: (source is None, source))
-    stated = weights if isinstance(weights, Mapping) else dict(zip(sources, cycle(weights)))
-    if any(weight < 0 for weight in stated.values()):
-        raise ValueError("weights must not be negative")
-    sizes = {source: sum(bands[source].values()) for source in sources}
-    targets = capped_shares(
-        Fraction(budget_share) * sum(sizes.values()),
-        {source: Fraction(stated.get(source, 0)) for source in sources},
-        {source: max_copies * size for source, size in sizes.items()},
+    spark: SparkSession, drawn: DataFrame, weights: Weights, budget_share: float, max_copies: int, length_bias: float
+) -> DataFrame:
+    """Per source and band of sizes: its ``certain`` copies, its ``odds`` of one more, and the ``last_rank`` taken."""
+    sizes = materialize(drawn)
+    counted = sizes.groupBy(*_BAND).agg(F.sum("size").alias("words"), F.count("*").alias("documents"))
+    bands, total = materialize_measured(counted, F.sum("words"))
+    sources = _with_weight(bands.groupBy("source_key").agg(F.sum("words").alias("source_size")), weights)
+    targets = _targets(sources, budget_share * (total or 0), max_copies)
+    chances = materialize(_with_chances(bands.join(targets, "source_key"), length_bias))
+    return chances.join(_last_ranks(sizes, chances), "source_key", "left")
+
+
+def _with_weight(sources: DataFrame, weights: Weights) -> DataFrame:
+    if isinstance(weights, Mapping) or not weights:
+        rows = [(source, float(weight)) for source, weight in dict(weights).items()]
+        stated = small_table(sources.sparkSession, rows, "source string, weight double")
+        return sources.join(stated.selectExpr(_SOURCE_KEY, "weight"), "source_key", "left").fillna({"weight": 0})
+    numbered = running_totals(sources.withColumn("sources", F.lit(1)), [], F.col("source_key"), ["sources"])
+    in_turn = F.get(F.lit([float(weight) for weight in weights]), F.expr(f"int((sources_so_far - 1) % {len(weights)})"))
+    return numbered.select(*sources.columns, in_turn.alias("weight"))
+
+
+def _level(budget: Column, caps_after: Column, weight_so_far: Column) -> Column:
+    """The share per unit of weight at which shares that stop at their caps add up to ``budget``.
+
+    The rows must be in descending order of cap over weight. Each row supposes that just the rows after it reach
+    their caps. A wrong guess gives too low a level, so the right one is the greatest.
+    """
+    return F.max(F.try_divide(budget - caps_after, weight_so_far))
+
+
+def _targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
+    capped = sources.withColumn("cap", F.col("source_size") * max_copies)
+    roomiest_first = F.struct(F.expr("-cap / weight"), "source_key")
+    running = running_totals(capped.where("weight > 0"), [], roomiest_first, ["cap", "weight"])
+    (level,) = running.agg(_level(F.lit(budget), F.expr("cap_total - cap_so_far"), F.col("weight_so_far"))).first()
+    return capped.select("source_key", "source_size", F.least("cap", F.col("weight") * (level or 0)).alias("target"))
+
+
+def _with_chances(bands: DataFrame, length_bias: float) -> DataFrame:
+    """``room`` is the words left for a source's draw, and ``odds`` is null outside it. A source has under 64 bands."""
+    source = Window.partitionBy("source_key")
+    so_far = source.orderBy("lift", "band")
+    rest, words_after = F.expr("target - whole * source_size"), F.col("source_size") - F.sum("words").over(so_far)
+    return (
+        bands.withColumn("whole", F.expr("floor(target / greatest(source_size, 1))"))
+        .withColumn("lift", F.pow(2.0, F.col("band") * length_bias))
+        .withColumns({"words_after": words_after, "weight_so_far": F.sum(F.expr("words * lift")).over(so_far)})
+        .withColumn("level", _level(rest, F.col("words_after"), F.col("weight_so_far")).over(source))
+        .withColumn("chance", F.expr("least(greatest(level * lift, 0), 1)"))
+        .withColumn("room", F.sum(F.expr("if(chance < 1, chance * words, 0)")).over(source))
+        .withColumn("odds", F.expr("nullif(try_divide(chance, 1 - chance), 0)"))
+        .selectExpr(*bands.columns, "whole + floor(chance) AS certain", "odds", "room")
     )
-    for number, source in enumerate(sources):
-        own = bands[source]
-        whole, rest = divmod(targets[source], sizes[source] or 1)
-        expected = capped_shares(rest, {band: own[band] * Fraction(2 ** (band * length_bias)) for band in own}, own)
-        room = sum(expected[band] for band in own if expected[band] < own[band])
-        for band, total in own.items():
-            certain, chance = divmod(whole + expected[band] / (total or 1), 1)
-            odds = float(chance / (1 - chance)) or None
-            yield source, band, number, sizes[source], float(targets[source]), certain, odds, float(room)
 
 
 def _ranked(drawn: DataFrame, plan: DataFrame) -> DataFrame:
-    own_row = drawn.source.eqNullSafe(plan.source) & (drawn.band == plan.band)
-    return drawn.join(F.broadcast(plan), own_row, "left").withColumn("rank", F.expr("random_odds / odds"))
+    """Each document with its row of a stored plan, and its ``rank`` in the draw."""
+    if plan.count() <= MAX_BROADCAST_ROWS:
+        planned = drawn.join(F.broadcast(plan), _BAND, "left")
+    else:
+        crowded = HotKeys.from_sizes(plan, "documents", *_BAND)
+        planned = crowded.join(drawn, plan, _BAND, spread_by="random_odds", how="left")
+    return planned.withColumn("rank", F.expr("random_odds / odds"))
 
 
-def _last_ranks(sizes: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each source's greatest rank in the sample. Running totals are taken over ranges, so no source is one task."""
-    in_draw = _ranked(sizes, plan).where("rank IS NOT NULL")
-    tied = in_draw.groupBy("source_no", "room", "rank").agg(F.sum("size").alias("size"))
-    running = running_totals(tied, ["source_no"], F.col("rank"), ["size"])
-    return running.where("size_so_far - size / 2 <= room").groupBy("source_no").agg(F.max("rank"))
+def _last_ranks(sizes: DataFrame, chances: DataFrame) -> DataFrame:
+    """Each source's greatest rank in the sample.
+
+    One running total over ranges serves all sources, so neither a large source nor many small ones burden one task.
+    A closing row after each source's documents takes the total back to zero.
+    """
+    in_draw = _ranked(sizes, chances).where("rank IS NOT NULL").select("source_key", "room", "rank", "size")
+    closing = chances.where("odds IS NOT NULL").selectExpr("source_key", "NULL", "double('inf')", "-words")
+    tied = in_draw.union(closing).groupBy("source_key", "room", "rank").agg(F.sum("size").alias("size"))
+    running = running_totals(tied, [], F.struct("source_key", "rank"), ["size"])
+    return running.where("size_so_far - size / 2 <= room").groupBy("source_key").agg(F.max("rank").alias("last_rank"))

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
 from random import Random
 
 import pandas as pd
 import pytest
 
-from ledgersift.errors import DataCheckError
 from ledgersift.llm import jobs, jobs_sql
-from ledgersift.llm.mixing import capped_shares, mix_sources
+from ledgersift.llm.mixing import mix_sources
 from tests.llm.made_up import odd_documents, sql_rows, words_of
 from tests.support import assert_same_rows
 
@@ -21,10 +19,11 @@ def assert_near_targets(mixed: pd.DataFrame) -> None:
         assert abs((own["size"] * own.copies).sum() - own.target.unique().item()) <= own["size"].max() / 2
 
 
-def test_excess_is_shared_again_until_no_cap_is_passed():
-    weights = {name: Fraction(weight) for name, weight in zip("abcde", (5, 2, 1, 2, 0))}
-    shares = capped_shares(Fraction(100), weights, {"a": 10, "b": 30, "c": 99, "d": 99, "e": 99})
-    assert shares == {"a": 10, "b": 30, "c": 20, "d": 40, "e": 0}
+def test_excess_is_shared_again_until_no_cap_is_passed(documents):
+    sizes = {"a": 10, "b": 30, "c": 120, "d": 120, "e": 120}
+    docs = documents([(1, "w " * size, None, source) for source, size in sizes.items()])
+    mixed = mix_sources(docs, dict(zip(sizes, (5, 2, 1, 2, 0))), budget_share=0.25, max_copies=1)
+    assert dict(mixed.select("source", "target").collect()) == {"a": 10, "b": 30, "c": 20, "d": 40, "e": 0}
 
 
 def test_weights_are_dealt_by_code_point_with_null_last(documents):
@@ -66,11 +65,20 @@ def test_odd_documents_are_all_answered(documents):
     assert_same_rows(mix_sources(documents(rows), (5, 2, 1)).select("doc_id", "size", "copies"), expected)
 
 
-def test_an_empty_table_stays_empty_and_too_many_sources_are_refused(documents, monkeypatch):
+def test_an_empty_table_stays_empty(documents):
     assert mix_sources(documents([]), (5, 2, 1)).count() == 0
-    monkeypatch.setattr("ledgersift.llm.mixing.MAX_PLAN_ROWS", 2)
-    with pytest.raises(DataCheckError, match="too many sources"):
-        mix_sources(documents([(1, "w", None, source) for source in "abc"]), (1,))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_plan_too_long_to_broadcast_gives_the_same_mix(documents, monkeypatch):
+    chance = Random(2)
+    sources = [f"host {chance.randrange(300)}" if number % 3 else None for number in range(1_500)]
+    docs = documents([(i, "w " * int(chance.lognormvariate(3, 1)), None, source) for i, source in enumerate(sources)])
+    broadcast = mix_sources(docs, (5, 2, 1))
+    monkeypatch.setattr("ledgersift.llm.mixing.MAX_BROADCAST_ROWS", 2)
+    shuffled = mix_sources(docs, (5, 2, 1))
+    assert_same_rows(shuffled, broadcast)
+    assert_near_targets(shuffled.toPandas())
 
 
 def test_the_job_measures_like_sql_and_meets_its_targets(spark, medium_dir):
