@@ -2,7 +2,8 @@
 
 Circles are found first, in the network of pairs, and only then are their transfers looked at. Each circle is built
 once, from its busiest account outwards through quieter ones (Chiba and Nishizeki, 1985). So no hub's payers are ever
-joined to its payees, although circles through hubs are all found.
+joined to its payees, although circles through hubs are all found. A path is given up as soon as one of its pairs
+stopped paying too long before another began.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ def round_trips(transfers: DataFrame, alerts: DataFrame, days: int = 30) -> Data
     """
     timed = transfers.where("from_acct != to_acct").where(finite() > 0).select(*_PAIR, moment().alias("moment"))
     moves = materialize(timed.where("moment IS NOT NULL"))
-    routes = _circles(Network.of(moves), alerts).selectExpr(
+    network = Network.of(moves, F.min("moment").alias("begins"), F.max("moment").alias("ends"))
+    routes = _circles(network, alerts, days * SECONDS_PER_DAY).selectExpr(
         "explode(transform(circle, (acct, turn) -> slice(concat(circle, circle), turn + 1, size(circle)))) AS route",
         "flagged_members",
     )
@@ -45,24 +47,30 @@ def round_trips(transfers: DataFrame, alerts: DataFrame, days: int = 30) -> Data
     )
 
 
-def _circles(network: Network, alerts: DataFrame) -> DataFrame:
-    """Every directed ``circle`` of three or four accounts, beginning with its busiest, and its ``flagged_members``."""
+def _circles(network: Network, alerts: DataFrame, limit: int) -> DataFrame:
+    """Each directed ``circle`` of three or four accounts, beginning with its busiest, and its ``flagged_members``.
+
+    Circles are left out if no period of ``limit`` seconds touches the time in which each of their pairs pays.
+    """
     relays = with_label(network.accounts.where("out_degree > 0 AND in_degree > 0"), alerts)
     ranked = materialize(relays.selectExpr("acct", "struct(out_degree + in_degree AS degree, acct, label)"))
     payers = network.attach(network.links, ranked.toDF("acct", "payer"), "from_acct", "to_acct")
     payees = network.attach(payers, ranked.toDF("acct", "payee"), "to_acct", "from_acct")
-    links = materialize(payees.select("payer", "payee"))
+    links = materialize(payees.selectExpr("payer", "payee", "array(struct(begins, ends)) AS times"))
+
+    def in_time(paths: DataFrame) -> DataFrame:
+        joined = paths.withColumn("times", F.concat("times", "more_times")).drop("more_times")
+        return joined.where(F.array_max("times.begins") - F.array_min("times.ends") <= limit)
 
     def two_steps(steps: DataFrame, middle: str) -> DataFrame:
-        first = steps.toDF("top", middle).where(f"{middle} < top").selectExpr("*", f"{middle}.acct")
-        second = steps.toDF(middle, "far").selectExpr(f"{middle}.acct AS via", "far")
-        return network.attach(second, first, "via", "far").where("far < top").drop("via")
+        first = steps.toDF("top", middle, "times").where(f"{middle} < top").selectExpr("*", f"{middle}.acct")
+        second = steps.toDF(middle, "far", "more_times").selectExpr(f"{middle}.acct AS via", "far", "more_times")
+        return in_time(network.attach(second, first, "via", "far").where("far < top").drop("via"))
 
-    direct = links.toDF("far", "top").where("far < top")
-    back = two_steps(links.select("payee", "payer"), "fourth").unionByName(direct, allowMissingColumns=True)
+    direct = links.toDF("far", "top", "times").where("far < top")
+    back = two_steps(links.select("payee", "payer", "times"), "fourth").unionByName(direct, allowMissingColumns=True)
     return (
-        two_steps(links, "second")
-        .join(back, ["top", "far"])
+        in_time(two_steps(links, "second").join(back.withColumnRenamed("times", "more_times"), ["top", "far"]))
         .where("NOT second <=> fourth")
         .selectExpr("array_compact(array(top, second, far, fourth)) AS members")
         .selectExpr("members.acct AS circle", "size(filter(members, member -> member.label = 1)) AS flagged_members")
