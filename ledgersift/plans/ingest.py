@@ -16,7 +16,7 @@ from ledgersift.plans.common import output_folder
 from ledgersift.schemas import FILE_COLUMNS
 from ledgersift.sources.csv_files import CsvFiles
 from ledgersift.sources.tables import read_table
-from ledgersift.sources.workspace import materialize
+from ledgersift.sources.workspace import materialize, short_lived_tables
 from ledgersift.stores.tables import publish
 
 
@@ -56,16 +56,18 @@ def build_training_table_from_files(
 ) -> DataFrame:
     """Turn ledger and alert files into the stored table of features, label and split that training reads.
 
-    One row per sender. The job fails without a file of either kind, and a rerun replaces the table.
+    One row per sender. The job fails without a file of either kind, and a rerun replaces the table. The parsed copies
+    of the files are freed once the table is stored.
     """
-    delivered = {kind: _delivered(spark, data_dir, inbox, kind) for kind in ("transfers", "alerts")}
-    if absent := [kind for kind, files in delivered.items() if files.headers.isEmpty()]:
-        raise MissingInputError(f"no file of kind {' or '.join(absent)} was delivered")
-
-    folder = output_folder(spark, output_dir)
-    transfers, alerts = (_records(files, kind, f"{folder}/quarantine/{kind}") for kind, files in delivered.items())
-    accounts = stratified_split(materialize(with_label(account_features(transfers), alerts)))
-    return publish(accounts, f"{folder}/training_table", check=require_unique_accounts)
+    with short_lived_tables(spark):
+        delivered = {kind: _delivered(spark, data_dir, inbox, kind) for kind in ("transfers", "alerts")}
+        if absent := [kind for kind, files in delivered.items() if files.headers.isEmpty()]:
+            raise MissingInputError(f"no file of kind {' or '.join(absent)} was delivered")
+
+        folder = output_folder(spark, output_dir)
+        transfers, alerts = (_records(own, kind, f"{folder}/quarantine/{kind}") for kind, own in delivered.items())
+        accounts = stratified_split(materialize(with_label(account_features(transfers), alerts)))
+        return publish(accounts, f"{folder}/training_table", check=require_unique_accounts)
 
 
 def _delivered(spark: SparkSession, data_dir: str, inbox: str | None, *kinds: str) -> CsvFiles:

@@ -14,6 +14,7 @@ from ledgersift.schemas import FILE_COLUMNS, TABLES
 from ledgersift.sources.csv_files import CsvFiles
 from ledgersift.sources.inputs import read_input
 from ledgersift.sources.outputs import new_run_folder, write_predictions
+from ledgersift.sources.workspace import shared_folder
 from ledgersift.stores.tables import read_published
 from tests.made_up import ODD_KEYS, ODD_TRANSFER_FILES, write_tables
 from tests.support import assert_same_rows
@@ -99,6 +100,14 @@ def test_a_rerun_on_an_inbox_replaces_the_training_table(spark, odd_dir, tmp_pat
     assert_same_rows(read_published(spark, f"{tmp_path}/out/quarantine/transfers").select("reason"), [("empty",)])
 
 
+def test_building_the_training_table_leaves_no_scratch_copy(spark, odd_dir, tmp_path):
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.rglob("*.parquet"))
+    built = ingest.build_training_table_from_files(spark, odd_dir, str(tmp_path))
+    assert set(scratch.rglob("*.parquet")) == before
+    assert built.count() > 0
+
+
 def test_an_inbox_is_validated_like_a_table_of_the_same_files(spark, tmp_path):
     texts = {"transfers": ODD_TRANSFER_FILES, "score_list": ["acct,label\na1\n"]}
     rows = [(kind, 1, text) for kind in texts for text in texts[kind]]
