@@ -12,7 +12,6 @@ import string
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -21,13 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ledgersift.llm.batches import binary_column, byte_view, offsets_of, ranges, text_slices
+from ledgersift.llm.batches import binary_column, byte_sizes, byte_view, offsets_of, ranges, text_slices
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 5 << 20
-# A worker remembers this many words of at most this many bytes, which takes about 150 MB.
+_SLICE_BYTES = 2 << 20
+# A worker remembers this many words of at most this many bytes, which takes about 40 MB.
 _KNOWN_WORDS, _LONGEST_KNOWN = 1_000_000, 32
+_ENTRY = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 
 # No UTF-8 text holds this byte, so it can stand for the end of a document.
 _END = b"\xff"
@@ -50,6 +50,36 @@ class Encoded:
     sentence_ends: np.ndarray
 
 
+class WordMemory:
+    """The ids of the words met so far, in Arrow arrays, which take a third of the room of a dictionary."""
+
+    def __init__(self) -> None:
+        self._parts: list[pa.RecordBatch] = []
+
+    def __len__(self) -> int:
+        return sum(map(len, self._parts))
+
+    def ids_of(self, words: pa.Array, look_up: Callable[[bytes], list[int]]) -> pa.Array:
+        """The ids of each of some distinct words, as one binary value. Only new words are looked up."""
+        known = pa.Table.from_batches(self._parts, _ENTRY)
+        # The words at hand are the fewer, so they make the hash table and the known ones are run past it.
+        places = pc.index_in(known["word"], words)
+        met, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[met] = False
+        new = _entries(words.filter(is_new), look_up)
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new["ids"]])
+        self._remember(new.filter(byte_sizes(new["word"]) <= _LONGEST_KNOWN))
+        return ids.take(np.argsort(np.concatenate([met, np.flatnonzero(is_new)])))
+
+    def _remember(self, new: pa.RecordBatch) -> None:
+        """Add entries, copying one part at most. The first words met are mostly the frequent ones, and stay."""
+        if len(self._parts) > 1 and len(self) + len(new) > _KNOWN_WORDS:
+            self._parts.pop()
+        fitting = new[: _KNOWN_WORDS - len(self)]
+        unfilled = [self._parts.pop()] if self._parts and len(self._parts[-1]) < _KNOWN_WORDS // 8 else []
+        self._parts.append(pa.concat_batches([*unfilled, fitting]))
+
+
 class WordEncoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, followed by ``end_id``.
 
@@ -61,20 +91,21 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known = {_END: array("I", [end_id]).tobytes()}
-        self._model = self._tokenizer.model
+        self._model, self._end_id = self._tokenizer.model, end_id
         self._spelling = {ord(letter): self._spelled(letter) for letter in _LETTERS}
         self._spelling[ord(" ")] = self._spelled(" a")[:-1]
 
         probe = _PROBE + " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
-        self._by_word = True
+        self._by_word, self._memory = True, WordMemory()
         self._by_word = self.encode(pa.array([probe])).ids.tolist() == [*whole, end_id]
-        self._known = {_END: self._known[_END]}
+        self._memory = WordMemory()
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode one or more texts, none of them null."""
         parts = [self._encode_slice(texts[rows]) for rows in text_slices(texts, _SLICE_BYTES)]
+        # Arrow would keep its freed pages for as long as the worker lives, idle or not.
+        pa.default_memory_pool().release_unused()
         starts = offsets_of([len(part.ids) for part in parts])
         return Encoded(
             np.concatenate([part.ids for part in parts]),
@@ -89,8 +120,7 @@ class WordEncoder:
         cuts = np.flatnonzero(is_cut)
 
         coded = binary_column(data, cuts).dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        id_bytes, byte_offsets = byte_view(pa.array(self._ids_of(words), pa.binary()))
+        id_bytes, byte_offsets = byte_view(self._memory.ids_of(coded.dictionary, self._look_up))
         id_offsets, word = byte_offsets // ID_TYPE.itemsize, coded.indices.to_numpy()
         sizes = np.diff(id_offsets)[word]
         ends = sizes.cumsum()
@@ -99,20 +129,11 @@ class WordEncoder:
         closes = (np.isin(last, list(b".!?")) & np.isin(following, list(b" \t\r"))) | (following == ord("\n"))
         return Encoded(id_bytes.view(ID_TYPE)[ranges(id_offsets[word], sizes)], ends[last == _END[0]], ends[closes])
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _KNOWN_WORDS:
-            # The words that were met first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), _KNOWN_WORDS * 3 // 4))
-        found = list(map(self._known.get, words))
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            word = words[place]
-            found[place] = array("I", self._look_up(word.decode())).tobytes()
-            if len(word) <= _LONGEST_KNOWN:
-                self._known[word] = found[place]
-        return found
-
-    def _look_up(self, word: str) -> list[int]:
+    def _look_up(self, utf8: bytes) -> list[int]:
         """A run of letters is a single pre-token, so it can go straight to the model, which is four times as fast."""
+        if utf8 == _END:
+            return [self._end_id]
+        word = utf8.decode()
         if self._by_word and _PLAIN_WORD.fullmatch(word):
             return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
         return self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
@@ -140,6 +161,14 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Cal
     return encoder
 
 
+def _entries(words: pa.Array, look_up: Callable[[bytes], list[int]]) -> pa.RecordBatch:
+    ids, offsets = array("I"), array("q", [0])
+    for word in words.to_numpy(zero_copy_only=False):
+        ids.extend(look_up(word))
+        offsets.append(len(ids))
+    return pa.record_batch([words, binary_column(np.array(ids, ID_TYPE), np.array(offsets))], schema=_ENTRY)
+
+
 def _word_cuts(text: bytes) -> np.ndarray:
     """For each position, whether the text can be split there without changing its tokens."""
 

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgersift.llm.jobs import PACKING_TOKENIZER, RECORD_TOKENIZER, tokenizer_path
-from ledgersift.llm.tokens import WordEncoder
+from ledgersift.llm.tokens import ID_TYPE, WordEncoder, WordMemory
 from tests.llm.made_up import prose
 
 FRAGMENTS = [*" \n\n\t\r.,!'sAéÉßµª×1< \u0085 　́Σİ日\x00\x1c", "  ", "'ll", "the", "<|endoftext|>", "😀"]
@@ -43,6 +43,26 @@ def test_forgetting_words_changes_no_id(both, monkeypatch):
     assert_same_ids(*both, [prose(seed % 3) for seed in range(9)])
 
 
+def test_only_new_or_very_long_words_are_looked_up():
+    memory, asked, long = WordMemory(), [], b"z" * 40
+    for words in ([b"ab", b" ", long], [long, b"c", b" ", b"ab"], [b"c"]):
+        found = memory.ids_of(pa.array(words), lambda word: asked.append(word) or list(word.strip())).to_pylist()
+        assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in found] == [list(word.strip()) for word in words]
+    assert asked == [b"ab", b" ", long, long, b"c"]
+
+
+@pytest.mark.parametrize("at_once", [1, 7, 50])
+def test_the_memory_stays_within_its_bound_and_keeps_the_first_words(monkeypatch, at_once):
+    monkeypatch.setattr("ledgersift.llm.tokens._KNOWN_WORDS", 20)
+    memory, asked = WordMemory(), []
+    for first in range(0, 150, at_once):
+        words = [b"the", *[b"%d" % number for number in range(first, first + at_once)]]
+        found = memory.ids_of(pa.array(words), lambda word: asked.append(word) or list(word)).to_pylist()
+        assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in found] == list(map(list, words))
+        assert 0 < len(memory) <= 20
+    assert asked.count(b"the") == 1
+
+
 def test_sentences_end_at_marks_before_a_space_and_at_line_breaks(both):
     encoder, tokenizer = both
     sentences = ["It is 2.5 km.", " Really?", " Yes", "\nEnd"]
