@@ -3,7 +3,7 @@
 Circles are found first, in the network of pairs, and only then are their transfers looked at. Each circle is built
 once, from its busiest account outwards through quieter ones (Chiba and Nishizeki, 1985). So no hub's payers are ever
 joined to its payees, although circles through hubs are all found. A path is given up as soon as one of its pairs
-stopped paying too long before another began.
+stopped paying too long before another began. Accounts travel as numbers, and get their keys back at the end.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from ledgersift.functions.amounts import finite
 from ledgersift.functions.clock import SECONDS_PER_DAY, moment
 from ledgersift.operators.features import with_label
 from ledgersift.operators.network import Network
-from ledgersift.operators.skew import HotKeys, can_be_skewed
+from ledgersift.operators.skew import HotKeys, can_be_skewed, sieved
 from ledgersift.sources.workspace import materialize, materialize_counted
 
 _PAIR = ["from_acct", "to_acct"]
@@ -29,13 +29,16 @@ def round_trips(transfers: DataFrame, alerts: DataFrame, days: int = 30) -> Data
     than the one before. Only transfers with a moment and a finite amount above 0 count.
     """
     timed = transfers.where("from_acct != to_acct").where(finite() > 0).select(*_PAIR, moment().alias("moment"))
-    moves = materialize(timed.where("moment IS NOT NULL"))
+    moves, limit = timed.where("moment IS NOT NULL"), days * SECONDS_PER_DAY
     network = Network.of(moves, F.min("moment").alias("begins"), F.max("moment").alias("ends"))
-    routes = _circles(network, alerts, days * SECONDS_PER_DAY).selectExpr(
-        "explode(transform(circle, (acct, turn) -> slice(concat(circle, circle), turn + 1, size(circle)))) AS route",
-        "flagged_members",
-    )
-    return _quickest_trips(materialize(routes), moves, days * SECONDS_PER_DAY).selectExpr(
+    relays = network.numbered_relays(F.expr("out_degree + in_degree"))
+    turns = "transform(circle, (acct, turn) -> slice(concat(circle, circle), turn + 1, size(circle)))"
+    routes = materialize(_circles(relays, limit).selectExpr(f"explode({turns}) AS route"))
+    on_routes = relays.accounts.join(routes.selectExpr("route[0] AS acct").distinct(), "acct", "left_semi")
+    labelled = with_label(on_routes.selectExpr("name AS acct", "acct AS number"), alerts)
+    members = materialize(labelled.selectExpr("number AS acct", "acct AS name", "label"))
+    trips = _quickest_trips(routes, _moves_on(routes, moves, network, relays, members), limit)
+    return _named(trips, relays, members).selectExpr(
         "route[0] AS first_acct",
         "route[1] AS second_acct",
         "route[2] AS third_acct",
@@ -47,50 +50,68 @@ def round_trips(transfers: DataFrame, alerts: DataFrame, days: int = 30) -> Data
     )
 
 
-def _circles(network: Network, alerts: DataFrame, limit: int) -> DataFrame:
-    """Each directed ``circle`` of three or four accounts, beginning with its busiest, and its ``flagged_members``.
+def _circles(relays: Network, limit: int) -> DataFrame:
+    """Each directed ``circle`` of three or four accounts, beginning with its busiest, which has the highest number.
 
     Circles are left out if no period of ``limit`` seconds touches the time in which each of their pairs pays.
     """
-    relays = with_label(network.accounts.where("out_degree > 0 AND in_degree > 0"), alerts)
-    ranked = materialize(relays.selectExpr("acct", "struct(out_degree + in_degree AS degree, acct, label)"))
-    payers = network.attach(network.links, ranked.toDF("acct", "payer"), "from_acct", "to_acct")
-    payees = network.attach(payers, ranked.toDF("acct", "payee"), "to_acct", "from_acct")
-    links = materialize(payees.selectExpr("payer", "payee", "array(struct(begins, ends)) AS times"))
+    links = relays.links.select(*_PAIR, "begins", "ends")
 
     def in_time(paths: DataFrame) -> DataFrame:
-        joined = paths.withColumn("times", F.concat("times", "more_times")).drop("more_times")
-        return joined.where(F.array_max("times.begins") - F.array_min("times.ends") <= limit)
+        times = {"begins": F.greatest("begins", "next_begins"), "ends": F.least("ends", "next_ends")}
+        return paths.withColumns(times).drop("next_begins", "next_ends").where(F.col("begins") - F.col("ends") <= limit)
 
     def two_steps(steps: DataFrame, middle: str) -> DataFrame:
-        first = steps.toDF("top", middle, "times").where(f"{middle} < top").selectExpr("*", f"{middle}.acct")
-        second = steps.toDF(middle, "far", "more_times").selectExpr(f"{middle}.acct AS via", "far", "more_times")
-        return in_time(network.attach(second, first, "via", "far").where("far < top").drop("via"))
-
-    direct = links.toDF("far", "top", "times").where("far < top")
-    back = two_steps(links.select("payee", "payer", "times"), "fourth").unionByName(direct, allowMissingColumns=True)
+        first = steps.toDF("top", "acct", "begins", "ends").where("acct < top")
+        second = steps.toDF(middle, "far", "next_begins", "next_ends")
+        return in_time(relays.attach(second, first, middle, "far").where("far < top"))
+
+    direct = links.toDF("far", "top", "begins", "ends").where("far < top")
+    indirect = two_steps(links.select("to_acct", "from_acct", "begins", "ends"), "fourth")
+    back = indirect.unionByName(direct, allowMissingColumns=True)
+    closing = back.withColumnsRenamed({"begins": "next_begins", "ends": "next_ends"})
     return (
-        in_time(two_steps(links, "second").join(back.withColumnRenamed("times", "more_times"), ["top", "far"]))
+        in_time(two_steps(links, "second").join(closing, ["top", "far"]))
         .where("NOT second <=> fourth")
-        .selectExpr("array_compact(array(top, second, far, fourth)) AS members")
-        .selectExpr("members.acct AS circle", "size(filter(members, member -> member.label = 1)) AS flagged_members")
+        .selectExpr("array_compact(array(top, second, far, fourth)) AS circle")
+    )
+
+
+def _moves_on(routes: DataFrame, moves: DataFrame, network: Network, relays: Network, members: DataFrame) -> DataFrame:
+    """The ``moment`` of each transfer between neighbours on a route, with the accounts' numbers."""
+    legs = routes.selectExpr("route[0] AS payer", "route[1] AS payee").distinct()
+    legs = relays.attach(legs, members.selectExpr("acct", "name AS from_acct"), "payer", "payee")
+    legs = materialize(relays.attach(legs, members.selectExpr("acct", "name AS to_acct"), "payee", "payer"))
+    busy = HotKeys.from_sizes(network.pairs, "row_count", *_PAIR)
+    used = busy.join(sieved(moves, legs.select(*_PAIR)), legs, _PAIR, spread_by="moment")
+    return used.selectExpr("payer AS from_acct", "payee AS to_acct", "moment")
+
+
+def _named(trips: DataFrame, relays: Network, members: DataFrame) -> DataFrame:
+    """The trips with the ledger's keys in each ``route``, and its ``flagged_members``."""
+    stops = trips.selectExpr("route AS numbers", "trip", "posexplode(route) AS (place, acct)")
+    return (
+        relays.attach(stops, members, "acct", "numbers")
+        .groupBy("numbers", "trip")
+        .agg(
+            F.expr("sort_array(collect_list(struct(place, name))).name AS route"),
+            F.expr("int(sum(label)) AS flagged_members"),
+        )
     )
 
 
-def _timetables(routes: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """For each pair on a route: its ``moments`` by ``hour``, and as ``openings`` the first moment of each hour.
+def _timetables(moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each pair: its ``moments`` by ``hour``, and as ``openings`` the first moment of each hour.
 
     However often a pair pays, no list is longer than an hour has seconds or the ledger has hours.
     """
-    legs = routes.selectExpr("route[0] AS from_acct", "route[1] AS to_acct").distinct()
-    used = HotKeys.of(moves, *_PAIR).join(moves, legs, _PAIR, spread_by="moment", how="left_semi")
-    hours = materialize(used.groupBy(*_PAIR, _hour("moment")).agg(F.collect_set("moment").alias("moments")))
+    hours = materialize(moves.groupBy(*_PAIR, _hour("moment")).agg(F.collect_set("moment").alias("moments")))
     return hours, materialize(hours.groupBy(*_PAIR).agg(F.collect_list(F.array_min("moments")).alias("openings")))
 
 
 def _quickest_trips(routes: DataFrame, moves: DataFrame, limit: int) -> DataFrame:
     """From every transfer on a route's first leg, take the next transfer on each further leg; none is quicker."""
-    hours, calendars = _timetables(routes, moves)
+    hours, calendars = _timetables(moves)
     started = _on_leg(routes, 0).join(hours, _PAIR).selectExpr(*routes.columns, "explode(moments) AS now")
     trips = started.withColumn("start", F.col("now"))
     following = "array_min(filter(concat(openings, coalesce(moments, array())), later -> later > now))"
