@@ -33,7 +33,7 @@ def round_trips(transfers: DataFrame, alerts: DataFrame, days: int = 30) -> Data
     network = Network.of(moves, F.min("moment").alias("begins"), F.max("moment").alias("ends"))
     relays = network.numbered_relays(F.expr("out_degree + in_degree"))
     turns = "transform(circle, (acct, turn) -> slice(concat(circle, circle), turn + 1, size(circle)))"
-    routes = materialize(_circles(relays, limit).selectExpr(f"explode({turns}) AS route"))
+    routes = materialize(_circles(relays, limit).selectExpr(f"explode({turns}) AS route", "begins", "ends"))
     on_routes = relays.accounts.join(routes.selectExpr("route[0] AS acct").distinct(), "acct", "left_semi")
     labelled = with_label(on_routes.selectExpr("name AS acct", "acct AS number"), alerts)
     members = materialize(labelled.selectExpr("number AS acct", "acct AS name", "label"))
@@ -54,6 +54,7 @@ def _circles(relays: Network, limit: int) -> DataFrame:
     """Each directed ``circle`` of three or four accounts, beginning with its busiest, which has the highest number.
 
     Circles are left out if no period of ``limit`` seconds touches the time in which each of their pairs pays.
+    ``begins`` is when the last of those pairs begins to pay, and ``ends`` when the first of them stops.
     """
     links = relays.links.select(*_PAIR, "begins", "ends")
 
@@ -73,7 +74,7 @@ def _circles(relays: Network, limit: int) -> DataFrame:
     return (
         in_time(two_steps(links, "second").join(closing, ["top", "far"]))
         .where("NOT second <=> fourth")
-        .selectExpr("array_compact(array(top, second, far, fourth)) AS circle")
+        .selectExpr("array_compact(array(top, second, far, fourth)) AS circle", "begins", "ends")
     )
 
 
@@ -110,30 +111,43 @@ def _timetables(moves: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _quickest_trips(routes: DataFrame, moves: DataFrame, limit: int) -> DataFrame:
-    """From every transfer on a route's first leg, take the next transfer on each further leg; none is quicker."""
+    """From every transfer on a route's first leg, take the next transfer on each further leg; none is quicker.
+
+    A trip starts before any of its pairs stops paying and lasts until all have begun, which bounds its moments.
+    """
     hours, calendars = _timetables(moves)
-    started = _on_leg(routes, 0).join(hours, _PAIR).selectExpr(*routes.columns, "explode(moments) AS now")
-    trips = started.withColumn("start", F.col("now"))
+    arrivals, size = materialize_counted(
+        _on_leg(routes, 0)
+        .join(hours, _PAIR)
+        .withColumn("now", F.explode("moments"))
+        .where(F.col("now").between(F.col("begins") - limit, F.col("ends") + limit))
+        .selectExpr("route", "now", "now <= ends AS can_start")
+    )
+    # Every turn of a circle is a route, so a trip that waits for any leg matches an arrival that waits for leg 1.
+    # The hot keys of that leg therefore serve all three, which then share one shuffle of each timetable.
+    waiting = _on_leg(arrivals, 1).select("*", _hour("now"))
+    busy_pairs = HotKeys.of(waiting, *_PAIR) if can_be_skewed(size) else HotKeys()
+    busy_hours = HotKeys.of(waiting, *_PAIR, "hour") if busy_pairs.hashes else HotKeys()
+
+    trips = arrivals.where("can_start").selectExpr("route", "now", "now AS start")
     following = "array_min(filter(concat(openings, coalesce(moments, array())), later -> later > now))"
     for leg in (1, 2, 3):
-        trips, size = materialize_counted(trips)
-        waiting = _on_leg(trips.where(F.size("route") > leg), leg).select("*", _hour("now"))
-        for lookup, keys in ((calendars, _PAIR), (hours, [*_PAIR, "hour"])):
-            busy = HotKeys.of(waiting, *keys) if can_be_skewed(size) else HotKeys()
-            waiting = busy.join(waiting, lookup, keys, spread_by="route", how="left")
+        waiting = _on_leg(trips, leg).select("*", _hour("now"))
+        waiting = busy_pairs.join(waiting, calendars, _PAIR, spread_by="route", how="left")
+        waiting = busy_hours.join(waiting, hours, [*_PAIR, "hour"], spread_by="route", how="left")
         # Of the trips that catch the same transfer, only the one that started last can be the quickest.
-        moved_on = (
-            waiting.selectExpr(*routes.columns, f"{following} AS now", "start")
+        trips = (
+            waiting.selectExpr("route", f"if(size(route) > {leg}, {following}, now) AS now", "start")
             .where(F.col("now") - F.col("start") <= limit)
-            .groupBy(*routes.columns, "now")
+            .groupBy("route", "now")
             .agg(F.max("start").alias("start"))
         )
-        trips = moved_on.union(trips.where(F.size("route") <= leg))
-    return trips.groupBy(*routes.columns).agg(F.expr("min(struct(now - start, start, now)) AS trip"))
+    return trips.groupBy("route").agg(F.expr("min(struct(now - start, start, now)) AS trip"))
 
 
 def _on_leg(routes: DataFrame, leg: int) -> DataFrame:
-    return routes.selectExpr("*", f"route[{leg}] AS from_acct", f"route[{leg + 1} % size(route)] AS to_acct")
+    payer, payee = (f"route[{place} % size(route)]" for place in (leg, leg + 1))
+    return routes.selectExpr("*", f"{payer} AS from_acct", f"{payee} AS to_acct")
 
 
 def _hour(seconds: str) -> Column:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import io
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.schemas import TABLES
 from ledgersift.sources.filesystem import create_marker
@@ -60,6 +61,35 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def task_metrics(spark: SparkSession, events: Path, action: Callable[[], object]) -> list[dict]:
+    """The metrics of each task that an action runs, from an event log in the new folder ``events``."""
+    events.mkdir()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "job",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(events.as_uri()),
+        context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty(60_000)
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty(60_000)
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with (events / "job").open() as lines:
+        return [json.loads(line)["Task Metrics"] for line in lines if '"Task Metrics"' in line]
+
+
+def rows_read(tasks: Iterable[dict]) -> int:
+    """How many rows the tasks read from files, intermediate tables included."""
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The ROC AUC by comparing every flagged account with every other."""
     table = pd.DataFrame({"label": list(labels), "score": list(scores)})
