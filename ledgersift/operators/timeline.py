fan_out_runs: stop storing a near copy of the ledger

Symptom: fan_out_runs wrote nearly every transfer to a scratch table and read and shuffled it twice more.
Evidence: on 4 million transfers that table had 3,740,233 rows (161 MB), though under a quarter of them lie in long runs.
Fix: find the runs from per-slot counts of the ledger, then fetch only the transfers on the days of long runs; busy slots are still salted.
Effect: at 1 GB of input CPU 688 -> 620 s, shuffle 4.56 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 1.16 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 3429 -> 2775 s, shuffle 40.45 -> 17.29 GB, spill 0.00 -> 0.00 GB, read 25.11 -> 6.98 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 570 -> 474 MB; with hot keys, at 1 GB of input CPU 709 -> 519 s, shuffle 4.31 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 1.10 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.amounts import LARGE_AMOUNT, finite, total
 from ledgersift.functions.clock import SECONDS_PER_DAY, moment
 from ledgersift.operators.features import by_role, sent_transfers
-from ledgersift.operators.skew import HotKeys
+from ledgersift.operators.skew import HotKeys, sieved
 from ledgersift.sources.workspace import materialize
 
 ACTIVITY_SPANS = (1, 7, 30)
@@ -89,40 +89,37 @@ def fan_out_runs(transfers: DataFrame, max_gap: int = 600, least_recipients: int
     """Runs of transfers at most ``max_gap`` seconds apart in which a sender pays many other accounts.
 
     Transfers in one slot of ``max_gap`` seconds always share a run, so runs are found among slots.
-    Recipients are counted only for the runs that are long enough to qualify.
+    Only the transfers of runs that are long enough to qualify are then fetched, to count their recipients.
     """
-    timed = sent_transfers(transfers).select(
-        "acct", F.nullif("to_acct", "acct").alias("recipient"), moment().alias("moment"), finite().alias("amount")
-    )
-    payments = materialize(
-        timed.groupBy("acct", F.expr(f"floor(moment / {max_gap}) AS slot"), "recipient")
-        .agg(
-            F.min("moment").alias("first"),
-            F.max("moment").alias("last"),
-            F.count("*").alias("row_count"),
-            F.sum("amount").alias("amount"),
-        )
-        .where("first IS NOT NULL")
+    payments = (
+        sent_transfers(transfers)
+        .withColumns({"recipient": F.nullif("to_acct", "acct"), "moment": moment(), "amount": finite()})
+        .withColumns({"slot": F.expr(f"floor(moment / {max_gap})"), "day": F.col("txn_date").cast("long")})
     )
 
     in_order = Window.partitionBy("acct").orderBy("slot")
     starts_run = F.col("first") - F.lag("last").over(in_order) > max_gap
     slots = materialize(
         payments.groupBy("acct", "slot")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("recipient").alias("paid"))
+        .agg(F.min("moment").alias("first"), F.max("moment").alias("last"), F.count("*").alias("row_count"))
+        .where("first IS NOT NULL")
         .withColumn("run", F.count_if(starts_run).over(in_order))
-        .withColumn("paid_in_run", F.sum("paid").over(Window.partitionBy("acct", "run")))
-        .where(F.col("paid_in_run") >= least_recipients)
-        .select("acct", "slot", "run", "paid")
+        .withColumn("rows_in_run", F.sum("row_count").over(Window.partitionBy("acct", "run")))
+        .where(F.col("rows_in_run") >= least_recipients)
+        .select("acct", "slot", "run", "row_count")
     )
+    # The sieve goes by day, since a key with the slot would have every clock text parsed again.
+    first_day, last_day = (F.floor((F.col("slot") * max_gap + second) / SECONDS_PER_DAY) for second in (0, max_gap - 1))
+    nearby = sieved(payments, slots.select("acct", F.explode(F.sequence(first_day, last_day)).alias("day")))
+    nearby = nearby.withColumn("payment", F.hash("recipient", "moment", "amount"))
     return (
-        HotKeys.from_sizes(slots, "paid", "acct", "slot")
-        .join(payments, slots, ["acct", "slot"], spread_by="recipient")
+        HotKeys.from_sizes(slots, "row_count", "acct", "slot")
+        .join(nearby, slots.select("acct", "slot", "run"), ["acct", "slot"], spread_by="payment")
         .groupBy("acct", "run")
         .agg(
-            F.min("first").alias("start_moment"),
-            F.max("last").alias("end_moment"),
-            F.sum("row_count").alias("row_count"),
+            F.min("moment").alias("start_moment"),
+            F.max("moment").alias("end_moment"),
+            F.count("*").alias("row_count"),
             F.count_distinct("recipient").alias("recipients"),
             total("amount").alias("amount"),
         )

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from ledgersift.operators import habits, timeline
 from ledgersift.operators.rules import RuleLimits, rule_flags
-from tests.support import assert_same_rows
+from ledgersift.plans import behaviour
+from tests.made_up import write_tables
+from tests.support import assert_same_rows, rows_read, task_metrics
 
 DAY = 86_400
 
@@ -42,6 +46,28 @@ def test_a_run_survives_a_pause_of_ten_minutes_but_no_longer(table):
     assert_same_rows(runs, [("A", start, start + 3_600, 8, 5, 8.0)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_busy_slot_across_midnight_keeps_its_odd_and_repeated_rows(table):
+    rows = [at(-DAY + step - 2, recipient=name) for step, name in enumerate(["v", "w", "x", "y", ""])] * 5
+    rows += [at(-DAY, recipient=name, amount=amount) for name in ("A", None) for amount in (None, math.nan, math.inf)]
+    rows += [("A", "z", 1.0, day, clock) for day, clock in [(None, "0:0:0"), (-1, None), (-1, ""), (-1, "24:0:0")]]
+    rows += [at(0, None, name) for name in "vwxyz"] + [at(0, "loyal")] * 30
+    rows += [at(0, "no amounts", name, None) for name in "vwxyz"]
+    assert_same_rows(
+        timeline.fan_out_runs(table(rows), max_gap=700),
+        [("A", -DAY - 2, -DAY + 2, 31, 5, 25.0), ("no amounts", 0, 0, 5, 5, 0.0)],
+    )
+    assert timeline.fan_out_runs(table([])).isEmpty()
+
+
+def test_transfers_outside_long_runs_are_not_stored_and_read_back(spark, tmp_path):
+    transfers = [at(3_600 * hour, "quiet") for hour in range(1_000)] + [at(0, recipient=name) for name in "vwxyz"]
+    folder = write_tables(tmp_path, transfers=transfers)
+    tasks = task_metrics(spark, tmp_path / "events", lambda: behaviour.fan_out_runs(spark, folder))
+    assert rows_read(tasks) < 2.1 * len(transfers)
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) < 10
+
+
 def test_money_passes_through_only_until_the_next_day(table):
     inflows, outflows = {1: 100.0, 2: 50.0, 7: 30.0}, {1: 20.0, 2: 90.0, 3: 500.0, 9: 30.0}
     rows = [(None, "M", amount, day, None) for day, amount in inflows.items()]
